@@ -1,0 +1,57 @@
+"""General table operations that the flight and weather operators share."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from flightlens.errors import MissingColumnError
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> DataFrame:
+    """The frame, after checking that it has these columns; the error names those that it lacks."""
+    absent = [name for name in names if name not in frame.columns]
+    if absent:
+        raise MissingColumnError(f"Required column missing from {table}: {', '.join(absent)}")
+    return frame
+
+
+def available(frame: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the optional columns that the frame has, in the order given."""
+    present = set(frame.columns)
+    return [name for name in names if name in present]
+
+
+def select_available(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select the named columns, skipping absent ones."""
+    return frame.select(*available(frame, names))
+
+
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name. Repeated rows stay, and a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def keep_latest(frame: DataFrame, keys: Sequence[str], version: str, count_as: str | None = None) -> DataFrame:
+    """Per key, the whole row with the highest ``version``; ``count_as`` adds the key's number of rows.
+
+    This is an aggregate and not a window, so a key with very many versions shrinks before the shuffle.
+    """
+    others = [name for name in frame.columns if name not in keys]
+    latest = frame.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_row"), F.count("*").alias("_n"))
+    return latest.select(*keys, "_row.*", *([F.col("_n").alias(count_as)] if count_as else []))
+
+
+def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered in ``place``.
+
+    Spark applies the limit in every map task first, so a group sends at most ``k`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= k)

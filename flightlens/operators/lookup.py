@@ -1,0 +1,75 @@
+"""Joining a side table to a large one, whatever the side table's size and however uneven the keys."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightlens.operators.staging import measure
+from flightlens.session import broadcast_limit, group_limit
+from flightlens.sources.formats import scan_parquet, write_parquet
+
+# Any key beyond the most frequent 10,000 holds under 0.01% of the rows and is joined without salt.
+_SALTED_KEYS = 10_000
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A side table of measured size. It is broadcast if it fits the limit, and shuffled with salt if not."""
+
+    frame: DataFrame
+    keys: tuple[str, ...]
+    size: int
+
+    @classmethod
+    def build(cls, frame: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute the table once and measure it."""
+        table = measure(frame)
+        return cls(table.frame, tuple(keys), table.size)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> Lookup:
+        return cls.build(scan_parquet(spark, path), keys)
+
+    def save(self, path: str) -> None:
+        write_parquet(self.frame, path)
+
+    def where(self, condition: Column) -> Lookup:
+        """Some of the rows. The measured size stays as an upper bound."""
+        return Lookup(self.frame.where(condition), self.keys, self.size)
+
+    def view(self, keys: dict[str, str], values: dict[str, str]) -> Lookup:
+        """Some of the columns under other names; both arguments map a new name to the present one."""
+        columns = [F.col(old).alias(new) for new, old in (keys | values).items()]
+        return Lookup(self.frame.select(*columns), tuple(keys), self.size)
+
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join onto ``rows`` by the keys; ``how`` is left, inner, semi or anti. Null keys never match."""
+        if self.size <= broadcast_limit(rows.sparkSession):
+            return rows.join(F.broadcast(self.frame), list(self.keys), how)
+        return _salted_join(rows, self.frame, list(self.keys), how)
+
+
+def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffle join in which a crowded key's rows meet copies of its side rows in several tasks."""
+    limit = group_limit(rows.sparkSession)
+    crowded = measure(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / limit).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_SALTED_KEYS)
+    )
+    if not crowded.rows:
+        return rows.join(side, keys, how)
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(F.broadcast(crowded.frame), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,0 +1,107 @@
+"""Running totals and neighbouring values within groups of any size.
+
+A plain window sorts each group in one task. Here only groups that were counted and found small take that
+way. A large group is cut into slices by its sort key, and each slice gets two stand-in rows that sum up
+everything before it and everything after it. The same window, run per slice, then gives the same result.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flightlens.operators.frames import union_by_name
+from flightlens.operators.lookup import Lookup
+from flightlens.operators.staging import checkpoint, measure
+from flightlens.session import group_limit
+
+_MOST_SLICES = 32_768
+
+
+@dataclass(frozen=True)
+class OrderedWindow:
+    """Window columns over the groups ``by``, sorted ascending by ``order``, which must be unique in a group.
+
+    Each mapping goes from a new column's name to the column it is computed from: ``running`` sums up to and
+    including the row, ``totals`` sums the whole group, and ``previous`` and ``following`` take the value of
+    the neighbouring row, or null at the group's ends.
+    """
+
+    by: Sequence[str]
+    order: Sequence[str]
+    running: Mapping[str, str] = field(default_factory=dict)
+    totals: Mapping[str, str] = field(default_factory=dict)
+    previous: Mapping[str, str] = field(default_factory=dict)
+    following: Mapping[str, str] = field(default_factory=dict)
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        """The frame with the window columns added. The input is computed once and checkpointed."""
+        table = measure(frame)
+        sources = {**self.running, **self.totals, **self.previous, **self.following}
+        rows = table.frame.withColumns({name: F.col(source) for name, source in sources.items()})
+        limit = group_limit(frame.sparkSession)
+        if table.rows <= limit:
+            return self._window(rows, self.by, self.order)
+
+        # A hash stands for the group so that null keys match; a collision only slices a small group too.
+        tagged = rows.withColumn("_group", F.xxhash64(F.lit(0), *self.by))
+        large = Lookup.build(tagged.groupBy("_group").count().where(F.col("count") > limit), ["_group"])
+        if not large.size:
+            return self._window(rows, self.by, self.order)
+        large_rows = large.frame.agg(F.sum("count")).first()[0]
+        slices = min(2 * math.ceil(large_rows / limit), _MOST_SLICES)
+        whole = self._window(large.attach(tagged, "anti").drop("_group"), self.by, self.order)
+        return whole.unionByName(self._in_slices(large.attach(tagged, "semi").drop("_group"), slices))
+
+    def _window(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*by).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {name: F.sum(name).over(so_far) for name in self.running}
+            | {name: F.sum(name).over(everything) for name in self.totals}
+            | {name: F.lag(name).over(window) for name in self.previous}
+            | {name: F.lead(name).over(window) for name in self.following}
+        )
+
+    def _in_slices(self, rows: DataFrame, slices: int) -> DataFrame:
+        # Range boundaries are sampled, so the slice numbers are fixed by a checkpoint before they are used.
+        ranged = rows.repartitionByRange(slices, *self.by, *self.order)
+        sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+        position = F.struct(*self.order)
+        summaries = checkpoint(
+            sliced.groupBy(*self.by, "_slice").agg(
+                *(F.sum(name).alias(name) for name in (*self.running, *self.totals)),
+                *(F.max_by(name, position).alias(name) for name in self.previous),
+                *(F.min_by(name, position).alias(name) for name in self.following),
+            )
+        )
+        padded = union_by_name(
+            [
+                sliced.withColumn("_side", F.lit(0)),
+                self._stand_ins(summaries, -1, [*self.running, *self.totals], list(self.previous)),
+                self._stand_ins(summaries, 1, list(self.totals), list(self.following)),
+            ]
+        )
+        result = self._window(padded, [*self.by, "_slice"], ["_side", *self.order])
+        return result.where(F.col("_side") == 0).drop("_slice", "_side")
+
+    def _stand_ins(self, summaries: DataFrame, side: int, sums: list[str], nearest: list[str]) -> DataFrame:
+        """Per slice, one row for all the slices on one side of it (-1 before, 1 after)."""
+        inward = Window.partitionBy(*self.by).orderBy(F.col("_slice") * -side)
+        beyond = inward.rowsBetween(Window.unboundedPreceding, -1)
+        return summaries.select(
+            *self.by,
+            "_slice",
+            F.lit(side).alias("_side"),
+            *(F.sum(name).over(beyond).alias(name) for name in sums),
+            *(F.lag(name).over(inward).alias(name) for name in nearest),
+        )
+
+
+def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 0 in ascending order."""
+    counted = OrderedWindow(by, order, running={name: name}).apply(frame.withColumn(name, F.lit(1)))
+    return counted.withColumn(name, F.col(name) - 1)

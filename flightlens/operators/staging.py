@@ -1,0 +1,51 @@
+"""Computing an intermediate result once and keeping it where the loss of an executor cannot touch it."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from flightlens.sources.formats import write_parquet
+from flightlens.sources.workspace import scratch_folder, shared_folder
+
+_WORD_BYTES = 8
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed table with its number of rows and its uncompressed size in bytes."""
+
+    frame: DataFrame
+    rows: int
+    size: int
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Write a large table to scratch Parquet, so that each later pass reads only the columns it needs."""
+    return write_parquet(frame, scratch_folder(frame.sparkSession))
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Checkpoint a narrow or aggregated table in the shared folder, keeping its partitions and row order."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def measure(frame: DataFrame) -> Measured:
+    """Checkpoint a table and take its size in the same pass."""
+    seen = Observation()
+    size = F.coalesce(F.sum(_row_bytes(frame.schema)), F.lit(0))
+    stored = checkpoint(frame.observe(seen, F.count("*").alias("rows"), size.alias("size")))
+    return Measured(stored, **seen.get)
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """The size of a row of numbers, texts and arrays of numbers in Spark's in-memory format."""
+    size = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("bigint")
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            size += F.coalesce(F.octet_length(field.name) + _WORD_BYTES, F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            size += F.coalesce((F.array_size(field.name) + 2) * _WORD_BYTES, F.lit(0))
+    return size

@@ -1,0 +1,84 @@
+"""Small file operations on any file system that Spark is configured for."""
+
+import json
+import logging
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from flightlens.errors import MissingInputError
+
+log = logging.getLogger("flightlens")
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def require_path(spark: SparkSession, path: str) -> str:
+    """The path, after checking that it is there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"Input not found: {path}")
+    return path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder unless it exists, and return its path."""
+    filesystem, location = locate(spark, path)
+    filesystem.mkdirs(location)
+    return path
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name that is not yet taken."""
+    filesystem, location = locate(spark, source)
+    if exists(spark, target) or not filesystem.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Store a small JSON document."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(json.dumps(content, indent=2, default=str).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Load a small JSON document that has to be there."""
+    filesystem, location = locate(spark, require_path(spark, path))
+    stream = filesystem.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def read_progress(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Load a job's progress note; one that is absent, or was cut off by a crash, counts as no progress."""
+    try:
+        return read_json(spark, path)
+    except (MissingInputError, json.JSONDecodeError):
+        return {}
+
+
+def report(spark: SparkSession, folder: str, **facts: Any) -> None:
+    """Log a job's headline figures and keep them beside its output as ``report.json``."""
+    log.info("%s: %s", folder, json.dumps(facts, default=str))
+    write_json(spark, f"{folder}/report.json", facts)

@@ -1,0 +1,76 @@
+"""CSV and Parquet readers and writers. Every writer replaces what an earlier run left at its path."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from flightlens.operators.frames import quoted, require_columns
+from flightlens.sources.files import require_path
+
+# A quote inside a quoted field is doubled, backslashes are ordinary and white space is data.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    schema: StructType | str | None = None,
+    multiline: bool = False,
+) -> DataFrame:
+    """Read a header CSV as text, or under a schema that its header must match, keeping ``columns``.
+
+    ``multiline`` allows line breaks inside quoted fields. Each file is then read by one task, so it suits
+    data sets of many parts, not one huge file.
+    """
+    frame = spark.read.options(**CSV_DIALECT).csv(
+        require_path(spark, path), schema=schema, multiLine=multiline, enforceSchema=schema is None
+    )
+    return _project(frame, columns, path)
+
+
+def scan_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a Parquet table, or only the named columns of it."""
+    return _project(spark.read.parquet(require_path(spark, path)), columns, path)
+
+
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write a header CSV data set, with nulls as empty fields."""
+    frame.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+
+
+def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
+    frame.write.parquet(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_partitioned(frame: DataFrame, path: str, by: str = "origin") -> DataFrame:
+    """Write a Parquet table with one folder per value of ``by`` and return it as stored.
+
+    Rebalancing gives a small partition one file and divides a large one among many tasks.
+    """
+    writer = frame.hint("rebalance", by).write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few rows that are already in memory, such as a model's coefficients."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _project(frame: DataFrame, columns: Sequence[str] | None, path: str) -> DataFrame:
+    if columns is None:
+        return frame
+    return require_columns(frame, columns, path).select(*map(quoted, columns))

@@ -1,0 +1,83 @@
+"""Inserting and updating rows of a plain Parquet table."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from flightlens.operators.staging import checkpoint
+from flightlens.sources.files import make_folder, read_progress, write_json
+from flightlens.sources.formats import write_partitioned
+
+PERIOD = "period_start"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class MergeTable:
+    """A table with unique ``keys``, partitioned by the ``day``, ``week`` or ``month`` of a date column.
+
+    A merge reads and rewrites only the periods that its changes touch. Their new contents are first written
+    beside the table, so a merge that is cut off is completed by the next one and loses nothing. There may
+    be one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    date_column: str
+    period: str = "month"
+
+    def read(self, periods: Sequence[date] | None = None) -> DataFrame:
+        """The stored rows, or only those of the given periods."""
+        self._finish_merge()
+        rows = self._scan(make_folder(self.spark, self.path))
+        return (rows if periods is None else rows.where(F.col(PERIOD).isin(list(periods)))).drop(PERIOD)
+
+    def periods_of(self, rows: DataFrame) -> list[date]:
+        """The periods that the rows' dates fall in."""
+        return [row[0] for row in rows.select(self._period()).distinct().collect()]
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        write_json(self.spark, self._progress, {"publishing": False})
+        write_partitioned(rows.select(*self.schema.names, self._period()), self.path, PERIOD)
+
+    def merge(self, changes: DataFrame, combine: Combine | None = None) -> None:
+        """Insert new keys and replace known ones, or let ``combine(stored, changes)`` give the new rows."""
+        changes = checkpoint(changes.select(*self.schema.names))
+        periods = self.periods_of(changes)
+        if not periods:
+            return
+        merged = (combine or self._replace_by_key)(self.read(periods), changes)
+        write_partitioned(merged.select(*self.schema.names, self._period()), self._pending, PERIOD)
+        write_json(self.spark, self._progress, {"publishing": True})
+        self._finish_merge()
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}.merge/rows"
+
+    @property
+    def _progress(self) -> str:
+        return f"{self.path}.merge/progress.json"
+
+    def _period(self) -> Column:
+        return F.date_trunc(self.period, self.date_column).cast("date").alias(PERIOD)
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, StructField(PERIOD, DateType())])).parquet(path)
+
+    def _replace_by_key(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, list(self.keys), "anti").unionByName(changes)
+
+    def _finish_merge(self) -> None:
+        if read_progress(self.spark, self._progress).get("publishing"):
+            writer = self._scan(self._pending).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)
+            write_json(self.spark, self._progress, {"publishing": False})

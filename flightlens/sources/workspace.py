@@ -1,0 +1,60 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import SparkSession
+
+from flightlens.errors import FlightlensError
+from flightlens.sources.files import locate
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_setup = Lock()
+_open_scopes: list[list[str]] = []
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Afterwards ``DataFrame.checkpoint`` is ready to use.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _setup:
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise FlightlensError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="flightlens-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
+    return chosen or f"{shared_folder(spark)}/flightlens/{job}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, uniquely named folder for an intermediate table."""
+    folder = output_folder(spark, None, "scratch")
+    if _open_scopes:
+        _open_scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Use or store results before then."""
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            filesystem, location = locate(spark, folder)
+            filesystem.delete(location, True)
