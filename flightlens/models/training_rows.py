@@ -1,0 +1,38 @@
+"""Laying out training rows for MLlib."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+
+from flightlens.columns import LABEL
+from flightlens.operators.frames import available
+from flightlens.operators.staging import checkpoint
+from flightlens.session import group_limit
+
+VECTOR = "features"
+
+# Trees split on these first. Rows sorted by them take similar paths, which keeps the nodes in cache.
+_SORT_ORDER = ("dep_hour", "te_route", "route_freq", "flight_id")
+
+
+def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features, as plain numbers, in one vector column."""
+    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(frame)
+
+
+def training_rows(
+    train: DataFrame, features: Sequence[str], extras: Sequence[str], rows: int, least_per_task: int
+) -> DataFrame:
+    """The label, feature vector and ``extras`` of the training flights, checkpointed in a fixed order.
+
+    The order depends on the flights alone, so seeded resampling repeats from run to run and after the loss
+    of an executor. Every task sends its own statistics in each pass, so tasks get at least
+    ``least_per_task`` rows even if that leaves cores to other work.
+    """
+    spark = train.sparkSession
+    useful = min(math.ceil(rows / least_per_task), spark.sparkContext.defaultParallelism)
+    tasks = max(2, useful, math.ceil(rows / max(4 * group_limit(spark), least_per_task)))
+    ordered = train.repartition(tasks, "flight_id").sortWithinPartitions(*available(train, _SORT_ORDER))
+    return checkpoint(with_vector(ordered, features).select(LABEL, VECTOR, *extras))
