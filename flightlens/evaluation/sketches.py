@@ -18,6 +18,9 @@ from flightlens.operators.lookup import Lookup
 # The sketch's rank error, as a fraction of the distance between two cuts, is one over this.
 _SKETCH_MARGIN = 4
 
+# Limits are widened by this much so that floating-point rounding cannot put the exact area outside them.
+_ROUNDING_SLACK = 1e-12
+
 
 def score_ranges(scored: DataFrame, by: Sequence[str], steps: int) -> DataFrame:
     """A threshold table over at most ``4 * steps + 3`` ranges per group. ``scored`` is read twice.
@@ -66,6 +69,8 @@ def approx_ranking_metrics(scored: DataFrame, by: Sequence[str] = RUN, steps: in
     is_cut = F.col("threshold").isNotNull()
     midway_tp = F.col("tp") - (F.col("pos") - 1) / 2
     midway_precision = midway_tp / (midway_tp + F.col("fp") - F.col("neg") / 2)
+    lowest = roc_auc(F.when(is_cut, 0.5).otherwise(0.0)) * (1 - _ROUNDING_SLACK)
+    highest = roc_auc(F.when(is_cut, 0.5).otherwise(1.0)) * (1 + _ROUNDING_SLACK)
     return (
         score_ranges(scored, by, steps)
         .groupBy(*by)
@@ -74,8 +79,8 @@ def approx_ranking_metrics(scored: DataFrame, by: Sequence[str] = RUN, steps: in
             F.sum("pos").alias("positives"),
             F.count("*").cast("int").alias("ranges"),
             roc_auc().alias("auc"),
-            roc_auc(F.when(is_cut, 0.5).otherwise(0.0)).alias("auc_low"),
-            roc_auc(F.when(is_cut, 0.5).otherwise(1.0)).alias("auc_high"),
+            lowest.alias("auc_low"),
+            F.when(highest > 1, 1.0).otherwise(highest).alias("auc_high"),
             average_precision(F.when(is_cut, precision()).otherwise(midway_precision)).alias("ap"),
         )
     )

@@ -44,7 +44,8 @@ def scan_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a header CSV data set, with nulls as empty fields."""
-    frame.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    # Unquoted, a lone empty field would be a blank line, which readers skip.
+    frame.write.options(**CSV_DIALECT).csv(path, mode="overwrite", quoteAll=len(frame.columns) == 1)
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:

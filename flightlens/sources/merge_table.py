@@ -78,6 +78,9 @@ class MergeTable:
 
     def _finish_merge(self) -> None:
         if read_progress(self.spark, self._progress).get("publishing"):
-            writer = self._scan(self._pending).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)
+            self._publish()
             write_json(self.spark, self._progress, {"publishing": False})
+
+    def _publish(self) -> None:
+        writer = self._scan(self._pending).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)

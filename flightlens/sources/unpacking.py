@@ -1,6 +1,7 @@
 """Writing an archived delivery back out as the folder tree of files that it came from."""
 
 import posixpath
+from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -9,8 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.operators.lookup import Lookup
 from flightlens.session import group_limit
-from flightlens.sources.extracts import csv_lines, file_headers
+from flightlens.sources.extracts import has_visible_text, is_csv_line
 from flightlens.sources.files import make_folder, qualified
 from flightlens.sources.workspace import scratch_folder
 
@@ -18,45 +20,53 @@ from flightlens.sources.workspace import scratch_folder
 def unpack_archive(archive: DataFrame) -> str:
     """Write the archive's lines as files in their folders under a new scratch root, and return that root.
 
-    The executors write the files. One that is too long for a task becomes several, each CSV piece repeating
+    The executors write the files. One that is too long for a task becomes a folder of parts, each with
     the header. Characters that could lead out of the root or hide a file from Spark are percent-encoded.
     """
     spark = archive.sparkSession
     root = make_folder(spark, scratch_folder(spark))
-    root_uri = quote(qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
+    lines = archive.withColumn("part", F.floor(F.col("line_no") / group_limit(spark)))
+    csv_line_no = F.when(is_csv_line(), F.col("line_no"))
+    files = lines.groupBy("file_path").agg(
+        F.min(csv_line_no).alias("header_line"),
+        F.min_by("line_text", csv_line_no).alias("header_text"),
+        (F.min("part") < F.max("part")).alias("in_parts"),
+    )
+
+    # Spark's reader would skip a line of tabs as blank; in quotes it stays the one-field record that it is.
+    text = F.col("line_text")
+    guarded = F.when(is_csv_line() & ~has_visible_text(), F.format_string('"%s"', text)).otherwise(text)
+    parts = Lookup.build(files, ["file_path"]).attach(lines).withColumn("line_text", guarded)
+    written = parts.groupBy("file_path", "part").applyInArrow(_part_writer(qualified(spark, root)), "path string")
+    written.write.format("noop").mode("append").save()
+    return root
+
+
+def _part_writer(root: str) -> Callable[[pa.Table], pa.Table]:
+    """The function that a task runs on one part's lines. It needs nothing of this package on the executors."""
+    root_uri = quote(root, safe=":/@").replace("s3a://", "s3://", 1)
 
     def safe(segment: str) -> str:
         escaped = quote(segment, safe=" ()") or "%"
         return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
 
-    def write_piece(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("line_no")
-        first = piece.slice(0, 1).to_pylist()[0]
-        lines = piece["line_text"].to_pylist()
+    def write_part(part: pa.Table) -> pa.Table:
+        part = part.sort_by("line_no")
+        first = part.slice(0, 1).to_pylist()[0]
+        lines = part["line_text"].to_pylist()
         if first["header_text"] is not None and first["line_no"] > first["header_line"]:
             lines.insert(0, first["header_text"])
-        *folders, name = map(safe, first["file_path"].split("/"))
-        if first["piece"]:
-            name = f"piece+{first['piece']}+{name}"
+
         filesystem, base = FileSystem.from_uri(root_uri)
-        folder = posixpath.join(base, *folders)
-        filesystem.create_dir(folder)
+        path = posixpath.join(base, *map(safe, first["file_path"].split("/")))
+        if first["in_parts"]:
+            path += f"/part-{first['part']:05}{posixpath.splitext(path)[1]}"
+        filesystem.create_dir(posixpath.dirname(path))
         # Readers skip the hidden name, so a lost task leaves no half-written file in sight.
-        hidden = f"{folder}/.attempt-{TaskContext.get().taskAttemptId()}"
+        hidden = f"{posixpath.dirname(path)}/.attempt-{TaskContext.get().taskAttemptId()}"
         with filesystem.open_output_stream(hidden) as stream:
             stream.write("\n".join([*lines, ""]).encode())
-        filesystem.move(hidden, f"{folder}/{name}")
-        return pa.table({"lines": [len(lines)]})
+        filesystem.move(hidden, path)
+        return pa.table({"path": [path]})
 
-    # Spark's reader would skip a line of tabs as blank; in quotes it stays the one-field record that it is.
-    text = F.col("line_text")
-    looks_blank = (F.trim(text) != "") & ~text.rlike(r"[^\x00-\x20]")
-    lines = file_headers(csv_lines(archive)).attach(archive).withColumns(
-        {
-            "piece": F.floor(F.col("line_no") / group_limit(spark)),
-            "line_text": F.when(looks_blank, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text),
-        }
-    )
-    written = lines.groupBy("file_path", "piece").applyInArrow(write_piece, "lines bigint")
-    written.write.format("noop").mode("append").save()
-    return root
+    return write_part

@@ -1,0 +1,105 @@
+"""Lookups, ordered windows and medians give the same rows under the small-data and the large-data plan."""
+
+import random
+import statistics
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from flightlens.operators.frames import keep_latest, union_by_name
+from flightlens.operators.lookup import Lookup
+from flightlens.operators.medians import value_counts, weighted_medians
+from flightlens.operators.ordered import OrderedWindow
+from flightlens.operators.staging import measure
+from flightlens.session import BROADCAST_BYTES, GROUP_ROWS
+from flightlens.sources.formats import small_table
+from tests.support import plan_of, rows, settings
+
+UNADAPTED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+
+def largest_task_share(frame) -> float:
+    counts = [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_ordered_window_equals_a_walk_through_each_group(spark, either_plan):
+    chance = random.Random(1)
+    sizes = {"crowded": 60, None: 9, "pair": 2, "single": 1}
+    groups = {key: [chance.choice([None, 1, 2, 30]) for _ in range(size)] for key, size in sizes.items()}
+    expected = []
+    for key, values in groups.items():
+        amounts = [value or 0 for value in values]
+        columns = zip(values, amounts, accumulate(amounts), [None, *values], [*values[1:], None])
+        expected += [(key, step, *facts, sum(amounts)) for step, facts in enumerate(columns)]
+    shuffled = chance.sample([row[:4] for row in expected], len(expected))
+    frame = small_table(spark, shuffled, "key string, step int, value int, amount int")
+    window = OrderedWindow(
+        ["key"],
+        ["step"],
+        running={"so_far": "amount"},
+        totals={"total": "amount"},
+        previous={"before": "value"},
+        following={"after": "value"},
+    )
+    found = rows(window.apply(frame), *frame.columns, "so_far", "before", "after", "total")
+    assert found == sorted(expected, key=lambda row: (row[0] or "", row[1]))
+
+
+def test_one_huge_group_is_ordered_by_many_tasks(spark):
+    frame = spark.range(20_000).withColumn("key", F.lit("only"))
+    with settings(spark, {GROUP_ROWS: "500", **UNADAPTED}):
+        summed = OrderedWindow(["key"], ["id"], running={"so_far": "id"}).apply(frame)
+        correct = summed.where(F.col("so_far") == F.col("id") * (F.col("id") + 1) / 2)
+        assert correct.count() == 20_000
+        assert largest_task_share(correct) < 0.3
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_lookup_equals_a_plain_join(spark, either_plan, how):
+    keys = ["hot"] * 20 + ["cold", "twice", "unmatched", None]
+    frame = small_table(spark, enumerate(keys), "id int, key string")
+    entries = [("hot", 1), ("cold", None), ("twice", 2), ("twice", 3), ("unused", 4), (None, 5)]
+    side = small_table(spark, entries, "key string, value int")
+    assert rows(Lookup.build(side, ["key"]).attach(frame, how)) == rows(frame.join(side, "key", how))
+
+
+def test_a_lookup_is_broadcast_only_within_the_limit_and_salted_beyond_it(spark):
+    frame = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    side = Lookup.build(spark.range(1000).select(F.col("id").alias("key"), F.lit("x" * 100).alias("text")), ["key"])
+    with settings(spark, {BROADCAST_BYTES: str(side.size), **UNADAPTED}):
+        assert "SortMergeJoin" not in plan_of(side.attach(frame))
+    with settings(spark, {BROADCAST_BYTES: str(side.size - 1), GROUP_ROWS: "200", **UNADAPTED}):
+        joined = side.attach(frame)
+        assert "SortMergeJoin" in plan_of(joined)
+        assert largest_task_share(joined) < 0.3
+
+
+def test_measured_size_counts_text_and_arrays(spark):
+    table = measure(spark.range(10).select(F.lit("é" * 500).alias("text"), F.array_repeat("id", 100).alias("ids")))
+    assert table.rows == 10
+    assert 18_000 <= table.size < 19_000
+    assert measure(spark.range(10).where("id < 0")).rows == 0
+
+
+def test_medians_equal_those_of_the_listed_values(spark, either_plan):
+    chance = random.Random(2)
+    groups = {size: [chance.choice([None, -1.5, chance.random()]) for _ in range(size)] for size in range(1, 14)}
+    groups |= {100: [None, None], 101: [1.0, 2.0, 3.0, 10.0], 102: [0.0, -0.0]}
+    frame = small_table(spark, [(key, x) for key, values in groups.items() for x in values], "key int, x double")
+    expected = []
+    for key, values in groups.items():
+        known = [value for value in values if value is not None]
+        expected.append((key, statistics.median(known) if known else None, values.count(None)))
+    assert rows(weighted_medians(value_counts(frame, ["key"], ["x"]), ["key"])) == expected
+
+
+def test_the_latest_row_wins_whole(spark):
+    frame = small_table(spark, [("a", 2, None), ("a", 1, 3.0), ("b", 1, 4.0)], "key string, version int, x double")
+    assert rows(keep_latest(frame, ["key"], "version", count_as="n")) == [("a", 2, None, 2), ("b", 1, 4.0, 1)]
+
+
+def test_union_by_name_keeps_repeats_and_fills_absent_columns(spark):
+    first, second = small_table(spark, [(1, 2)], "a int, b int"), small_table(spark, [(3, 4)], "c int, a int")
+    assert rows(union_by_name([first, first, second])) == [(1, 2, None), (1, 2, None), (4, None, 3)]

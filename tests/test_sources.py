@@ -1,0 +1,95 @@
+from datetime import date
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from flightlens.errors import FlightlensError, MissingColumnError, MissingInputError
+from flightlens.operators.staging import stage
+from flightlens.queries.weather import join_flight_weather
+from flightlens.sources.formats import scan_csv, scan_parquet, small_table, write_csv, write_partitioned
+from flightlens.sources.merge_table import MergeTable
+from flightlens.sources.tables import read_table
+from flightlens.sources.workspace import scratch_scope, shared_folder
+from tests.support import by_id, rows
+
+# Deliberately awkward text, made up for the round trips.
+AWKWARD = [" padded ", 'say "hi"', "a,b", "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#hash", "é✈", '"', None]
+
+
+def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
+    write_csv(small_table(spark, [(text, n) for n, text in enumerate(AWKWARD)], "text string, id int"), str(tmp_path))
+    assert by_id(scan_csv(spark, str(tmp_path), ["id", "text"], multiline=True), "text", "id") == AWKWARD
+    with pytest.raises(MissingColumnError, match="absent"):
+        scan_csv(spark, str(tmp_path), ["absent"])
+
+
+def test_partitions_keep_their_codes_and_are_replaced(spark, tmp_path):
+    codes = ["AAA", "aaa", "AAA ", " ", "007", "7", "a/b=c%20", "é", "2020-01-01", ".."]
+    write_partitioned(small_table(spark, [(99, "stale")], "flight_id int, origin string"), str(tmp_path))
+    stored = write_partitioned(small_table(spark, enumerate(codes), "flight_id int, origin string"), str(tmp_path))
+    assert by_id(stored, "origin") == codes
+    assert len(list(tmp_path.glob("origin=*"))) == len(codes)
+
+
+def test_an_absent_input_is_named(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="weather_feed"):
+        read_table(spark, str(tmp_path), "weather_feed")
+    with pytest.raises(MissingInputError, match="nowhere"):
+        scan_parquet(spark, f"{tmp_path}/nowhere")
+
+
+def test_plain_csv_files_serve_as_input_tables(spark, tmp_path):
+    (tmp_path / "flights_raw.csv").write_text("FlightDate,Origin,Dest,ArrDelayMinutes\n" + "2020-01-05,AAA,BBB,20\n" * 2)
+    (tmp_path / "weather_feed.csv").write_text("date,tavg,Origin\n2020-01-05,9,BBB\n2020-01-05,2,BBB\n")
+    joined = join_flight_weather(spark, str(tmp_path))
+    assert rows(joined, "flight_id", "delayed", "tavg", "dest_tavg") == [(0, 1, None, 2.0), (1, 1, None, 2.0)]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(FlightlensError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def first_file(frame):
+        return Path(frame.inputFiles()[0].removeprefix("file://"))
+
+    outer = first_file(stage(spark.range(1)))
+    with scratch_scope(spark):
+        inner = first_file(stage(spark.range(1)))
+        assert inner.is_relative_to(shared_folder(spark).removeprefix("file:")) and inner.exists()
+    assert outer.exists() and not inner.exists()
+
+
+class TestMergeTable:
+    JANUARY, FEBRUARY = date(2020, 1, 9), date(2020, 2, 9)
+
+    @pytest.fixture
+    def stored(self, spark, tmp_path):
+        first = self.frame(spark, (1, self.JANUARY, "old"), (2, self.FEBRUARY, "old"), (3, self.FEBRUARY, "old"))
+        table = MergeTable(spark, f"{tmp_path}/table", first.schema, ["id"], "day")
+        table.merge(first)
+        return table
+
+    @staticmethod
+    def frame(spark, *records):
+        return small_table(spark, records, "id int, day date, value string")
+
+    def test_a_merge_rewrites_only_the_periods_it_touches(self, spark, stored):
+        january = set(Path(stored.path).glob("period_start=2020-01-01/*.parquet"))
+        stored.merge(self.frame(spark, (2, self.FEBRUARY, None), (4, self.FEBRUARY, "new")))
+        assert by_id(stored.read(), "value", "id") == ["old", None, "old", "new"]
+        assert january and january == set(Path(stored.path).glob("period_start=2020-01-01/*.parquet"))
+
+    def test_a_merge_cut_off_while_replacing_a_period_is_completed(self, spark, stored, monkeypatch):
+        def crash(table):
+            for path in Path(table.path).glob("period_start=2020-02-01/*.parquet"):
+                path.write_bytes(b"")
+            raise ConnectionError
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(MergeTable, "_publish", crash)
+            stored.merge(self.frame(spark, (2, self.FEBRUARY, "new")))
+        assert by_id(stored.read(), "value", "id") == ["old", "new", "old"]
