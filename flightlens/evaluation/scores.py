@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL, RUN
 from flightlens.functions.statistics import apply_threshold, classification_rates
+from flightlens.operators.frames import shuffle_join
 
 CELLS = ("tn", "fp", "fn", "tp")
 RATES = ("accuracy", "precision", "recall", "f1")
@@ -22,7 +23,8 @@ def label_scores(score_log: DataFrame, flights: DataFrame, details: Sequence[str
 
     Copies collapse before the shuffle and flight ids are unique, so no key of the join is crowded.
     """
-    return valid_scores(score_log).join(flights.select("flight_id", F.col(LABEL).alias("label"), *details), "flight_id")
+    outcomes = flights.select("flight_id", F.col(LABEL).alias("label"), *details)
+    return shuffle_join(valid_scores(score_log), outcomes, ["flight_id"])
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = RUN, flagged: Column | None = None) -> DataFrame:

@@ -24,17 +24,20 @@ def null_if_missing(text: Column) -> Column:
 
 
 def finite(number: Column) -> Column:
-    """The number, with NaN and the infinities as null."""
-    return F.when(F.abs(number) < math.inf, number)
+    """The number, with NaN and the infinities as null.
+
+    The remainder by infinity is a finite number itself and NaN otherwise. Unlike a comparison, it names its
+    argument once, so a costly argument is not computed twice.
+    """
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal numeral as a double; sign, exponent and surrounding spaces are allowed.
 
-    A bare cast would also accept ``12d``, ``0x1p3`` and ``Infinity``, hence the check of the characters.
+    A bare cast would also accept ``12d``, ``0x1p3`` and tabs, hence the check of the characters.
     """
-    value = text.try_cast("double")
-    return F.when(~text.cast("string").rlike(_NOT_IN_A_NUMERAL) & (F.abs(value) < math.inf), value)
+    return finite(F.when(~text.cast("string").rlike(_NOT_IN_A_NUMERAL), text).try_cast("double"))
 
 
 def parse_date(text: Column) -> Column:

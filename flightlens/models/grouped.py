@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flightlens.columns import LABEL
 from flightlens.errors import TrainingDataError
 from flightlens.models.logistic import probability
-from flightlens.operators.frames import union_by_name
+from flightlens.operators.frames import shuffle_join, union_by_name, unpivoted
 from flightlens.operators.lookup import Lookup
 from flightlens.operators.ordered import number_rows
 from flightlens.operators.scaling import balanced_weight, centre_and_scale
@@ -43,33 +43,21 @@ class GroupedLogistic:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], by: str) -> GroupedLogistic:
         """Fit ``LogisticModel``'s objective within each group, which must hold both labels."""
-        moments = [centre_and_scale(name) for name in features]
-        groups = train.groupBy(by).agg(
-            F.count("*").alias("group_flights"),
-            F.sum(LABEL).alias("group_delayed"),
-            F.array(*(centre for centre, _ in moments)).alias("means"),
-            F.array(*(scale for _, scale in moments)).alias("deviations"),
-        )
-        groups = Lookup.build(number_rows(groups, [], [by], "slot"), [by])
-        design = checkpoint(
-            groups.attach(train, "inner").select(
-                "slot",
-                F.col(LABEL).cast("double"),
-                balanced_weight(F.col("group_flights"), F.col("group_delayed")).alias("weight"),
-                *(_scaled(name, index).alias(name) for index, name in enumerate(features)),
-            )
-        )
-
+        groups = Lookup.build(number_rows(_group_statistics(train, features, by), [], [by], "slot"), [by])
+        weight = balanced_weight(F.col("group_flights"), F.col("group_delayed"))
         spark, count = train.sparkSession, groups.frame.count()
         schema = "slot bigint, coefficients array<double>, intercept double"
         solved = [small_table(spark, [], schema)]
         for first in range(0, count, GROUPS_PER_BATCH):
-            size = min(GROUPS_PER_BATCH, count - first)
-            batch = design.withColumn("slot", F.col("slot") - first).where(F.col("slot").between(0, size - 1))
-            optimum = _minimize(batch, size, len(features) + 1).tolist()
-            rows = [(first + slot, terms[:-1], terms[-1]) for slot, terms in enumerate(optimum)]
+            batch = groups.where(F.col("slot").between(first, first + GROUPS_PER_BATCH - 1))
+            _, means, deviations = zip(*sorted(batch.frame.select("slot", "means", "deviations").collect()))
+            flights = batch.attach(train, "inner").select(F.col("slot") - first, LABEL, weight, *features)
+            flights = flights.toDF("slot", LABEL, "weight", *features)
+            optimum = _minimize(flights, np.array(means), np.array(deviations)).tolist()
+            rows = [(slot, terms[:-1], terms[-1]) for slot, terms in enumerate(optimum, first)]
             solved.append(checkpoint(small_table(spark, rows, schema)))
-        return cls(list(features), Lookup.build(groups.frame.join(union_by_name(solved), "slot").drop("slot"), [by]))
+        models = shuffle_join(groups.frame, union_by_name(solved), ["slot"]).drop("slot")
+        return cls(list(features), Lookup.build(models, [by]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GroupedLogistic:
@@ -91,14 +79,36 @@ def _scaled(feature: str, index: int) -> Column:
     return (F.col(feature) - F.col("means")[index]) / F.col("deviations")[index]
 
 
-def _minimize(design: DataFrame, groups: int, width: int) -> np.ndarray:
+def _group_statistics(train: DataFrame, features: Sequence[str], by: str) -> DataFrame:
+    """Per group, its numbers of flights and delayed flights, and every feature's mean and deviation."""
+    centre, scale = centre_and_scale("value")
+    per_feature = (
+        train.select(by, LABEL, unpivoted(features))
+        .groupBy(by, "position")
+        .agg(
+            F.count("*").alias("flights"),
+            F.sum(LABEL).alias("late"),
+            F.struct("position", centre.alias("centre"), scale.alias("scale")).alias("moments"),
+        )
+    )
+    moments = F.sort_array(F.collect_list("moments"))
+    return per_feature.groupBy(by).agg(
+        F.max("flights").alias("group_flights"),
+        F.max("late").alias("group_delayed"),
+        moments["centre"].alias("means"),
+        moments["scale"].alias("deviations"),
+    )
+
+
+def _minimize(flights: DataFrame, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
     """Every group's optimal coefficients, intercept last. A step that raises a group's loss is halved."""
+    groups, width = len(means), means.shape[1] + 1
     penalized = np.append(np.ones(width - 1), 0.0)
     accepted, step = np.zeros((groups, width)), np.zeros((groups, width))
     lowest_loss = np.full(groups, np.inf)
     for _ in range(_MAX_PASSES):
         trial = accepted + step
-        sums = _derivative_sums(design, trial)
+        sums = _derivative_sums(flights, means, deviations, trial)
         loss = sums[:, 0] + (trial**2 @ penalized) / 2
         gradient = sums[:, 1 : width + 1] + trial * penalized
         curvature = sums[:, width + 1 :].reshape(groups, width, width) + np.diag(penalized)
@@ -111,7 +121,9 @@ def _minimize(design: DataFrame, groups: int, width: int) -> np.ndarray:
     raise TrainingDataError(f"The per-group logistic models did not converge in {_MAX_PASSES} passes")
 
 
-def _derivative_sums(design: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+def _derivative_sums(
+    flights: DataFrame, means: np.ndarray, deviations: np.ndarray, coefficients: np.ndarray
+) -> np.ndarray:
     """One pass: per group, the weighted log loss, its gradient and its flattened matrix of second derivatives."""
     groups, width = coefficients.shape
     shape = (groups, 1 + width + width * width)
@@ -120,20 +132,20 @@ def _derivative_sums(design: DataFrame, coefficients: np.ndarray) -> np.ndarray:
         sums = np.zeros(shape)
         for batch in batches:
             slots, labels, weights, *columns = (column.to_numpy() for column in batch.columns)
-            rows = np.column_stack([*columns, np.ones(len(slots))])
-            margins = np.einsum("ij,ij->i", rows, coefficients[slots])
-            softplus = np.logaddexp(0, margins)
-            chance = np.exp(margins - softplus)
+            values = np.column_stack(columns)
             for slot in np.unique(slots):
                 mine = np.flatnonzero(slots == slot)
-                x, w, p = rows[mine], weights[mine], chance[mine]
-                loss = w @ (softplus[mine] - labels[mine] * margins[mine])
+                x = np.column_stack([(values[mine] - means[slot]) / deviations[slot], np.ones(len(mine))])
+                y, w, margin = labels[mine], weights[mine], x @ coefficients[slot]
+                softplus = np.logaddexp(0, margin)
+                p = np.exp(margin - softplus)
+                loss, gradient = w @ (softplus - y * margin), (w * (p - y)) @ x
                 curvature = (x.T * (w * p * (1 - p))) @ x
-                sums[slot] += np.concatenate([[loss], (w * (p - labels[mine])) @ x, curvature.ravel()])
+                sums[slot] += np.concatenate([[loss], gradient, curvature.ravel()])
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
 
-    partials = design.mapInArrow(partial_sums, "cell bigint, value double")
+    partials = flights.mapInArrow(partial_sums, "cell bigint, value double")
     totals = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     sums = np.zeros(shape)
     sums.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.training_rows import training_rows
+from flightlens.models.training_rows import with_vector
 from flightlens.operators.scaling import LabelCounts, Scaler
 from flightlens.session import concurrently
 from flightlens.sources.files import read_json, write_json
@@ -20,7 +20,6 @@ from flightlens.sources.formats import small_table
 MAX_ITERATIONS = 1000
 
 _TOLERANCE = 1e-7
-_LEAST_ROWS_PER_TASK = 60_000
 
 
 def probability(log_odds: Column) -> Column:
@@ -51,7 +50,7 @@ class LogisticModel:
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=_TOLERANCE,
-        ).fit(training_rows(weighted, features, ["weight"], counts.flights, _LEAST_ROWS_PER_TASK))
+        ).fit(with_vector(weighted, features))
         return cls(scaler, dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
     @classmethod

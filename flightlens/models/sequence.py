@@ -14,6 +14,7 @@ from flightlens.models.logistic import LogisticModel
 from flightlens.models.training_rows import with_vector
 from flightlens.operators.frames import require_columns
 from flightlens.operators.sequences import ROTATION, rotation_legs
+from flightlens.operators.staging import stage
 from flightlens.sources.files import read_json, write_json
 
 # Minutes of inbound delay at which its effect may change slope.
@@ -35,7 +36,7 @@ SEQUENCE_FEATURES = (
 def leg_transitions(flights: DataFrame) -> DataFrame:
     """Every leg of the timed flights that follows another, with features known before it departs."""
     columns = ("flight_id", *ROTATION, "departs", "arrives", "dep_hour", "origin", "dest", "arr_delay_minutes", LABEL)
-    legs = rotation_legs(require_columns(flights, columns, "the timed flights").select(*columns))
+    legs = rotation_legs(stage(require_columns(flights, columns, "the timed flights").select(*columns)))
     inbound, nothing = F.col("previous_arr_delay"), F.lit(0.0)
     turnaround = minute_of_day(F.col("departs")) - minute_of_day(F.col("previous_arrives"))
     slack = F.greatest(turnaround - _MIN_TURNAROUND_MINUTES, nothing)

@@ -19,7 +19,7 @@ from flightlens.operators.encoding import (
     fit_origin_day_volume,
     fit_target_encoding,
 )
-from flightlens.operators.frames import available, require_columns
+from flightlens.operators.frames import available, name_at_position, require_columns, unpivoted
 from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.sampling import in_split
 from flightlens.session import concurrently
@@ -85,14 +85,12 @@ class FeatureBuilder:
 
 def label_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's correlation with the label among the training flights and among the test flights."""
-    values = F.posexplode(F.array(*features).cast("array<double>")).alias("position", "value")
     per_split = (
-        table.select("split", LABEL, values)
+        table.select("split", LABEL, unpivoted(features))
         .groupBy("position", "split")
         .agg(correlation(F.col("value"), F.col(LABEL)).alias("correlation"))
     )
-    feature = F.lit(list(features)).cast("array<string>")[F.col("position")]
-    return per_split.groupBy(feature.alias("feature")).agg(
+    return per_split.groupBy(name_at_position(features).alias("feature")).agg(
         *(
             F.max(F.when(F.col("split") == split, F.col("correlation"))).alias(f"{split}_correlation")
             for split in ("train", "test")

@@ -14,6 +14,16 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unpivoted(columns: Sequence[str]) -> Column:
+    """A generator of one row per numeric column, with the column's ``position`` and its ``value``."""
+    return F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value")
+
+
+def name_at_position(columns: Sequence[str]) -> Column:
+    """The column name behind a ``position``. Grouping by the number first is cheaper than by the name."""
+    return F.lit(list(columns)).cast("array<string>")[F.col("position")]
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> DataFrame:
     """The frame, after checking that it has these columns; the error names those that it lacks."""
     absent = [name for name in names if name not in frame.columns]
@@ -38,6 +48,14 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Sort-merge join two tables that both grow with the data and have no crowded key.
+
+    Left alone, Spark judges a side by its compressed size and can broadcast millions of rows.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def keep_latest(frame: DataFrame, keys: Sequence[str], version: str, count_as: str | None = None) -> DataFrame:
     """Per key, the whole row with the highest ``version``; ``count_as`` adds the key's number of rows.
 

@@ -8,35 +8,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.operators.frames import shuffle_join
 from flightlens.operators.lookup import Lookup
 from flightlens.operators.medians import value_counts, weighted_medians
-from flightlens.operators.staging import checkpoint
+from flightlens.operators.staging import Measured, checkpoint, measure
 from flightlens.operators.weather import attach_weather, attached_columns, weather_value_counts
 from flightlens.sources.files import read_json, write_json
 
 
-def monthly_fills(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def monthly_fills(counts: Measured, within: Sequence[str] = ()) -> DataFrame:
     """From value counts per month: each month's and column's number of ``gaps`` and the ``fill`` they get.
 
     The fill is the month's median. A month without any value takes the median of the whole column as it
     stands once the other months are filled. With ``within``, both steps stay inside each such group.
     """
     column = [*within, "column_name"]
-    counts = checkpoint(counts)
     months = checkpoint(weighted_medians(counts, [*column, "month"]))
     filled = months.select(*column, F.col("median").alias("value"), F.col("gaps").alias("weight"))
-    overall = weighted_medians(counts.select(*filled.columns).union(filled), column)
+    overall = weighted_medians(counts.frame.select(*filled.columns).union(filled), column)
     overall = overall.select(*column, F.col("median").alias("overall"))
-    return months.join(overall, column).select(
-        *column, "month", "gaps", F.coalesce("median", "overall").alias("fill")
-    )
+    fill = F.coalesce("median", "overall")
+    return shuffle_join(months, overall, column).select(*column, "month", "gaps", fill.alias("fill"))
 
 
 def impute_month_median(frame: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Fill the columns' nulls by ``monthly_fills``. A frame without ``month`` counts as one month."""
     if "month" not in frame.columns:
         return impute_month_median(frame.withColumn("month", F.lit(0)), columns, within).drop("month")
-    fills = monthly_fills(value_counts(frame, [*within, "month"], columns), within)
+    fills = monthly_fills(measure(value_counts(frame, [*within, "month"], columns)), within)
     return _apply_fills(frame, fills, columns, within)
 
 
@@ -46,7 +45,7 @@ def enrich_with_weather(flights: DataFrame, weather: Lookup, within: Sequence[st
     This equals ``impute_month_median`` after ``attach_weather``, but finds the medians from flight counts
     per airport and day instead of from the wide joined table.
     """
-    fills = monthly_fills(weather_value_counts(flights, weather, [*within, "month"]), within)
+    fills = monthly_fills(measure(weather_value_counts(flights, weather, [*within, "month"])), within)
     return _apply_fills(attach_weather(flights, weather), fills, attached_columns(weather), within)
 
 

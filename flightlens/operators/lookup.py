@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.operators.frames import shuffle_join
 from flightlens.operators.staging import measure
 from flightlens.session import broadcast_limit, group_limit
 from flightlens.sources.formats import scan_parquet, write_parquet
@@ -37,6 +38,10 @@ class Lookup:
     def save(self, path: str) -> None:
         write_parquet(self.frame, path)
 
+    @property
+    def is_empty(self) -> bool:
+        return self.size == 0
+
     def where(self, condition: Column) -> Lookup:
         """Some of the rows. The measured size stays as an upper bound."""
         return Lookup(self.frame.where(condition), self.keys, self.size)
@@ -64,7 +69,7 @@ def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) ->
         .limit(_SALTED_KEYS)
     )
     if not crowded.rows:
-        return rows.join(side, keys, how)
+        return shuffle_join(rows, side, keys, how)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(F.broadcast(crowded.frame), keys, "left").withColumn("_salt", salt).drop("_salts")
@@ -72,4 +77,4 @@ def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) ->
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     copied = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return shuffle_join(scattered, copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,37 +1,40 @@
 """Exact medians, computed from how often each value occurs so that no task gathers a group's values."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.operators.frames import name_at_position, unpivoted
 from flightlens.operators.ordered import OrderedWindow
+from flightlens.operators.staging import Measured, measure
 
 
 def value_counts(
     frame: DataFrame, by: Sequence[str], columns: Sequence[str], weight: Column | None = None
 ) -> DataFrame:
     """Per group, ``column_name`` and ``value`` (null included), the number of rows as ``weight``."""
-    values = F.array(*columns).cast("array<double>")
     weight = F.lit(1) if weight is None else weight
     return (
-        frame.select(*by, weight.alias("weight"), F.posexplode(values).alias("_column", "value"))
-        .groupBy(*by, "_column", "value")
+        frame.select(*by, weight.alias("weight"), unpivoted(columns))
+        .groupBy(*by, "position", "value")
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("column_name", F.lit(list(columns)).cast("array<string>")[F.col("_column")])
-        .drop("_column")
+        .select(*by, name_at_position(columns).alias("column_name"), "value", "weight")
     )
 
 
-def weighted_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def weighted_medians(counts: DataFrame | Measured, by: Sequence[str]) -> DataFrame:
     """Per group, the ``median`` of ``value`` taken ``weight`` times, and in ``gaps`` the weight of nulls.
 
-    An even count gives the mean of the two middle values; a group of nulls alone has a null median.
+    An even count gives the mean of the two middle values; a group of nulls alone has a null median. Counts
+    that are already checkpointed are taken to have one row per group and value.
     """
     value, weight = F.col("value"), F.col("weight")
-    distinct = counts.groupBy(*by, "value").agg(F.sum(weight).alias("weight"))
-    distinct = distinct.withColumn("_known", F.when(value.isNotNull(), weight))
-    ranked = OrderedWindow(by, ["value"], running={"_upto": "_known"}, totals={"_all": "_known"}).apply(distinct)
+    if not isinstance(counts, Measured):
+        counts = measure(counts.groupBy(*by, "value").agg(F.sum(weight).alias("weight")))
+    known = replace(counts, frame=counts.frame.withColumn("_known", F.when(value.isNotNull(), weight)))
+    ranked = OrderedWindow(by, ["value"], running={"_upto": "_known"}, totals={"_all": "_known"}).apply(known)
     past_half = 2 * F.col("_upto") - F.col("_all")
     lower, upper = F.min(F.when(past_half >= 0, value)), F.min(F.when(past_half > 0, value))
     return ranked.groupBy(*by).agg(

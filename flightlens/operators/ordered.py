@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.frames import union_by_name
 from flightlens.operators.lookup import Lookup
-from flightlens.operators.staging import checkpoint, measure
+from flightlens.operators.staging import Measured, checkpoint, measure
 from flightlens.session import group_limit
 
 _MOST_SLICES = 32_768
@@ -36,25 +36,31 @@ class OrderedWindow:
     previous: Mapping[str, str] = field(default_factory=dict)
     following: Mapping[str, str] = field(default_factory=dict)
 
-    def apply(self, frame: DataFrame) -> DataFrame:
-        """The frame with the window columns added. The input is computed once and checkpointed."""
-        table = measure(frame)
-        sources = {**self.running, **self.totals, **self.previous, **self.following}
-        rows = table.frame.withColumns({name: F.col(source) for name, source in sources.items()})
-        limit = group_limit(frame.sparkSession)
-        if table.rows <= limit:
-            return self._window(rows, self.by, self.order)
+    def apply(self, frame: DataFrame | Measured) -> DataFrame:
+        """The frame with the window columns added. The input is checkpointed first, unless it already is."""
+        table = frame if isinstance(frame, Measured) else measure(frame)
+        if table.rows <= group_limit(table.frame.sparkSession):
+            return self._window(self._with_sources(table.frame), self.by, self.order)
+        return self.apply_to_stored(table.frame)
 
+    def apply_to_stored(self, table: DataFrame) -> DataFrame:
+        """``apply`` for input that is cheap to read more than once."""
+        rows, limit = self._with_sources(table), group_limit(table.sparkSession)
         # A hash stands for the group so that null keys match; a collision only slices a small group too.
         tagged = rows.withColumn("_group", F.xxhash64(F.lit(0), *self.by))
         large = Lookup.build(tagged.groupBy("_group").count().where(F.col("count") > limit), ["_group"])
-        if not large.size:
+        if large.is_empty:
             return self._window(rows, self.by, self.order)
         large_rows = large.frame.agg(F.sum("count")).first()[0]
         slices = min(2 * math.ceil(large_rows / limit), _MOST_SLICES)
         whole = self._window(large.attach(tagged, "anti").drop("_group"), self.by, self.order)
         return whole.unionByName(self._in_slices(large.attach(tagged, "semi").drop("_group"), slices))
 
+    def _with_sources(self, frame: DataFrame) -> DataFrame:
+        """Start every window column as a copy of its source, which lets a stand-in row set each separately."""
+        sources = {**self.running, **self.totals, **self.previous, **self.following}
+        return frame.withColumns({name: F.col(source) for name, source in sources.items()})
+
     def _window(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*by).orderBy(*order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.columns import DELAY_CAUSES, LABEL
 from flightlens.functions.flights import delay_label, is_weekend
 from flightlens.functions.statistics import correlation
-from flightlens.operators.frames import top_per_group
+from flightlens.operators.frames import shuffle_join, top_per_group
 from flightlens.operators.lookup import Lookup
 from flightlens.operators.medians import weighted_medians
 from flightlens.operators.staging import checkpoint
@@ -162,7 +162,7 @@ def route_delay_profile(flights: DataFrame) -> DataFrame:
     )
     medians = weighted_medians(counts, route).select(*route, F.col("median").alias("median_late_minutes"))
     returns = routes.select("dest", "origin", "delay_rate").toDF(*route, "return_delay_rate")
-    return routes.join(medians, route, "left").join(returns, route, "left")
+    return shuffle_join(shuffle_join(routes, medians, route), returns, route, "left")
 
 
 def airline_delay_causes(flights: DataFrame) -> DataFrame:

@@ -32,15 +32,12 @@ def sample_fraction(
     frame: DataFrame, fraction: float = 0.01, seed: int = SEED, id_column: str = "flight_id"
 ) -> DataFrame:
     """A uniform sample of exactly this share of the rows, rounded to the nearest row, halves to even."""
-    share = Fraction(str(fraction))
-    ticket = _ticket(id_column, seed, "fraction")
-    return frame.where(_winners(frame, ticket, F.lit(True), lambda sizes: {True: round(sizes[True] * share)}))
+    return _uniform(frame, _ticket(id_column, seed, "fraction"), lambda rows: round(rows * Fraction(str(fraction))))
 
 
 def sample_n(frame: DataFrame, n: int = 10_000, seed: int = SEED, id_column: str = "flight_id") -> DataFrame:
     """A uniform sample of ``n`` rows, or all of them if there are fewer."""
-    ticket = _ticket(id_column, seed, "fixed size")
-    return frame.where(_winners(frame, ticket, F.lit(True), lambda sizes: {True: min(n, sizes[True])}))
+    return _uniform(frame, _ticket(id_column, seed, "fixed size"), lambda rows: min(n, rows))
 
 
 def stratified_draw(
@@ -79,6 +76,11 @@ def _ticket(id_column: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), id_column)
 
 
+def _uniform(frame: DataFrame, ticket: Column, quota: Callable[[int], int]) -> DataFrame:
+    """A draw from one stratum, that of all rows with a ticket."""
+    return frame.where(_winners(frame, ticket, ticket.isNotNull(), lambda sizes: {True: quota(sizes[True])}))
+
+
 def _winners(frame: DataFrame, ticket: Column, stratum: Column, quotas: Callable[[Counts], Counts]) -> Column:
     """A condition true for each stratum's lowest tickets; ``quotas`` says how many, given the strata's sizes."""
     tickets = frame.select(stratum.alias("stratum"), ticket.alias("ticket"))

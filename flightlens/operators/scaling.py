@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
 from flightlens.errors import TrainingDataError
-from flightlens.operators.frames import require_columns
+from flightlens.operators.frames import require_columns, unpivoted
 from flightlens.sources.files import read_json, write_json
 
 
@@ -35,10 +35,10 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Scaler:
-        values = F.posexplode(F.array(*features).cast("array<double>")).alias("position", "value")
         means, deviations = dict.fromkeys(features), dict.fromkeys(features)
-        for position, *moments in train.select(values).groupBy("position").agg(*centre_and_scale("value")).collect():
-            means[features[position]], deviations[features[position]] = moments
+        moments = train.select(unpivoted(features)).groupBy("position").agg(*centre_and_scale("value"))
+        for position, mean, deviation in moments.collect():
+            means[features[position]], deviations[features[position]] = mean, deviation
         return cls(means, deviations)
 
     @classmethod

@@ -37,7 +37,8 @@ def timed_flights(raw: DataFrame) -> DataFrame:
 def rotation_legs(flights: DataFrame) -> DataFrame:
     """The legs that one aircraft flies in a day, in scheduled order, each with facts about the leg before.
 
-    Flights without a tail number or departure time belong to no rotation and are left out.
+    Flights without a tail number or departure time belong to no rotation and are left out. The input is
+    read more than once, so it should be staged.
     """
     earlier = {
         "previous_flight_id": "flight_id",
@@ -48,7 +49,7 @@ def rotation_legs(flights: DataFrame) -> DataFrame:
     }
     so_far = {"leg_no": "leg_no", "minutes_so_far": "arr_delay_minutes"}
     legs = flights.where(_in_rotation()).withColumn("leg_no", F.lit(1))
-    legs = OrderedWindow(ROTATION, ["departs", "flight_id"], running=so_far, previous=earlier).apply(legs)
+    legs = OrderedWindow(ROTATION, ["departs", "flight_id"], running=so_far, previous=earlier).apply_to_stored(legs)
     return legs.withColumns(
         {"leg_no": F.col("leg_no").cast("int"), "connects": F.col("previous_dest") == F.col("origin")}
     )
@@ -66,7 +67,7 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     """One row per unbroken series of two or more late legs, each leaving from where the last one landed."""
     linked = F.col("connects") & (F.col("previous_delayed") == 1)
     late_legs = (
-        rotation_legs(flights.select(*_LEG_COLUMNS))
+        rotation_legs(stage(flights.select(*_LEG_COLUMNS)))
         .where(F.col(LABEL) == 1)
         .select(*_LEG_COLUMNS, "leg_no", F.when(linked, 0).otherwise(1).alias("starts_chain"))
     )
@@ -87,7 +88,7 @@ def delay_chains(flights: DataFrame) -> DataFrame:
 def delay_carryover(flights: DataFrame) -> DataFrame:
     """How often each band of delay follows each other band on an aircraft's connecting legs."""
     pairs = (
-        rotation_legs(flights.select(*_LEG_COLUMNS))
+        rotation_legs(stage(flights.select(*_LEG_COLUMNS)))
         .where("connects")
         .groupBy(_band("previous_arr_delay").alias("previous_band"), _band("arr_delay_minutes").alias("next_band"))
         .agg(F.count("*").alias("legs"))

@@ -10,7 +10,7 @@ from flightlens.operators.frames import available, union_by_name
 from flightlens.operators.imputation import monthly_fills
 from flightlens.operators.lookup import Lookup
 from flightlens.operators.profiling import SKETCH_ACCURACY, delay_totals
-from flightlens.operators.staging import checkpoint
+from flightlens.operators.staging import measure
 from flightlens.operators.weather import attached_columns, weather_value_counts
 from flightlens.session import concurrently
 from flightlens.sources.formats import small_table
@@ -56,16 +56,14 @@ def compare_imputation_modes(flights: DataFrame, weather: Lookup) -> DataFrame:
     All gaps of one origin, month and column get the same two fills, so neither filled table is built.
     """
     spark = flights.sparkSession
-    counts = checkpoint(weather_value_counts(flights, weather, ["origin", "month"]))
+    counts = measure(weather_value_counts(flights, weather, ["origin", "month"]))
     keys = ["column_name", "month"]
-    pooled = counts.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
-    per_origin, table_wide = concurrently(
-        spark,
-        [
-            lambda: monthly_fills(counts, ["origin"]),
-            lambda: Lookup.build(monthly_fills(pooled).select(*keys, F.col("fill").alias("wide_fill")), keys),
-        ],
-    )
+
+    def table_wide_fills() -> Lookup:
+        pooled = measure(counts.frame.groupBy(*keys, "value").agg(F.sum("weight").alias("weight")))
+        return Lookup.build(monthly_fills(pooled).select(*keys, F.col("fill").alias("wide_fill")), keys)
+
+    per_origin, table_wide = concurrently(spark, [lambda: monthly_fills(counts, ["origin"]), table_wide_fills])
     every_column = small_table(spark, [[name] for name in attached_columns(weather)], "column_name string")
     gaps, difference = F.col("gaps"), F.abs(F.col("fill") - F.col("wide_fill"))
     having = {"gaps": gaps, "filled_table_wide": F.col("wide_fill"), "filled_per_origin": F.col("fill")}

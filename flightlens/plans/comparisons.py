@@ -14,6 +14,7 @@ from flightlens.models.bundle import score_with_each
 from flightlens.models.grouped import GroupedLogistic
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.encoding import BaselineEncoder
+from flightlens.operators.frames import shuffle_join
 from flightlens.operators.lookup import Lookup
 from flightlens.operators.sampling import time_split
 from flightlens.operators.scaling import LabelCounts
@@ -92,4 +93,4 @@ def compare_group_models(table: FeatureTable, by: str, folder: str, min_rows: in
     scores = score_with_each(eligible.attach(table.test, "semi"), models, [by, LABEL])
     areas = ranking_metrics(scores.withColumnRenamed(LABEL, "label"), [by, "model"])
     areas = areas.groupBy(by).pivot("model", list(models)).max("auc").toDF(by, "own_auc", "global_auc")
-    return result.join(areas, by, "left")
+    return shuffle_join(result, areas, [by], "left")

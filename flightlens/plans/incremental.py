@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from flightlens.columns import END_PREFIXES, LABEL, MEASURES
 from flightlens.operators.cleaning import completed_flights
-from flightlens.operators.frames import available, keep_latest, union_by_name
+from flightlens.operators.frames import available, keep_latest, shuffle_join, union_by_name
 from flightlens.operators.lookup import Lookup
 from flightlens.operators.staging import checkpoint, stage
 from flightlens.operators.weather import AIRPORT_DAY, attach_weather, weather_versions
@@ -114,7 +114,7 @@ class JoinedFlights:
         measures = available(known, MEASURES)
         before = known.select(*AIRPORT_DAY, F.struct("feed_id", *measures).alias("before"))
         is_newer = F.col("before").isNull() | (F.col("feed_id") > F.col("before.feed_id"))
-        winners = checkpoint(arrivals.join(before, list(AIRPORT_DAY), "left").where(is_newer))
+        winners = checkpoint(shuffle_join(arrivals, before, AIRPORT_DAY, "left").where(is_newer))
         revisions = winners.where(_differ(measures, [f"before.{name}" for name in measures]))
         revisions = Lookup.build(revisions.drop("before"), AIRPORT_DAY)
 

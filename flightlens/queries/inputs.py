@@ -33,6 +33,11 @@ def staged_flights(spark: SparkSession, data_dir: str, columns: Sequence[str] =
     return stage(select_available(flights(spark, data_dir), columns))
 
 
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All columns of the clean flights, ``airline_code`` included, parsed once."""
+    return encode_airline(stage(flights(spark, data_dir)))
+
+
 def flights_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean flights with their tail numbers and scheduled times."""
     return timed_flights(read_table(spark, data_dir, "flights_raw"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL, WEATHER_COLUMNS
 from flightlens.operators import stations, weather, weather_profile
-from flightlens.operators.encoding import encode_airline
 from flightlens.operators.frames import select_available
 from flightlens.operators.lookup import Lookup
 from flightlens.plans import weather as jobs
@@ -50,13 +49,13 @@ def join_flight_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_with_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every clean flight with weather at both ends, gaps filled with monthly medians."""
     folder = output_folder(spark, out_dir, "enriched")
-    return select_available(jobs.enrich_and_store(*_coded_flights_and_feed(spark, data_dir), folder), _JOINED_COLUMNS)
+    return select_available(jobs.enrich_and_store(*_flights_and_feed(spark, data_dir), folder), _JOINED_COLUMNS)
 
 
 def enrich_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every clean flight with weather, gaps filled within its origin, in one partition per origin."""
     folder = output_folder(spark, out_dir, "enriched")
-    return select_available(jobs.enrich_by_origin(*_coded_flights_and_feed(spark, data_dir), folder), _JOINED_COLUMNS)
+    return select_available(jobs.enrich_by_origin(*_flights_and_feed(spark, data_dir), folder), _JOINED_COLUMNS)
 
 
 def enrich_from_station_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,7 +66,7 @@ def enrich_from_station_archive(spark: SparkSession, data_dir: str, out_dir: str
         build_airport_weather(spark, data_dir, f"{folder}/weather")
         return jobs.load_airport_weather(spark, f"{folder}/weather")
 
-    sides = concurrently(spark, [lambda: encode_airline(inputs.flights(spark, data_dir)), archive_weather])
+    sides = concurrently(spark, [lambda: inputs.clean_table(spark, data_dir), archive_weather])
     return select_available(jobs.enrich_and_store(*sides, folder), _JOINED_COLUMNS)
 
 
@@ -113,6 +112,6 @@ def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.attach_weather(inputs.flights(spark, data_dir), inputs.feed_weather(spark, data_dir))
 
 
-def _coded_flights_and_feed(spark: SparkSession, data_dir: str) -> list:
-    flights, feed = inputs.flights(spark, data_dir), read_table(spark, data_dir, "weather_feed")
-    return concurrently(spark, [lambda: encode_airline(flights), lambda: weather.weather_lookup(feed)])
+def _flights_and_feed(spark: SparkSession, data_dir: str) -> list:
+    feed = read_table(spark, data_dir, "weather_feed")
+    return concurrently(spark, [lambda: inputs.clean_table(spark, data_dir), lambda: weather.weather_lookup(feed)])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from flightlens.operators.frames import shuffle_join
 from flightlens.operators.staging import checkpoint
 from flightlens.sources.files import make_folder, read_progress, write_json
 from flightlens.sources.formats import write_partitioned
@@ -74,7 +75,7 @@ class MergeTable:
         return self.spark.read.schema(StructType([*self.schema, StructField(PERIOD, DateType())])).parquet(path)
 
     def _replace_by_key(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, list(self.keys), "anti").unionByName(changes)
+        return shuffle_join(stored, changes, self.keys, "anti").unionByName(changes)
 
     def _finish_merge(self) -> None:
         if read_progress(self.spark, self._progress).get("publishing"):

@@ -8,6 +8,7 @@ from flightlens.evaluation.scores import CELLS, confusion_matrix, label_scores
 from flightlens.functions.statistics import classification_rates
 from flightlens.models.bundle import ModelBundle
 from flightlens.operators.cleaning import completed_flights, usable_plans
+from flightlens.operators.frames import shuffle_join
 from flightlens.operators.staging import checkpoint
 from flightlens.plans.training import score_plans
 from flightlens.sources.merge_table import MergeTable
@@ -45,7 +46,7 @@ def _counts(matches: DataFrame, batch_id: int) -> DataFrame:
 
 def _add_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
     """Add a batch's counts to the stored days, except to days that already hold this batch."""
-    fresh = counts.join(stored, [*_RUN_DAY, "last_batch"], "anti")
+    fresh = shuffle_join(counts, stored, [*_RUN_DAY, "last_batch"], "anti")
     sums = [F.sum(name).alias(name) for name in ("n", *CELLS)]
     days = stored.unionByName(fresh).groupBy(*_RUN_DAY).agg(*sums, F.max("last_batch").alias("last_batch"))
     return days.withColumns(classification_rates())
