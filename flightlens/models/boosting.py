@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.training_rows import training_rows, with_vector
+from flightlens.models.layout import training_rows, with_vector
 from flightlens.operators.sampling import SEED, stratified_draw
 from flightlens.operators.scaling import LabelCounts
 from flightlens.sources.files import read_json, write_json
@@ -26,7 +26,7 @@ HOLDOUT_SHARE = 0.1
 LEAST_GAIN = 1e-7
 PATIENCE = 10
 
-_LEAST_ROWS_PER_TASK = 40_000
+_LEAST_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)

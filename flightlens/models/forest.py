@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.training_rows import training_rows, with_vector
+from flightlens.models.layout import scoring_rows, training_rows
 from flightlens.operators.sampling import SEED
 from flightlens.operators.scaling import LabelCounts
 from flightlens.session import concurrently
@@ -79,7 +79,7 @@ class Forest:
         return sum(grove.getNumTrees for grove in self.groves)
 
     def score(self, frame: DataFrame) -> DataFrame:
-        voted = with_vector(frame, self.features)
+        voted = scoring_rows(frame, self.features)
         for grove in self.groves:
             voted = grove.transform(voted)
         votes = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves)

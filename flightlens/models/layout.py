@@ -1,4 +1,4 @@
-"""Laying out training rows for MLlib."""
+"""Laying out rows for MLlib."""
 
 import math
 from collections.abc import Sequence
@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from flightlens.columns import LABEL
 from flightlens.operators.frames import available
 from flightlens.operators.staging import checkpoint
-from flightlens.session import group_limit
 
 VECTOR = "features"
 
 # Trees split on these first. Rows sorted by them take similar paths, which keeps the nodes in cache.
-_SORT_ORDER = ("dep_hour", "te_route", "route_freq", "flight_id")
+_SORT_ORDER = ("dep_hour", "te_route", "route_freq")
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -28,11 +28,22 @@ def training_rows(
     """The label, feature vector and ``extras`` of the training flights, checkpointed in a fixed order.
 
     The order depends on the flights alone, so seeded resampling repeats from run to run and after the loss
-    of an executor. Every task sends its own statistics in each pass, so tasks get at least
-    ``least_per_task`` rows even if that leaves cores to other work.
+    of an executor. Every task sends its own statistics in each pass, so tasks get about ``least_per_task``
+    rows or more, even if that leaves cores to other work.
     """
-    spark = train.sparkSession
-    useful = min(math.ceil(rows / least_per_task), spark.sparkContext.defaultParallelism)
-    tasks = max(2, useful, math.ceil(rows / max(4 * group_limit(spark), least_per_task)))
-    ordered = train.repartition(tasks, "flight_id").sortWithinPartitions(*available(train, _SORT_ORDER))
+    useful = min(math.ceil(rows / least_per_task), train.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(2, useful, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    ordered = train.repartition(tasks, "flight_id").sortWithinPartitions(*available(train, _SORT_ORDER), "flight_id")
     return checkpoint(with_vector(ordered, features).select(LABEL, VECTOR, *extras))
+
+
+def scoring_rows(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows with their feature vector, dealt evenly over the cluster.
+
+    Walking hundreds of deep trees costs a hundred times what the shuffle does, and the rows of a test
+    period tend to lie in a few files.
+    """
+    spark = frame.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order = available(frame, _SORT_ORDER) or features
+    return with_vector(frame.repartition(tasks).sortWithinPartitions(*order), features)

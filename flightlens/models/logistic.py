@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.training_rows import with_vector
+from flightlens.models.layout import with_vector
 from flightlens.operators.scaling import LabelCounts, Scaler
 from flightlens.session import concurrently
 from flightlens.sources.files import read_json, write_json

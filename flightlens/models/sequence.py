@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flightlens.columns import LABEL
 from flightlens.functions.flights import minute_of_day
 from flightlens.models.logistic import LogisticModel
-from flightlens.models.training_rows import with_vector
+from flightlens.models.layout import with_vector
 from flightlens.operators.frames import require_columns
 from flightlens.operators.sequences import ROTATION, rotation_legs
 from flightlens.operators.staging import stage

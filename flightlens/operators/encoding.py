@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from flightlens.columns import LABEL
 from flightlens.functions.flights import is_weekend, route_key
 from flightlens.operators.frames import available
+from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.lookup import Lookup
-from flightlens.operators.medians import weighted_medians
+from flightlens.operators.medians import value_counts
 from flightlens.operators.ordered import number_rows
 from flightlens.operators.staging import checkpoint
 from flightlens.sources.files import read_json, write_json
@@ -131,8 +132,8 @@ def fit_origin_day_volume(train: DataFrame) -> KeyedFeature:
     name, keys = "origin_day_volume", ["origin", "flight_date"]
     counts = train.groupBy(*keys).agg(F.count("*").alias("train_flights"))
     days = Lookup.build(counts.withColumn(name, F.col("train_flights").cast("double")), keys)
-    volumes = days.frame.select(F.col(name).alias("value"), F.col("train_flights").alias("weight"))
-    return KeyedFeature(name, days, weighted_medians(volumes, []).first()["median"])
+    volumes = value_counts(days.frame, [], [name], weight=F.col("train_flights"))
+    return KeyedFeature(name, days, TrainMedians.from_counts(volumes, [name]).medians[name])
 
 
 def fit_target_encoding(train: DataFrame, name: str, keys: Sequence[str] | None = None) -> KeyedFeature:

@@ -123,13 +123,15 @@ _F1_AT = """coalesce(2 * count(*) FILTER (label = 1 AND score >= @)
 
 PER_GROUP_THRESHOLDS = f"""
 WITH {_SCORED},
-members AS (SELECT *, unnest(['Origin=' || origin, 'Airline_code=' || airline_code]) AS group_name FROM s),
+members AS (
+    SELECT *, 'Origin=' || origin AS group_name FROM s UNION ALL SELECT *, 'Airline_code=' || airline_code FROM s
+),
+own AS ({_best("members", "model, split, group_name")}),
 tuned AS (
     SELECT members.*, best.threshold AS shared,
            CASE WHEN count(*) OVER (PARTITION BY model, split, group_name) >= 200
                 THEN own.threshold ELSE best.threshold END AS chosen
-    FROM members JOIN best USING (model, split)
-    JOIN ({_best("members", "model, split, group_name")}) own USING (model, split, group_name)
+    FROM members JOIN best USING (model, split) JOIN own USING (model, split, group_name)
 )
 SELECT model, split, group_name, count(*) AS n, chosen AS threshold,
        {each(_F1_AT, ["chosen"])} AS own_f1, {each(_F1_AT, ["shared"])} AS global_f1

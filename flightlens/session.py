@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,7 +37,7 @@ def group_limit(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int = 8) -> list[Any]:
     """Run independent steps in threads so that their Spark jobs share the cluster; results keep the order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         try:
             return [future.result() for future in futures]
         finally:

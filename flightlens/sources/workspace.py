@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ from flightlens.sources.files import locate
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _setup = Lock()
-_open_scopes: list[list[str]] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,18 +44,19 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, uniquely named folder for an intermediate table."""
     folder = output_folder(spark, None, "scratch")
-    if _open_scopes:
-        _open_scopes[-1].append(folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends. Use or store results before then."""
-    _open_scopes.append([])
+    """When the block ends, remove the scratch folders that it made. Use or store its results before then."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
     try:
         yield
     finally:
-        for folder in _open_scopes.pop():
+        _made_in_scope.reset(outer)
+        for folder in made:
             filesystem, location = locate(spark, folder)
             filesystem.delete(location, True)

@@ -1,4 +1,6 @@
-"""Every query whose result SQL can state, compared with DuckDB on the sample tables."""
+"""Every query whose result SQL can state, compared with DuckDB on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,7 +20,10 @@ from flightlens.queries import (
     weather,
     weather_sql,
 )
-from tests.support import assert_same_table, run_sql
+from flightlens.session import BROADCAST_BYTES, GROUP_ROWS
+from flightlens.sources.tables import SCHEMAS
+from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import assert_same_table, run_sql, settings
 
 STATED_IN_SQL = {
     cleaning.merge_flight_extracts: cleaning_sql.MERGE_FLIGHT_EXTRACTS,
@@ -86,11 +91,28 @@ STATED_IN_SQL = {
     streams.stream_model_monitor: streams_sql.STREAM_MODEL_MONITOR,
 }
 
-every_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def results(request, spark, data_root, tmp_path_factory):
+    """A data folder and every query's finished run on it. Small queries mostly wait, so they run side by side.
+
+    The awkward tables are processed as if they were huge: no lookup is broadcast and groups are split.
+    """
+    data_dir, limits = data_root / "sf0.01", {}
+    if request.param == "awkward":
+        data_dir = write_tables(awkward_tables(), tmp_path_factory.mktemp("awkward"))
+        limits = {BROADCAST_BYTES: "0", GROUP_ROWS: "40"}
+    elif request.param == "empty":
+        data_dir = write_tables({name: [] for name in SCHEMAS}, tmp_path_factory.mktemp("empty"))
+
+    def run(query):
+        return query(spark, str(data_dir)).toArrow()
+
+    with settings(spark, limits), ThreadPoolExecutor(6) as pool:
+        return data_dir, {query: pool.submit(run, query) for query in STATED_IN_SQL}
 
 
-@every_query
-def test_query_equals_its_sql(spark, data_root, query):
-    # The copy with extra nulls and repeats asks more of the queries, where it is at hand.
-    data_dir = data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.01"
-    assert_same_table(query(spark, str(data_dir)).toArrow(), run_sql(data_dir, STATED_IN_SQL[query]))
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(results, query):
+    data_dir, runs = results
+    assert_same_table(runs[query].result(), run_sql(data_dir, STATED_IN_SQL[query]))

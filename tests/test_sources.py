@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ import pytest
 from flightlens.errors import FlightlensError, MissingColumnError, MissingInputError
 from flightlens.operators.staging import stage
 from flightlens.queries.weather import join_flight_weather
+from flightlens.session import concurrently
 from flightlens.sources.formats import scan_csv, scan_parquet, small_table, write_csv, write_partitioned
 from flightlens.sources.merge_table import MergeTable
 from flightlens.sources.tables import read_table
@@ -53,14 +55,16 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
-    def first_file(frame):
-        return Path(frame.inputFiles()[0].removeprefix("file://"))
-
-    outer = first_file(stage(spark.range(1)))
-    with scratch_scope(spark):
-        inner = first_file(stage(spark.range(1)))
-        assert inner.is_relative_to(shared_folder(spark).removeprefix("file:")) and inner.exists()
-    assert outer.exists() and not inner.exists()
+    def scratch_file():
+        return Path(stage(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    earlier = scratch_file()
+    with scratch_scope(spark), ThreadPoolExecutor() as another_job:
+        own = [scratch_file(), *concurrently(spark, [scratch_file])]
+        foreign = another_job.submit(scratch_file).result()
+        assert all(path.exists() and path.is_relative_to(shared_folder(spark).removeprefix("file:")) for path in own)
+    assert earlier.exists() and foreign.exists()
+    assert not any(path.exists() for path in own)
 
 
 class TestMergeTable:
