@@ -14,8 +14,8 @@ from flightlens.plans.study import STAGES, Study
 from flightlens.queries import cleaning, evaluation, exploration, features, modelling, sampling, streams, weather
 from flightlens.session import build_session
 from flightlens.sources.extracts import scan_csv_tree
-from flightlens.sources.formats import write_parquet
-from flightlens.sources.workspace import scratch_scope
+from flightlens.storage.formats import write_parquet
+from flightlens.storage.workspace import scratch_scope
 
 _QUERY_MODULES = (cleaning, exploration, sampling, weather, features, modelling, evaluation, streams)
 

@@ -2,6 +2,9 @@
 
 LABEL = "delayed"
 
+# A flight record that lacks one of these is of no use.
+CRITICAL_COLUMNS = ("flight_date", "origin", "dest", "arr_delay_minutes")
+
 # Reported causes of a late arrival; each has a column named "<cause>_delay".
 DELAY_CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 DELAY_COLUMNS = ("dep_delay_minutes", "arr_delay_minutes", *(f"{cause}_delay" for cause in DELAY_CAUSES))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import RUN
 from flightlens.functions.statistics import ratio_or_zero
-from flightlens.operators.ordered import OrderedWindow
+from flightlens.primitives.ordered import OrderedWindow
 
 
 def threshold_table(scored: DataFrame, by: Sequence[str] = RUN) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL, RUN
+from flightlens.frames import shuffle_join
 from flightlens.functions.statistics import apply_threshold, classification_rates
-from flightlens.operators.frames import shuffle_join
 
 CELLS = ("tn", "fp", "fn", "tp")
 RATES = ("accuracy", "precision", "recall", "f1")

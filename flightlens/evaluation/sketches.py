@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import RUN
 from flightlens.evaluation.curves import average_precision, precision, roc_auc, roc_rates
-from flightlens.operators.lookup import Lookup
+from flightlens.primitives.lookup import Lookup
 
 # The sketch's rank error, as a fraction of the distance between two cuts, is one over this.
 _SKETCH_MARGIN = 4
@@ -42,7 +42,8 @@ def score_ranges(scored: DataFrame, by: Sequence[str], steps: int) -> DataFrame:
     placed = Lookup.build(cuts, by).attach(scored).withColumn("slot", F.lit(0))
     for bit in reversed(range((2 * steps + 1).bit_length())):
         probe = F.col("slot") + 2**bit
-        placed = placed.withColumn("slot", F.when(F.get("cuts", probe) <= F.col("score"), probe).otherwise(F.col("slot")))
+        reached = F.get("cuts", probe) <= F.col("score")
+        placed = placed.withColumn("slot", F.when(reached, probe).otherwise(F.col("slot")))
 
     on_cut = F.when(F.get("cuts", "slot") == F.col("score"), F.col("score"))
     ranges = placed.groupBy(*by, "slot", on_cut.alias("threshold")).agg(

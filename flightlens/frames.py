@@ -51,7 +51,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Sort-merge join two tables that both grow with the data and have no crowded key.
 
-    Left alone, Spark judges a side by its compressed size and can broadcast millions of rows.
+    Left alone, Spark goes by a side's compressed size and can broadcast millions of rows.
     """
     return left.join(right.hint("merge"), list(keys), how)
 

@@ -15,8 +15,8 @@ from flightlens.columns import LABEL
 from flightlens.models.layout import training_rows, with_vector
 from flightlens.operators.sampling import SEED, stratified_draw
 from flightlens.operators.scaling import LabelCounts
-from flightlens.sources.files import read_json, write_json
-from flightlens.sources.formats import small_table
+from flightlens.storage.files import read_json, write_json
+from flightlens.storage.formats import small_table
 
 MAX_TREES = 300
 SETTINGS = {"maxDepth": 7, "stepSize": 0.08, "minInstancesPerNode": 20, "maxBins": 255, "seed": SEED}

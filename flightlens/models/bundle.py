@@ -14,7 +14,7 @@ from flightlens.models.grouped import GroupedLogistic
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.features import FeatureBuilder
 from flightlens.session import concurrently
-from flightlens.sources.files import read_json, write_json
+from flightlens.storage.files import read_json, write_json
 
 Classifier = LogisticModel | Forest | BoostedTrees | GroupedLogistic
 

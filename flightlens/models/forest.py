@@ -15,8 +15,8 @@ from flightlens.models.layout import scoring_rows, training_rows
 from flightlens.operators.sampling import SEED
 from flightlens.operators.scaling import LabelCounts
 from flightlens.session import concurrently
-from flightlens.sources.files import read_json, write_json
-from flightlens.sources.formats import small_table
+from flightlens.storage.files import read_json, write_json
+from flightlens.storage.formats import small_table
 
 BASELINE_TREES = 300
 WEATHER_TREES = 400

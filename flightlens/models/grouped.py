@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
 from flightlens.errors import TrainingDataError
+from flightlens.frames import shuffle_join, union_by_name, unpivoted
 from flightlens.models.logistic import probability
-from flightlens.operators.frames import shuffle_join, union_by_name, unpivoted
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.ordered import number_rows
 from flightlens.operators.scaling import balanced_weight, centre_and_scale
-from flightlens.operators.staging import checkpoint
-from flightlens.sources.files import read_json, write_json
-from flightlens.sources.formats import small_table
+from flightlens.primitives.lookup import Lookup
+from flightlens.primitives.ordered import number_rows
+from flightlens.storage.files import read_json, write_json
+from flightlens.storage.formats import small_table
+from flightlens.storage.staging import checkpoint
 
 # Groups are solved in batches of this many, which bounds the sums collected in a pass to a few megabytes.
 GROUPS_PER_BATCH = 1000

@@ -7,8 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from flightlens.columns import LABEL
-from flightlens.operators.frames import available
-from flightlens.operators.staging import checkpoint
+from flightlens.frames import available
+from flightlens.storage.staging import checkpoint
 
 VECTOR = "features"
 

@@ -14,8 +14,8 @@ from flightlens.columns import LABEL
 from flightlens.models.layout import with_vector
 from flightlens.operators.scaling import LabelCounts, Scaler
 from flightlens.session import concurrently
-from flightlens.sources.files import read_json, write_json
-from flightlens.sources.formats import small_table
+from flightlens.storage.files import read_json, write_json
+from flightlens.storage.formats import small_table
 
 MAX_ITERATIONS = 1000
 

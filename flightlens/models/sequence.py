@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
+from flightlens.frames import require_columns
 from flightlens.functions.flights import minute_of_day
-from flightlens.models.logistic import LogisticModel
 from flightlens.models.layout import with_vector
-from flightlens.operators.frames import require_columns
+from flightlens.models.logistic import LogisticModel
 from flightlens.operators.sequences import ROTATION, rotation_legs
-from flightlens.operators.staging import stage
-from flightlens.sources.files import read_json, write_json
+from flightlens.storage.files import read_json, write_json
+from flightlens.storage.staging import stage
 
 # Minutes of inbound delay at which its effect may change slope.
 _KNOTS = (0, 15, 45, 120)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Flight and weather transformations, from DataFrames to DataFrames."""

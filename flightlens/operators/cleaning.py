@@ -10,13 +10,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.columns import DELAY_COLUMNS, LABEL
+from flightlens.columns import CRITICAL_COLUMNS, DELAY_COLUMNS, LABEL
+from flightlens.frames import available, require_columns, select_available
 from flightlens.functions.flights import LATE_MINUTES, calendar_parts, delay_label, dep_hour
 from flightlens.functions.text import is_present, null_if_missing, parse_date, parse_number
-from flightlens.operators.frames import available, require_columns, select_available
-
-# A record that lacks one of these is of no use.
-CRITICAL_COLUMNS = ("flight_date", "origin", "dest", "arr_delay_minutes")
 
 # Flags of a flight that did not land as planned.
 STATUS_FLAGS = ("cancelled", "diverted")

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
+from flightlens.frames import available
 from flightlens.functions.flights import is_weekend, route_key
-from flightlens.operators.frames import available
 from flightlens.operators.imputation import TrainMedians
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.medians import value_counts
-from flightlens.operators.ordered import number_rows
-from flightlens.operators.staging import checkpoint
-from flightlens.sources.files import read_json, write_json
+from flightlens.primitives.lookup import Lookup
+from flightlens.primitives.medians import value_counts
+from flightlens.primitives.ordered import number_rows
+from flightlens.storage.files import read_json, write_json
+from flightlens.storage.staging import checkpoint
 
 CATEGORY_COLUMNS = ("airline", "origin", "dest")
 UNSEEN_CODE = -1

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import ALL_FEATURES, BASELINE_FEATURES, LABEL, WEATHER_COLUMNS
+from flightlens.frames import available, name_at_position, require_columns, unpivoted
 from flightlens.functions.statistics import correlation
 from flightlens.operators.encoding import (
     CATEGORY_COLUMNS,
@@ -19,11 +20,10 @@ from flightlens.operators.encoding import (
     fit_origin_day_volume,
     fit_target_encoding,
 )
-from flightlens.operators.frames import available, name_at_position, require_columns, unpivoted
 from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.sampling import in_split
 from flightlens.session import concurrently
-from flightlens.sources.files import read_json, write_json
+from flightlens.storage.files import read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,11 @@ class FeatureBuilder:
         """Fit on stored flights that have a ``split``. Several splits of one table can share an ``encoder``."""
         train = in_split(require_columns(flights, [LABEL, "split"], "the flights"), "train")
         gappy = available(flights, ["dep_hour", *([] if baseline_only else WEATHER_COLUMNS)])
-        steps = [lambda: encoder or BaselineEncoder.fit(flights), partial(TrainMedians.fit, train, gappy), train.isEmpty]
+        steps = [
+            lambda: encoder or BaselineEncoder.fit(flights),
+            partial(TrainMedians.fit, train, gappy),
+            train.isEmpty,
+        ]
         if not baseline_only:
             steps.append(partial(fit_origin_day_volume, train))
             steps.extend(partial(fit_target_encoding, train, name) for name in TARGET_ENCODINGS)

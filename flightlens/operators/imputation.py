@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators.frames import shuffle_join
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.medians import value_counts, weighted_medians
-from flightlens.operators.staging import Measured, checkpoint, measure
+from flightlens.frames import shuffle_join
 from flightlens.operators.weather import attach_weather, attached_columns, weather_value_counts
-from flightlens.sources.files import read_json, write_json
+from flightlens.primitives.lookup import Lookup
+from flightlens.primitives.medians import value_counts, weighted_medians
+from flightlens.storage.files import read_json, write_json
+from flightlens.storage.staging import Measured, checkpoint, measure
 
 
 def monthly_fills(counts: Measured, within: Sequence[str] = ()) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.columns import DELAY_CAUSES, LABEL
+from flightlens.frames import shuffle_join, top_per_group
 from flightlens.functions.flights import delay_label, is_weekend
 from flightlens.functions.statistics import correlation
-from flightlens.operators.frames import shuffle_join, top_per_group
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.medians import weighted_medians
-from flightlens.operators.staging import checkpoint
+from flightlens.primitives.lookup import Lookup
+from flightlens.primitives.medians import weighted_medians
+from flightlens.storage.staging import checkpoint
 
 # A quantile sketch of this accuracy is off by at most 0.02% of the rows.
 SKETCH_ACCURACY = 5_000

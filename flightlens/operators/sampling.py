@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.operators.frames import require_columns
+from flightlens.frames import require_columns
 
 SEED = 42
 CUTOFF = date(2020, 11, 1)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
 from flightlens.errors import TrainingDataError
-from flightlens.operators.frames import require_columns, unpivoted
-from flightlens.sources.files import read_json, write_json
+from flightlens.frames import require_columns, unpivoted
+from flightlens.storage.files import read_json, write_json
 
 
 def centre_and_scale(feature: str) -> tuple[Column, Column]:

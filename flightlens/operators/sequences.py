@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
+from flightlens.frames import available, require_columns, union_by_name
 from flightlens.functions.flights import clock_time
 from flightlens.functions.text import null_if_missing
 from flightlens.operators.cleaning import completed_flights
-from flightlens.operators.frames import available, require_columns, union_by_name
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.ordered import OrderedWindow
-from flightlens.operators.staging import stage
+from flightlens.primitives.lookup import Lookup
+from flightlens.primitives.ordered import OrderedWindow
+from flightlens.storage.staging import stage
 
 ROTATION = ("tail_number", "flight_date")
 

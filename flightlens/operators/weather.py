@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.columns import END_PREFIXES, MEASURES
+from flightlens.frames import available, keep_latest, require_columns
 from flightlens.functions.text import is_present, parse_date, parse_number
-from flightlens.operators.frames import available, keep_latest, require_columns
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.medians import value_counts
+from flightlens.primitives.lookup import Lookup
+from flightlens.primitives.medians import value_counts
 
 AIRPORT_DAY = ("origin", "weather_date")
 

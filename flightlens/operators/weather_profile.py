@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.columns import END_PREFIXES, WEATHER_COLUMNS
+from flightlens.frames import available, union_by_name
 from flightlens.functions.flights import weather_condition
 from flightlens.functions.statistics import ratio_or_zero
-from flightlens.operators.frames import available, union_by_name
 from flightlens.operators.imputation import monthly_fills
-from flightlens.operators.lookup import Lookup
 from flightlens.operators.profiling import SKETCH_ACCURACY, delay_totals
-from flightlens.operators.staging import measure
 from flightlens.operators.weather import attached_columns, weather_value_counts
+from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
-from flightlens.sources.formats import small_table
+from flightlens.storage.formats import small_table
+from flightlens.storage.staging import measure
 
 
 def column_coverage(joined: DataFrame) -> DataFrame:

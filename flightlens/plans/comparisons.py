@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from flightlens.columns import ALL_FEATURES, BASELINE_FEATURES, LABEL, MEASURES, WEATHER_COLUMNS
 from flightlens.evaluation.curves import ranking_metrics
 from flightlens.evaluation.groups import MIN_GROUP_ROWS
+from flightlens.frames import shuffle_join
 from flightlens.models.bundle import score_with_each
 from flightlens.models.grouped import GroupedLogistic
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.encoding import BaselineEncoder
-from flightlens.operators.frames import shuffle_join
-from flightlens.operators.lookup import Lookup
 from flightlens.operators.sampling import time_split
 from flightlens.operators.scaling import LabelCounts
 from flightlens.plans.training import FeatureTable, train_and_save
+from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
-from flightlens.sources.formats import small_table
+from flightlens.storage.formats import small_table
 
 FEATURE_SETS = {
     "baseline": BASELINE_FEATURES,
@@ -65,7 +65,8 @@ def rolling_backtest(enriched: DataFrame, cutoffs: Sequence[date] = BACKTEST_CUT
         return cutoff, train.flights, test.flights, test.delayed, *areas
 
     rows = concurrently(spark, [partial(study, cutoff) for cutoff in cutoffs])
-    return small_table(spark, rows, "cutoff date, train_flights bigint, n bigint, positives bigint, auc double, ap double")
+    schema = "cutoff date, train_flights bigint, n bigint, positives bigint, auc double, ap double"
+    return small_table(spark, rows, schema)
 
 
 def compare_group_models(table: FeatureTable, by: str, folder: str, min_rows: int = MIN_GROUP_ROWS) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.operators.frames import select_available
+from flightlens.frames import select_available
 from flightlens.operators.profiling import delay_overview
 from flightlens.operators.sampling import sample_n
-from flightlens.operators.staging import checkpoint, stage
 from flightlens.session import concurrently
-from flightlens.sources.formats import write_csv
+from flightlens.storage.formats import write_csv
+from flightlens.storage.staging import checkpoint, stage
 
 DELAY_PAIR = ("flight_id", "dep_delay_minutes", "arr_delay_minutes")
 

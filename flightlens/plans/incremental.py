@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.columns import END_PREFIXES, LABEL, MEASURES
+from flightlens.frames import available, keep_latest, shuffle_join, union_by_name
 from flightlens.operators.cleaning import completed_flights
-from flightlens.operators.frames import available, keep_latest, shuffle_join, union_by_name
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.staging import checkpoint, stage
 from flightlens.operators.weather import AIRPORT_DAY, attach_weather, weather_versions
+from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
-from flightlens.sources.files import read_json, read_progress, write_json
-from flightlens.sources.formats import small_table
-from flightlens.sources.merge_table import MergeTable
+from flightlens.storage.files import read_json, read_progress, write_json
+from flightlens.storage.formats import small_table
+from flightlens.storage.merge_table import MergeTable
+from flightlens.storage.staging import checkpoint, stage
 
 _ROUTE_TOTALS = (
     "load_month date, origin string, dest string, added_flights bigint, flights bigint, "
@@ -140,7 +140,8 @@ def _revise(flights: DataFrame, revisions: Lookup, end: str, measures: list[str]
     """Put the revised measures in at one end of the flights, and say in ``<end>_changed`` if any differs."""
     new_names = {END_PREFIXES[end] + name: f"_new_{name}" for name in measures}
     new_values = revisions.view(
-        {end: "origin", "flight_date": "weather_date"}, {"_revision": "feed_id", **dict(zip(new_names.values(), measures))}
+        {end: "origin", "flight_date": "weather_date"},
+        {"_revision": "feed_id", **dict(zip(new_names.values(), measures))},
     )
     revised = F.col("_revision").isNotNull()
     updates = {name: F.when(revised, F.col(new)).otherwise(F.col(name)) for name, new in new_names.items()}

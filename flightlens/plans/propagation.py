@@ -10,9 +10,9 @@ from flightlens.evaluation.curves import ranking_metrics
 from flightlens.models.sequence import SequenceModel, leg_transitions
 from flightlens.operators.sampling import CUTOFF, in_split, time_split
 from flightlens.operators.sequences import ROTATION
-from flightlens.operators.staging import stage
-from flightlens.sources.files import report
-from flightlens.sources.formats import write_parquet
+from flightlens.storage.files import report
+from flightlens.storage.formats import write_parquet
+from flightlens.storage.staging import stage
 
 
 def propagation_experiment(flights: DataFrame, folder: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.columns import ALL_FEATURES, LABEL
+from flightlens.frames import available
 from flightlens.functions.statistics import predicted_class
 from flightlens.models.bundle import Classifier, ModelBundle, score_with_each
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.encoding import BaselineEncoder
 from flightlens.operators.features import FeatureBuilder
-from flightlens.operators.frames import available
 from flightlens.operators.sampling import in_split, time_split
-from flightlens.operators.staging import stage
 from flightlens.session import concurrently
-from flightlens.sources.formats import write_parquet
+from flightlens.storage.formats import write_parquet
+from flightlens.storage.staging import stage
 
 Trainer = Callable[[DataFrame, Sequence[str]], Classifier]
 

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators.frames import shuffle_join
-from flightlens.operators.staging import measure
+from flightlens.frames import shuffle_join
 from flightlens.session import broadcast_limit, group_limit
-from flightlens.sources.formats import scan_parquet, write_parquet
+from flightlens.storage.formats import scan_parquet, write_parquet
+from flightlens.storage.staging import measure
 
 # Any key beyond the most frequent 10,000 holds under 0.01% of the rows and is joined without salt.
 _SALTED_KEYS = 10_000

@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.frames import name_at_position, unpivoted
-from flightlens.operators.ordered import OrderedWindow
-from flightlens.operators.staging import Measured, measure
+from flightlens.frames import name_at_position, unpivoted
+from flightlens.primitives.ordered import OrderedWindow
+from flightlens.storage.staging import Measured, measure
 
 
 def value_counts(

@@ -12,10 +12,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.operators.frames import union_by_name
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.staging import Measured, checkpoint, measure
+from flightlens.frames import union_by_name
+from flightlens.primitives.lookup import Lookup
 from flightlens.session import group_limit
+from flightlens.storage.staging import Measured, checkpoint, measure
 
 _MOST_SLICES = 32_768
 

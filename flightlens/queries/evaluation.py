@@ -15,10 +15,10 @@ from flightlens.evaluation.thresholds import (
     recall_target,
     smoothed_f1,
 )
-from flightlens.operators.staging import stage
 from flightlens.plans.experiments import write_group_metrics
 from flightlens.queries import inputs
-from flightlens.sources.workspace import output_folder
+from flightlens.storage.staging import stage
+from flightlens.storage.workspace import output_folder
 
 
 def label_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from flightlens.columns import LABEL
 from flightlens.operators import profiling, sequences
 from flightlens.plans.exploration import write_eda_report
 from flightlens.queries import inputs
-from flightlens.sources.workspace import output_folder
+from flightlens.storage.workspace import output_folder
 
 
 def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,24 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import BASELINE_FEATURES, LABEL
+from flightlens.frames import select_available
 from flightlens.functions.flights import route_key
-from flightlens.operators.encoding import (
-    BaselineEncoder,
-    Dictionaries,
-    fit_origin_day_volume,
-    fit_target_encoding,
-)
+from flightlens.operators.encoding import BaselineEncoder, Dictionaries, fit_origin_day_volume, fit_target_encoding
 from flightlens.operators.features import FeatureBuilder, label_correlations
-from flightlens.operators.frames import select_available
 from flightlens.operators.imputation import TrainMedians
-from flightlens.operators.medians import value_counts
 from flightlens.operators.sampling import in_split, time_split
 from flightlens.operators.scaling import LabelCounts, Scaler
 from flightlens.operators.weather import attach_weather, attached_columns, weather_value_counts
 from flightlens.plans.incremental import RouteTotals
+from flightlens.primitives.medians import value_counts
 from flightlens.queries import inputs
 from flightlens.sources.tables import read_table
-from flightlens.sources.workspace import output_folder
+from flightlens.storage.workspace import output_folder
 
 
 def category_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

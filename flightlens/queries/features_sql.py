@@ -57,7 +57,9 @@ TE_ROUTE = _target_encoding("te_route", "origin || '_' || dest AS route", "origi
 
 IMPUTE_TRAIN_MEDIAN = f"""
 SELECT flight_id, split, {each(_IMPUTED, ["dep_hour", *WEATHER_COLUMNS])}
-FROM (FROM ({JOIN_FLIGHT_WEATHER}) JOIN (SELECT flight_id, split, dep_hour FROM ({_SPLIT_FLIGHTS})) USING (flight_id)) t"""
+FROM (
+    FROM ({JOIN_FLIGHT_WEATHER}) JOIN (SELECT flight_id, split, dep_hour FROM ({_SPLIT_FLIGHTS})) USING (flight_id)
+) t"""
 
 WEATHER_FEATURES = f"""
 SELECT flight_id, split, {each(_IMPUTED, ALL_FEATURES)}, delayed

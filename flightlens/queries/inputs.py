@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.columns import LABEL
 from flightlens.evaluation.scores import label_scores
+from flightlens.frames import select_available
 from flightlens.models.bundle import ModelBundle
 from flightlens.operators.cleaning import completed_flights, usable_plans
 from flightlens.operators.encoding import encode_airline
-from flightlens.operators.frames import select_available
 from flightlens.operators.imputation import enrich_with_weather
-from flightlens.operators.lookup import Lookup
 from flightlens.operators.sampling import time_split
 from flightlens.operators.sequences import timed_flights
-from flightlens.operators.staging import stage
 from flightlens.operators.weather import weather_lookup
 from flightlens.plans.training import FeatureTable, train_timetable_model
+from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
 from flightlens.sources.tables import read_table
+from flightlens.storage.staging import stage
 
 _MODEL_COLUMNS = ("flight_id", "flight_date", "airline", "origin", "dest", "month", "day_of_week", "dep_hour", LABEL)
 

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import BASELINE_FEATURES, LABEL
+from flightlens.frames import union_by_name
 from flightlens.functions.statistics import predicted_class
 from flightlens.models.boosting import BoostedTrees, learning_curve
 from flightlens.models.forest import BASELINE_TREES, WEATHER_TREES, Forest
 from flightlens.models.logistic import LogisticModel
-from flightlens.operators.frames import union_by_name
 from flightlens.plans import comparisons, experiments
 from flightlens.plans.propagation import propagation_experiment
 from flightlens.plans.study import Study
 from flightlens.plans.training import Trainer, score_plans, train_and_save
 from flightlens.queries import inputs
-from flightlens.sources.workspace import output_folder
+from flightlens.storage.workspace import output_folder
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

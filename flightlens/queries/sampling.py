@@ -8,8 +8,8 @@ from flightlens.operators import sampling
 from flightlens.operators.profiling import delay_overview, split_summary
 from flightlens.plans.exploration import DELAY_PAIR
 from flightlens.queries import inputs
-from flightlens.sources.formats import write_csv
-from flightlens.sources.workspace import output_folder
+from flightlens.storage.formats import write_csv
+from flightlens.storage.workspace import output_folder
 
 # Six times the largest possible standard deviation of one flight's delay percentage.
 _MARGIN_PCT = 300

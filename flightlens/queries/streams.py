@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.columns import LABEL, WEATHER_COLUMNS
-from flightlens.operators.frames import select_available
+from flightlens.frames import select_available
 from flightlens.operators.sampling import in_split, time_split
 from flightlens.queries import inputs
 from flightlens.sources.tables import read_table
-from flightlens.sources.workspace import output_folder
+from flightlens.storage.workspace import output_folder
 from flightlens.streaming.flights import clean_arrivals, enrich_arrivals, freeze_weather, track_origin_days
 from flightlens.streaming.replay import replay
 from flightlens.streaming.scoring import monitor_models, score_arrivals

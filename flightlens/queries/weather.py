@@ -1,4 +1,4 @@
-"""Building airport weather, attaching it to flights and judging how well it covers them."""
+"""Building airport weather, attaching it to flights and measuring how well it covers them."""
 
 from datetime import date
 
@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL, WEATHER_COLUMNS
+from flightlens.frames import select_available
 from flightlens.operators import stations, weather, weather_profile
-from flightlens.operators.frames import select_available
-from flightlens.operators.lookup import Lookup
 from flightlens.plans import weather as jobs
 from flightlens.plans.incremental import JoinedFlights
+from flightlens.primitives.lookup import Lookup
 from flightlens.queries import inputs
 from flightlens.session import concurrently
 from flightlens.sources.tables import read_table
-from flightlens.sources.workspace import output_folder
+from flightlens.storage.workspace import output_folder
 
 _FLIGHT = ("flight_id", "flight_date", "origin", "dest")
 _JOINED_COLUMNS = (*_FLIGHT, "month", LABEL, *WEATHER_COLUMNS)

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV and Parquet files, reports and the cluster's shared folder."""
+"""The input: tables under declared schemas, and folder trees of CSV extracts."""

@@ -15,9 +15,9 @@ from pyspark.sql.types import (
 
 from flightlens.columns import MEASURES
 from flightlens.errors import MissingInputError
-from flightlens.operators.staging import stage
-from flightlens.sources.files import exists
-from flightlens.sources.formats import scan_csv
+from flightlens.storage.files import exists
+from flightlens.storage.formats import scan_csv
+from flightlens.storage.staging import stage
 
 # Header names of the on-time performance extracts, and the columns they become.
 FLIGHT_HEADERS = {

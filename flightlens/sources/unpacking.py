@@ -10,11 +10,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.lookup import Lookup
+from flightlens.primitives.lookup import Lookup
 from flightlens.session import group_limit
 from flightlens.sources.extracts import has_visible_text, is_csv_line
-from flightlens.sources.files import make_folder, qualified
-from flightlens.sources.workspace import scratch_folder
+from flightlens.storage.files import make_folder, qualified
+from flightlens.storage.workspace import scratch_folder
 
 
 def unpack_archive(archive: DataFrame) -> str:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flightlens.operators.frames import quoted, require_columns
-from flightlens.sources.files import require_path
+from flightlens.frames import quoted, require_columns
+from flightlens.storage.files import require_path
 
 # A quote inside a quoted field is doubled, backslashes are ordinary and white space is data.
 CSV_DIALECT = {

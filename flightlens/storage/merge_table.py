@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from flightlens.operators.frames import shuffle_join
-from flightlens.operators.staging import checkpoint
-from flightlens.sources.files import make_folder, read_progress, write_json
-from flightlens.sources.formats import write_partitioned
+from flightlens.frames import shuffle_join
+from flightlens.storage.files import make_folder, read_progress, write_json
+from flightlens.storage.formats import write_partitioned
+from flightlens.storage.staging import checkpoint
 
 PERIOD = "period_start"
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from flightlens.sources.formats import write_parquet
-from flightlens.sources.workspace import scratch_folder, shared_folder
+from flightlens.storage.formats import write_parquet
+from flightlens.storage.workspace import scratch_folder, shared_folder
 
 _WORD_BYTES = 8
 

@@ -11,7 +11,7 @@ from threading import Lock
 from pyspark.sql import SparkSession
 
 from flightlens.errors import FlightlensError
-from flightlens.sources.files import locate
+from flightlens.storage.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.cleaning import cleaning_audit, completed_flights
 from flightlens.operators.imputation import TrainMedians
-from flightlens.operators.lookup import Lookup
 from flightlens.operators.profiling import delay_totals
 from flightlens.operators.weather import AIRPORT_DAY, attach_weather, attached_columns, weather_value_counts
-from flightlens.sources.files import exists, report
-from flightlens.sources.formats import scan_parquet
-from flightlens.sources.merge_table import MergeTable
+from flightlens.primitives.lookup import Lookup
+from flightlens.storage.files import exists, report
+from flightlens.storage.formats import scan_parquet
+from flightlens.storage.merge_table import MergeTable
 from flightlens.streaming.runner import append_batch, drain, read_appended, read_arrivals
 
 

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.frames import available
+from flightlens.frames import available
 from flightlens.session import concurrently
-from flightlens.sources.files import exists, make_folder, move, read_progress, write_json
+from flightlens.storage.files import exists, make_folder, move, read_progress, write_json
 
 _ARRIVAL_TIMES = ("loaded_at", "scored_at")
 

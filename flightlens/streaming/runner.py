@@ -6,9 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlens.sources.files import make_folder
-from flightlens.sources.formats import write_parquet
 from flightlens.sources.tables import SCHEMAS
+from flightlens.storage.files import make_folder
+from flightlens.storage.formats import write_parquet
 
 BATCH_BYTES = "spark.flightlens.batchBytes"
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import RUN
 from flightlens.evaluation.scores import CELLS, confusion_matrix, label_scores
+from flightlens.frames import shuffle_join
 from flightlens.functions.statistics import classification_rates
 from flightlens.models.bundle import ModelBundle
 from flightlens.operators.cleaning import completed_flights, usable_plans
-from flightlens.operators.frames import shuffle_join
-from flightlens.operators.staging import checkpoint
 from flightlens.plans.training import score_plans
-from flightlens.sources.merge_table import MergeTable
+from flightlens.storage.merge_table import MergeTable
+from flightlens.storage.staging import checkpoint
 from flightlens.streaming.runner import append_batch, drain, read_appended, read_arrivals
 
 _RUN_DAY = [*RUN, "flight_date"]

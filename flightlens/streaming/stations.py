@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators.frames import keep_latest
+from flightlens.frames import keep_latest
 from flightlens.operators.stations import STATION_DAY, station_readings
-from flightlens.sources.merge_table import MergeTable
+from flightlens.storage.merge_table import MergeTable
 from flightlens.streaming.runner import drain, read_arrivals
 
 

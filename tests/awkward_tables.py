@@ -54,7 +54,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def extract(path):
         headers = chance.sample(list(FLIGHT_HEADERS), len(FLIGHT_HEADERS) - 2)
-        lines = ["", "﻿" + ",".join(headers)]
+        lines = ["", "\ufeff" + ",".join(headers)]
         for record in (flight() for _ in range(30)):
             values = [record.get(FLIGHT_HEADERS[header]) or "" for header in headers] + ["surplus"]
             quoted = ['"' + value.replace('"', '""') + '"' if "," in value else value for value in values]

@@ -9,8 +9,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flightlens.sources.formats import small_table
 from flightlens.sources.tables import SCHEMAS
+from flightlens.storage.formats import small_table
 
 ORDINARY_FLIGHT = {
     "flight_date": "2020-03-02",

@@ -6,8 +6,8 @@ from flightlens.errors import MissingColumnError
 from flightlens.operators.cleaning import UNUSED_COLUMNS, cleaning_audit, completed_flights, parse_flights
 from flightlens.operators.encoding import Dictionaries, encode_airline
 from flightlens.plans.cleaning import clean_and_store
-from flightlens.sources.files import read_json
-from flightlens.sources.formats import scan_csv
+from flightlens.storage.files import read_json
+from flightlens.storage.formats import scan_csv
 from tests.support import by_id, raw_flights, rows
 
 

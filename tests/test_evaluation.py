@@ -7,7 +7,7 @@ from flightlens.evaluation.groups import busiest_group_metrics
 from flightlens.evaluation.scores import classification_metrics
 from flightlens.evaluation.sketches import approx_ranking_metrics, threshold_sweep
 from flightlens.evaluation.thresholds import best_f1, fixed, model_default, operating_points, recall_target
-from flightlens.sources.formats import small_table
+from flightlens.storage.formats import small_table
 from tests.support import mean_precision, pairwise_auc, rows
 
 SCORES = [0.9, 0.8, 0.8, 0.6, 0.5, 0.5, 0.35, 0.3, 0.2, 0.1]
@@ -55,7 +55,8 @@ def test_runs_with_one_label(spark):
     scored = runs(spark, early=([0.2, 0.4], [0, 0]), late=([0.2, 0.4], [1, 1]))
     table = threshold_table(scored)
     assert rows(ranking_metrics(scored), "model", "auc", "ap") == [("early", None, 0.0), ("late", None, 1.0)]
-    assert rows(approx_ranking_metrics(scored), "auc_low", "auc", "auc_high", "ap") == [(None,) * 3 + (n,) for n in (0, 1)]
+    estimates = rows(approx_ranking_metrics(scored), "auc_low", "auc", "auc_high", "ap")
+    assert estimates == [(None, None, None, 0.0), (None, None, None, 1.0)]
     assert rows(classification_metrics(scored), "accuracy", "precision", "f1") == [(0, 0, 0), (1, 0, 0)]
     points = rows(operating_points(table, {"f1": best_f1(), "recall": recall_target()}), "model", "rule", "threshold")
     assert points == [("early", "f1", 0.2), ("late", "f1", 0.2), ("late", "recall", 0.2)]

@@ -7,13 +7,13 @@ import pytest
 from flightlens.plans.cleaning import clean_extracts, merge_extracts
 from flightlens.session import GROUP_ROWS
 from flightlens.sources.extracts import audit_archive, read_archive, scan_csv_tree
-from flightlens.sources.files import read_json
 from flightlens.sources.unpacking import unpack_archive
+from flightlens.storage.files import read_json
 from tests.support import rows, settings, table
 
 FILES = {
     "a.csv": ["Origin,Dest,Remarks", 'AAA,BBB,"one, ""two"" \\"', "  ", " AAA ,NA,", "Origin,Dest,Remarks", "\t"],
-    "deep/er still/b (1).csv": ["", '﻿"Dest",Origin', "CCC", "CCC,DDD,surplus", "", "CCC,DDD", "CCC,DDD"],
+    "deep/er still/b (1).csv": ["", '\ufeff"Dest",Origin', "CCC", "CCC,DDD,surplus", "", "CCC,DDD", "CCC,DDD"],
     "_hidden/../[x]*:é%20.csv": ["origin,Dest,a.`b", "lower,EEE,odd"],
     "pending.csv": ["FlightDate,Origin,Dest,ArrDelayMinutes"],
     "blank.csv": ["", " "],

@@ -13,7 +13,7 @@ from flightlens.operators.sampling import time_split
 from flightlens.operators.scaling import LabelCounts, Scaler
 from flightlens.plans.incremental import RouteTotals
 from flightlens.queries import inputs
-from flightlens.sources.formats import small_table
+from flightlens.storage.formats import small_table
 from tests.support import ORDINARY_FLIGHT, by_id, raw_flights, rows, table
 
 LATE = {"arr_delay_minutes": "60"}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.flights import calendar_parts, delay_label, dep_hour, is_weekend, route_key
 from flightlens.functions.statistics import apply_threshold, correlation, predicted_class
 from flightlens.functions.text import MISSING_TOKENS, null_if_missing, parse_date, parse_number
-from flightlens.sources.formats import small_table
+from flightlens.storage.formats import small_table
 
 
 def evaluate(spark, function, values, kind="string") -> dict:

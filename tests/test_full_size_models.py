@@ -1,4 +1,4 @@
-"""The tree queries at their real sizes, judged by held-out accuracy."""
+"""The tree queries at their real sizes, checked by held-out accuracy."""
 
 import pytest
 

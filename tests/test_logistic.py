@@ -10,7 +10,7 @@ from flightlens.models.bundle import ModelBundle
 from flightlens.plans.comparisons import FEATURE_SETS
 from flightlens.queries import features_sql, modelling, streams
 from flightlens.queries.cleaning_sql import CLEAN_FLIGHTS
-from flightlens.sources.files import read_json
+from flightlens.storage.files import read_json
 from tests.support import ExactLogistic, mean_precision, pairwise_auc, run_sql
 
 
@@ -133,7 +133,8 @@ def test_the_sequence_model_beats_naive_forecasts_on_future_legs(spark, data_dir
     assert legs["flight_date"].min().isoformat() >= "2020-11-01"
     report = read_json(spark, f"{tmp_path}/report.json")
     errors = report["rmse_minutes"]
-    assert errors["model"] == pytest.approx(np.sqrt(((legs["predicted_arr_delay"] - legs["arr_delay_minutes"]) ** 2).mean()))
+    misses = legs["predicted_arr_delay"] - legs["arr_delay_minutes"]
+    assert errors["model"] == pytest.approx(np.sqrt((misses**2).mean()))
     assert errors["model"] < min(errors["training_mean"], errors["previous_leg"])
     assert report["auc"] == pytest.approx(pairwise_auc(legs["delayed"], legs["score"]))
     assert report["auc"] > max(0.65, pairwise_auc(legs["delayed"], legs["previous_arr_delay"]))

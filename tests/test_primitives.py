@@ -7,13 +7,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.operators.frames import keep_latest, union_by_name
-from flightlens.operators.lookup import Lookup
-from flightlens.operators.medians import value_counts, weighted_medians
-from flightlens.operators.ordered import OrderedWindow
-from flightlens.operators.staging import measure
+from flightlens.frames import keep_latest, union_by_name
+from flightlens.primitives.lookup import Lookup
+from flightlens.primitives.medians import value_counts, weighted_medians
+from flightlens.primitives.ordered import OrderedWindow
 from flightlens.session import BROADCAST_BYTES, GROUP_ROWS
-from flightlens.sources.formats import small_table
+from flightlens.storage.formats import small_table
+from flightlens.storage.staging import measure
 from tests.support import plan_of, rows, settings
 
 UNADAPTED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

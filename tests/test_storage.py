@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from flightlens.errors import FlightlensError, MissingColumnError, MissingInputError
-from flightlens.operators.staging import stage
 from flightlens.queries.weather import join_flight_weather
 from flightlens.session import concurrently
-from flightlens.sources.formats import scan_csv, scan_parquet, small_table, write_csv, write_partitioned
-from flightlens.sources.merge_table import MergeTable
 from flightlens.sources.tables import read_table
-from flightlens.sources.workspace import scratch_scope, shared_folder
+from flightlens.storage.formats import scan_csv, scan_parquet, small_table, write_csv, write_partitioned
+from flightlens.storage.merge_table import MergeTable
+from flightlens.storage.staging import stage
+from flightlens.storage.workspace import scratch_scope, shared_folder
 from tests.support import by_id, rows
 
 # Deliberately awkward text, made up for the round trips.
@@ -42,7 +42,8 @@ def test_an_absent_input_is_named(spark, tmp_path):
 
 
 def test_plain_csv_files_serve_as_input_tables(spark, tmp_path):
-    (tmp_path / "flights_raw.csv").write_text("FlightDate,Origin,Dest,ArrDelayMinutes\n" + "2020-01-05,AAA,BBB,20\n" * 2)
+    record = "2020-01-05,AAA,BBB,20\n"
+    (tmp_path / "flights_raw.csv").write_text("FlightDate,Origin,Dest,ArrDelayMinutes\n" + record * 2)
     (tmp_path / "weather_feed.csv").write_text("date,tavg,Origin\n2020-01-05,9,BBB\n2020-01-05,2,BBB\n")
     joined = join_flight_weather(spark, str(tmp_path))
     assert rows(joined, "flight_id", "delayed", "tavg", "dest_tavg") == [(0, 1, None, 2.0), (1, 1, None, 2.0)]

@@ -9,7 +9,7 @@ from flightlens.models.bundle import ModelBundle
 from flightlens.operators.cleaning import completed_flights
 from flightlens.operators.weather import weather_lookup
 from flightlens.plans.training import train_timetable_model
-from flightlens.sources.files import read_json
+from flightlens.storage.files import read_json
 from flightlens.streaming import flights, runner, scoring, stations
 from flightlens.streaming.replay import replay
 from tests.support import ORDINARY_FLIGHT, by_id, raw_flights, rows, settings, table

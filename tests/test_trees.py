@@ -16,7 +16,7 @@ from flightlens.models.forest import Forest
 from flightlens.models.logistic import LogisticModel
 from flightlens.models.training_rows import with_vector
 from flightlens.operators.sampling import stratified_draw
-from flightlens.operators.staging import stage
+from flightlens.storage.staging import stage
 from tests.support import by_id, pairwise_auc
 
 FEATURES = ["dep_hour", "prcp", "noise", "constant"]
