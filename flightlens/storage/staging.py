@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -33,11 +33,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def measure(frame: DataFrame) -> Measured:
-    """Checkpoint a table and take its size in the same pass."""
-    seen = Observation()
-    size = F.coalesce(F.sum(_row_bytes(frame.schema)), F.lit(0))
-    stored = checkpoint(frame.observe(seen, F.count("*").alias("rows"), size.alias("size")))
-    return Measured(stored, **seen.get)
+    """Checkpoint a table and take its exact size."""
+    stored = checkpoint(frame)
+    rows, size = stored.agg(F.count("*"), F.sum(_row_bytes(frame.schema))).collect()[0]
+    return Measured(stored, rows, size or 0)
 
 
 def _row_bytes(schema: StructType) -> Column:
