@@ -9,12 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.errors import FlightlensError
+from flightlens.operators.weather import weather_lookup
 from flightlens.plans.cleaning import merge_extracts
 from flightlens.plans.study import STAGES, Study
+from flightlens.plans.weather import enrich_and_store, enrich_by_origin
 from flightlens.queries import cleaning, evaluation, exploration, features, modelling, sampling, streams, weather
 from flightlens.session import build_session
 from flightlens.sources.extracts import scan_csv_tree
-from flightlens.storage.formats import write_parquet
+from flightlens.sources.tables import read_table_at
+from flightlens.storage.formats import scan_parquet, write_parquet
 from flightlens.storage.workspace import scratch_scope
 
 _QUERY_MODULES = (cleaning, exploration, sampling, weather, features, modelling, evaluation, streams)
@@ -68,6 +71,12 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merge_extracts(scan_csv_tree(spark, args.data), args.out)
 
 
+def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    flights, feed = scan_parquet(spark, args.data), read_table_at(spark, args.weather, "weather_feed")
+    job = enrich_by_origin if args.by_origin else enrich_and_store
+    return job(flights, weather_lookup(feed), args.out)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flightlens", description="Flight delay and weather analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -82,6 +91,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("run", _run, "run one job and store its result").add_argument("job", choices=jobs(), metavar="JOB")
     command("merge", _merge, "stack all CSV extracts of a folder tree into one data set")
+    enrich = command("enrich", _enrich, "attach a weather file to a Parquet table of clean flights")
+    enrich.add_argument("--weather", required=True, help="daily airport weather, as CSV or Parquet")
+    enrich.add_argument("--by-origin", action="store_true", help="fill gaps within each origin and partition by it")
     scope = command("study", _study, "run the study's unfinished stages").add_mutually_exclusive_group()
     scope.add_argument("--stage", choices=STAGES, help="run this stage alone")
     scope.add_argument("--redo", action="store_true", help="run finished stages again too")

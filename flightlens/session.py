@@ -1,6 +1,6 @@
 """The Spark session, the size limits read from it, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -11,17 +11,21 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.flightlens.broadcastBytes"
 GROUP_ROWS = "spark.flightlens.groupRows"
 
-
-def build_session(app_name: str = "flightlens") -> SparkSession:
-    """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once no DataFrame uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs that repeat a plan per load, batch or cutoff then find its code already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` usually come from ``spark-submit``."""
+    builder = SparkSession.builder.appName("flightlens")
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

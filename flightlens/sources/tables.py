@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 from flightlens.columns import MEASURES
 from flightlens.errors import MissingInputError
 from flightlens.storage.files import exists
-from flightlens.storage.formats import scan_csv
+from flightlens.storage.formats import scan_csv, scan_parquet
 from flightlens.storage.staging import stage
 
 # Header names of the on-time performance extracts, and the columns they become.
@@ -84,13 +84,17 @@ _ROW_IDS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from the data folder, or failing that the header CSV ``<name>.csv``."""
-    if exists(spark, f"{data_dir}/{name}.parquet"):
-        return spark.read.parquet(f"{data_dir}/{name}.parquet")
-    if exists(spark, f"{data_dir}/{name}.csv"):
-        return _load_csv(scan_csv(spark, f"{data_dir}/{name}.csv"), name)
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
+        if exists(spark, path):
+            return read_table_at(spark, path, name)
     raise MissingInputError(f"Input table {name} not found: no {name}.parquet or {name}.csv in {data_dir}")
 
 
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the input table of this name from any path: as CSV if the path ends in ``.csv``, else as Parquet."""
+    return _load_csv(scan_csv(spark, path), name) if path.endswith(".csv") else scan_parquet(spark, path)
+
+
 def _load_csv(text: DataFrame, name: str) -> DataFrame:
     """Give a CSV table its standard names and types, and row ids that rise in file order."""
     text = text.toDF(*(FLIGHT_HEADERS.get(header, header) for header in text.columns))

@@ -12,7 +12,7 @@ from flightlens.operators.cleaning import completed_flights, usable_plans
 from flightlens.plans.training import score_plans
 from flightlens.storage.merge_table import MergeTable
 from flightlens.storage.staging import checkpoint
-from flightlens.streaming.runner import append_batch, drain, read_appended, read_arrivals
+from flightlens.streaming.runner import append_batch, collapse_copies, drain, read_appended, read_arrivals
 
 _RUN_DAY = [*RUN, "flight_date"]
 
@@ -23,7 +23,8 @@ def score_arrivals(spark: SparkSession, inbox: str, folder: str, bundle: ModelBu
     def store(plans: DataFrame, batch_id: int) -> None:
         append_batch(score_plans(bundle, checkpoint(plans)), f"{folder}/scores", batch_id)
 
-    drain(usable_plans(read_arrivals(spark, inbox, "planned_flights")).dropDuplicates(["plan_id"]), folder, store)
+    published = collapse_copies(usable_plans(read_arrivals(spark, inbox, "planned_flights")))
+    drain(published.dropDuplicates(["plan_id"]), folder, store)
     return read_appended(spark, f"{folder}/scores", "plan_id bigint, score double, predicted tinyint")
 
 
@@ -33,7 +34,8 @@ def monitor_models(spark: SparkSession, score_inbox: str, flight_inbox: str, fol
     A score and its flight meet in a stream-to-stream join, whichever comes first and however much later.
     """
     flights = completed_flights(read_arrivals(spark, flight_inbox, "flights_raw"))
-    matches = label_scores(read_arrivals(spark, score_inbox, "score_log"), flights, ["flight_date"])
+    score_log = collapse_copies(read_arrivals(spark, score_inbox, "score_log").drop("scored_at"))
+    matches = label_scores(score_log, flights, ["flight_date"])
     table = MergeTable(spark, f"{folder}/daily_metrics", _counts(matches, 0).schema, _RUN_DAY, "flight_date")
     drain(matches, folder, lambda batch, batch_id: table.merge(_counts(batch, batch_id), _add_once))
     return table.read().drop("last_batch")

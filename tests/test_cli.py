@@ -1,6 +1,9 @@
 import pandas as pd
 
 from flightlens.cli import jobs, main
+from flightlens.operators.cleaning import completed_flights
+from flightlens.storage.formats import scan_csv
+from tests.support import raw_flights, rows
 
 
 def test_list_describes_every_job(capsys):
@@ -25,6 +28,18 @@ def test_merge_reads_a_folder_tree(spark, tmp_path, capsys):
     assert "|CCC|DDD|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_enrich_works_from_a_stored_clean_table_and_a_weather_file(spark, tmp_path, capsys):
+    completed_flights(raw_flights(spark, {}, {}, {"origin": "BBB"})).write.parquet(str(tmp_path / "clean"))
+    arguments = ["enrich", "--by-origin", f"--data={tmp_path}/clean", f"--weather={tmp_path}/daily.csv"]
+    assert main([*arguments, f"--out={tmp_path}/out"]) == 1
+    assert "daily.csv" in capsys.readouterr().err
+
+    (tmp_path / "daily.csv").write_text("time,station,gust\n2020-03-02,AAA,40\n")
+    assert main([*arguments, f"--out={tmp_path}/out"]) == 0
+    assert pd.read_parquet(tmp_path / "out/flights/origin=AAA")["wpgt"].tolist() == [40, 40]
+    assert rows(scan_csv(spark, f"{tmp_path}/out/origins.csv")) == [("AAA", "2"), ("BBB", "1")]
+
+
 def test_an_absent_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["study", "--stage", "enrich", "--data", str(tmp_path), "--out", str(tmp_path)]) == 1
     assert "needs the output of stage clean" in capsys.readouterr().err

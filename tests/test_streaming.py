@@ -121,6 +121,12 @@ def test_scores_and_outcomes_meet_whichever_comes_first(spark, inbox, folder, cr
     assert rows(days, "flight_date", "n", "tn", "fp", "fn", "tp", "precision") == [(MONDAY, 3, 1, 1, 0, 1, 0.5)]
 
 
+def test_copies_shrink_before_they_are_shuffled(spark):
+    crowded = spark.range(0, 100_000, 1, 2).selectExpr("if(id < 3, id, null) AS plan_id", "'AAA' AS origin")
+    collapsed = rows(runner.collapse_copies(crowded))
+    assert set(collapsed) == set(rows(crowded.distinct())) and len(collapsed) < 20
+
+
 def test_a_replay_takes_several_batches_and_adds_nothing_when_run_again(spark, folder):
     raw = raw_flights(spark, *[{}] * 6).drop("loaded_at").coalesce(1)
     for _ in range(2):
