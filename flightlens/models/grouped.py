@@ -1,8 +1,8 @@
 """One logistic model per group, all fitted in the same few passes over the flights.
 
-Fitting group by group would scan the data once per group and iteration, and handing each group to one task
-would choke on the largest. Instead every task sums the loss, gradient and curvature of the rows it happens
-to hold, Spark adds those sums up per group, and each group takes one Newton step per pass.
+MLlib fits one model at a time, which would scan the data once per group and iteration, and handing each group
+to one task would choke on the largest. Instead every task sums the loss, gradient and curvature of the rows
+it happens to hold, Spark adds those sums up per group, and each group takes one Newton step per pass.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
@@ -26,16 +26,21 @@ from flightlens.storage.files import read_json, write_json
 from flightlens.storage.formats import small_table
 from flightlens.storage.staging import checkpoint
 
-# Groups are solved in batches of this many, which bounds the sums collected in a pass to a few megabytes.
+# Groups are solved in batches of this many, which bounds what is collected in a pass to a few megabytes.
 GROUPS_PER_BATCH = 1000
 
 _MAX_PASSES = 100
 _CONVERGED_STEP = 1e-3
+_SOLUTION = "slot bigint, coefficients array<double>, intercept double, slopes array<double>, offset double"
 
 
 @dataclass(frozen=True)
 class GroupedLogistic:
-    """A table with each group's ``means``, ``deviations``, ``coefficients`` and ``intercept``."""
+    """A table with one model per group.
+
+    ``coefficients`` and ``intercept`` apply to features scaled by the group's ``means`` and ``deviations``;
+    ``slopes`` and ``offset`` are the same model on unscaled features.
+    """
 
     features: Sequence[str]
     models: Lookup
@@ -44,18 +49,9 @@ class GroupedLogistic:
     def fit(cls, train: DataFrame, features: Sequence[str], by: str) -> GroupedLogistic:
         """Fit ``LogisticModel``'s objective within each group, which must hold both labels."""
         groups = Lookup.build(number_rows(_group_statistics(train, features, by), [], [by], "slot"), [by])
-        weight = balanced_weight(F.col("group_flights"), F.col("group_delayed"))
-        spark, count = train.sparkSession, groups.frame.count()
-        schema = "slot bigint, coefficients array<double>, intercept double"
-        solved = [small_table(spark, [], schema)]
-        for first in range(0, count, GROUPS_PER_BATCH):
-            batch = groups.where(F.col("slot").between(first, first + GROUPS_PER_BATCH - 1))
-            _, means, deviations = zip(*sorted(batch.frame.select("slot", "means", "deviations").collect()))
-            flights = batch.attach(train, "inner").select(F.col("slot") - first, LABEL, weight, *features)
-            flights = flights.toDF("slot", LABEL, "weight", *features)
-            optimum = _minimize(flights, np.array(means), np.array(deviations)).tolist()
-            rows = [(slot, terms[:-1], terms[-1]) for slot, terms in enumerate(optimum, first)]
-            solved.append(checkpoint(small_table(spark, rows, schema)))
+        solved = [small_table(train.sparkSession, [], _SOLUTION)]
+        for first in range(0, groups.frame.count(), GROUPS_PER_BATCH):
+            solved.append(checkpoint(_solve_batch(train, features, groups, first)))
         models = shuffle_join(groups.frame, union_by_name(solved), ["slot"]).drop("slot")
         return cls(list(features), Lookup.build(models, [by]))
 
@@ -70,15 +66,11 @@ class GroupedLogistic:
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add each row's score by its own group's model, or null if the group has none."""
-        effects = (_scaled(name, index) * F.col("coefficients")[index] for index, name in enumerate(self.features))
-        score = probability(sum(effects, F.col("intercept")))
+        effects = (F.col(name) * F.get("slopes", index) for index, name in enumerate(self.features))
+        score = probability(sum(effects, F.col("offset")))
         return self.models.attach(frame).select(*frame.columns, score.alias("score"))
 
 
-def _scaled(feature: str, index: int) -> Column:
-    return (F.col(feature) - F.col("means")[index]) / F.col("deviations")[index]
-
-
 def _group_statistics(train: DataFrame, features: Sequence[str], by: str) -> DataFrame:
     """Per group, its numbers of flights and delayed flights, and every feature's mean and deviation."""
     centre, scale = centre_and_scale("value")
@@ -100,30 +92,65 @@ def _group_statistics(train: DataFrame, features: Sequence[str], by: str) -> Dat
     )
 
 
-def _minimize(flights: DataFrame, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
-    """Every group's optimal coefficients, intercept last. A step that raises a group's loss is halved."""
-    groups, width = len(means), means.shape[1] + 1
+def _solve_batch(train: DataFrame, features: Sequence[str], groups: Lookup, first: int) -> DataFrame:
+    """The models of the batch of groups that starts at slot ``first``."""
+    batch = groups.where(F.col("slot").between(first, first + GROUPS_PER_BATCH - 1))
+    _, means, deviations = map(np.array, zip(*sorted(batch.frame.select("slot", "means", "deviations").collect())))
+    weight = balanced_weight(F.col("group_flights"), F.col("group_delayed"))
+    flights = batch.attach(train, "inner").withColumns({"slot": F.col("slot") - first, "weight": weight})
+    blocks = checkpoint(_pack(flights.select("slot", LABEL, "weight", *features), means, deviations))
+
+    optimum = _minimize(blocks, groups=len(means), width=len(features) + 1)
+    coefficients, intercepts = optimum[:, :-1], optimum[:, -1]
+    slopes = coefficients / deviations
+    offsets = intercepts - (slopes * means).sum(axis=1)
+    columns = (first + np.arange(len(means)), coefficients, intercepts, slopes, offsets)
+    return small_table(train.sparkSession, zip(*(column.tolist() for column in columns)), _SOLUTION)
+
+
+def _pack(flights: DataFrame, means: np.ndarray, deviations: np.ndarray) -> DataFrame:
+    """Each Arrow batch as one matrix per group: label, weight, scaled features and a 1 for the intercept.
+
+    Converting rows for Python costs far more than the arithmetic, so it is done once and not in every pass.
+    """
+
+    def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, labels, weights, *values = (column.to_numpy() for column in batch.columns)
+            scaled = (np.column_stack(values) - means[slots]) / deviations[slots]
+            matrix = np.column_stack([labels, weights, scaled, np.ones(len(slots))])
+            present = np.unique(slots)
+            yield pa.record_batch({"slot": present, "block": [matrix[slots == slot].tobytes() for slot in present]})
+
+    return flights.mapInArrow(matrices, "slot bigint, block binary")
+
+
+def _minimize(blocks: DataFrame, groups: int, width: int) -> np.ndarray:
+    """Every group's optimal coefficients, intercept last.
+
+    A step that raises a group's loss is halved. A group that has converged takes no part in later passes.
+    """
     penalized = np.append(np.ones(width - 1), 0.0)
     accepted, step = np.zeros((groups, width)), np.zeros((groups, width))
-    lowest_loss = np.full(groups, np.inf)
+    lowest_loss, moving = np.full(groups, np.inf), np.ones(groups, bool)
     for _ in range(_MAX_PASSES):
         trial = accepted + step
-        sums = _derivative_sums(flights, means, deviations, trial)
+        sums = _derivative_sums(blocks.where(F.col("slot").isin(np.flatnonzero(moving).tolist())), trial)
         loss = sums[:, 0] + (trial**2 @ penalized) / 2
         gradient = sums[:, 1 : width + 1] + trial * penalized
         curvature = sums[:, width + 1 :].reshape(groups, width, width) + np.diag(penalized)
-        improved = loss <= lowest_loss * (1 + 1e-12)
+
+        improved = moving & (loss <= lowest_loss)
         accepted[improved], lowest_loss[improved] = trial[improved], loss[improved]
         step[improved] = -np.linalg.solve(curvature[improved], gradient[improved, :, None])[..., 0]
-        step[~improved] /= 2
-        if np.abs(step).max() < _CONVERGED_STEP:
+        step[moving & ~improved] /= 2
+        moving = np.abs(step).max(axis=1) >= _CONVERGED_STEP
+        if not moving.any():
             return accepted + step
     raise TrainingDataError(f"The per-group logistic models did not converge in {_MAX_PASSES} passes")
 
 
-def _derivative_sums(
-    flights: DataFrame, means: np.ndarray, deviations: np.ndarray, coefficients: np.ndarray
-) -> np.ndarray:
+def _derivative_sums(blocks: DataFrame, coefficients: np.ndarray) -> np.ndarray:
     """One pass: per group, the weighted log loss, its gradient and its flattened matrix of second derivatives."""
     groups, width = coefficients.shape
     shape = (groups, 1 + width + width * width)
@@ -131,12 +158,10 @@ def _derivative_sums(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            slots, labels, weights, *columns = (column.to_numpy() for column in batch.columns)
-            values = np.column_stack(columns)
-            for slot in np.unique(slots):
-                mine = np.flatnonzero(slots == slot)
-                x = np.column_stack([(values[mine] - means[slot]) / deviations[slot], np.ones(len(mine))])
-                y, w, margin = labels[mine], weights[mine], x @ coefficients[slot]
+            for slot, block in zip(batch["slot"].to_pylist(), batch["block"].to_pylist()):
+                matrix = np.frombuffer(block).reshape(-1, 2 + width)
+                y, w, x = matrix[:, 0], matrix[:, 1], matrix[:, 2:]
+                margin = x @ coefficients[slot]
                 softplus = np.logaddexp(0, margin)
                 p = np.exp(margin - softplus)
                 loss, gradient = w @ (softplus - y * margin), (w * (p - y)) @ x
@@ -145,7 +170,7 @@ def _derivative_sums(
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
 
-    partials = flights.mapInArrow(partial_sums, "cell bigint, value double")
+    partials = blocks.mapInArrow(partial_sums, "cell bigint, value double")
     totals = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     sums = np.zeros(shape)
     sums.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()

@@ -62,7 +62,11 @@ class LogisticModel:
         write_json(spark, f"{path}/model.json", asdict(self))
 
     def score(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumn("score", probability(sum(map(self._effect, self.coefficients), F.lit(self.intercept))))
+        """Add ``score``. The scaling is folded into the coefficients, leaving one product per feature."""
+        slopes = {name: value / self.scaler.deviations[name] for name, value in self.coefficients.items()}
+        offset = self.intercept - sum(slope * self.scaler.means[name] for name, slope in slopes.items())
+        log_odds = sum((F.col(name) * slope for name, slope in slopes.items()), F.lit(offset))
+        return frame.withColumn("score", probability(log_odds))
 
     def odds_ratios(self, spark: SparkSession) -> DataFrame:
         """Per feature, and for the intercept, the coefficient and the factor it puts on the odds."""
@@ -76,8 +80,8 @@ class LogisticModel:
         The ranking sorts a short array within each row and needs no shuffle.
         """
         factors = [
-            F.struct((-F.exp(self._effect(name))).alias("negated"), F.lit(name).alias("feature"))
-            for name in self.coefficients
+            F.struct((-F.exp(self.scaler.scaled(name) * coefficient)).alias("negated"), F.lit(name).alias("feature"))
+            for name, coefficient in self.coefficients.items()
         ]
         ranked = frame.select(id_column, F.posexplode(F.sort_array(F.array(*factors))).alias("index", "factor"))
         return ranked.select(
@@ -86,6 +90,3 @@ class LogisticModel:
             (-F.col("factor.negated")).alias("odds_factor"),
             (F.col("index") + 1).alias("place"),
         )
-
-    def _effect(self, feature: str) -> Column:
-        return self.scaler.scaled(feature) * self.coefficients[feature]

@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.columns import LABEL, WEATHER_COLUMNS
+from flightlens.columns import CRITICAL_COLUMNS, LABEL, WEATHER_COLUMNS
 from flightlens.frames import select_available
+from flightlens.operators.cleaning import STATUS_FLAGS
 from flightlens.operators.sampling import in_split, time_split
 from flightlens.queries import inputs
 from flightlens.sources.tables import read_table
@@ -39,7 +40,7 @@ def stream_enrich_weather(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_origin_day_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each origin's daily volume and delay rate up to date as records arrive, late ones included."""
     folder = output_folder(spark, out_dir, "origin-days")
-    return replay(track_origin_days, [read_table(spark, data_dir, "flights_raw")], folder)
+    return replay(track_origin_days, [_outcome_fields(spark, data_dir)], folder)
 
 
 def stream_station_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,5 +58,11 @@ def stream_score_planned(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match arriving scores with arriving outcomes, and keep each run's daily confusion matrix up to date."""
-    tables = [read_table(spark, data_dir, name) for name in ("score_log", "flights_raw")]
+    tables = [read_table(spark, data_dir, "score_log"), _outcome_fields(spark, data_dir)]
     return replay(monitor_models, tables, output_folder(spark, out_dir, "monitor"))
+
+
+def _outcome_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record with just the fields that decide whether it is kept and whether it was late."""
+    raw = read_table(spark, data_dir, "flights_raw")
+    return select_available(raw, ["flight_id", *CRITICAL_COLUMNS, *STATUS_FLAGS, "loaded_at"])

@@ -1,5 +1,7 @@
 """Streams of raw flight records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.profiling import delay_totals
 from flightlens.operators.weather import AIRPORT_DAY, attach_weather, attached_columns, weather_value_counts
 from flightlens.primitives.lookup import Lookup
+from flightlens.session import concurrently
 from flightlens.storage.files import exists, report
 from flightlens.storage.formats import scan_parquet
 from flightlens.storage.merge_table import MergeTable
@@ -18,8 +21,8 @@ def clean_arrivals(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     """Append the clean flights among new records to ``flights``, and each batch's counts to ``audit``."""
 
     def store(raw: DataFrame, batch_id: int) -> None:
-        append_batch(completed_flights(raw), f"{folder}/flights", batch_id)
-        append_batch(cleaning_audit(raw), f"{folder}/audit", batch_id)
+        tables = {f"{folder}/flights": completed_flights(raw), f"{folder}/audit": cleaning_audit(raw)}
+        concurrently(spark, [partial(append_batch, rows, path, batch_id) for path, rows in tables.items()])
 
     records = read_arrivals(spark, inbox, "flights_raw")
     drain(records, folder, store)

@@ -12,6 +12,9 @@ from flightlens.storage.files import exists, make_folder, move, read_progress, w
 
 _ARRIVAL_TIMES = ("loaded_at", "scored_at")
 
+# Small row groups let all cores share a delivery that lies in a few files.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def replay(job: Callable[..., DataFrame], tables: Sequence[DataFrame], folder: str, deliveries: int = 3) -> DataFrame:
     """Deliver all rows of the tables in parts, running ``job(spark, *inboxes, folder)`` after each part.
@@ -37,7 +40,7 @@ def replay(job: Callable[..., DataFrame], tables: Sequence[DataFrame], folder: s
 
 def _pack(table: DataFrame, path: str, deliveries: int) -> None:
     parts = table.withColumn("delivery", _delivery(table, deliveries))
-    parts.write.parquet(path, mode="overwrite", partitionBy="delivery")
+    parts.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode="overwrite", partitionBy="delivery")
 
 
 def _delivery(table: DataFrame, deliveries: int) -> Column:
