@@ -14,8 +14,8 @@ RATES = ("accuracy", "precision", "recall", "f1")
 
 
 def valid_scores(score_log: DataFrame) -> DataFrame:
-    """The logged scores that are probabilities, each once however often it was logged."""
-    return score_log.where(F.col("score").between(0, 1)).select("flight_id", *RUN, "score").distinct()
+    """The logged scores that are probabilities. Repeated rows stay."""
+    return score_log.where(F.col("score").between(0, 1)).select("flight_id", *RUN, "score")
 
 
 def label_scores(score_log: DataFrame, flights: DataFrame, details: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +24,7 @@ def label_scores(score_log: DataFrame, flights: DataFrame, details: Sequence[str
     Copies collapse before the shuffle and flight ids are unique, so no key of the join is crowded.
     """
     outcomes = flights.select("flight_id", F.col(LABEL).alias("label"), *details)
-    return shuffle_join(valid_scores(score_log), outcomes, ["flight_id"])
+    return shuffle_join(valid_scores(score_log).distinct(), outcomes, ["flight_id"])
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = RUN, flagged: Column | None = None) -> DataFrame:

@@ -61,18 +61,21 @@ def learning_curve(train: DataFrame, features: Sequence[str], max_trees: int = M
     """The mean log loss on the fitted and the held-out flights after each tree, until patience runs out.
 
     MLlib cannot resume boosting, so the trees are grown first and measured afterwards. Small tables overfit
-    early and get a short first attempt; from some two million flights on, it already has all the trees.
+    early and start with a short attempt that is doubled if needed; from some two million flights on, the
+    first attempt has all the trees.
     """
     counts = LabelCounts.of(train).require_both()
     rows = _rows_with_holdout(train, features, counts)
     fitted, held_out = rows.where(~F.col("holdout")), rows.where("holdout")
-    first_attempt = min(max_trees, PATIENCE + math.ceil(2.2 * counts.flights ** (1 / 3)))
-    for trees in sorted({first_attempt, max_trees}):
-        model = GBTClassifier(labelCol=LABEL, maxIter=trees, **SETTINGS).fit(fitted)
+    trees = PATIENCE + math.ceil(2.2 * counts.flights ** (1 / 3))
+    while True:
+        model = GBTClassifier(labelCol=LABEL, maxIter=min(trees, max_trees), **SETTINGS).fit(fitted)
         holdout_losses = _log_losses(model, held_out)
-        if stop := stopping_point(holdout_losses):
-            holdout_losses = holdout_losses[:stop]
+        stop = stopping_point(holdout_losses)
+        if stop or trees >= max_trees:
             break
+        trees *= 2
+    holdout_losses = holdout_losses[:stop]
     best = holdout_losses.index(min(holdout_losses)) + 1
     losses = enumerate(zip(_log_losses(model, fitted), holdout_losses), 1)
     return small_table(

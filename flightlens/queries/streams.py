@@ -12,8 +12,9 @@ from flightlens.queries import inputs
 from flightlens.sources.tables import read_table
 from flightlens.storage.workspace import output_folder
 from flightlens.streaming.flights import clean_arrivals, enrich_arrivals, freeze_weather, track_origin_days
+from flightlens.streaming.monitor import monitor_models
 from flightlens.streaming.replay import replay
-from flightlens.streaming.scoring import monitor_models, score_arrivals
+from flightlens.streaming.scoring import score_arrivals
 from flightlens.streaming.stations import upsert_readings
 
 _FLIGHT = ("flight_id", "flight_date", "origin", "dest")

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,20 +29,6 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.parquet(make_folder(spark, inbox), recursiveFileLookup=True)
 
 
-def collapse_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies of a row that one task happens to hold together.
-
-    Streaming deduplication sends every copy of a key to one task. With this before it, a row that is
-    delivered millions of times arrives there only a few times.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema)
-
-
 def drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass every batch not yet processed to ``store``, which must do no harm if it gets a batch twice."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)

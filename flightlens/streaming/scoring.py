@@ -1,20 +1,15 @@
-"""Scoring upcoming flights as they are published, and checking scores as outcomes come in."""
+"""Scoring upcoming flights as they are published."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flightlens.columns import RUN
-from flightlens.evaluation.scores import CELLS, confusion_matrix, label_scores
-from flightlens.frames import shuffle_join
-from flightlens.functions.statistics import classification_rates
 from flightlens.models.bundle import ModelBundle
-from flightlens.operators.cleaning import completed_flights, usable_plans
+from flightlens.operators.cleaning import usable_plans
 from flightlens.plans.training import score_plans
-from flightlens.storage.merge_table import MergeTable
 from flightlens.storage.staging import checkpoint
-from flightlens.streaming.runner import append_batch, collapse_copies, drain, read_appended, read_arrivals
-
-_RUN_DAY = [*RUN, "flight_date"]
+from flightlens.streaming.runner import append_batch, drain, read_appended, read_arrivals
 
 
 def score_arrivals(spark: SparkSession, inbox: str, folder: str, bundle: ModelBundle) -> DataFrame:
@@ -28,27 +23,15 @@ def score_arrivals(spark: SparkSession, inbox: str, folder: str, bundle: ModelBu
     return read_appended(spark, f"{folder}/scores", "plan_id bigint, score double, predicted tinyint")
 
 
-def monitor_models(spark: SparkSession, score_inbox: str, flight_inbox: str, folder: str) -> DataFrame:
-    """Keep ``daily_metrics`` up to date: each run's confusion matrix and rates per day of flight.
+def collapse_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that one task happens to hold together.
 
-    A score and its flight meet in a stream-to-stream join, whichever comes first and however much later.
+    Streaming deduplication sends every copy of a key to one task. With this before it, a row that is
+    delivered millions of times arrives there only once per Arrow batch.
     """
-    flights = completed_flights(read_arrivals(spark, flight_inbox, "flights_raw"))
-    score_log = collapse_copies(read_arrivals(spark, score_inbox, "score_log").drop("scored_at"))
-    matches = label_scores(score_log, flights, ["flight_date"])
-    table = MergeTable(spark, f"{folder}/daily_metrics", _counts(matches, 0).schema, _RUN_DAY, "flight_date")
-    drain(matches, folder, lambda batch, batch_id: table.merge(_counts(batch, batch_id), _add_once))
-    return table.read().drop("last_batch")
-
-
-def _counts(matches: DataFrame, batch_id: int) -> DataFrame:
-    counts = confusion_matrix(matches, _RUN_DAY).withColumns(classification_rates())
-    return counts.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
 
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-def _add_once(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add a batch's counts to the stored days, except to days that already hold this batch."""
-    fresh = shuffle_join(counts, stored, [*_RUN_DAY, "last_batch"], "anti")
-    sums = [F.sum(name).alias(name) for name in ("n", *CELLS)]
-    days = stored.unionByName(fresh).groupBy(*_RUN_DAY).agg(*sums, F.max("last_batch").alias("last_batch"))
-    return days.withColumns(classification_rates())
+    return stream.mapInArrow(distinct_rows, stream.schema)

@@ -118,7 +118,7 @@ class ExactLogistic:
         penalty = np.diag([1.0] * len(self.features) + [0.0])
         self.terms = np.zeros(design.shape[1])
         for _ in range(30):
-            chance = 1 / (1 + np.exp(-design @ self.terms))
+            chance = self.probability(design)
             slope = design.T @ (weights * (chance - labels)) + penalty @ self.terms
             self.terms -= np.linalg.solve((design.T * weights * chance * (1 - chance)) @ design + penalty, slope)
 
@@ -126,4 +126,7 @@ class ExactLogistic:
         return ((flights[self.features] - self.mean) / self.scale).assign(intercept=1.0).to_numpy(float)
 
     def score(self, flights: pd.DataFrame) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.design(flights) @ self.terms))
+        return self.probability(self.design(flights))
+
+    def probability(self, design: np.ndarray) -> np.ndarray:
+        return (1 + np.tanh(design @ self.terms / 2)) / 2

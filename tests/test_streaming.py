@@ -10,7 +10,7 @@ from flightlens.operators.cleaning import completed_flights
 from flightlens.operators.weather import weather_lookup
 from flightlens.plans.training import train_timetable_model
 from flightlens.storage.files import read_json
-from flightlens.streaming import flights, runner, scoring, stations
+from flightlens.streaming import flights, monitor, runner, scoring, stations
 from flightlens.streaming.replay import replay
 from tests.support import ORDINARY_FLIGHT, by_id, raw_flights, rows, settings, table
 
@@ -113,17 +113,17 @@ def test_scores_and_outcomes_meet_whichever_comes_first(spark, inbox, folder, cr
     inboxes = f"{inbox}/scores", f"{inbox}/flights"
     deliver(scores((1, 0.9), (3, 0.9), (4, 0.9), (99, 0.9)), inboxes[0])
     deliver(raw_flights(spark, {}, {}), inboxes[1])
-    assert rows(scoring.monitor_models(spark, *inboxes, folder), "n", "fp") == [(1, 1)]
+    assert rows(monitor.monitor_models(spark, *inboxes, folder), "n", "fp") == [(1, 1)]
     deliver(scores((1, 0.9), (2, 0.5), (5, -1.0)), inboxes[0])
     outcomes = {"flight_id": 3, "arr_delay_minutes": "16"}, {"flight_id": 4, "diverted": "1"}, {"flight_id": 5}
     deliver(raw_flights(spark, *outcomes), inboxes[1])
-    days = crash_then_restart(scoring.monitor_models, spark, *inboxes, folder)
+    days = crash_then_restart(monitor.monitor_models, spark, *inboxes, folder)
     assert rows(days, "flight_date", "n", "tn", "fp", "fn", "tp", "precision") == [(MONDAY, 3, 1, 1, 0, 1, 0.5)]
 
 
 def test_copies_shrink_before_they_are_shuffled(spark):
     crowded = spark.range(0, 100_000, 1, 2).selectExpr("if(id < 3, id, null) AS plan_id", "'AAA' AS origin")
-    collapsed = rows(runner.collapse_copies(crowded))
+    collapsed = rows(scoring.collapse_copies(crowded))
     assert set(collapsed) == set(rows(crowded.distinct())) and len(collapsed) < 20
 
 
