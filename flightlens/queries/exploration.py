@@ -19,6 +19,11 @@ def delay_rate_top_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.delay_rate_top_origins(inputs.flights(spark, data_dir))
 
 
+def distinct_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every origin with its number of clean flights."""
+    return profiling.distinct_origins(inputs.flights(spark, data_dir))
+
+
 def top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten busiest origins and the ten busiest destinations."""
     return profiling.top_airports(inputs.flights(spark, data_dir))

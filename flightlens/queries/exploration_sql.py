@@ -21,6 +21,8 @@ GROUP BY ALL"""
 
 DELAY_RATE_TOP_ORIGINS = f"WITH {_HUBS} SELECT origin, {DELAY_TOTALS} FROM hubs GROUP BY origin"
 
+DISTINCT_ORIGINS = f"SELECT origin, count(*) AS flights FROM ({FLIGHTS}) GROUP BY origin"
+
 TOP_AIRPORTS = f"""
 WITH f AS ({FLIGHTS})
 SELECT role, row_number() OVER (PARTITION BY role ORDER BY count(*) DESC, code)::INT AS place, code,

@@ -1,7 +1,8 @@
 """The Spark session, the size limits read from it, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -38,6 +39,22 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "500000"))
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int = 8) -> list[Any]:
     """Run independent steps in threads so that their Spark jobs share the cluster; results keep the order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from flightlens.storage.formats import write_parquet
 from flightlens.storage.workspace import scratch_folder, shared_folder
@@ -33,18 +33,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def measure(frame: DataFrame) -> Measured:
-    """Checkpoint a table and take its exact size."""
+    """Checkpoint a table and take its size."""
     stored = checkpoint(frame)
     rows, size = stored.agg(F.count("*"), F.sum(_row_bytes(frame.schema))).collect()[0]
     return Measured(stored, rows, size or 0)
 
 
 def _row_bytes(schema: StructType) -> Column:
-    """The size of a row of numbers, texts and arrays of numbers in Spark's in-memory format."""
+    """A row's size in Spark's in-memory format: a word per field, and what does not fit in that word."""
     size = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("bigint")
     for field in schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name) + _WORD_BYTES, F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
+        kind = field.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
             size += F.coalesce((F.array_size(field.name) + 2) * _WORD_BYTES, F.lit(0))
+        elif isinstance(kind, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")) + _WORD_BYTES, F.lit(0))
     return size

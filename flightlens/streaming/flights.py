@@ -65,5 +65,5 @@ def track_origin_days(spark: SparkSession, inbox: str, folder: str) -> DataFrame
         .agg(*delay_totals(), F.max("arr_delay_minutes").alias("max_arr_delay"))
     )
     table = MergeTable(spark, f"{folder}/origin_days", days.schema, keys, "flight_date")
-    drain(days, folder, lambda changed, _: table.merge(changed), mode="update")
+    drain(days, folder, lambda changed, _: table.merge(changed), mode="update", state=True)
     return table.read()

@@ -1,16 +1,18 @@
 """Reading an inbox as a stream and running it until nothing is left."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flightlens.session import overridden
 from flightlens.sources.tables import SCHEMAS
 from flightlens.storage.files import make_folder
 from flightlens.storage.formats import write_parquet
 
 BATCH_BYTES = "spark.flightlens.batchBytes"
+STATE_PARTITIONS = "spark.flightlens.statePartitions"
 
 # State that is never evicted belongs on disk, not on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -21,6 +23,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive under the inbox, under the table's declared schema, in bounded batches."""
@@ -29,10 +33,17 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.parquet(make_folder(spark, inbox), recursiveFileLookup=True)
 
 
-def drain(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Pass every batch not yet processed to ``store``, which must do no harm if it gets a batch twice."""
+def drain(
+    stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], mode: str = "append", state: bool = False
+) -> None:
+    """Pass every batch not yet processed to ``store``, which must do no harm if it gets a batch twice.
+
+    ``state`` says that the stream aggregates or deduplicates across batches.
+    """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)
-    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+    # A query takes its own copy of the session's settings when it starts.
+    with _starting, overridden(spark, _state_settings(spark) if state else {}):
         query = writer.start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
@@ -50,14 +61,8 @@ def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(make_folder(spark, path)).drop("batch_id")
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the user has not made, for as long as a query needs to take its own copy of them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """One state store per core rather than per shuffle partition, and on disk unless the user chose otherwise."""
+    stores = spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    chosen = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    return {**chosen, "spark.sql.shuffle.partitions": stores}

@@ -19,7 +19,7 @@ def score_arrivals(spark: SparkSession, inbox: str, folder: str, bundle: ModelBu
         append_batch(score_plans(bundle, checkpoint(plans)), f"{folder}/scores", batch_id)
 
     published = collapse_copies(usable_plans(read_arrivals(spark, inbox, "planned_flights")))
-    drain(published.dropDuplicates(["plan_id"]), folder, store)
+    drain(published.dropDuplicates(["plan_id"]), folder, store, state=True)
     return read_appended(spark, f"{folder}/scores", "plan_id bigint, score double, predicted tinyint")
 
 

@@ -3,8 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from flightlens.session import BROADCAST_BYTES, GROUP_ROWS, build_session
-from tests.support import settings
+from flightlens.session import BROADCAST_BYTES, GROUP_ROWS, build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -31,5 +30,5 @@ def data_root() -> Path:
 def either_plan(request, spark):
     """Runs a test twice: as it is, and with limits so low that nothing is broadcast and groups are split."""
     low_limits = {BROADCAST_BYTES: "0", GROUP_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, low_limits if request.param == "large-data plan" else {}):
+    with overridden(spark, low_limits if request.param == "large-data plan" else {}):
         yield

@@ -1,6 +1,5 @@
 """Helpers that the tests share."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -53,22 +52,6 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Session settings that hold inside the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

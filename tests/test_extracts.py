@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from flightlens.plans.cleaning import clean_extracts, merge_extracts
-from flightlens.session import GROUP_ROWS
+from flightlens.session import GROUP_ROWS, overridden
 from flightlens.sources.extracts import audit_archive, read_archive, scan_csv_tree
 from flightlens.sources.unpacking import unpack_archive
 from flightlens.storage.files import read_json
-from tests.support import rows, settings, table
+from tests.support import rows, table
 
 FILES = {
     "a.csv": ["Origin,Dest,Remarks", 'AAA,BBB,"one, ""two"" \\"', "  ", " AAA ,NA,", "Origin,Dest,Remarks", "\t"],
@@ -68,7 +68,7 @@ def test_unpacking_restores_the_folder_tree_inside_its_root(spark):
 
 def test_a_long_file_is_unpacked_in_pieces(spark):
     archive = archive_of(spark, {"long.csv": ["Origin", *(f"A{number:02}" for number in range(40))]})
-    with settings(spark, {GROUP_ROWS: "10"}):
+    with overridden(spark, {GROUP_ROWS: "10"}):
         root = Path(unpack_archive(archive).removeprefix("file:"))
     pieces = [path.read_text().splitlines() for path in root.glob("long.csv/*.csv")]
     assert all(piece[0] == "Origin" and len(piece) <= 11 for piece in pieces)
@@ -77,7 +77,7 @@ def test_a_long_file_is_unpacked_in_pieces(spark):
 
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
     (tmp_path / "big.csv").write_text("Dest,Origin\r\n" + "".join(f"D,{number}\r\n" for number in range(2000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         records = scan_csv_tree(spark, str(tmp_path)).records
         assert sorted(int(origin) for origin, _ in rows(records)) == list(range(2000))
 

@@ -11,10 +11,10 @@ from flightlens.frames import keep_latest, union_by_name
 from flightlens.primitives.lookup import Lookup
 from flightlens.primitives.medians import value_counts, weighted_medians
 from flightlens.primitives.ordered import OrderedWindow
-from flightlens.session import BROADCAST_BYTES, GROUP_ROWS
+from flightlens.session import BROADCAST_BYTES, GROUP_ROWS, overridden
 from flightlens.storage.formats import small_table
 from flightlens.storage.staging import measure
-from tests.support import plan_of, rows, settings
+from tests.support import plan_of, rows
 
 UNADAPTED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -49,7 +49,7 @@ def test_ordered_window_equals_a_walk_through_each_group(spark, either_plan):
 
 def test_one_huge_group_is_ordered_by_many_tasks(spark):
     frame = spark.range(20_000).withColumn("key", F.lit("only"))
-    with settings(spark, {GROUP_ROWS: "500", **UNADAPTED}):
+    with overridden(spark, {GROUP_ROWS: "500", **UNADAPTED}):
         summed = OrderedWindow(["key"], ["id"], running={"so_far": "id"}).apply(frame)
         correct = summed.where(F.col("so_far") == F.col("id") * (F.col("id") + 1) / 2)
         assert correct.count() == 20_000
@@ -68,9 +68,9 @@ def test_lookup_equals_a_plain_join(spark, either_plan, how):
 def test_a_lookup_is_broadcast_only_within_the_limit_and_salted_beyond_it(spark):
     frame = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
     side = Lookup.build(spark.range(1000).select(F.col("id").alias("key"), F.lit("x" * 100).alias("text")), ["key"])
-    with settings(spark, {BROADCAST_BYTES: str(side.size), **UNADAPTED}):
+    with overridden(spark, {BROADCAST_BYTES: str(side.size), **UNADAPTED}):
         assert "SortMergeJoin" not in plan_of(side.attach(frame))
-    with settings(spark, {BROADCAST_BYTES: str(side.size - 1), GROUP_ROWS: "200", **UNADAPTED}):
+    with overridden(spark, {BROADCAST_BYTES: str(side.size - 1), GROUP_ROWS: "200", **UNADAPTED}):
         joined = side.attach(frame)
         assert "SortMergeJoin" in plan_of(joined)
         assert largest_task_share(joined) < 0.3

@@ -20,10 +20,10 @@ from flightlens.queries import (
     weather,
     weather_sql,
 )
-from flightlens.session import BROADCAST_BYTES, GROUP_ROWS
+from flightlens.session import BROADCAST_BYTES, GROUP_ROWS, overridden
 from flightlens.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql
 
 STATED_IN_SQL = {
     cleaning.merge_flight_extracts: cleaning_sql.MERGE_FLIGHT_EXTRACTS,
@@ -34,6 +34,7 @@ STATED_IN_SQL = {
     cleaning.cleaning_audit: cleaning_sql.CLEANING_AUDIT,
     exploration.eda_report: exploration_sql.EDA_REPORT,
     exploration.delay_rate_top_origins: exploration_sql.DELAY_RATE_TOP_ORIGINS,
+    exploration.distinct_origins: exploration_sql.DISTINCT_ORIGINS,
     exploration.top_airports: exploration_sql.TOP_AIRPORTS,
     exploration.busiest_origin_flights: exploration_sql.BUSIEST_ORIGIN_FLIGHTS,
     exploration.label_rule_comparison: exploration_sql.LABEL_RULE_COMPARISON,
@@ -108,7 +109,7 @@ def results(request, spark, data_root, tmp_path_factory):
     def run(query):
         return query(spark, str(data_dir)).toArrow()
 
-    with settings(spark, limits), ThreadPoolExecutor(6) as pool:
+    with overridden(spark, limits), ThreadPoolExecutor(6) as pool:
         return data_dir, {query: pool.submit(run, query) for query in STATED_IN_SQL}
 
 

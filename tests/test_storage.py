@@ -17,10 +17,12 @@ from tests.support import by_id, rows
 
 # Deliberately awkward text, made up for the round trips.
 AWKWARD = [" padded ", 'say "hi"', "a,b", "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#hash", "é✈", '"', None]
+AWKWARD += ["nul\x00inside", "\ufeffmark", "\t", "ends\r", "\n"]
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
-    write_csv(small_table(spark, [(text, n) for n, text in enumerate(AWKWARD)], "text string, id int"), str(tmp_path))
+    records = [(text, f"{number:02}") for number, text in enumerate(AWKWARD)]
+    write_csv(small_table(spark, records, "text string, id string"), str(tmp_path))
     assert by_id(scan_csv(spark, str(tmp_path), ["id", "text"], multiline=True), "text", "id") == AWKWARD
     with pytest.raises(MissingColumnError, match="absent"):
         scan_csv(spark, str(tmp_path), ["absent"])

@@ -9,10 +9,11 @@ from flightlens.models.bundle import ModelBundle
 from flightlens.operators.cleaning import completed_flights
 from flightlens.operators.weather import weather_lookup
 from flightlens.plans.training import train_timetable_model
+from flightlens.session import overridden
 from flightlens.storage.files import read_json
 from flightlens.streaming import flights, monitor, runner, scoring, stations
 from flightlens.streaming.replay import replay
-from tests.support import ORDINARY_FLIGHT, by_id, raw_flights, rows, settings, table
+from tests.support import ORDINARY_FLIGHT, by_id, raw_flights, rows, table
 
 MONDAY = date(2020, 3, 2)
 
@@ -54,7 +55,7 @@ def deliver(frame, inbox):
 def test_cleaning_neither_loses_nor_doubles_rows(spark, inbox, folder, crash_then_restart):
     assert flights.clean_arrivals(spark, inbox, folder).isEmpty()
     deliver(raw_flights(spark, {}, {"cancelled": "1"}, {}), inbox)
-    with settings(spark, {runner.BATCH_BYTES: "1"}):
+    with overridden(spark, {runner.BATCH_BYTES: "1"}):
         crash_then_restart(flights.clean_arrivals, spark, inbox, folder)
     deliver(raw_flights(spark, {"flight_id": 4, "flight_date": "2019-01-01"}), inbox)
     assert rows(flights.clean_arrivals(spark, inbox, folder), "flight_id") == [(1,), (3,), (4,)]
