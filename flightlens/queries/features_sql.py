@@ -48,9 +48,12 @@ FROM plans p LEFT JOIN routes ON route = origin || '_' || dest
 WHERE day IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL"""
 
 ORIGIN_DAY_VOLUME = f"""
+WITH f AS ({_SPLIT_FLIGHTS}),
+days AS (SELECT origin, flight_date, count(*) AS volume FROM f WHERE split = 'train' GROUP BY ALL),
+counted AS (FROM f LEFT JOIN days USING (origin, flight_date))
 SELECT flight_id, flight_date, origin, split,
-       coalesce(nullif(volume, 0), median(volume::DOUBLE) {_IN_TRAIN} OVER ()) AS origin_day_volume
-FROM (SELECT *, count(*) {_IN_TRAIN} OVER (PARTITION BY origin, flight_date) AS volume FROM ({_SPLIT_FLIGHTS}))"""
+       coalesce(volume, (SELECT median(volume::DOUBLE) {_IN_TRAIN} FROM counted)) AS origin_day_volume
+FROM counted"""
 
 TE_ORIGIN_MONTH = _target_encoding("te_origin_month", "origin, month", "origin, month")
 TE_ROUTE = _target_encoding("te_route", "origin || '_' || dest AS route", "origin, dest")
