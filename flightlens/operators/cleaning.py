@@ -136,7 +136,8 @@ def _has_values(raw: DataFrame, columns: Sequence[str]) -> Column:
 def _landed_as_planned(raw: DataFrame) -> Column:
     if len(available(raw, STATUS_FLAGS)) < len(STATUS_FLAGS):
         return F.lit(True)
-    return reduce(and_, (_small_int(name) == 0 for name in STATUS_FLAGS))
+    # Nearly every flag is spelled 0.00, and comparing that costs half of what parsing it does.
+    return reduce(and_, ((F.col(name).cast("string") == "0.00") | (_small_int(name) == 0) for name in STATUS_FLAGS))
 
 
 def _small_int(name: str) -> Column:
