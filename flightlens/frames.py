@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from flightlens.errors import MissingColumnError
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def all_columns(frame: DataFrame) -> list[str]:
+    """The frame's columns, for selecting them again after a join."""
+    return [quoted(name) for name in frame.columns]
 
 
 def unpivoted(columns: Sequence[str]) -> Column:

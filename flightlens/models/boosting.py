@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.layout import training_rows, with_vector
+from flightlens.frames import all_columns
+from flightlens.models.layout import WEIGHT, TrainingRows, with_vector
 from flightlens.operators.sampling import SEED, stratified_draw
 from flightlens.operators.scaling import LabelCounts
 from flightlens.storage.files import read_json, write_json
 from flightlens.storage.formats import small_table
 
 MAX_TREES = 300
-SETTINGS = {"maxDepth": 7, "stepSize": 0.08, "minInstancesPerNode": 20, "maxBins": 255, "seed": SEED}
+LEAF_FLIGHTS = 20
+SETTINGS = {"maxDepth": 7, "stepSize": 0.08, "maxBins": 255, "seed": SEED}
 
 # Early stopping: the share of training flights held out, the least gain that counts, and how long to wait.
 HOLDOUT_SHARE = 0.1
@@ -38,10 +40,8 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], max_trees: int = MAX_TREES) -> BoostedTrees:
-        rows = _rows_with_holdout(train, features, LabelCounts.of(train).require_both())
-        booster = GBTClassifier(
-            labelCol=LABEL, maxIter=max_trees, validationIndicatorCol="holdout", validationTol=LEAST_GAIN, **SETTINGS
-        )
+        booster, rows = _prepare(train, features, LabelCounts.of(train).require_both())
+        booster.setParams(maxIter=max_trees, validationIndicatorCol="holdout", validationTol=LEAST_GAIN)
         return cls(list(features), booster.fit(rows))
 
     @classmethod
@@ -54,7 +54,7 @@ class BoostedTrees:
 
     def score(self, frame: DataFrame) -> DataFrame:
         predicted = self.model.transform(with_vector(frame, self.features))
-        return predicted.select(*frame.columns, vector_to_array("probability")[1].alias("score"))
+        return predicted.select(*all_columns(frame), vector_to_array("probability")[1].alias("score"))
 
 
 def learning_curve(train: DataFrame, features: Sequence[str], max_trees: int = MAX_TREES) -> DataFrame:
@@ -65,11 +65,11 @@ def learning_curve(train: DataFrame, features: Sequence[str], max_trees: int = M
     first attempt has all the trees.
     """
     counts = LabelCounts.of(train).require_both()
-    rows = _rows_with_holdout(train, features, counts)
+    booster, rows = _prepare(train, features, counts)
     fitted, held_out = rows.where(~F.col("holdout")), rows.where("holdout")
     trees = PATIENCE + math.ceil(2.2 * counts.flights ** (1 / 3))
     while True:
-        model = GBTClassifier(labelCol=LABEL, maxIter=min(trees, max_trees), **SETTINGS).fit(fitted)
+        model = booster.setMaxIter(min(trees, max_trees)).fit(fitted)
         holdout_losses = _log_losses(model, held_out)
         stop = stopping_point(holdout_losses)
         if stop or trees >= max_trees:
@@ -93,9 +93,16 @@ def stopping_point(losses: Sequence[float], patience: int = PATIENCE) -> int | N
     return None
 
 
-def _rows_with_holdout(train: DataFrame, features: Sequence[str], counts: LabelCounts) -> DataFrame:
+def _prepare(train: DataFrame, features: Sequence[str], counts: LabelCounts) -> tuple[GBTClassifier, DataFrame]:
+    """The estimator, and its rows with the held-out ones marked in ``holdout``."""
     marked = train.withColumn("holdout", stratified_draw(train, HOLDOUT_SHARE, "holdout"))
-    return training_rows(marked, features, ["holdout"], counts.flights, _LEAST_ROWS_PER_TASK)
+    rows = TrainingRows.of(marked, features, counts.flights, F.lit(1.0), keep=["holdout"])
+    leaf_size = {"minInstancesPerNode": LEAF_FLIGHTS}
+    if rows.merged:
+        fitted_flights = counts.flights - math.ceil(counts.flights * HOLDOUT_SHARE)
+        leaf_size = {"minWeightFractionPerNode": (LEAF_FLIGHTS - 0.5) / fitted_flights}
+    booster = GBTClassifier(labelCol=LABEL, weightCol=WEIGHT, **SETTINGS, **leaf_size)
+    return booster, rows.in_fixed_order(_LEAST_ROWS_PER_TASK)
 
 
 def _log_losses(model: GBTClassificationModel, rows: DataFrame) -> list[float]:

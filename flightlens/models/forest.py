@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.layout import scoring_rows, training_rows
+from flightlens.frames import all_columns
+from flightlens.models.layout import WEIGHT, TrainingRows, scoring_rows
 from flightlens.operators.sampling import SEED
 from flightlens.operators.scaling import LabelCounts
 from flightlens.session import concurrently
@@ -42,15 +43,17 @@ class Forest:
     def fit(
         cls, train: DataFrame, features: Sequence[str], trees: int = WEATHER_TREES, depth: int = DEPTH, seed: int = SEED
     ) -> Forest:
-        """Grow every tree on its own resample of all flights, trying the square root of the features per split."""
+        """Grow every tree on its own resample of all flights, trying the square root of the features per split.
+
+        Flights that ``TrainingRows`` has merged are drawn into a resample together.
+        """
         counts = LabelCounts.of(train).require_both()
-        weighted = train.withColumn("weight", counts.weight())
-        rows = training_rows(weighted, features, ["weight"], counts.flights, _LEAST_ROWS_PER_TASK)
+        rows = TrainingRows.of(train, features, counts.flights, counts.weight()).in_fixed_order(_LEAST_ROWS_PER_TASK)
 
         def grow(first_tree: int) -> RandomForestRegressionModel:
             return RandomForestRegressor(
                 labelCol=LABEL,
-                weightCol="weight",
+                weightCol=WEIGHT,
                 predictionCol=f"_grove_{first_tree}",
                 numTrees=min(_TREES_PER_GROVE, trees - first_tree),
                 maxDepth=depth,
@@ -85,7 +88,7 @@ class Forest:
         votes = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves)
         # Leaf means are found by subtraction and can miss 0 or 1 by a rounding error.
         score = F.greatest(F.lit(0.0), F.least(votes / self.trees, F.lit(1.0)))
-        return voted.select(*frame.columns, score.alias("score"))
+        return voted.select(*all_columns(frame), score.alias("score"))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the decrease in impurity, with its ``place`` from least to most important."""

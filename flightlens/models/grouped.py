@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
 from flightlens.errors import TrainingDataError
-from flightlens.frames import shuffle_join, union_by_name, unpivoted
+from flightlens.frames import all_columns, shuffle_join, union_by_name, unpivoted
 from flightlens.models.logistic import probability
 from flightlens.operators.scaling import balanced_weight, centre_and_scale
 from flightlens.primitives.lookup import Lookup
@@ -68,7 +68,7 @@ class GroupedLogistic:
         """Add each row's score by its own group's model, or null if the group has none."""
         effects = (F.col(name) * F.get("slopes", index) for index, name in enumerate(self.features))
         score = probability(sum(effects, F.col("offset")))
-        return self.models.attach(frame).select(*frame.columns, score.alias("score"))
+        return self.models.attach(frame).select(*all_columns(frame), score.alias("score"))
 
 
 def _group_statistics(train: DataFrame, features: Sequence[str], by: str) -> DataFrame:

@@ -1,47 +1,84 @@
 """Laying out rows for MLlib."""
 
+from __future__ import annotations
+
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
 from flightlens.frames import available
+from flightlens.session import group_limit
 from flightlens.storage.staging import checkpoint
 
 VECTOR = "features"
+WEIGHT = "weight"
 
 # Trees split on these first. Rows sorted by them take similar paths, which keeps the nodes in cache.
 _SORT_ORDER = ("dep_hour", "te_route", "route_freq")
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
-def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the features, as plain numbers, in one vector column."""
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(frame)
+@dataclass(frozen=True)
+class TrainingRows:
+    """What an iterative fit runs on: about ``size`` weighted rows that together stand for all training flights."""
 
+    frame: DataFrame
+    features: Sequence[str]
+    size: int
+    merged: bool
 
-def training_rows(
-    train: DataFrame, features: Sequence[str], extras: Sequence[str], rows: int, least_per_task: int
-) -> DataFrame:
-    """The label, feature vector and ``extras`` of the training flights, checkpointed in a fixed order.
+    @classmethod
+    def of(
+        cls, train: DataFrame, features: Sequence[str], flights: int, weight: Column, keep: Sequence[str] = ()
+    ) -> TrainingRows:
+        """Weight the flights and, if that at least halves a large table, merge those that a model cannot tell apart.
 
-    The order depends on the flights alone, so seeded resampling repeats from run to run and after the loss
-    of an executor. Every task sends its own statistics in each pass, so tasks get about ``least_per_task``
-    rows or more, even if that leaves cores to other work.
-    """
-    useful = min(math.ceil(rows / least_per_task), train.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(2, useful, math.ceil(rows / _MOST_ROWS_PER_TASK))
-    ordered = train.repartition(tasks, "flight_id").sortWithinPartitions(*available(train, _SORT_ORDER), "flight_id")
-    return checkpoint(with_vector(ordered, features).select(LABEL, VECTOR, *extras))
+        Features depend only on airline, route, day and hour, so the number of distinct rows levels off as
+        flights are added, and with it the cost of every pass.
+        """
+        columns = [*features, LABEL, *keep]
+        rows = train.select("flight_id", *columns, weight.alias(WEIGHT))
+        if flights > group_limit(train.sparkSession):
+            distinct = rows.agg(F.approx_count_distinct(F.xxhash64(*columns))).first()[0]
+            if 2 * distinct <= flights:
+                alike = train.groupBy(*columns).agg(F.min("flight_id").alias("flight_id"), F.count("*").alias("alike"))
+                merged = alike.select("flight_id", *columns, (weight * F.col("alike")).alias(WEIGHT))
+                return cls(merged, features, distinct, merged=True)
+        return cls(rows, features, flights, merged=False)
+
+    def vectors(self) -> DataFrame:
+        """The rows with their feature vector."""
+        return with_vector(self.frame, self.features)
+
+    def in_fixed_order(self, least_per_task: int) -> DataFrame:
+        """The vectors, checkpointed in an order that depends on the flights alone.
+
+        Seeded resampling then repeats from run to run and after the loss of an executor. Every task sends
+        its own statistics in each pass, so tasks get about ``least_per_task`` rows or more, even if that
+        leaves cores to other work.
+        """
+        useful = min(math.ceil(self.size / least_per_task), self.frame.sparkSession.sparkContext.defaultParallelism)
+        tasks = max(2, useful, math.ceil(self.size / _MOST_ROWS_PER_TASK))
+        order = [*available(self.frame, _SORT_ORDER), "flight_id"]
+        ordered = self.frame.repartition(tasks, "flight_id").sortWithinPartitions(*order)
+        return checkpoint(with_vector(ordered, self.features).drop("flight_id", *self.features))
+
+
+def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features, as plain numbers, in one vector column."""
+    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(frame)
 
 
 def scoring_rows(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows with their feature vector, dealt evenly over the cluster.
 
-    Walking hundreds of deep trees costs a hundred times what the shuffle does, and the rows of a test
-    period tend to lie in a few files.
+    Walking hundreds of deep trees costs far more than the shuffle does, and the rows of a test period tend
+    to lie in a few files.
     """
     spark = frame.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.layout import with_vector
+from flightlens.models.layout import WEIGHT, TrainingRows
 from flightlens.operators.scaling import LabelCounts, Scaler
 from flightlens.session import concurrently
 from flightlens.storage.files import read_json, write_json
@@ -41,16 +41,17 @@ class LogisticModel:
         counts, scaler = concurrently(
             train.sparkSession, [lambda: LabelCounts.of(train).require_both(), lambda: Scaler.fit(train, features)]
         )
-        weighted = scaler.transform(train).withColumn("weight", counts.weight() if balanced else F.lit(1.0))
+        weight = counts.weight() if balanced else F.lit(1.0)
+        rows = TrainingRows.of(scaler.transform(train), features, counts.flights, weight)
         # MLlib averages the loss over the weights, which add up to the number of flights.
         fitted = LogisticRegression(
             labelCol=LABEL,
-            weightCol="weight",
+            weightCol=WEIGHT,
             regParam=1 / counts.flights,
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=_TOLERANCE,
-        ).fit(with_vector(weighted, features))
+        ).fit(rows.vectors())
         return cls(scaler, dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
     @classmethod

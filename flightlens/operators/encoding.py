@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.frames import available
+from flightlens.frames import all_columns, available
 from flightlens.functions.flights import is_weekend, route_key
 from flightlens.operators.imputation import TrainMedians
 from flightlens.primitives.lookup import Lookup
@@ -58,7 +58,7 @@ class Dictionaries:
         code = f"{column}_code"
         codes = self.entries.where(F.col("column_name") == column).view({column: "category"}, {code: "code"})
         otherwise = F.when(F.col(column).isNull(), null_code).otherwise(UNSEEN_CODE)
-        return codes.attach(flights).select(*flights.columns, F.coalesce(code, otherwise).alias(code))
+        return codes.attach(flights).select(*all_columns(flights), F.coalesce(code, otherwise).alias(code))
 
 
 def encode_airline(flights: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.frames import shuffle_join
+from flightlens.frames import all_columns, shuffle_join
 from flightlens.operators.weather import attach_weather, attached_columns, weather_value_counts
 from flightlens.primitives.lookup import Lookup
 from flightlens.primitives.medians import value_counts, weighted_medians
@@ -96,4 +96,4 @@ def _apply_fills(frame: DataFrame, fills: DataFrame, columns: Sequence[str], wit
     wide = fills.groupBy(*keys).pivot("column_name", list(columns)).max("fill").withColumnsRenamed(fill_names)
     joined = Lookup.build(wide, keys).attach(frame)
     filled = joined.withColumns({name: F.coalesce(name, fill) for name, fill in fill_names.items()})
-    return filled.select(*frame.columns)
+    return filled.select(*all_columns(frame))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.frames import shuffle_join
+from flightlens.frames import all_columns, shuffle_join
 from flightlens.session import broadcast_limit, group_limit
 from flightlens.storage.formats import scan_parquet, write_parquet
 from flightlens.storage.staging import measure
@@ -54,8 +54,10 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join onto ``rows`` by the keys; ``how`` is left, inner, semi or anti. Null keys never match."""
         if self.size <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(self.frame), list(self.keys), how)
-        return _salted_join(rows, self.frame, list(self.keys), how)
+            joined = rows.join(F.broadcast(self.frame), list(self.keys), how)
+        else:
+            joined = _salted_join(rows, self.frame, list(self.keys), how)
+        return joined.select(*dict.fromkeys(all_columns(rows) + all_columns(joined)))
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -75,6 +77,6 @@ def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) ->
         return frame.join(F.broadcast(crowded.frame), keys, "left").withColumn("_salt", salt).drop("_salts")
 
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    scattered = salted(rows, F.pmod(F.xxhash64(*all_columns(rows)), salts))
     copied = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
     return shuffle_join(scattered, copied, [*keys, "_salt"], how).drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flightlens.frames import quoted, require_columns
+from flightlens.frames import all_columns, quoted, require_columns
 from flightlens.storage.files import require_path
 
 # A quote inside a quoted field is doubled, backslashes are ordinary and white space is data.
@@ -61,7 +61,7 @@ def write_partitioned(frame: DataFrame, path: str, by: str = "origin") -> DataFr
     """
     writer = frame.hint("rebalance", by).write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*all_columns(frame))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

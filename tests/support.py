@@ -37,8 +37,7 @@ def raw_flights(spark, *changes: dict) -> DataFrame:
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The named columns, or all, as tuples in ascending order with nulls first."""
-    columns = columns or frame.columns
-    found = [tuple(row) for row in frame.select(*columns).collect()]
+    found = [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 

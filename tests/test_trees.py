@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from flightlens.errors import TrainingDataError
 from flightlens.models.boosting import HOLDOUT_SHARE, BoostedTrees, learning_curve, stopping_point
 from flightlens.models.forest import Forest
-from flightlens.models.layout import with_vector
+from flightlens.models.layout import TrainingRows, with_vector
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.sampling import stratified_draw
+from flightlens.session import GROUP_ROWS, overridden
 from flightlens.storage.staging import stage
 from tests.support import by_id, pairwise_auc
 
@@ -48,6 +49,29 @@ def test_trees_find_the_signal_and_score_alike_when_reloaded_or_refitted(spark,
     assert by_id(fit(train.repartition(7), FEATURES).score(test), "score") == pytest.approx(scores, abs=1e-12)
 
 
+def test_merged_rows_stand_for_every_flight(spark, planted):
+    with overridden(spark, {GROUP_ROWS: "1000"}):
+        rows = TrainingRows.of(planted[0], FEATURES, 3000, F.lit(1.0))
+    assert rows.merged and rows.frame.count() <= 24 * 2 * 5 * 2
+    assert rows.frame.agg(F.sum("weight")).first()[0] == 3000
+
+
+@pytest.mark.parametrize("fit", [LogisticModel.fit, partial(BoostedTrees.fit, max_trees=3)])
+def test_merging_alike_flights_changes_no_score(spark, planted, fit):
+    train, test = planted
+    with overridden(spark, {GROUP_ROWS: "1000"}):
+        merged = fit(train, FEATURES)
+    expected = by_id(fit(train, FEATURES).score(test), "score")
+    assert by_id(merged.score(test), "score") == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_forest_on_merged_flights_finds_the_signal(spark, planted):
+    train, test = planted
+    with overridden(spark, {GROUP_ROWS: "1000"}):
+        forest = Forest.fit(train, FEATURES, trees=30)
+    assert pairwise_auc(by_id(test, "delayed"), by_id(forest.score(test), "score")) > 0.8
+
+
 def test_importances_share_out_the_whole(spark, planted):
     forest = Forest.fit(planted[0], FEATURES, trees=30)
     importances = forest.feature_importance(spark).toPandas()
@@ -87,7 +111,7 @@ def test_the_learning_curve_ends_where_patience_runs_out(planted):
     assert curve["train_loss"].is_monotonic_decreasing
 
 
-def test_the_learning_curve_is_the_log_loss_of_the_boosted_scores(planted):
+def test_the_learning_curve_is_the_log_loss_of_the_boosted_scores(planted, either_plan):
     train = planted[0]
     last = learning_curve(train, FEATURES, max_trees=3).collect()[-1]
     scored = BoostedTrees.fit(train, FEATURES, max_trees=3).score(train)
