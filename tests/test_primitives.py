@@ -62,7 +62,9 @@ def test_lookup_equals_a_plain_join(spark, either_plan, how):
     frame = small_table(spark, enumerate(keys), "id int, key string")
     entries = [("hot", 1), ("cold", None), ("twice", 2), ("twice", 3), ("unused", 4), (None, 5)]
     side = small_table(spark, entries, "key string, value int")
-    assert rows(Lookup.build(side, ["key"]).attach(frame, how)) == rows(frame.join(side, "key", how))
+    attached = Lookup.build(side, ["key"]).attach(frame, how)
+    assert attached.columns == (["id", "key", "value"] if how in ("left", "inner") else ["id", "key"])
+    assert rows(attached) == rows(frame.join(side, "key", how), *attached.columns)
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit_and_salted_beyond_it(spark):
