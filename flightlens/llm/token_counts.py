@@ -1,8 +1,8 @@
 """Token counts under a unigram vocabulary, without producing the tokens.
 
-No piece reaches across the start of a word, so the best segmentation of a text is that of its words, and each
-distinct word of a batch is solved once. An Aho-Corasick automaton lists the pieces that occur in the words. A Viterbi
-pass then carries the best score and its number of pieces to every position; it needs no back pointers.
+As a rule no piece reaches across the start of a word, so the best segmentation of a text is that of its words, and
+each distinct word of a batch is solved once. An Aho-Corasick automaton lists the pieces that occur in the words. A
+Viterbi pass then carries the best score and its number of pieces to every position; it needs no back pointers.
 """
 
 from collections.abc import Iterator
@@ -60,8 +60,8 @@ class UnigramCounter:
         special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
         ordinary = np.flatnonzero(~np.any([test(ids) for test in special], axis=0)).tolist()
         pieces = [piece.replace(_SPACE_SIGN, " ") for piece in processor.id_to_piece(ordinary)]
-        if any(" " in piece.lstrip(" ") for piece in pieces):
-            raise ValueError("The model has pieces that reach across words")
+        # If a piece or a run of unknown characters could span two words, each whole text is one word.
+        self._by_word = " " in pieces and not any(" " in piece.lstrip(" ") for piece in pieces)
         self._byte_fallback = any(processor.is_byte(ids))
         self._scores = np.array(processor.get_score(ordinary))
         self._lengths = np.array([len(piece) for piece in pieces])
@@ -75,7 +75,8 @@ class UnigramCounter:
         normal = (self._processor.normalize(text.as_py()).replace(_SPACE_SIGN, " ") for text in texts)
         data, offsets = flat_bytes(pa.array(normal, pa.large_string(), size=len(texts)))
         space, begins = data == ord(" "), np.zeros(len(data) + 1, bool)
-        np.greater(space[1:], space[:-1], out=begins[1:-1])
+        if self._by_word:
+            np.greater(space[1:], space[:-1], out=begins[1:-1])
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
         coded = cut_bytes(data, bounds).dictionary_encode()
