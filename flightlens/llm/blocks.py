@@ -15,6 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from flightlens.llm.arrays import bounded_slices, run_starts
 
@@ -85,7 +86,7 @@ def rows_of(table: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
 
 
 def join_answers(
-    blocks: DataFrame, answers: DataFrame, use: Callable[[int, bytes, list[bytes]], pa.Table], schema: str
+    blocks: DataFrame, answers: DataFrame, use: Callable[[int, bytes, list[bytes]], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Call ``use`` with each block's number, its payload and the answers to it in ascending order of shard."""
 
