@@ -11,6 +11,10 @@ from flightlens.frames import require_columns
 from flightlens.storage.files import locate
 from flightlens.storage.formats import scan_parquet
 
+# The vocabulary files that the jobs look for in the tokenizer folder.
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
 _ROW_GROUP_BYTES = 128 << 20
 
 

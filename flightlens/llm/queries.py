@@ -1,18 +1,19 @@
 """The text operators applied to the tables of a data folder, each as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.byte_bpe import ByteVocabulary, decode_documents, encode_documents
-from flightlens.llm.corpus import read_corpus_table, tokenizer_file
+from flightlens.llm.corpus import BYTE_RANKS, PIECE_MODEL, read_corpus_table, tokenizer_file
 from flightlens.llm.html_text import extract_main_text
+from flightlens.llm.near_duplicates.groups import near_duplicate_groups
 from flightlens.llm.packing import pack_documents
+from flightlens.llm.pii.detection import bootstrap_tagger, find_personal_data
+from flightlens.llm.pii.patterns import KINDS
 from flightlens.llm.quality import assess_quality
+from flightlens.llm.repeats.passages import repeated_passages
 from flightlens.llm.token_counts import count_tokens
 
-PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_RANKS = "byte_bpe_50k.tiktoken"
-
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
@@ -25,6 +26,30 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir)).select("doc_id", "n_tokens")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pattern matches, counted by kind and as a digest, and all its spans with the tagger's."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    return find_personal_data(documents, bootstrap_tagger(documents)).select(
+        "doc_id",
+        *map(of_kind, KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts, and whether the rules of its language and source keep it."""
     return assess_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -45,3 +70,14 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every document's tokens in training sequences of 512 to 8,192 tokens."""
     return pack_documents(token_counts(spark, data_dir, tokenizer_dir))
+
+
+def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of the bytes that are left."""
+    return repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
