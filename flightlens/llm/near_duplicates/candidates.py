@@ -48,10 +48,10 @@ def pivot_pairs(opened: DataFrame, sketches: DataFrame, minhash: MinHash) -> Dat
 
 
 def remaining_pairs(opened: DataFrame, sketches: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
-    """Every pair of a stray and a member of another component in its bucket whose sketches are close.
+    """Every pair of a stray and a member of another component in its bucket that could be a link.
 
-    A bucket is cut into tiles of about ``tile_size`` strays by as many members. Sketches are compared inside the
-    tiles, so only close pairs ever become rows.
+    A bucket is cut into tiles of about ``tile_size`` strays by as many members. Inside the tiles, a pair must have
+    enough ``n_shareable`` shingles on both sides and close sketches; only then does it become a row.
     """
 
     def close_pairs(tile: pa.Table) -> pa.Table:
@@ -62,10 +62,10 @@ def remaining_pairs(opened: DataFrame, sketches: DataFrame, minhash: MinHash, ti
     as_row = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: _seat(True, F.pmod(place, rows), column))
     as_column = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: _seat(False, row, F.pmod(place, columns)))
     seats = F.when(F.col("is_stray"), F.concat(as_row, as_column)).otherwise(as_column)
-    seated = members.select("doc_id", "component_id", "n_shingles", "sketch", F.inline(seats))
+    seated = members.select("doc_id", "component_id", "n_shingles", "n_shareable", "sketch", F.inline(seats))
     # Most tiles are tiny, so many are handled in one call.
-    groups = max(1, opened.agg(F.sum(rows + F.when(F.col("is_stray"), columns).otherwise(0))).first()[0] // tile_size)
-    grouped = seated.groupBy(F.pmod("tile", F.lit(groups)))
+    all_seats = opened.agg(F.sum(F.size(seats))).first()[0] or 0
+    grouped = seated.groupBy(F.pmod("tile", F.lit(1 + all_seats // tile_size)))
     return grouped.applyInArrow(close_pairs, "doc_id bigint, partner bigint").distinct()
 
 
@@ -84,14 +84,15 @@ def _seat(is_row: bool, row: Column, column: Column) -> Column:
 
 def _close_pairs(seats: pa.Table, minhash: MinHash) -> pa.Table:
     seats = seats.sort_by([("tile", "ascending"), ("is_row", "ascending")])
-    ids, components, sizes, tiles, is_row = (
-        seats[name].to_numpy() for name in ("doc_id", "component_id", "n_shingles", "tile", "is_row")
+    ids, components, sizes, shareable, tiles, is_row = (
+        seats[name].to_numpy() for name in ("doc_id", "component_id", "n_shingles", "n_shareable", "tile", "is_row")
     )
     sketches = seats["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
     rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
     first, end = (np.searchsorted(tiles[columns], tiles[rows], side) for side in ("left", "right"))
     one, other = np.repeat(rows, end - first), columns[ranges(first, end - first)]
-    sizes_allow = 100 * np.minimum(sizes[one], sizes[other]) >= minhash.percent * np.maximum(sizes[one], sizes[other])
+    most_shared = np.minimum(shareable[one], shareable[other])
+    sizes_allow = 100 * most_shared >= minhash.percent * (sizes[one] + sizes[other] - most_shared)
     possible = sizes_allow & (components[one] != components[other])
     one, other = one[possible], other[possible]
     distance = sum(np.bitwise_count(word[one] ^ word[other]).astype(np.int32) for word in sketches.T.copy())

@@ -74,21 +74,45 @@ def _components(signed: DataFrame, texts: DataFrame, minhash: MinHash, tile_size
     components, work_before = copies.limit(0).toDF("doc_id", "component_id"), None
     affordable = _COMPARISONS_PER_MEMBER * members.count()
     while True:
-        opened = candidates.open_buckets(checkpoint(_with_component(members, components)))
-        # An upper bound on the comparisons that a last round would make.
+        opened = checkpoint(candidates.open_buckets(checkpoint(_with_component(members, components))))
+        # An upper bound on the comparisons that the last round would make.
         work = opened.agg(F.sum(F.col("strays").cast("double"))).first()[0]
         if not work:
-            break
-        is_last = work_before is not None and (work <= affordable or work > work_before / 2)
-        if is_last:
-            pairs = candidates.remaining_pairs(opened, sketches, minhash, tile_size)
-        else:
-            pairs = candidates.pivot_pairs(opened, sketches, minhash)
-        components = components.union(_confirmed(checkpoint(pairs), texts, minhash))
-        if is_last:
-            break
-        components, work_before = connected_components(components), work
-    return connected_components(components.union(copies))
+            return connected_components(components.union(copies))
+        if work_before is not None and (work <= affordable or work > work_before / 2):
+            links = _remaining_links(opened, sketches, texts, minhash, tile_size)
+            return connected_components(components.union(links).union(copies))
+        links = _confirmed(candidates.pivot_pairs(opened, sketches, minhash), texts, minhash)
+        components = connected_components(components.union(links))
+        members, work_before = opened.select("bucket", "doc_id"), work
+
+
+def _remaining_links(
+    opened: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash, tile_size: int
+) -> DataFrame:
+    """All links within open buckets between different components.
+
+    Such a pair can share only shingles that several components have. Counting those per document gives an exact
+    bound, which rules out the documents that are merely alike through common boilerplate without pairing them.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(batch: pa.Array) -> pa.Array:
+        sets = (own for part in bounded_slices(batch, _BATCH_BYTES) for own in minhash.shingle_sets(batch[part]))
+        return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+
+    unsettled = shuffle_join(opened.select("doc_id", "component_id").distinct(), texts, ["doc_id"])
+    sets = checkpoint(unsettled.select("doc_id", "component_id", shingles("text").alias("shingles")))
+    holders = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
+    reach = holders.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
+    common = Lookup.build(reach.where("is_common").select("shingle"), ["shingle"]).attach(holders, "semi")
+    counted = shuffle_join(sketches, common.groupBy("doc_id").count(), ["doc_id"])
+    bounded = counted.withColumn("n_shareable", F.least("count", "n_shingles"))
+    hopeful = checkpoint(bounded.where(100 * F.col("n_shareable") >= minhash.percent * F.col("n_shingles")))
+
+    members = checkpoint(shuffle_join(opened.select("bucket", "doc_id", "component_id"), hopeful, ["doc_id"], "semi"))
+    pairs = candidates.remaining_pairs(candidates.open_buckets(members), hopeful, minhash, tile_size)
+    return _confirmed(pairs, texts, minhash)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -98,7 +122,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
         parts = bounded_slices(longer, _BATCH_BYTES)
         return pa.array(np.concatenate([minhash.linked(left[part], right[part]) for part in parts]))
 
-    both = candidates.with_both_sides(pairs, texts, "text")
+    both = candidates.with_both_sides(checkpoint(pairs), texts, "text")
     return both.where(linked("text", "partner_text")).select("doc_id", "partner")
 
 
