@@ -1,7 +1,7 @@
 """Groups of near duplicates, and keeping one document of each.
 
 Documents with equal sets are linked at once and only one of them goes on. Cheap rounds then try one partner per
-document, which joins up large groups without listing their pairs. A last round tries every pair that shares a bucket
+document, which joins up large groups without listing their pairs. A last round covers every pair that shares a bucket
 and still lies in two components, so no link that could change a group is left out.
 """
 
@@ -16,16 +16,16 @@ from flightlens.llm.arrays import bounded_slices
 from flightlens.llm.corpus import id_and_text, unused_name
 from flightlens.llm.near_duplicates import candidates
 from flightlens.llm.near_duplicates.components import connected_components
-from flightlens.llm.near_duplicates.signatures import SIGNATURE, MinHash
+from flightlens.llm.near_duplicates.remainder import remaining_links
+from flightlens.llm.near_duplicates.signatures import BATCH_BYTES, SIGNATURE, MinHash
 from flightlens.primitives.lookup import Lookup
 from flightlens.storage.staging import checkpoint, stage
 
-_BATCH_BYTES = 1 << 19
 # Cheap rounds go on while they halve the open work, until this little of it is left.
 _COMPARISONS_PER_MEMBER = 8
 
 
-def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), tile_size: int = 512) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), tile_size: int = 256) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id reachable over links, and the document with that id is kept. Words are split
@@ -36,7 +36,7 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), ti
 
     @F.arrow_udf(SIGNATURE)
     def signature(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([minhash.sign(texts[part]) for part in bounded_slices(texts, _BATCH_BYTES)])
+        return pa.concat_arrays([minhash.sign(texts[part]) for part in bounded_slices(texts, BATCH_BYTES)])
 
     texts = id_and_text(documents)
     signed = stage(texts.select("doc_id", signature("text").alias("signature")).select("doc_id", "signature.*"))
@@ -80,46 +80,18 @@ def _components(signed: DataFrame, texts: DataFrame, minhash: MinHash, tile_size
         if not work:
             return connected_components(components.union(copies))
         if work_before is not None and (work <= affordable or work > work_before / 2):
-            links = _remaining_links(opened, sketches, texts, minhash, tile_size)
+            links = remaining_links(opened, sketches, texts, minhash, tile_size)
             return connected_components(components.union(links).union(copies))
         links = _confirmed(candidates.pivot_pairs(opened, sketches, minhash), texts, minhash)
         components = connected_components(components.union(links))
         members, work_before = opened.select("bucket", "doc_id"), work
 
 
-def _remaining_links(
-    opened: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash, tile_size: int
-) -> DataFrame:
-    """All links within open buckets between different components.
-
-    Such a pair can share only shingles that several components have. Counting those per document gives an exact
-    bound, which rules out the documents that are merely alike through common boilerplate without pairing them.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def shingles(batch: pa.Array) -> pa.Array:
-        sets = (own for part in bounded_slices(batch, _BATCH_BYTES) for own in minhash.shingle_sets(batch[part]))
-        return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
-
-    unsettled = shuffle_join(opened.select("doc_id", "component_id").distinct(), texts, ["doc_id"])
-    sets = checkpoint(unsettled.select("doc_id", "component_id", shingles("text").alias("shingles")))
-    holders = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
-    reach = holders.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
-    common = Lookup.build(reach.where("is_common").select("shingle"), ["shingle"]).attach(holders, "semi")
-    counted = shuffle_join(sketches, common.groupBy("doc_id").count(), ["doc_id"])
-    bounded = counted.withColumn("n_shareable", F.least("count", "n_shingles"))
-    hopeful = checkpoint(bounded.where(100 * F.col("n_shareable") >= minhash.percent * F.col("n_shingles")))
-
-    members = checkpoint(shuffle_join(opened.select("bucket", "doc_id", "component_id"), hopeful, ["doc_id"], "semi"))
-    pairs = candidates.remaining_pairs(candidates.open_buckets(members), hopeful, minhash, tile_size)
-    return _confirmed(pairs, texts, minhash)
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         longer = pc.if_else(pc.less(pc.binary_length(left), pc.binary_length(right)), right, left)
-        parts = bounded_slices(longer, _BATCH_BYTES)
+        parts = bounded_slices(longer, BATCH_BYTES)
         return pa.array(np.concatenate([minhash.linked(left[part], right[part]) for part in parts]))
 
     both = candidates.with_both_sides(checkpoint(pairs), texts, "text")

@@ -21,6 +21,8 @@ from flightlens.llm.arrays import (
 )
 
 SIGNATURE = "n_shingles bigint, digest binary, buckets array<bigint>, sketch array<bigint>"
+# This much text at a time keeps its shingles in the processor's cache.
+BATCH_BYTES = 1 << 19
 
 _ERROR_MARGIN = 5
 
@@ -61,6 +63,10 @@ class MinHash:
         even = 1 - 2 * differing_bits / self.sketch_bits
         return max(1 + self.sketch_bits / (4 * self.samples) * math.log(even), 0.0) if even > 0 else 0.0
 
+    def reaches(self, shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes that have ``shared`` members in common are linked."""
+        return (shared > 0) & (100 * shared >= self.percent * (size + other_size - shared))
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, as sorted 64-bit hashes. A text with fewer words is one shingle."""
         data, offsets = flat_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
@@ -106,5 +112,5 @@ class MinHash:
         sets, verdicts = self.shingle_sets(coded.dictionary), np.zeros(len(left), bool)
         for pair, (one, other) in enumerate(coded.indices.to_numpy().reshape(2, -1).T):
             shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            verdicts[pair] = shared and 100 * shared >= self.percent * (len(sets[one]) + len(sets[other]) - shared)
+            verdicts[pair] = self.reaches(shared, len(sets[one]), len(sets[other]))
         return verdicts
