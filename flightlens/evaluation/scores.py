@@ -21,10 +21,11 @@ def valid_scores(score_log: DataFrame) -> DataFrame:
 def label_scores(score_log: DataFrame, flights: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """Each valid score of a clean flight with that flight's ``label`` and the named ``details``.
 
-    Copies collapse before the shuffle and flight ids are unique, so no key of the join is crowded.
+    A flight's few distinct scores are gathered first. Copies collapse before that shuffle, and the join reuses it.
     """
     outcomes = flights.select("flight_id", F.col(LABEL).alias("label"), *details)
-    return shuffle_join(valid_scores(score_log).distinct(), outcomes, ["flight_id"])
+    logged = valid_scores(score_log).groupBy("flight_id").agg(F.collect_set(F.struct(*RUN, "score")).alias("scores"))
+    return shuffle_join(logged.select("flight_id", F.inline("scores")), outcomes, ["flight_id"])
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = RUN, flagged: Column | None = None) -> DataFrame:

@@ -62,9 +62,10 @@ def weather_at(weather: Lookup, end: str) -> Lookup:
 
 def attach_weather(flights: DataFrame, weather: Lookup) -> DataFrame:
     """Add the weather of the day of departure at both ends. No flight is lost or doubled; gaps stay null."""
+    joined = flights
     for end in END_PREFIXES:
-        flights = weather_at(weather, end).attach(flights)
-    return flights
+        joined = weather_at(weather, end).attach(joined, like=flights)
+    return joined
 
 
 def attached_columns(weather: Lookup) -> list[str]:

@@ -13,8 +13,9 @@ from flightlens.session import broadcast_limit, group_limit
 from flightlens.storage.formats import scan_parquet, write_parquet
 from flightlens.storage.staging import measure
 
-# Any key beyond the most frequent 10,000 holds under 0.01% of the rows and is joined without salt.
-_SALTED_KEYS = 10_000
+# Crowded keys are known by a hash of this many bits, which bounds their table at 24 MB. A key that shares its hash
+# with a crowded one is salted needlessly, but correctly.
+_CROWD_HASH_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -51,32 +52,38 @@ class Lookup:
         columns = [F.col(old).alias(new) for new, old in (keys | values).items()]
         return Lookup(self.frame.select(*columns), tuple(keys), self.size)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join onto ``rows`` by the keys; ``how`` is left, inner, semi or anti. Null keys never match."""
+    def attach(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+        """Join onto ``rows`` by the keys; ``how`` is left, inner, semi or anti. Null keys never match.
+
+        A shuffle join first counts the keys. If ``rows`` are costly, for instance after other lookups, ``like`` names
+        a cheaper table with the same keys to count instead.
+        """
         if self.size <= broadcast_limit(rows.sparkSession):
             joined = rows.join(F.broadcast(self.frame), list(self.keys), how)
         else:
-            joined = _salted_join(rows, self.frame, list(self.keys), how)
+            joined = _salted_join(rows, self.frame, list(self.keys), how, rows if like is None else like)
         return joined.select(*dict.fromkeys(all_columns(rows) + all_columns(joined)))
 
 
-def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, side: DataFrame, keys: list[str], how: str, counted: DataFrame) -> DataFrame:
     """A shuffle join in which a crowded key's rows meet copies of its side rows in several tasks."""
-    limit = group_limit(rows.sparkSession)
+    crowd = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(1 << _CROWD_HASH_BITS))
     crowded = measure(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / limit).alias("_salts"))
+        counted.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / group_limit(rows.sparkSession)).alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_SALTED_KEYS)
+        .groupBy(crowd.alias("_crowd"))
+        .agg(F.max("_salts").alias("_salts"))
     )
     if not crowded.rows:
         return shuffle_join(rows, side, keys, how)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(F.broadcast(crowded.frame), keys, "left").withColumn("_salt", salt).drop("_salts")
+        marked = frame.join(F.broadcast(crowded.frame), crowd == F.col("_crowd"), "left")
+        return marked.withColumn("_salt", salt).drop("_crowd", "_salts")
 
+    # The first column is the row's id wherever there is one, and the input partition divides rows that are all alike.
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    scattered = salted(rows, F.pmod(F.xxhash64(*all_columns(rows)), salts))
+    scattered = salted(rows, F.pmod(F.xxhash64(all_columns(rows)[0], F.spark_partition_id()), salts))
     copied = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
     return shuffle_join(scattered, copied, [*keys, "_salt"], how).drop("_salt")

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from flightlens.primitives.lookup import Lookup
 from flightlens.queries import evaluation, exploration, features, weather
-from flightlens.session import overridden
+from flightlens.session import BROADCAST_BYTES, GROUP_ROWS, overridden
+from flightlens.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -39,3 +41,14 @@ def test_flights_and_scores_are_never_broadcast_however_small_their_files(plan):
 def test_versions_and_rankings_shrink_before_their_shuffle(plan):
     assert "partial_max_by" in plan(weather.latest_station_days)
     assert re.search(r"WindowGroupLimit .*Partial", plan(exploration.top_airports))
+
+
+def test_the_score_log_is_shuffled_once(plan):
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*flight_id", plan(evaluation.classification_metrics))) == 2
+
+
+def test_a_salted_join_reads_only_the_columns_in_use(spark, data_root):
+    raw = read_table(spark, str(data_root / "sf0.001"), "flights_raw")
+    with overridden(spark, {BROADCAST_BYTES: "0", GROUP_ROWS: "50"}):
+        text = plan_of(Lookup.build(raw.groupBy("origin").count(), ["origin"]).attach(raw).select("dest", "count"))
+    assert "_salt" in text and "ReadSchema: struct<flight_id:bigint,origin:string,dest:string>" in text
