@@ -1,8 +1,10 @@
 """Writing an archived delivery back out as the folder tree of files that it came from."""
 
-import posixpath
-from collections.abc import Callable
-from urllib.parse import quote
+import hashlib
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -13,60 +15,71 @@ from pyspark.sql import functions as F
 from flightlens.primitives.lookup import Lookup
 from flightlens.session import group_limit
 from flightlens.sources.extracts import has_visible_text, is_csv_line
-from flightlens.storage.files import make_folder, qualified
+from flightlens.storage.files import arrow_uri, make_folder
 from flightlens.storage.workspace import scratch_folder
 
+_UNSAFE_CHARACTERS = r"[\x00-\x1f%:\\*?\[\]{}]"
+_LONGEST_NAME = 240
 
-def unpack_archive(archive: DataFrame) -> str:
-    """Write the archive's lines as files in their folders under a new scratch root, and return that root.
+Batches = Iterator[pa.RecordBatch]
 
-    The executors write the files. One that is too long for a task becomes a folder of parts, each with
-    the header. Characters that could lead out of the root or hide a file from Spark are percent-encoded.
+
+def unpack_archive(archive: DataFrame, part_bytes: int = 128 * 1024 * 1024) -> str:
+    """Write the archive's lines in their folders under a new scratch root, and return that root.
+
+    Every file becomes a folder of its name, with parts of about ``part_bytes`` at most that each start with its
+    header. The executors stream the lines out. A name changes only where it could lead out of the root, hide from
+    Spark, read as a pattern or be too long.
     """
     spark = archive.sparkSession
     root = make_folder(spark, scratch_folder(spark))
-    lines = archive.withColumn("part", F.floor(F.col("line_no") / group_limit(spark)))
     csv_line_no = F.when(is_csv_line(), F.col("line_no"))
-    files = lines.groupBy("file_path").agg(
-        F.min(csv_line_no).alias("header_line"),
-        F.min_by("line_text", csv_line_no).alias("header_text"),
-        (F.min("part") < F.max("part")).alias("in_parts"),
+    headers = archive.groupBy("file_path").agg(
+        F.min(csv_line_no).alias("header_line"), F.min_by("line_text", csv_line_no).alias("header_text")
     )
 
     # Spark's reader would skip a line of tabs as blank; in quotes it stays the one-field record that it is.
     text = F.col("line_text")
     guarded = F.when(is_csv_line() & ~has_visible_text(), F.format_string('"%s"', text)).otherwise(text)
-    parts = Lookup.build(files, ["file_path"]).attach(lines).withColumn("line_text", guarded)
-    written = parts.groupBy("file_path", "part").applyInArrow(_part_writer(qualified(spark, root)), "path string")
+    stretch = F.floor(F.col("line_no") / group_limit(spark))
+    lines = archive.select("file_path", stretch.alias("stretch"), "line_no", guarded.alias("line_text"))
+    dealt = Lookup.build(headers, ["file_path"]).attach(lines).repartition("file_path", "stretch")
+    writer = _file_writer(arrow_uri(spark, root), part_bytes)
+    written = dealt.sortWithinPartitions("file_path", "line_no").mapInArrow(writer, "path string")
     written.write.format("noop").mode("append").save()
     return root
 
 
-def _part_writer(root: str) -> Callable[[pa.Table], pa.Table]:
-    """The function that a task runs on one part's lines. It needs nothing of this package on the executors."""
-    root_uri = quote(root, safe=":/@").replace("s3a://", "s3://", 1)
+def _file_writer(root: str, part_bytes: int) -> Callable[[Batches], Batches]:
+    """The function that a task runs on its sorted lines. It needs nothing of this package on the executors."""
 
-    def safe(segment: str) -> str:
-        escaped = quote(segment, safe=" ()") or "%"
-        return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
+    def safe(name: str) -> str:
+        escaped = re.sub(_UNSAFE_CHARACTERS, lambda found: f"%{ord(found[0]):02X}", name)
+        if len(escaped.encode()) > _LONGEST_NAME:
+            escaped = f"{escaped[:24]}%-{hashlib.sha256(name.encode()).hexdigest()}{escaped[-16:]}"
+        return f"%{escaped}" if escaped[:1] in ("", ".", "_") else escaped
 
-    def write_part(part: pa.Table) -> pa.Table:
-        part = part.sort_by("line_no")
-        first = part.slice(0, 1).to_pylist()[0]
-        lines = part["line_text"].to_pylist()
-        if first["header_text"] is not None and first["line_no"] > first["header_line"]:
-            lines.insert(0, first["header_text"])
+    def write_part(first: dict, further: Iterator[dict]) -> str:
+        filesystem, base = FileSystem.from_uri(root)
+        folder = "/".join([base, *map(safe, first["file_path"].split("/"))])
+        path = f"{folder}/part-{first['line_no']:012}{'.csv' if first['file_path'].endswith('.csv') else ''}"
+        filesystem.create_dir(folder)
+        # Readers skip the draft's name, so a lost task leaves no half-written file in sight.
+        draft, size = f"{folder}/attempt-{TaskContext.get().taskAttemptId()}", 0
+        with filesystem.open_output_stream(draft, buffer_size=1 << 20) as stream:
+            if first["header_text"] is not None and first["line_no"] > first["header_line"]:
+                stream.write(f"{first['header_text']}\n".encode())
+            for line in chain([first], further):
+                size += stream.write(f"{line['line_text']}\n".encode())
+                if size >= part_bytes:
+                    break
+        filesystem.move(draft, path)
+        return path
 
-        filesystem, base = FileSystem.from_uri(root_uri)
-        path = posixpath.join(base, *map(safe, first["file_path"].split("/")))
-        if first["in_parts"]:
-            path += f"/part-{first['part']:05}{posixpath.splitext(path)[1]}"
-        filesystem.create_dir(posixpath.dirname(path))
-        # Readers skip the hidden name, so a lost task leaves no half-written file in sight.
-        hidden = f"{posixpath.dirname(path)}/.attempt-{TaskContext.get().taskAttemptId()}"
-        with filesystem.open_output_stream(hidden) as stream:
-            stream.write("\n".join([*lines, ""]).encode())
-        filesystem.move(hidden, path)
-        return pa.table({"path": [path]})
+    def write(batches: Batches) -> Batches:
+        slices = (batch[start : start + 1000] for batch in batches for start in range(0, len(batch), 1000))
+        lines = chain.from_iterable(rows.to_pylist() for rows in slices)
+        for _, stretch in groupby(lines, itemgetter("file_path", "stretch")):
+            yield pa.record_batch({"path": [write_part(first, stretch) for first in stretch]})
 
-    return write_part
+    return write

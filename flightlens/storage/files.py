@@ -3,6 +3,7 @@
 import json
 import logging
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which a task opens the path with PyArrow."""
+    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folder's files and folders."""
+    filesystem, location = locate(spark, folder)
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder unless it exists, and return its path."""
     filesystem, location = locate(spark, path)

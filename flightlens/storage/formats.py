@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Escaping can triple a key, and a file name may have 255 bytes.
+_LONGEST_KEY_BYTES = 60
+
 
 def scan_csv(
     spark: SparkSession,
@@ -55,13 +59,17 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(frame: DataFrame, path: str, by: str = "origin") -> DataFrame:
-    """Write a Parquet table with one folder per value of ``by`` and return it as stored.
+    """Write a Parquet table with one folder ``<by>_key=...`` per value of ``by`` and return it as stored.
 
+    The key is the value itself, or its hash if it is empty or too long for a file name; ``by`` stays a column.
     Rebalancing gives a small partition one file and divides a large one among many tasks.
     """
-    writer = frame.hint("rebalance", by).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*all_columns(frame))
+    key, value = f"{by}_key", F.col(by).cast("string")
+    name = F.when(F.octet_length(value).between(1, _LONGEST_KEY_BYTES), value).otherwise(F.sha2(value, 256))
+    writer = frame.withColumn(key, name).hint("rebalance", key).write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=key)
+    stored = StructType(list(frame.schema)).add(key, "string")
+    return frame.sparkSession.read.schema(stored).parquet(path).select(*all_columns(frame))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_enrich_works_from_a_stored_clean_table_and_a_weather_file(spark, tmp_pa
 
     (tmp_path / "daily.csv").write_text("time,station,gust\n2020-03-02,AAA,40\n")
     assert main([*arguments, f"--out={tmp_path}/out"]) == 0
-    assert pd.read_parquet(tmp_path / "out/flights/origin=AAA")["wpgt"].tolist() == [40, 40]
+    assert pd.read_parquet(tmp_path / "out/flights/origin_key=AAA")["wpgt"].tolist() == [40, 40]
     assert rows(scan_csv(spark, f"{tmp_path}/out/origins.csv")) == [("AAA", "2"), ("BBB", "1")]
 
 

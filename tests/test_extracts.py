@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from flightlens.errors import FlightlensError
 from flightlens.plans.cleaning import clean_extracts, merge_extracts
 from flightlens.session import GROUP_ROWS, overridden
 from flightlens.sources.extracts import audit_archive, read_archive, scan_csv_tree
@@ -63,13 +64,35 @@ def test_unpacking_restores_the_folder_tree_inside_its_root(spark):
     root = Path(unpack_archive(archive_of(spark, FILES)).removeprefix("file:"))
     assert sum(path.is_file() for path in root.rglob("*")) == len(FILES)
     for name in ("deep/er still/b (1).csv", "a.csv.bak"):
-        assert (root / name).read_text().splitlines() == FILES[name]
+        assert [part.read_text().splitlines() for part in (root / name).iterdir()] == [FILES[name]]
 
 
-def test_a_long_file_is_unpacked_in_pieces(spark):
+def test_files_and_folders_of_any_name_are_read_once(spark, tmp_path):
+    names = ["a.csv", "_b.csv", "_old/c.csv", "d/.csv", ".e/_f/_g.csv", "_k=v/h.csv", "_metadata/i.csv", "_j.txt"]
+    for name in names:
+        (tmp_path / "[tree]" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "[tree]" / name).write_text(f"Origin\n{name}\n")
+    extracts = scan_csv_tree(spark, str(tmp_path / "[tree]"))
+    assert rows(extracts.records) == sorted(zip(names[:-1])) and extracts.files == len(names) - 1
+
+
+@pytest.mark.parametrize("read", [read_archive, read_unpacked])
+def test_hidden_and_long_names_survive_unpacking(spark, read):
+    names = ["d/.csv", "d/%.csv", "東" * 29 + ".csv", "é" * 200 + "1.csv", "é" * 100 + "2" + "é" * 99 + "1.csv"]
+    extracts = read(archive_of(spark, {name: ["Origin", name] for name in names}))
+    assert rows(extracts.records) == sorted(zip(names)) and extracts.files == len(names)
+
+
+def test_files_without_headers_are_refused(spark):
+    with pytest.raises(FlightlensError, match="lack a header"):
+        read_archive(archive_of(spark, {f"{n}.csv": [f"a{n},b{n},c{n}"] for n in range(700)}))
+
+
+@pytest.mark.parametrize("lines, part_bytes", [("10", 9999), ("9999", 40)])
+def test_a_long_file_is_unpacked_in_pieces(spark, lines, part_bytes):
     archive = archive_of(spark, {"long.csv": ["Origin", *(f"A{number:02}" for number in range(40))]})
-    with overridden(spark, {GROUP_ROWS: "10"}):
-        root = Path(unpack_archive(archive).removeprefix("file:"))
+    with overridden(spark, {GROUP_ROWS: lines}):
+        root = Path(unpack_archive(archive, part_bytes).removeprefix("file:"))
     pieces = [path.read_text().splitlines() for path in root.glob("long.csv/*.csv")]
     assert all(piece[0] == "Origin" and len(piece) <= 11 for piece in pieces)
     assert sum(len(piece) - 1 for piece in pieces) == 40
