@@ -6,6 +6,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from flightlens.sources.tables import SCHEMAS
@@ -35,12 +37,24 @@ def raw_flights(spark, *changes: dict) -> DataFrame:
     return table(spark, "flights_raw", *records)
 
 
+def data_folder(path: Path, **tables: DataFrame) -> str:
+    """A data folder with these tables."""
+    for name, frame in tables.items():
+        pq.write_table(frame.toArrow(), path / f"{name}.parquet")
+    return str(path)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The named columns, or all, as tuples in ascending order with nulls first."""
     found = [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def about(*expected: tuple) -> list:
+    """Rows that compare equal to others up to floating-point noise."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in expected]
+
+
 def by_id(frame: DataFrame, column: str, id_column: str = "flight_id") -> list:
     """One column's values in the order of the ids."""
     return [value for _, value in rows(frame, id_column, column)]
