@@ -167,11 +167,16 @@ def _derivative_sums(blocks: DataFrame, coefficients: np.ndarray) -> np.ndarray:
                 loss, gradient = w @ (softplus - y * margin), (w * (p - y)) @ x
                 curvature = (x.T * (w * p * (1 - p))) @ x
                 sums[slot] += np.concatenate([[loss], gradient, curvature.ravel()])
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
+        slots = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"slot": slots, "sums": pa.array([row.tobytes() for row in sums[slots]], pa.binary())})
 
-    partials = blocks.mapInArrow(partial_sums, "cell bigint, value double")
-    totals = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    def add_up(partials: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(packed.as_py()) for packed in partials["sums"])
+        return pa.table({"slot": partials["slot"][:1], "sums": [total.tobytes()]})
+
+    packed_rows = "slot bigint, sums binary"
+    totals = blocks.mapInArrow(partial_sums, packed_rows).groupBy("slot").applyInArrow(add_up, packed_rows)
     sums = np.zeros(shape)
-    sums.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
+    for slot, packed in totals.collect():
+        sums[slot] = np.frombuffer(packed)
     return sums
