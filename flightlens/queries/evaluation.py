@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import RUN
 from flightlens.evaluation import curves, groups, scores, sketches
+from flightlens.evaluation.calibration import IsotonicMapping
+from flightlens.evaluation.differences import auc_differences
 from flightlens.evaluation.scores import CELLS, RATES
 from flightlens.evaluation.thresholds import (
     LOW_THRESHOLD,
@@ -15,6 +17,7 @@ from flightlens.evaluation.thresholds import (
     recall_target,
     smoothed_f1,
 )
+from flightlens.operators.sampling import CUTOFF
 from flightlens.plans.experiments import write_group_metrics
 from flightlens.queries import inputs
 from flightlens.storage.staging import stage
@@ -36,6 +39,16 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.calibration(inputs.scored(spark, data_dir))
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn each run's scores into probabilities of delay, by a saved mapping learned on flights before the cutoff."""
+    labelled = inputs.scored(spark, data_dir, "flight_date")
+    held_out = (F.col("flight_date") >= CUTOFF).alias("held_out")
+    scored = stage(labelled.select("flight_id", *RUN, held_out, "score", "label"))
+    mapping = IsotonicMapping.fit(scored.where(~F.col("held_out")))
+    mapping.save(f"{output_folder(spark, out_dir, 'calibration')}/mapping")
+    return mapping.transform(scored)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each run's exact ROC curve, without the points that only repeat a step."""
     return curves.roc_curve(_thresholds(spark, data_dir))
@@ -52,6 +65,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select(*RUN, "n", "positives", *RATES, "auc", "ap")
 
 
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each pair of models whether one really ranks delays better on the flights that both scored."""
+    return auc_differences(inputs.scored(spark, data_dir))
+
+
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each run's decision threshold with the best F1."""
     points = operating_points(_thresholds(spark, data_dir), {"best_f1": best_f1()})
