@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
@@ -23,6 +23,7 @@ UNSEEN_CODE = -1
 
 # The keys of each target encoding.
 TARGET_ENCODINGS = {"te_origin_month": ("origin", "month"), "te_route": ("origin", "dest")}
+FOLDS = 5
 
 _ENTRY = ("column_name", "category")
 
@@ -93,10 +94,11 @@ class BaselineEncoder:
 
     def transform(self, flights: DataFrame) -> DataFrame:
         """Add the three codes, ``is_weekend`` and ``route_freq``, which is 0 on a route never seen."""
+        coded = routed = _with_route(flights.drop("route_freq"))
         for column in available(flights, CATEGORY_COLUMNS):
-            flights = self.dictionaries.encode(flights.drop(f"{column}_code"), column)
+            coded = self.dictionaries.encode(coded.drop(f"{column}_code"), column)
         derived = {"is_weekend": is_weekend(F.col("day_of_week")), "route_freq": F.coalesce("route_freq", F.lit(0))}
-        return self.routes.attach(_with_route(flights.drop("route_freq"))).withColumns(derived).drop("route")
+        return self.routes.attach(coded, like=routed).withColumns(derived).drop("route")
 
 
 @dataclass(frozen=True)
@@ -117,9 +119,9 @@ class KeyedFeature:
         saved = {"name": self.name, "keys": self.table.keys, "fallback": self.fallback}
         write_json(self.table.frame.sparkSession, f"{path}/feature.json", saved)
 
-    def transform(self, flights: DataFrame) -> DataFrame:
+    def transform(self, flights: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add the feature, and in ``train_flights`` the number of training flights that it rests on."""
-        return self.table.attach(flights).withColumns(
+        return self.table.attach(flights, like=like).withColumns(
             {
                 "train_flights": F.coalesce("train_flights", F.lit(0)),
                 self.name: F.coalesce(self.name, F.lit(self.fallback)),
@@ -145,5 +147,32 @@ def fit_target_encoding(train: DataFrame, name: str, keys: Sequence[str] | None
     return KeyedFeature(name, Lookup.build(rates, keys), overall)
 
 
+def encode_out_of_fold(flights: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Add ``fold`` and both target encodings, each with the number of flights that it rests on, to split flights.
+
+    Training flights fall into folds by date, so repeated records share one. Their rates come from the other folds, and
+    those of test flights from all folds. A key without such flights gets the rate over all of them.
+    """
+    fold = F.when(F.col("split") == "train", F.pmod(F.unix_date("flight_date"), F.lit(folds))).otherwise(folds)
+    encoded = folded = flights.withColumn("fold", fold)
+    label = F.when(F.col("fold") < folds, F.col(LABEL))
+    all_keys = dict.fromkeys(key for keys in TARGET_ENCODINGS.values() for key in keys)
+    cells = folded.groupBy(*all_keys, "fold")
+    counts = checkpoint(cells.agg(F.count(label).alias("n"), F.count_if(label == 1).alias("late")))
+
+    def per_fold(*keys: str) -> DataFrame:
+        return counts.groupBy(*keys, "fold").agg(F.sum("n").alias("n"), F.sum("late").alias("late"))
+
+    totals = per_fold().collect()
+    donors = [[row for row in totals if row["fold"] != number] for number in range(folds + 1)]
+    overall = [F.try_divide(*(F.lit(sum(row[name] for row in rows)) for name in ("late", "n"))) for rows in donors]
+    for name, keys in TARGET_ENCODINGS.items():
+        n, late = (F.sum(column).over(Window.partitionBy(*keys)) - F.col(column) for column in ("n", "late"))
+        rate = F.coalesce(F.try_divide(late, n), F.array(*overall)[F.col("fold")])
+        rates = per_fold(*keys).select(*keys, "fold", n.alias(f"{name.removeprefix('te_')}_flights"), rate.alias(name))
+        encoded = Lookup.build(rates, [*keys, "fold"]).attach(encoded, like=folded)
+    return encoded.withColumn("fold", F.nullif(F.col("fold"), F.lit(folds)))
+
+
 def _with_route(flights: DataFrame) -> DataFrame:
     return flights.withColumn("route", route_key(F.col("origin"), F.col("dest")))

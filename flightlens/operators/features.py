@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.columns import ALL_FEATURES, BASELINE_FEATURES, LABEL, WEATHER_COLUMNS
-from flightlens.frames import available, name_at_position, require_columns, unpivoted
+from flightlens.columns import ALL_FEATURES, BASELINE_FEATURES, END_PREFIXES, LABEL, MEASURES, WEATHER_COLUMNS
+from flightlens.frames import available, name_at_position, require_columns, union_by_name, unpivoted
 from flightlens.functions.statistics import correlation
 from flightlens.operators.encoding import (
     CATEGORY_COLUMNS,
@@ -22,6 +22,7 @@ from flightlens.operators.encoding import (
 )
 from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.sampling import in_split
+from flightlens.primitives.medians import value_counts
 from flightlens.session import concurrently
 from flightlens.storage.files import read_json, write_json
 
@@ -50,7 +51,7 @@ class FeatureBuilder:
         gappy = available(flights, ["dep_hour", *([] if baseline_only else WEATHER_COLUMNS)])
         steps = [
             lambda: encoder or BaselineEncoder.fit(flights),
-            partial(TrainMedians.fit, train, gappy),
+            partial(_fit_medians, train, gappy),
             train.isEmpty,
         ]
         if not baseline_only:
@@ -80,11 +81,11 @@ class FeatureBuilder:
 
     def transform(self, flights: DataFrame) -> DataFrame:
         """Add every feature as a double. The kept ones are never null."""
-        flights = self.medians.transform(self.encoder.transform(flights))
+        built = self.medians.transform(self.encoder.transform(flights))
         for step in self.keyed:
-            flights = step.transform(flights).drop("train_flights")
+            built = step.transform(built, like=flights).drop("train_flights")
         values = {name: F.col(name) for name in self.kept} | {name: F.lit(None) for name in self.dropped}
-        return flights.withColumns({name: value.cast("double") for name, value in values.items()})
+        return built.withColumns({name: value.cast("double") for name, value in values.items()})
 
 
 def label_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -100,3 +101,11 @@ def label_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
             for split in ("train", "test")
         )
     )
+
+
+def _fit_medians(train: DataFrame, columns: Sequence[str]) -> TrainMedians:
+    """One end's weather is the same for a whole airport day, so flights are counted per reading before unpivoting."""
+    ends = ([prefix + measure for measure in MEASURES] for prefix in END_PREFIXES.values())
+    groups = filter(None, ([name for name in group if name in columns] for group in (["dep_hour"], *ends)))
+    counts = [value_counts(train.groupBy(*group).count(), [], group, F.col("count")) for group in groups]
+    return TrainMedians.from_counts(union_by_name(counts), columns) if counts else TrainMedians({})

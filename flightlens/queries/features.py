@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 from flightlens.columns import BASELINE_FEATURES, LABEL
 from flightlens.frames import select_available
 from flightlens.functions.flights import route_key
-from flightlens.operators.encoding import BaselineEncoder, Dictionaries, fit_origin_day_volume, fit_target_encoding
+from flightlens.operators.encoding import (
+    TARGET_ENCODINGS,
+    BaselineEncoder,
+    Dictionaries,
+    encode_out_of_fold,
+    fit_origin_day_volume,
+    fit_target_encoding,
+)
 from flightlens.operators.features import FeatureBuilder, label_correlations
 from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.sampling import in_split, time_split
 from flightlens.operators.scaling import LabelCounts, Scaler
+from flightlens.operators.waves import hub_waves
 from flightlens.operators.weather import attach_weather, attached_columns, weather_value_counts
 from flightlens.plans.incremental import RouteTotals
 from flightlens.primitives.medians import value_counts
@@ -61,6 +69,21 @@ def te_route(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return flights.select("flight_id", route, "split", "train_flights", "te_route")
 
 
+def out_of_fold_target_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Encode each training flight's route and origin month from the other folds, so that its own label stays out."""
+    flights, folder = time_split(inputs.staged_flights(spark, data_dir)), output_folder(spark, out_dir, "encodings")
+    for name in TARGET_ENCODINGS:
+        fit_target_encoding(in_split(flights, "train"), name).save(f"{folder}/{name}")
+    return encode_out_of_fold(flights).select(
+        "flight_id", "split", "fold", "route_flights", "te_route", "origin_month_flights", "te_origin_month"
+    )
+
+
+def hub_wave_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every flight the number of flights that left its airport in the two hours before, and how late."""
+    return hub_waves(inputs.flights_with_times(spark, data_dir))
+
+
 def impute_train_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the gaps in hour and weather from training flights alone, so that the test period leaks nothing."""
     flights, weather = time_split(inputs.flights(spark, data_dir)), inputs.feed_weather(spark, data_dir)
