@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.errors import FlightlensError
+from flightlens.functions.flights import LATE_MINUTES, OVER_15, LabelRule
 from flightlens.operators.weather import weather_lookup
 from flightlens.plans.cleaning import merge_extracts
 from flightlens.plans.study import STAGES, Study
@@ -55,12 +56,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = jobs()[args.job]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
+    accepted = inspect.signature(job).parameters
+    if _rule(args) != OVER_15 and "rule" not in accepted:
+        raise FlightlensError(f"The job {args.job} does not take a label rule")
+    options = {name: value for name, value in {"out_dir": args.out, "rule": _rule(args)}.items() if name in accepted}
     return write_parquet(job(spark, args.data, **options), f"{args.out}/result")
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    study = Study(spark, args.data, args.out)
+    study = Study(spark, args.data, args.out, rule=_rule(args))
     if args.stage is None:
         return study.run(resume=not args.redo)
     study.run_stage(args.stage)
@@ -77,6 +81,10 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(flights, weather_lookup(feed), args.out)
 
 
+def _rule(args: argparse.Namespace) -> LabelRule:
+    return LabelRule(args.late_minutes, args.inclusive)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flightlens", description="Flight delay and weather analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -89,12 +97,17 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         return options
 
-    command("run", _run, "run one job and store its result").add_argument("job", choices=jobs(), metavar="JOB")
+    run = command("run", _run, "run one job and store its result")
+    run.add_argument("job", choices=jobs(), metavar="JOB")
     command("merge", _merge, "stack all CSV extracts of a folder tree into one data set")
     enrich = command("enrich", _enrich, "attach a weather file to a Parquet table of clean flights")
     enrich.add_argument("--weather", required=True, help="daily airport weather, as CSV or Parquet")
     enrich.add_argument("--by-origin", action="store_true", help="fill gaps within each origin and partition by it")
-    scope = command("study", _study, "run the study's unfinished stages").add_mutually_exclusive_group()
+    study = command("study", _study, "run the study's unfinished stages")
+    for labelling in (run, study):
+        labelling.add_argument("--late-minutes", type=float, default=LATE_MINUTES, help="a longer delay is late")
+        labelling.add_argument("--inclusive", action="store_true", help="a delay of just that long is late too")
+    scope = study.add_mutually_exclusive_group()
     scope.add_argument("--stage", choices=STAGES, help="run this stage alone")
     scope.add_argument("--redo", action="store_true", help="run finished stages again too")
     return parser

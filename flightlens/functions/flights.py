@@ -1,5 +1,7 @@
 """Values derived from a single flight record."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,25 @@ from flightlens.functions.text import parse_number
 LATE_MINUTES = 15
 
 
+@dataclass(frozen=True)
+class LabelRule:
+    """What counts as late: an arrival delay over ``late_minutes``, or also one of just that if ``inclusive``."""
+
+    late_minutes: float = LATE_MINUTES
+    inclusive: bool = False
+
+    @property
+    def name(self) -> str:
+        """The rule as it is recorded beside labelled outputs, such as ``over_15`` or ``from_60``."""
+        return f"{'from' if self.inclusive else 'over'}_{self.late_minutes:.15g}"
+
+    def label(self, minutes: Column) -> Column:
+        return delay_label(minutes, self.late_minutes, self.inclusive)
+
+
+OVER_15 = LabelRule()
+
+
 def calendar_parts(day: Column) -> dict[str, Column]:
     """``month`` and ``day_of_week`` (Monday 1, Sunday 7) of a date, ready for ``withColumns``."""
     return {"month": F.month(day).cast("tinyint"), "day_of_week": (F.weekday(day) + 1).cast("tinyint")}

@@ -4,85 +4,99 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
 from flightlens.frames import all_columns
-from flightlens.models.layout import WEIGHT, TrainingRows, with_vector
+from flightlens.models.layout import WEIGHT, sum_of_trees, training_rows, with_vector
+from flightlens.models.logistic import probability
 from flightlens.operators.sampling import SEED, stratified_draw
 from flightlens.operators.scaling import LabelCounts
 from flightlens.storage.files import read_json, write_json
 from flightlens.storage.formats import small_table
+from flightlens.storage.staging import checkpoint
 
 MAX_TREES = 300
-LEAF_FLIGHTS = 20
-SETTINGS = {"maxDepth": 7, "stepSize": 0.08, "maxBins": 255, "seed": SEED}
 
 # Early stopping: the share of training flights held out, the least gain that counts, and how long to wait.
 HOLDOUT_SHARE = 0.1
 LEAST_GAIN = 1e-7
 PATIENCE = 10
 
-_LEAST_ROWS_PER_TASK = 25_000
+_LEAST_ROWS_PER_TASK = 50_000
+_TREES_PER_CHECKPOINT = 10
+_LEAST_CURVATURE = 1e-6
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """The shape of each tree, the share of it that is added, and how many there may be."""
+
+    max_trees: int = MAX_TREES
+    max_depth: int = 7
+    learning_rate: float = 0.08
+    leaf_flights: int = 20
+    bins: int = 255
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees added one by one for as long as each lowers the loss on held-out training flights."""
+    """The ``prior`` log odds plus trees, with the log loss on fitted and on held-out flights after each tree."""
 
     features: Sequence[str]
-    model: GBTClassificationModel
+    settings: BoostingSettings
+    prior: float
+    losses: Sequence[Sequence[float]]
+    trees: GBTRegressionModel
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], max_trees: int = MAX_TREES) -> BoostedTrees:
-        booster, rows = _prepare(train, features, LabelCounts.of(train).require_both())
-        booster.setParams(maxIter=max_trees, validationIndicatorCol="holdout", validationTol=LEAST_GAIN)
-        return cls(list(features), booster.fit(rows))
+    def fit(cls, train: DataFrame, features: Sequence[str], **settings: float) -> BoostedTrees:
+        """Add one Newton step after another, until ten in a row have not lowered the held-out loss.
+
+        Each step is an MLlib regression tree. The flights' log odds are checkpointed every few trees, so neither
+        a round nor the recovery from a lost executor gets slower as trees are added.
+        """
+        spark, chosen, counts = train.sparkSession, BoostingSettings(**settings), LabelCounts.of(train).require_both()
+        prior = math.log(counts.delayed / (counts.flights - counts.delayed))
+        marked = train.withColumn("holdout", stratified_draw(train, HOLDOUT_SHARE, "holdout"))
+        stored = training_rows(marked, features, ["holdout"], counts.flights, _LEAST_ROWS_PER_TASK)
+        current = stored = stored.withColumn("log_odds", F.lit(prior))
+        trees, unstored, losses = [], [], []
+        while len(trees) < chosen.max_trees and not stopping_point([held_out for _, held_out in losses]):
+            if len(unstored) == _TREES_PER_CHECKPOINT:
+                current = stored = checkpoint(current)
+                unstored = []
+            trees.append(_newton_step(current.where(~F.col("holdout")), chosen))
+            unstored.append(trees[-1])
+            stepped = sum_of_trees(spark, unstored, chosen.learning_rate).transform(stored)
+            current = stepped.withColumn("log_odds", F.col("log_odds") + F.col("prediction")).drop("prediction")
+            losses.append(_log_losses(current))
+        return cls(list(features), chosen, prior, losses, sum_of_trees(spark, trees, chosen.learning_rate))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
-        return cls(read_json(spark, f"{path}/model.json")["features"], GBTClassificationModel.load(f"{path}/trees"))
+        saved = read_json(spark, f"{path}/model.json")
+        settings = BoostingSettings(**saved.pop("settings"))
+        return cls(settings=settings, trees=GBTRegressionModel.load(f"{path}/trees"), **saved)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/trees")
-        write_json(spark, f"{path}/model.json", {"features": self.features})
+        self.trees.write().overwrite().save(f"{path}/trees")
+        saved = {"features": self.features, "prior": self.prior, "losses": self.losses}
+        write_json(spark, f"{path}/model.json", saved | {"settings": asdict(self.settings)})
 
     def score(self, frame: DataFrame) -> DataFrame:
-        predicted = self.model.transform(with_vector(frame, self.features))
-        return predicted.select(*all_columns(frame), vector_to_array("probability")[1].alias("score"))
-
-
-def learning_curve(train: DataFrame, features: Sequence[str], max_trees: int = MAX_TREES) -> DataFrame:
-    """The mean log loss on the fitted and the held-out flights after each tree, until patience runs out.
-
-    MLlib cannot resume boosting, so the trees are grown first and measured afterwards. Small tables overfit
-    early and start with a short attempt that is doubled if needed; from some two million flights on, the
-    first attempt has all the trees.
-    """
-    counts = LabelCounts.of(train).require_both()
-    booster, rows = _prepare(train, features, counts)
-    fitted, held_out = rows.where(~F.col("holdout")), rows.where("holdout")
-    trees = PATIENCE + math.ceil(2.2 * counts.flights ** (1 / 3))
-    while True:
-        model = booster.setMaxIter(min(trees, max_trees)).fit(fitted)
-        holdout_losses = _log_losses(model, held_out)
-        stop = stopping_point(holdout_losses)
-        if stop or trees >= max_trees:
-            break
-        trees *= 2
-    holdout_losses = holdout_losses[:stop]
-    best = holdout_losses.index(min(holdout_losses)) + 1
-    losses = enumerate(zip(_log_losses(model, fitted), holdout_losses), 1)
-    return small_table(
-        train.sparkSession,
-        [(number, *pair, number == best) for number, pair in losses],
-        "round_no int, train_loss double, holdout_loss double, is_best boolean",
-    )
+        predicted = self.trees.transform(with_vector(frame, self.features))
+        return predicted.select(*all_columns(frame), probability(F.col("prediction") + self.prior).alias("score"))
+
+    def learning_curve(self, spark: SparkSession) -> DataFrame:
+        """Both losses after each round. The last row is this model, and ``is_best`` marks the lowest held-out loss."""
+        best = min(range(len(self.losses)), key=lambda index: self.losses[index][1])
+        rows = [(index + 1, *pair, index == best) for index, pair in enumerate(self.losses)]
+        return small_table(spark, rows, "round_no int, train_loss double, holdout_loss double, is_best boolean")
 
 
 def stopping_point(losses: Sequence[float], patience: int = PATIENCE) -> int | None:
@@ -93,18 +107,22 @@ def stopping_point(losses: Sequence[float], patience: int = PATIENCE) -> int | N
     return None
 
 
-def _prepare(train: DataFrame, features: Sequence[str], counts: LabelCounts) -> tuple[GBTClassifier, DataFrame]:
-    """The estimator, and its rows with the held-out ones marked in ``holdout``."""
-    marked = train.withColumn("holdout", stratified_draw(train, HOLDOUT_SHARE, "holdout"))
-    rows = TrainingRows.of(marked, features, counts.flights, F.lit(1.0), keep=["holdout"])
-    leaf_size = {"minInstancesPerNode": LEAF_FLIGHTS}
-    if rows.merged:
-        fitted_flights = counts.flights - math.ceil(counts.flights * HOLDOUT_SHARE)
-        leaf_size = {"minWeightFractionPerNode": (LEAF_FLIGHTS - 0.5) / fitted_flights}
-    booster = GBTClassifier(labelCol=LABEL, weightCol=WEIGHT, **SETTINGS, **leaf_size)
-    return booster, rows.in_fixed_order(_LEAST_ROWS_PER_TASK)
+def _newton_step(rows: DataFrame, settings: BoostingSettings) -> DecisionTreeRegressionModel:
+    """With the loss's curvature as the weight, a leaf's mean is its sum of residuals over its sum of curvatures."""
+    chance = probability(F.col("log_odds"))
+    curvature = F.greatest(chance * (1 - chance), F.lit(_LEAST_CURVATURE))
+    tree = DecisionTreeRegressor(
+        labelCol="step",
+        weightCol=WEIGHT,
+        maxDepth=settings.max_depth,
+        maxBins=settings.bins,
+        minInstancesPerNode=settings.leaf_flights,
+        seed=SEED,
+    )
+    return tree.fit(rows.withColumns({"step": (F.col(LABEL) - chance) / curvature, WEIGHT: curvature}))
 
 
-def _log_losses(model: GBTClassificationModel, rows: DataFrame) -> list[float]:
-    """MLlib reports the deviance, which is twice the log loss."""
-    return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
+def _log_losses(rows: DataFrame) -> list[float]:
+    """The mean log loss on the fitted flights and on the held-out ones."""
+    loss = F.log1p(F.exp((1 - 2 * F.col(LABEL)) * F.col("log_odds")))
+    return list(rows.agg(F.avg(F.when(~F.col("holdout"), loss)), F.avg(F.when(F.col("holdout"), loss))).first())

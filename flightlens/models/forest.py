@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
 from flightlens.frames import all_columns
-from flightlens.models.layout import WEIGHT, TrainingRows, scoring_rows
+from flightlens.models.layout import WEIGHT, scoring_rows, sum_of_trees, training_rows
 from flightlens.operators.sampling import SEED
 from flightlens.operators.scaling import LabelCounts
 from flightlens.session import concurrently
@@ -23,13 +24,14 @@ BASELINE_TREES = 300
 WEATHER_TREES = 400
 DEPTH = 12
 
-_TREES_PER_GROVE = 25
+_TREES_PER_GROVE = 100
+_PASSES_PER_CHECKPOINT = 6
 _LEAST_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees grown in independent groves that train side by side, which keeps each MLlib job's state small.
+    """Trees grown in a few groves side by side. MLlib keeps two numbers per row and tree, so a grove has 100.
 
     On a 0/1 label, variance is half the Gini impurity and a leaf's mean is its share of delayed flights, so
     regression trees are the usual classification trees. MLlib broadcasts a regression forest for scoring,
@@ -43,12 +45,10 @@ class Forest:
     def fit(
         cls, train: DataFrame, features: Sequence[str], trees: int = WEATHER_TREES, depth: int = DEPTH, seed: int = SEED
     ) -> Forest:
-        """Grow every tree on its own resample of all flights, trying the square root of the features per split.
-
-        Flights that ``TrainingRows`` has merged are drawn into a resample together.
-        """
+        """Grow every tree on its own resample of all flights, trying the square root of the features per split."""
         counts = LabelCounts.of(train).require_both()
-        rows = TrainingRows.of(train, features, counts.flights, counts.weight()).in_fixed_order(_LEAST_ROWS_PER_TASK)
+        weighted = train.withColumn(WEIGHT, counts.weight())
+        rows = training_rows(weighted, features, [WEIGHT], counts.flights, _LEAST_ROWS_PER_TASK)
 
         def grow(first_tree: int) -> RandomForestRegressionModel:
             return RandomForestRegressor(
@@ -59,7 +59,7 @@ class Forest:
                 maxDepth=depth,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
-                checkpointInterval=-1,
+                checkpointInterval=_PASSES_PER_CHECKPOINT,
                 seed=seed + first_tree,
             ).fit(rows)
 
@@ -91,8 +91,10 @@ class Forest:
         return voted.select(*all_columns(frame), score.alias("score"))
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the decrease in impurity, with its ``place`` from least to most important."""
-        decrease = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        ranked = sorted(zip((decrease / (decrease.sum() or 1)).tolist(), self.features))
+        """Each feature's share of the total decrease in impurity, with its ``place`` from least to most important."""
+        # MLlib averages a forest's shares tree by tree, but adds up the decreases of a sum of trees first.
+        trees = [tree for grove in self.groves for tree in grove.trees]
+        shares = sum_of_trees(spark, trees, 1).featureImportances.toArray()
+        ranked = sorted(zip(np.pad(shares, (0, len(self.features) - len(shares))).tolist(), self.features))
         rows = [(feature, share, place) for place, (share, feature) in enumerate(ranked, 1)]
         return small_table(spark, rows, "feature string, importance double, place int")

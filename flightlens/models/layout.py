@@ -1,18 +1,14 @@
-"""Laying out rows for MLlib."""
-
-from __future__ import annotations
+"""Laying out rows for MLlib, and joining its trees into one model."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.columns import LABEL
 from flightlens.frames import available
-from flightlens.session import group_limit
 from flightlens.storage.staging import checkpoint
 
 VECTOR = "features"
@@ -23,50 +19,19 @@ _SORT_ORDER = ("dep_hour", "te_route", "route_freq")
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
-@dataclass(frozen=True)
-class TrainingRows:
-    """What an iterative fit runs on: about ``size`` weighted rows that together stand for all training flights."""
-
-    frame: DataFrame
-    features: Sequence[str]
-    size: int
-    merged: bool
-
-    @classmethod
-    def of(
-        cls, train: DataFrame, features: Sequence[str], flights: int, weight: Column, keep: Sequence[str] = ()
-    ) -> TrainingRows:
-        """Weight the flights and, if that at least halves a large table, merge those that a model cannot tell apart.
-
-        Features depend only on airline, route, day and hour, so the number of distinct rows levels off as
-        flights are added, and with it the cost of every pass.
-        """
-        columns = [*features, LABEL, *keep]
-        rows = train.select("flight_id", *columns, weight.alias(WEIGHT))
-        if flights > group_limit(train.sparkSession):
-            distinct = rows.agg(F.approx_count_distinct(F.xxhash64(*columns))).first()[0]
-            if 2 * distinct <= flights:
-                alike = train.groupBy(*columns).agg(F.min("flight_id").alias("flight_id"), F.count("*").alias("alike"))
-                merged = alike.select("flight_id", *columns, (weight * F.col("alike")).alias(WEIGHT))
-                return cls(merged, features, distinct, merged=True)
-        return cls(rows, features, flights, merged=False)
-
-    def vectors(self) -> DataFrame:
-        """The rows with their feature vector."""
-        return with_vector(self.frame, self.features)
+def training_rows(
+    train: DataFrame, features: Sequence[str], keep: Sequence[str], flights: int, least_per_task: int
+) -> DataFrame:
+    """One row per flight with its vector, label and ``keep`` columns, checkpointed in an order fixed by the flights.
 
-    def in_fixed_order(self, least_per_task: int) -> DataFrame:
-        """The vectors, checkpointed in an order that depends on the flights alone.
-
-        Seeded resampling then repeats from run to run and after the loss of an executor. Every task sends
-        its own statistics in each pass, so tasks get about ``least_per_task`` rows or more, even if that
-        leaves cores to other work.
-        """
-        useful = min(math.ceil(self.size / least_per_task), self.frame.sparkSession.sparkContext.defaultParallelism)
-        tasks = max(2, useful, math.ceil(self.size / _MOST_ROWS_PER_TASK))
-        order = [*available(self.frame, _SORT_ORDER), "flight_id"]
-        ordered = self.frame.repartition(tasks, "flight_id").sortWithinPartitions(*order)
-        return checkpoint(with_vector(ordered, self.features).drop("flight_id", *self.features))
+    Seeded resampling then repeats from run to run and after the loss of an executor. Every task sends its own
+    statistics in each pass, so tasks get about ``least_per_task`` rows or more, even if that leaves cores free.
+    """
+    useful = min(math.ceil(flights / least_per_task), train.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(2, useful, math.ceil(flights / _MOST_ROWS_PER_TASK))
+    rows = train.select("flight_id", *features, LABEL, *keep)
+    ordered = rows.repartition(tasks, "flight_id").sortWithinPartitions(*available(rows, _SORT_ORDER), "flight_id")
+    return checkpoint(with_vector(ordered, features).select(VECTOR, LABEL, *keep))
 
 
 def with_vector(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -84,3 +49,13 @@ def scoring_rows(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = available(frame, _SORT_ORDER) or features
     return with_vector(frame.repartition(tasks).sortWithinPartitions(*order), features)
+
+
+def sum_of_trees(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+    """One model that predicts ``weight`` times the sum of the trees. Only MLlib's Java API has this constructor."""
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    regression = jvm.org.apache.spark.ml.regression
+    members, weights = new_array(regression.DecisionTreeRegressionModel, len(trees)), new_array(jvm.double, len(trees))
+    for place, tree in enumerate(trees):
+        members[place], weights[place] = tree._java_obj, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel(f"sum_{trees[-1].uid}", members, weights))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.layout import WEIGHT, TrainingRows
+from flightlens.models.layout import WEIGHT, with_vector
 from flightlens.operators.scaling import LabelCounts, Scaler
 from flightlens.session import concurrently
 from flightlens.storage.files import read_json, write_json
@@ -42,7 +42,7 @@ class LogisticModel:
             train.sparkSession, [lambda: LabelCounts.of(train).require_both(), lambda: Scaler.fit(train, features)]
         )
         weight = counts.weight() if balanced else F.lit(1.0)
-        rows = TrainingRows.of(scaler.transform(train), features, counts.flights, weight)
+        rows = with_vector(scaler.transform(train).withColumn(WEIGHT, weight), features)
         # MLlib averages the loss over the weights, which add up to the number of flights.
         fitted = LogisticRegression(
             labelCol=LABEL,
@@ -51,7 +51,7 @@ class LogisticModel:
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=_TOLERANCE,
-        ).fit(rows.vectors())
+        ).fit(rows)
         return cls(scaler, dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
     @classmethod

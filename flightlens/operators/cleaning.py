@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlens.columns import CRITICAL_COLUMNS, DELAY_COLUMNS, LABEL
 from flightlens.frames import available, require_columns, select_available
-from flightlens.functions.flights import LATE_MINUTES, calendar_parts, delay_label, dep_hour
+from flightlens.functions.flights import OVER_15, LabelRule, calendar_parts, dep_hour
 from flightlens.functions.text import is_present, null_if_missing, parse_date, parse_number
 
 # Flags of a flight that did not land as planned.
@@ -83,9 +83,7 @@ def parse_flights(raw: DataFrame) -> DataFrame:
     return coerce_schedule(coerce_codes(coerce_small_ints(coerce_delays(raw))))
 
 
-def completed_flights(
-    raw: DataFrame, keep: Sequence[str] = (), late_minutes: float = LATE_MINUTES, inclusive: bool = False
-) -> DataFrame:
+def completed_flights(raw: DataFrame, keep: Sequence[str] = (), rule: LabelRule = OVER_15) -> DataFrame:
     """The clean flights: complete records of flights that landed as planned, typed and labelled.
 
     ``month`` and ``day_of_week`` come from the date, since the reported ones are sometimes wrong. Columns
@@ -93,8 +91,7 @@ def completed_flights(
     """
     flights = _on_real_days(drop_cancelled_diverted(drop_missing_critical(raw)))
     flights = coerce_delays(coerce_small_ints(flights, ["quarter", "day_of_month"]))
-    label = delay_label(F.col("arr_delay_minutes"), late_minutes, inclusive)
-    return drop_unused_columns(flights.withColumn(LABEL, label), keep)
+    return drop_unused_columns(flights.withColumn(LABEL, rule.label(F.col("arr_delay_minutes"))), keep)
 
 
 def usable_plans(planned: DataFrame) -> DataFrame:
@@ -104,8 +101,8 @@ def usable_plans(planned: DataFrame) -> DataFrame:
     return select_available(plans, columns)
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """One row that counts each record under the first rule that removes it, and the flaws of kept ones."""
+def cleaning_audit(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per group, that counts each record under the first rule that removes it, and kept ones' flaws."""
 
     def text(name: str) -> Column:
         return F.col(name) if name in raw.columns else F.lit(None).cast("string")
@@ -121,7 +118,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         "airline_missing": ~is_present(text("airline")),
         "dep_hour_missing": dep_hour(text("crs_dep_time")).isNull(),
     }
-    return raw.withColumns({"fate": fate, **flaws}).agg(
+    return raw.withColumns({"fate": fate, **flaws}).groupBy(*by).agg(
         F.count("*").alias("rows_read"),
         *(F.count_if(F.col("fate") == name).alias(name) for name in (*REMOVAL_RULES, "kept")),
         *(F.count_if((F.col("fate") == "kept") & F.col(name)).alias(name) for name in flaws),

@@ -1,4 +1,4 @@
-"""Studies that fit the logistic model many times: by feature set, by cutoff and by group."""
+"""Studies that fit the logistic model many times: by feature set, by cutoff, by label rule and by group."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,20 +7,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.columns import ALL_FEATURES, BASELINE_FEATURES, LABEL, MEASURES, WEATHER_COLUMNS
+from flightlens.columns import ALL_FEATURES, BASELINE_FEATURES, DELAY_COLUMNS, LABEL, MEASURES, WEATHER_COLUMNS
 from flightlens.evaluation.curves import ranking_metrics
 from flightlens.evaluation.groups import MIN_GROUP_ROWS
 from flightlens.frames import shuffle_join
-from flightlens.models.bundle import score_with_each
+from flightlens.functions.flights import OVER_15, LabelRule
+from flightlens.models.bundle import ModelBundle, score_with_each
 from flightlens.models.grouped import GroupedLogistic
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.encoding import BaselineEncoder
+from flightlens.operators.imputation import enrich_with_weather
 from flightlens.operators.sampling import time_split
 from flightlens.operators.scaling import LabelCounts
+from flightlens.plans.cleaning import store_clean_flights
 from flightlens.plans.training import FeatureTable, train_and_save
 from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
+from flightlens.storage.files import report
 from flightlens.storage.formats import small_table
+from flightlens.storage.staging import stage
 
 FEATURE_SETS = {
     "baseline": BASELINE_FEATURES,
@@ -30,6 +35,9 @@ FEATURE_SETS = {
 }
 
 BACKTEST_CUTOFFS = tuple(date(2020, month, 1) for month in (9, 10, 11, 12))
+STUDIED_RULES = (OVER_15, LabelRule(15, inclusive=True), LabelRule(60, inclusive=True))
+
+_OUTCOME = "train_flights bigint, train_positives bigint, n bigint, positives bigint, auc double, ap double"
 
 
 def feature_set_ablation(table: FeatureTable) -> DataFrame:
@@ -55,18 +63,30 @@ def rolling_backtest(enriched: DataFrame, cutoffs: Sequence[date] = BACKTEST_CUT
 
     def study(cutoff: date) -> tuple:
         known = enriched.where(F.col("flight_date") < F.add_months(F.lit(cutoff), 1))
-        table = FeatureTable.build(time_split(known, cutoff), encoder=encoder)
-        train, test = LabelCounts.of(table.train), LabelCounts.of(table.test)
-        areas = (None, None)
-        if train.has_both and test.flights:
-            scores = LogisticModel.fit(table.train, table.builder.kept).score(table.test)
-            scores = scores.withColumnRenamed(LABEL, "label")
-            areas = ranking_metrics(scores, ["split"]).select("auc", "ap").first()
-        return cutoff, train.flights, test.flights, test.delayed, *areas
+        return cutoff, *_logistic_outcome(FeatureTable.build(time_split(known, cutoff), encoder=encoder))
 
     rows = concurrently(spark, [partial(study, cutoff) for cutoff in cutoffs])
-    schema = "cutoff date, train_flights bigint, n bigint, positives bigint, auc double, ap double"
-    return small_table(spark, rows, schema)
+    return small_table(spark, rows, f"cutoff date, {_OUTCOME}").drop("train_positives")
+
+
+def compare_label_rules(
+    raw: DataFrame, weather: Lookup, folder: str, rules: Sequence[LabelRule] = STUDIED_RULES
+) -> DataFrame:
+    """Per rule, clean, build features, train a logistic model on the past and measure it on the future.
+
+    Each rule's ``flights`` and ``models`` are stored in a folder of its name, and its report records the rule.
+    """
+    spark = raw.sparkSession
+
+    def study(rule: LabelRule) -> tuple:
+        own = f"{folder}/{rule.name}"
+        flights, audit = store_clean_flights(raw, own, rule)
+        report(spark, own, **audit)
+        enriched = stage(enrich_with_weather(flights.drop(*DELAY_COLUMNS), weather))
+        return rule.late_minutes, rule.inclusive, *_logistic_outcome(FeatureTable.build(time_split(enriched)), own)
+
+    rows = concurrently(spark, [partial(study, rule) for rule in dict.fromkeys(rules)])
+    return small_table(spark, rows, f"late_minutes double, inclusive boolean, {_OUTCOME}")
 
 
 def compare_group_models(table: FeatureTable, by: str, folder: str, min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
@@ -95,3 +115,16 @@ def compare_group_models(table: FeatureTable, by: str, folder: str, min_rows: in
     areas = ranking_metrics(scores.withColumnRenamed(LABEL, "label"), [by, "model"])
     areas = areas.groupBy(by).pivot("model", list(models)).max("auc").toDF(by, "own_auc", "global_auc")
     return shuffle_join(result, areas, [by], "left")
+
+
+def _logistic_outcome(table: FeatureTable, folder: str | None = None) -> tuple:
+    """The values of ``_OUTCOME`` for a logistic model, which is saved if there is a folder for it."""
+    train, test = LabelCounts.of(table.train), LabelCounts.of(table.test)
+    areas = (None, None)
+    if train.has_both:
+        model = LogisticModel.fit(table.train, table.builder.kept)
+        if folder:
+            ModelBundle(table.builder, {"logreg": model}).save(table.rows.sparkSession, f"{folder}/models")
+        scores = model.score(table.test).withColumnRenamed(LABEL, "label")
+        areas = ranking_metrics(scores, ["split"]).select("auc", "ap").first() or areas
+    return train.flights, train.delayed, test.flights, test.delayed, *areas

@@ -1,5 +1,6 @@
 """Jobs that bring a stored table up to date without building it again."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.columns import END_PREFIXES, LABEL, MEASURES
+from flightlens.errors import FlightlensError
 from flightlens.frames import available, keep_latest, shuffle_join, union_by_name
+from flightlens.functions.flights import OVER_15, LabelRule
 from flightlens.operators.cleaning import completed_flights
 from flightlens.operators.weather import AIRPORT_DAY, attach_weather, weather_versions
 from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
-from flightlens.storage.files import read_json, read_progress, write_json
+from flightlens.storage.commits import CommitLog, pin_settings
+from flightlens.storage.files import read_json, write_json
 from flightlens.storage.formats import small_table
-from flightlens.storage.merge_table import MergeTable
+from flightlens.storage.merge_table import MergeTable, by_period
 from flightlens.storage.staging import checkpoint, stage
 
 _ROUTE_TOTALS = (
@@ -26,60 +30,74 @@ _ROUTE_TOTALS = (
 class RouteTotals:
     """Every route's flight count and delay rate, kept up to date one monthly load at a time.
 
-    Each load writes a new snapshot from the last one and its own flights, and counts as applied only once
-    that is complete. A load has to be applied whole, after its month has ended.
+    Each load writes a new snapshot from the one before and its own flights, and counts as applied only once that is
+    committed. The newest month may still be open: given again with more flights, it replaces its earlier self.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, rule: LabelRule = OVER_15):
+        pin_settings(spark, folder, label_rule=rule.name)
+        self._spark, self._folder, self._rule = spark, folder, rule
+        self._commits = CommitLog(spark, f"{folder}/commits")
 
     def applied_loads(self) -> list[date]:
         """The first day of each month whose load is in the totals, in order."""
-        progress = read_progress(self._spark, f"{self._folder}/progress.json")
-        return [date.fromisoformat(month) for month in progress.get("loads", [])]
+        return [date.fromisoformat(load["month"]) for load in self._loads()]
 
     def current(self) -> DataFrame:
         """The lookup as it stands after the last load."""
-        return self._snapshots(self.applied_loads()[-1:])
+        return self._snapshots(self._loads()[-1:])
 
     def history(self) -> DataFrame:
         """One row per load and route that the load added flights to, with the totals after it."""
-        return self._snapshots(self.applied_loads()).where(F.col("added_flights") > 0)
+        return self._snapshots(self._loads()).where(F.col("added_flights") > 0)
 
     def apply_loads(self, raw: DataFrame) -> None:
-        """Apply, in order, the loads among the raw records that come after the last one applied."""
-        applied = self.applied_loads()
-        if applied:
-            raw = raw.where(F.col("loaded_at") >= F.add_months(F.lit(applied[-1]), 1))
+        """Apply, in order, the loads among the raw records from the newest one applied on.
+
+        Earlier months are closed and not read. The newest one must be given whole or not at all.
+        """
+        loads = self._loads()
+        if loads:
+            raw = raw.where(F.col("loaded_at") >= date.fromisoformat(loads[-1]["month"]))
         additions = stage(
-            completed_flights(raw)
+            completed_flights(raw, rule=self._rule)
             .groupBy(F.trunc("loaded_at", "month").alias("load_month"), "origin", "dest")
-            .agg(F.count("*").alias("flights"), F.sum(LABEL).alias("delayed_flights"))
+            .agg(F.count("*").alias("flights"), F.sum(LABEL).alias("delayed_flights"), F.min("loaded_at").alias("since"))
             .sortWithinPartitions("load_month")
         )
-        for month in sorted(row[0] for row in additions.select("load_month").distinct().collect()):
-            self._add(month, additions.where(F.col("load_month") == month))
-            applied.append(month)
-            write_json(self._spark, f"{self._folder}/progress.json", {"loads": applied})
-
-    def _add(self, month: date, load: DataFrame) -> None:
+        months = additions.groupBy("load_month").agg(F.sum("flights"), F.min("since").cast("string"))
+        for month, flights, since in sorted(months.collect()):
+            if loads and loads[-1]["month"] == month.isoformat():
+                if flights < loads[-1]["flights"] or since > loads[-1]["since"]:
+                    raise FlightlensError(f"Part of the load of {month:%Y-%m} is applied already; give all of it")
+                if flights == loads[-1]["flights"]:
+                    continue
+                loads.pop()
+            snapshot = self._add(self._snapshots(loads[-1:]), month, additions.where(F.col("load_month") == month))
+            loads.append({"month": month.isoformat(), "flights": flights, "since": since, "snapshot": snapshot})
+            self._commits.commit({"loads": loads})
+
+    def _loads(self) -> list[dict]:
+        return self._commits.state().get("loads", [])
+
+    def _add(self, before: DataFrame, month: date, load: DataFrame) -> str:
+        """Write the totals after a load under a new name, and return that name."""
         flights, delayed = F.sum("flights"), F.sum("delayed_flights")
-        totals = union_by_name([self.current(), load]).groupBy("origin", "dest").agg(
+        totals = union_by_name([before, load]).groupBy("origin", "dest").agg(
             F.lit(month).alias("load_month"),
             F.sum(F.when(F.col("load_month") == month, F.col("flights")).otherwise(0)).alias("added_flights"),
             flights.alias("flights"),
             delayed.alias("delayed_flights"),
             (delayed / flights).alias("delay_rate"),
         )
-        totals.write.parquet(self._snapshot_path(month), mode="overwrite")
+        name = f"after-{month.isoformat()}-{uuid.uuid4().hex}"
+        totals.write.parquet(f"{self._folder}/{name}")
+        return name
 
-    def _snapshots(self, months: list[date]) -> DataFrame:
-        if not months:
+    def _snapshots(self, loads: list[dict]) -> DataFrame:
+        if not loads:
             return small_table(self._spark, [], _ROUTE_TOTALS)
-        return self._spark.read.schema(_ROUTE_TOTALS).parquet(*map(self._snapshot_path, months))
-
-    def _snapshot_path(self, month: date) -> str:
-        return f"{self._folder}/after-{month.isoformat()}"
+        return self._spark.read.schema(_ROUTE_TOTALS).parquet(*(f"{self._folder}/{load['snapshot']}" for load in loads))
 
 
 class JoinedFlights:
@@ -88,12 +106,13 @@ class JoinedFlights:
     def __init__(self, spark: SparkSession, folder: str):
         layout = read_json(spark, f"{folder}/layout.json")
         flights, weather = (StructType.fromJson(layout[name]) for name in ("flights", "weather"))
-        self.flights = MergeTable(spark, f"{folder}/flights", flights, ["flight_id"], "flight_date", layout["period"])
-        self.weather = MergeTable(spark, f"{folder}/weather", weather, AIRPORT_DAY, "weather_date", layout["period"])
+        periods, months = by_period("flight_date", layout["period"]), by_period("weather_date", "month")
+        self.flights = MergeTable(spark, f"{folder}/flights", flights, ["flight_id"], periods)
+        self.weather = MergeTable(spark, f"{folder}/weather", weather, AIRPORT_DAY, months)
 
     @classmethod
-    def create(cls, flights: DataFrame, feed: DataFrame, folder: str, period: str = "month") -> "JoinedFlights":
-        """Store the first join, and the weather it was made from, partitioned by ``period``."""
+    def create(cls, flights: DataFrame, feed: DataFrame, folder: str, period: str = "day") -> "JoinedFlights":
+        """Store the first join, partitioned by ``period``, and the weather that it was made from."""
         spark = flights.sparkSession
         weather = checkpoint(_latest(weather_versions(feed)))
         joined = attach_weather(flights, Lookup.build(weather.drop("feed_id"), AIRPORT_DAY))
@@ -106,11 +125,11 @@ class JoinedFlights:
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Apply newly arrived feed rows and return the flights whose weather changed, with the new values.
 
-        Only periods with a changed airport day are read. The weather is stored last, so a refresh that is
+        Only the days with changed weather are read. The weather is stored last, so a refresh that is
         cut off finds the same changes when it is run again.
         """
         arrivals = checkpoint(_latest(weather_versions(feed)))
-        known = self.weather.read(self.weather.periods_of(arrivals))
+        known = self.weather.read(self.weather.partitions_of(arrivals))
         measures = available(known, MEASURES)
         before = known.select(*AIRPORT_DAY, F.struct("feed_id", *measures).alias("before"))
         is_newer = F.col("before").isNull() | (F.col("feed_id") > F.col("before.feed_id"))
@@ -118,7 +137,8 @@ class JoinedFlights:
         revisions = winners.where(_differ(measures, [f"before.{name}" for name in measures]))
         revisions = Lookup.build(revisions.drop("before"), AIRPORT_DAY)
 
-        flights = self.flights.read(self.weather.periods_of(revisions.frame))
+        revised_days = revisions.frame.select(F.col("weather_date").alias("flight_date"))
+        flights = self.flights.read(self.flights.partitions_of(revised_days))
         for end in END_PREFIXES:
             flights = _revise(flights, revisions, end, measures)
         changed = stage(flights.where(F.col("origin_changed") | F.col("dest_changed")))

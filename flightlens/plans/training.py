@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.columns import ALL_FEATURES, LABEL
+from flightlens.columns import ALL_FEATURES, END_PREFIXES, LABEL
 from flightlens.frames import available
 from flightlens.functions.statistics import predicted_class
 from flightlens.models.bundle import Classifier, ModelBundle, score_with_each
@@ -17,6 +17,8 @@ from flightlens.models.logistic import LogisticModel
 from flightlens.operators.encoding import BaselineEncoder
 from flightlens.operators.features import FeatureBuilder
 from flightlens.operators.sampling import in_split, time_split
+from flightlens.operators.weather import attach_weather
+from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
 from flightlens.storage.formats import write_parquet
 from flightlens.storage.staging import stage
@@ -80,3 +82,20 @@ def train_timetable_model(flights: DataFrame, folder: str) -> str:
 def score_plans(bundle: ModelBundle, plans: DataFrame, model: str = "logreg") -> DataFrame:
     """Each upcoming flight's ``score`` and ``predicted`` class."""
     return bundle.score(plans, model).select("plan_id", "score", predicted_class(F.col("score")).alias("predicted"))
+
+
+def score_plans_with_forecast(bundle: ModelBundle, plans: DataFrame, forecasts: Lookup) -> DataFrame:
+    """Each upcoming flight's ``<model>_score`` from every classifier, and whether each end had a forecast.
+
+    Weather that is not forecast takes the bundle's training medians.
+    """
+    joined = attach_weather(plans, forecasts)
+    unreported = [name for name in bundle.builder.medians.medians if name not in joined.columns]
+    rows = bundle.builder.transform(joined.withColumns(dict.fromkeys(unreported, F.lit(None).cast("double"))))
+    for name, classifier in bundle.classifiers.items():
+        rows = classifier.score(rows).withColumnRenamed("score", f"{name}_score")
+    return rows.select(
+        "plan_id",
+        *(F.col(f"{prefix}forecast").isNotNull().alias(f"{end}_forecast") for end, prefix in END_PREFIXES.items()),
+        *(f"{name}_score" for name in bundle.classifiers),
+    )

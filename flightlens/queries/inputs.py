@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.columns import LABEL
 from flightlens.evaluation.scores import label_scores
 from flightlens.frames import select_available
+from flightlens.functions.flights import OVER_15, LabelRule
 from flightlens.models.bundle import ModelBundle
 from flightlens.operators.cleaning import completed_flights, usable_plans
 from flightlens.operators.encoding import encode_airline
@@ -23,14 +24,16 @@ from flightlens.storage.staging import stage
 _MODEL_COLUMNS = ("flight_id", "flight_date", "airline", "origin", "dest", "month", "day_of_week", "dep_hour", LABEL)
 
 
-def flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights(spark: SparkSession, data_dir: str, rule: LabelRule = OVER_15) -> DataFrame:
     """The clean flights, parsed anew on each pass."""
-    return completed_flights(read_table(spark, data_dir, "flights_raw"))
+    return completed_flights(read_table(spark, data_dir, "flights_raw"), rule=rule)
 
 
-def staged_flights(spark: SparkSession, data_dir: str, columns: Sequence[str] = _MODEL_COLUMNS) -> DataFrame:
+def staged_flights(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = _MODEL_COLUMNS, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Some columns of the clean flights, parsed once for jobs that make several passes."""
-    return stage(select_available(flights(spark, data_dir), columns))
+    return stage(select_available(flights(spark, data_dir, rule), columns))
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +56,9 @@ def feed_weather(spark: SparkSession, data_dir: str) -> Lookup:
     return weather_lookup(read_table(spark, data_dir, "weather_feed"))
 
 
-def enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_flights(spark: SparkSession, data_dir: str, rule: LabelRule = OVER_15) -> DataFrame:
     """What the models need of the clean flights, with the supplier's weather filled by monthly medians."""
-    steps = [lambda: staged_flights(spark, data_dir), lambda: feed_weather(spark, data_dir)]
+    steps = [lambda: staged_flights(spark, data_dir, rule=rule), lambda: feed_weather(spark, data_dir)]
     return stage(enrich_with_weather(*concurrently(spark, steps)))
 
 

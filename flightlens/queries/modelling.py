@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import BASELINE_FEATURES, LABEL
+from flightlens.evaluation.permutation import permutation_importance
 from flightlens.frames import union_by_name
+from flightlens.functions.flights import OVER_15, LabelRule
 from flightlens.functions.statistics import predicted_class
-from flightlens.models.boosting import BoostedTrees, learning_curve
+from flightlens.models.boosting import BoostedTrees
+from flightlens.models.bundle import ModelBundle
 from flightlens.models.forest import BASELINE_TREES, WEATHER_TREES, Forest
 from flightlens.models.logistic import LogisticModel
+from flightlens.operators.stations import airport_forecasts, nearest_station
 from flightlens.plans import comparisons, experiments
 from flightlens.plans.propagation import propagation_experiment
 from flightlens.plans.study import Study
-from flightlens.plans.training import Trainer, score_plans, train_and_save
+from flightlens.plans.training import Trainer, score_plans, score_plans_with_forecast, train_and_save
+from flightlens.plans.tuning import search_boosting
 from flightlens.queries import inputs
+from flightlens.sources.tables import read_table
+from flightlens.storage.staging import stage
 from flightlens.storage.workspace import output_folder
 
 
@@ -51,7 +58,19 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many boosted trees are worth growing, from the loss on held-out training flights after each."""
     table = inputs.feature_table(spark, data_dir)
-    return learning_curve(table.train, table.builder.kept)
+    return BoostedTrees.fit(table.train, table.builder.kept).learning_curve(spark)
+
+
+def boosted_model_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Choose the boosted model's depth and learning rate on a validation period, then retrain and test it once."""
+    return search_boosting(inputs.enriched_flights(spark, data_dir), output_folder(spark, out_dir, "search"))
+
+
+def boosted_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which features the boosted model needs on future flights, by shuffling one at a time."""
+    table = inputs.feature_table(spark, data_dir)
+    model = BoostedTrees.fit(table.train, table.builder.kept)
+    return permutation_importance(table.test, model.features, model.score)
 
 
 def score_planned_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,6 +79,19 @@ def score_planned_flights(spark: SparkSession, data_dir: str, out_dir: str | Non
     return score_plans(bundle, inputs.plans(spark, data_dir))
 
 
+def score_planned_with_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score upcoming flights with the three saved weather models, taking the station archive as the forecast."""
+    folder = output_folder(spark, out_dir, "weather-models")
+    trainers = {"logreg": LogisticModel.fit, "forest": Forest.fit, "boosted": BoostedTrees.fit}
+    train_and_save(inputs.feature_table(spark, data_dir), trainers, folder)
+
+    plans = stage(inputs.plans(spark, data_dir))
+    airports, stations, daily = (read_table(spark, data_dir, name) for name in ("airports", "stations", "station_daily"))
+    period = plans.agg(F.min("flight_date"), F.max("flight_date")).first()
+    forecasts = airport_forecasts(daily, nearest_station(airports, stations), *period)
+    return score_plans_with_forecast(ModelBundle.load(spark, f"{folder}/models"), plans, forecasts)
+
+
 def prediction_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Explain each upcoming flight's score by how much every feature raises or lowers its odds of delay."""
     bundle = inputs.timetable_model(spark, data_dir, output_folder(spark, out_dir, "timetable-model"))
@@ -76,6 +108,13 @@ def rolling_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.rolling_backtest(inputs.enriched_flights(spark, data_dir))
 
 
+def label_rule_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry three meanings of "late" from cleaning to evaluation, to see how well each can be predicted."""
+    raw, folder = read_table(spark, data_dir, "flights_raw"), output_folder(spark, out_dir, "label-rules")
+    rules = comparisons.compare_label_rules(raw, inputs.feed_weather(spark, data_dir), folder)
+    return rules.withColumn("late_minutes", F.col("late_minutes").cast("int"))
+
+
 def per_airline_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a logistic model per airline, and see if it beats the global one on that airline."""
     folder = output_folder(spark, out_dir, "airline-models")
@@ -95,33 +134,43 @@ def delay_sequence_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return propagation_experiment(inputs.flights_with_times(spark, data_dir), folder)
 
 
-def baseline_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def baseline_experiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Train, evaluate and save a logistic model and a forest on timetable features, on a stratified split."""
     folder = output_folder(spark, out_dir, "baseline")
-    return experiments.baseline_experiment(inputs.staged_flights(spark, data_dir), folder)
+    return experiments.baseline_experiment(inputs.staged_flights(spark, data_dir, rule=rule), folder)
 
 
-def weather_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weather_experiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Train and save three classifiers on all features, and evaluate each at default and tuned thresholds."""
     folder = output_folder(spark, out_dir, "weather-models")
-    return experiments.weather_experiment(inputs.enriched_flights(spark, data_dir), folder).drop("split")
+    return experiments.weather_experiment(inputs.enriched_flights(spark, data_dir, rule), folder).drop("split")
 
 
-def time_split_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def time_split_experiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Train a logistic and a boosted model on the past and measure them on the future."""
     folder = output_folder(spark, out_dir, "time-split")
-    return experiments.time_split_experiment(inputs.enriched_flights(spark, data_dir), folder).drop("split")
+    return experiments.time_split_experiment(inputs.enriched_flights(spark, data_dir, rule), folder).drop("split")
 
 
-def per_group_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def per_group_experiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Train one boosted model and report how it does at the busiest origins and airlines, at one threshold."""
     folder = output_folder(spark, out_dir, "per-group")
-    return experiments.per_group_experiment(inputs.enriched_flights(spark, data_dir), folder)
+    return experiments.per_group_experiment(inputs.enriched_flights(spark, data_dir, rule), folder)
 
 
-def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_study_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Run every unfinished stage of the study: clean, build weather, enrich, then the four experiments."""
-    return Study(spark, data_dir, output_folder(spark, out_dir, "study")).run()
+    return Study(spark, data_dir, output_folder(spark, out_dir, "study"), rule=rule).run()
 
 
 def _future_scores(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, fit: Trainer) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.columns import CRITICAL_COLUMNS, LABEL, WEATHER_COLUMNS
 from flightlens.frames import select_available
+from flightlens.functions.flights import OVER_15, LabelRule
 from flightlens.operators.cleaning import STATUS_FLAGS
 from flightlens.operators.sampling import in_split, time_split
 from flightlens.queries import inputs
@@ -20,28 +21,34 @@ from flightlens.streaming.stations import upsert_readings
 _FLIGHT = ("flight_id", "flight_date", "origin", "dest")
 
 
-def stream_clean_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_flights(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Clean and label flight records as they arrive, appending them to the stored table."""
     folder = output_folder(spark, out_dir, "clean-stream")
-    flights = replay(clean_arrivals, [read_table(spark, data_dir, "flights_raw")], folder)
+    flights = replay(partial(clean_arrivals, rule=rule), [read_table(spark, data_dir, "flights_raw")], folder)
     return flights.select(
         *_FLIGHT, "airline", "month", "day_of_week", "dep_hour", "dep_delay_minutes", "arr_delay_minutes", LABEL
     )
 
 
-def stream_enrich_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_enrich_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Attach weather to arriving flights, filling gaps with medians fixed beforehand on the training period."""
     folder = output_folder(spark, out_dir, "enrich-stream")
     train = in_split(time_split(inputs.flights(spark, data_dir)), "train")
     freeze_weather(train, inputs.feed_weather(spark, data_dir), folder)
-    flights = replay(enrich_arrivals, [read_table(spark, data_dir, "flights_raw")], folder)
+    flights = replay(partial(enrich_arrivals, rule=rule), [read_table(spark, data_dir, "flights_raw")], folder)
     return select_available(flights, [*_FLIGHT, LABEL, *WEATHER_COLUMNS])
 
 
-def stream_origin_day_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_origin_day_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Keep each origin's daily volume and delay rate up to date as records arrive, late ones included."""
     folder = output_folder(spark, out_dir, "origin-days")
-    return replay(track_origin_days, [_outcome_fields(spark, data_dir)], folder)
+    return replay(partial(track_origin_days, rule=rule), [_outcome_fields(spark, data_dir)], folder)
 
 
 def stream_station_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,10 +64,12 @@ def stream_score_planned(spark: SparkSession, data_dir: str, out_dir: str | None
     return replay(job, [read_table(spark, data_dir, "planned_flights")], folder)
 
 
-def stream_model_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Match arriving scores with arriving outcomes, and keep each run's daily confusion matrix up to date."""
     tables = [read_table(spark, data_dir, "score_log"), _outcome_fields(spark, data_dir)]
-    return replay(monitor_models, tables, output_folder(spark, out_dir, "monitor"))
+    return replay(partial(monitor_models, rule=rule), tables, output_folder(spark, out_dir, "monitor"))
 
 
 def _outcome_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,87 +1,91 @@
-"""Inserting and updating rows of a plain Parquet table."""
+"""Inserting and updating rows of a Parquet table."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from flightlens.frames import shuffle_join
-from flightlens.storage.files import make_folder, read_progress, write_json
-from flightlens.storage.formats import write_partitioned
+from flightlens.storage.commits import CommitLog
+from flightlens.storage.files import names_in
+from flightlens.storage.formats import small_table
 from flightlens.storage.staging import checkpoint
 
-PERIOD = "period_start"
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_PART = "part"
+
+
+def by_period(date_column: str, period: str = "day", key: str | None = None, buckets: int = 1) -> Column:
+    """The partition of a ``day``, ``week`` or ``month``, divided into ``buckets`` by a hash of ``key`` if given."""
+    start = F.date_trunc(period, date_column).cast("date")
+    return F.concat_ws("_", start, F.pmod(F.xxhash64(key), F.lit(buckets))) if key else start
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class MergeTable:
-    """A table with unique ``keys``, partitioned by the ``day``, ``week`` or ``month`` of a date column.
+    """A table with unique ``keys``, divided by ``partition``: a date, a number or the value of ``by_period``.
 
-    A merge reads and rewrites only the periods that its changes touch. Their new contents are first written
-    beside the table, so a merge that is cut off is completed by the next one and loses nothing. There may
-    be one writer at a time.
+    A merge reads only the partitions that its changes touch and writes them once, into a new folder. A commit
+    then points those partitions there, so readers see all of a merge or none of it. No file is ever changed or
+    removed; those outside ``live_folders`` may be expired. There may be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    date_column: str
-    period: str = "month"
+    partition: Column
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, or only those of the given partitions."""
+        if folders := self.live_folders(partitions):
+            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return small_table(self.spark, [], self.schema.toDDL())
 
-    def read(self, periods: Sequence[date] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given periods."""
-        self._finish_merge()
-        rows = self._scan(make_folder(self.spark, self.path))
-        return (rows if periods is None else rows.where(F.col(PERIOD).isin(list(periods)))).drop(PERIOD)
+    def live_folders(self, partitions: Sequence[str] | None = None) -> list[str]:
+        """The folders that hold the present rows of the table, or of the given partitions."""
+        versions = self._commits.state()
+        wanted = versions.keys() if partitions is None else versions.keys() & partitions
+        return [f"{self.path}/{versions[name]}/{_PART}={name}" for name in sorted(wanted)]
 
-    def periods_of(self, rows: DataFrame) -> list[date]:
-        """The periods that the rows' dates fall in."""
-        return [row[0] for row in rows.select(self._period()).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows fall in."""
+        return [row[0] for row in rows.select(self._name()).distinct().collect()]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        write_json(self.spark, self._progress, {"publishing": False})
-        write_partitioned(rows.select(*self.schema.names, self._period()), self.path, PERIOD)
+        self._commits.commit(self._write(rows))
 
-    def merge(self, changes: DataFrame, combine: Combine | None = None) -> None:
-        """Insert new keys and replace known ones, or let ``combine(stored, changes)`` give the new rows."""
-        changes = checkpoint(changes.select(*self.schema.names))
-        periods = self.periods_of(changes)
-        if not periods:
-            return
-        merged = (combine or self._replace_by_key)(self.read(periods), changes)
-        write_partitioned(merged.select(*self.schema.names, self._period()), self._pending, PERIOD)
-        write_json(self.spark, self._progress, {"publishing": True})
-        self._finish_merge()
+    def merge(self, changes: DataFrame, combine: Combine | None = None) -> list[str]:
+        """Insert new keys and replace known ones, or let ``combine(stored, changes)`` give the new rows.
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}.merge/rows"
+        Returns the partitions that were rewritten.
+        """
+        changes = checkpoint(changes.select(*self.schema.names))
+        if touched := self.partitions_of(changes):
+            written = self._write((combine or self._replace_by_key)(self.read(touched), changes))
+            versions = self._commits.state()
+            self._commits.commit({name: versions[name] for name in versions.keys() - touched} | written)
+        return touched
 
     @property
-    def _progress(self) -> str:
-        return f"{self.path}.merge/progress.json"
+    def _commits(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/commits")
 
-    def _period(self) -> Column:
-        return F.date_trunc(self.period, self.date_column).cast("date").alias(PERIOD)
+    def _name(self) -> Column:
+        return F.coalesce(self.partition.cast("string"), F.lit("none")).alias(_PART)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, StructField(PERIOD, DateType())])).parquet(path)
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows as a new version, and give that version for each partition that it has."""
+        version = f"version-{uuid.uuid4().hex}"
+        dealt = rows.select(*self.schema.names, self._name()).hint("rebalance", _PART)
+        dealt.write.parquet(f"{self.path}/{version}", partitionBy=_PART)
+        names = names_in(self.spark, f"{self.path}/{version}")
+        return {name.removeprefix(f"{_PART}="): version for name in names if name.startswith(f"{_PART}=")}
 
     def _replace_by_key(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return shuffle_join(stored, changes, self.keys, "anti").unionByName(changes)
-
-    def _finish_merge(self) -> None:
-        if read_progress(self.spark, self._progress).get("publishing"):
-            self._publish()
-            write_json(self.spark, self._progress, {"publishing": False})
-
-    def _publish(self) -> None:
-        writer = self._scan(self._pending).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)

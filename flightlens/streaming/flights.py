@@ -5,25 +5,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.flights import OVER_15, LabelRule
 from flightlens.operators.cleaning import cleaning_audit, completed_flights
 from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.profiling import delay_totals
 from flightlens.operators.weather import AIRPORT_DAY, attach_weather, attached_columns, weather_value_counts
 from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
+from flightlens.storage.commits import pin_settings
 from flightlens.storage.files import exists, report
 from flightlens.storage.formats import scan_parquet
-from flightlens.storage.merge_table import MergeTable
+from flightlens.storage.merge_table import MergeTable, by_period
 from flightlens.streaming.runner import append_batch, drain, read_appended, read_arrivals
 
 
-def clean_arrivals(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+def arriving_flights(spark: SparkSession, inbox: str, folder: str, rule: LabelRule) -> DataFrame:
+    """The stream of clean flights for a job whose output in ``folder`` is tied to one label rule."""
+    pin_settings(spark, folder, label_rule=rule.name)
+    return completed_flights(read_arrivals(spark, inbox, "flights_raw"), rule=rule)
+
+
+def clean_arrivals(spark: SparkSession, inbox: str, folder: str, rule: LabelRule = OVER_15) -> DataFrame:
     """Append the clean flights among new records to ``flights``, and each batch's counts to ``audit``."""
 
     def store(raw: DataFrame, batch_id: int) -> None:
-        tables = {f"{folder}/flights": completed_flights(raw), f"{folder}/audit": cleaning_audit(raw)}
+        tables = {f"{folder}/flights": completed_flights(raw, rule=rule), f"{folder}/audit": cleaning_audit(raw)}
         concurrently(spark, [partial(append_batch, rows, path, batch_id) for path, rows in tables.items()])
 
+    pin_settings(spark, folder, label_rule=rule.name)
     records = read_arrivals(spark, inbox, "flights_raw")
     drain(records, folder, store)
     if exists(spark, f"{folder}/audit"):
@@ -39,7 +48,7 @@ def freeze_weather(train: DataFrame, weather: Lookup, folder: str) -> None:
     medians.save(train.sparkSession, f"{folder}/medians.json")
 
 
-def enrich_arrivals(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+def enrich_arrivals(spark: SparkSession, inbox: str, folder: str, rule: LabelRule = OVER_15) -> DataFrame:
     """Append new clean flights to ``flights`` with the frozen weather, gaps filled by the frozen medians."""
     weather = Lookup.load(spark, f"{folder}/weather", AIRPORT_DAY)
     medians = TrainMedians.load(spark, f"{folder}/medians.json")
@@ -47,23 +56,23 @@ def enrich_arrivals(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     def store(flights: DataFrame, batch_id: int) -> None:
         append_batch(medians.transform(attach_weather(flights, weather)), f"{folder}/flights", batch_id)
 
-    stream = completed_flights(read_arrivals(spark, inbox, "flights_raw"))
+    stream = arriving_flights(spark, inbox, folder, rule)
     drain(stream, folder, store)
     with_weather = stream.withColumns(dict.fromkeys(medians.medians, F.lit(None).cast("double")))
     return read_appended(spark, f"{folder}/flights", with_weather.schema)
 
 
-def track_origin_days(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+def track_origin_days(spark: SparkSession, inbox: str, folder: str, rule: LabelRule = OVER_15) -> DataFrame:
     """Keep ``origin_days`` up to date: each origin's flights, delay rate and worst delay per day of flight.
 
     The state holds one row per origin and day, however many flights there are.
     """
     keys = ["origin", "flight_date"]
     days = (
-        completed_flights(read_arrivals(spark, inbox, "flights_raw"))
+        arriving_flights(spark, inbox, folder, rule)
         .groupBy(*keys)
         .agg(*delay_totals(), F.max("arr_delay_minutes").alias("max_arr_delay"))
     )
-    table = MergeTable(spark, f"{folder}/origin_days", days.schema, keys, "flight_date")
+    table = MergeTable(spark, f"{folder}/origin_days", days.schema, keys, by_period("flight_date", "month"))
     drain(days, folder, lambda changed, _: table.merge(changed), mode="update", state=True)
     return table.read()

@@ -1,8 +1,9 @@
 """Checking models' scores against outcomes as both arrive.
 
 A score may come any time before or after its flight, so nothing can ever be forgotten. A stream-to-stream join
-would keep every flight in the executors' state. Here the few facts needed about each arrival are appended to
-a Parquet ledger instead, and a batch looks up only the flights that it mentions.
+would keep every flight in the executors' state. Here the few facts needed about each arrival go into a ledger that
+is partitioned by blocks of flight ids. Ids are given on loading, so a batch touches a few blocks; it reads only
+those, and compacts them as it adds its own rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,56 +13,51 @@ from pyspark.sql.types import StructType
 from flightlens.columns import LABEL, RUN
 from flightlens.evaluation.scores import CELLS, confusion_matrix, valid_scores
 from flightlens.frames import shuffle_join, union_by_name
+from flightlens.functions.flights import OVER_15, LabelRule
 from flightlens.functions.statistics import classification_rates
-from flightlens.operators.cleaning import completed_flights
-from flightlens.primitives.lookup import Lookup
-from flightlens.storage.formats import scan_parquet
-from flightlens.storage.merge_table import MergeTable
-from flightlens.streaming.runner import append_batch, drain, read_arrivals
+from flightlens.storage.merge_table import MergeTable, by_period
+from flightlens.streaming.flights import arriving_flights
+from flightlens.streaming.runner import drain, read_arrivals
 
 _RUN_DAY = [*RUN, "flight_date"]
 _DAILY_METRICS = (
     "model string, split string, flight_date date, n bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
     "accuracy double, precision double, recall double, f1 double, last_batch bigint"
 )
-
-# Ids are given on loading, so a batch's flights lie in a few blocks of ids and Parquet can skip all others.
-# A batch that is spread over too many blocks to list looks through the whole ledger.
 _BLOCK_BITS = 20
-_MOST_LISTED_BLOCKS = 10_000
 
 
-def monitor_models(spark: SparkSession, score_inbox: str, flight_inbox: str, folder: str) -> DataFrame:
+def monitor_models(
+    spark: SparkSession, score_inbox: str, flight_inbox: str, folder: str, rule: LabelRule = OVER_15
+) -> DataFrame:
     """Keep ``daily_metrics`` up to date: each run's confusion matrix and rates per day of flight."""
-    table = MergeTable(spark, f"{folder}/daily_metrics", StructType.fromDDL(_DAILY_METRICS), _RUN_DAY, "flight_date")
+    flights = arriving_flights(spark, flight_inbox, folder, rule)
+    outcomes = flights.select("flight_id", "flight_date", F.col(LABEL).alias("label"))
+    facts = union_by_name([outcomes, valid_scores(read_arrivals(spark, score_inbox, "score_log"))])
+    entries = StructType(list(facts.schema)).add("first_batch", "long")
+    ledger = MergeTable(spark, f"{folder}/ledger", entries, facts.columns, F.shiftright("flight_id", _BLOCK_BITS))
+    days = StructType.fromDDL(_DAILY_METRICS)
+    table = MergeTable(spark, f"{folder}/daily_metrics", days, _RUN_DAY, by_period("flight_date", "month"))
+
+    def earliest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return stored.unionByName(arrived).groupBy(*ledger.keys).agg(F.min("first_batch").alias("first_batch"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.distinct().withColumn("block", F.shiftright("flight_id", _BLOCK_BITS))
-        append_batch(arrivals.sortWithinPartitions("flight_id"), f"{folder}/ledger", batch_id)
-        matches = _matches_completed_by(batch_id, scan_parquet(spark, f"{folder}/ledger"))
-        counts = confusion_matrix(matches, _RUN_DAY).withColumns(classification_rates())
-        table.merge(counts.withColumn("last_batch", F.lit(batch_id).cast("bigint")), _add_once)
+        number = F.lit(batch_id).cast("bigint")
+        blocks = ledger.merge(batch.withColumn("first_batch", number), earliest)
+        counts = confusion_matrix(_matches_completed_by(batch_id, ledger.read(blocks)), _RUN_DAY)
+        table.merge(counts.withColumns(classification_rates()).withColumn("last_batch", number), _add_once)
 
-    flights = completed_flights(read_arrivals(spark, flight_inbox, "flights_raw"))
-    outcomes = flights.select("flight_id", "flight_date", F.col(LABEL).alias("label"))
-    drain(union_by_name([outcomes, valid_scores(read_arrivals(spark, score_inbox, "score_log"))]), folder, store)
+    drain(facts, folder, store)
     return table.read().drop("last_batch")
 
 
 def _matches_completed_by(batch_id: int, ledger: DataFrame) -> DataFrame:
     """The labelled scores of which the later half, score or outcome, first arrived in this batch."""
-    arrivals = ledger.where(F.col("batch_id") == batch_id)
-    blocks = [row[0] for row in arrivals.select("block").distinct().take(_MOST_LISTED_BLOCKS + 1)]
-    earlier = ledger.where(F.col("batch_id") < batch_id)
-    if len(blocks) <= _MOST_LISTED_BLOCKS:
-        earlier = earlier.where(F.col("block").isin(blocks))
-    mentioned = Lookup.build(arrivals.select("flight_id").distinct(), ["flight_id"])
-    known = arrivals.unionByName(mentioned.attach(earlier, "semi"))
-
     is_score = F.col("score").isNotNull()
-    scores = known.where(is_score).groupBy("flight_id", *RUN, "score").agg(F.min("batch_id").alias("first_logged"))
-    outcomes = known.where(~is_score).select("flight_id", "flight_date", "label", "batch_id")
-    return shuffle_join(scores, outcomes, ["flight_id"]).where(F.greatest("first_logged", "batch_id") == batch_id)
+    scores = ledger.where(is_score).select("flight_id", *RUN, "score", F.col("first_batch").alias("first_logged"))
+    outcomes = ledger.where(~is_score).select("flight_id", "flight_date", "label", "first_batch")
+    return shuffle_join(scores, outcomes, ["flight_id"]).where(F.greatest("first_logged", "first_batch") == batch_id)
 
 
 def _add_once(stored: DataFrame, counts: DataFrame) -> DataFrame:

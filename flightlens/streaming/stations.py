@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.frames import keep_latest
 from flightlens.operators.stations import STATION_DAY, station_readings
-from flightlens.storage.merge_table import MergeTable
+from flightlens.storage.commits import pin_settings
+from flightlens.storage.merge_table import MergeTable, by_period
 from flightlens.streaming.runner import drain, read_arrivals
 
 
-def upsert_readings(spark: SparkSession, inbox: str, folder: str, period: str = "month") -> DataFrame:
+def upsert_readings(spark: SparkSession, inbox: str, folder: str, period: str = "day", buckets: int = 1) -> DataFrame:
     """Keep ``station_days`` at the latest reading per station and day.
 
-    The stream has no state: the stored ``obs_id`` decides, so old versions and replays change nothing.
+    The stream has no state: the stored ``obs_id`` decides, so old versions and replays change nothing. A batch
+    rewrites only the days that it revises; an archive whose days are large divides each into ``buckets`` of stations.
     """
 
     def latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return keep_latest(stored.unionByName(arrived), STATION_DAY, "obs_id")
 
     readings = station_readings(read_arrivals(spark, inbox, "station_daily"))
-    table = MergeTable(spark, f"{folder}/station_days", readings.schema, STATION_DAY, "weather_date", period)
+    pin_settings(spark, folder, period=period, buckets=buckets)
+    partition = by_period("weather_date", period, "station_id", buckets)
+    table = MergeTable(spark, f"{folder}/station_days", readings.schema, STATION_DAY, partition)
     drain(readings, folder, lambda batch, _: table.merge(batch, latest))
     return table.read()

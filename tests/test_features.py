@@ -1,20 +1,24 @@
+import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightlens.columns import BASELINE_FEATURES, ENGINEERED_FEATURES
-from flightlens.errors import MissingColumnError
+from flightlens.errors import FlightlensError, MissingColumnError
 from flightlens.operators.cleaning import completed_flights, usable_plans
-from flightlens.operators.encoding import BaselineEncoder, fit_origin_day_volume, fit_target_encoding
+from flightlens.operators.encoding import BaselineEncoder, encode_out_of_fold, fit_origin_day_volume, fit_target_encoding
 from flightlens.operators.features import FeatureBuilder
 from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.sampling import time_split
 from flightlens.operators.scaling import LabelCounts, Scaler
+from flightlens.operators.sequences import timed_flights
+from flightlens.operators.waves import hub_waves
 from flightlens.plans.incremental import RouteTotals
 from flightlens.queries import inputs
 from flightlens.storage.formats import small_table
-from tests.support import ORDINARY_FLIGHT, by_id, raw_flights, rows, table
+from tests.support import ORDINARY_FLIGHT, about, by_id, raw_flights, rows, table
 
 LATE = {"arr_delay_minutes": "60"}
 
@@ -90,3 +94,67 @@ def test_route_totals_take_each_load_once_and_continue_after_a_stop(spark, tmp_p
             (date(2020, 4, 1), "D", 1, 1, 0.0),
         ]
     assert rows(totals.current(), "dest", "flights") == [("BBB", 2), ("C", 1), ("D", 1)]
+
+
+def test_route_totals_catch_up_with_a_month_that_was_still_open(spark, tmp_path):
+    raw = raw_flights(spark, *({"loaded_at": datetime(2020, month, day)} for month, day in [(2, 9), (3, 9), (3, 20)]))
+    totals = RouteTotals(spark, str(tmp_path))
+    totals.apply_loads(raw.where("flight_id <= 2"))
+    with pytest.raises(FlightlensError, match="2020-03"):
+        totals.apply_loads(raw.where("flight_id = 3"))
+    totals.apply_loads(raw)
+    assert rows(totals.history(), "added_flights", "flights") == [(1, 1), (2, 3)]
+
+
+def test_route_totals_lose_nothing_to_a_torn_commit(spark, tmp_path, monkeypatch):
+    def crash(spark, path, content):
+        Path(path).write_bytes(b"")
+        raise ConnectionError
+
+    raw = raw_flights(spark, *({"loaded_at": datetime(2020, month, 9)} for month in (1, 2, 3)))
+    totals = RouteTotals(spark, str(tmp_path))
+    totals.apply_loads(raw.where("flight_id <= 2"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("flightlens.storage.commits.write_json", crash)
+        totals.apply_loads(raw)
+    totals.apply_loads(raw.where("flight_id = 3"))
+    assert rows(totals.current(), "flights") == [(3,)]
+
+
+def test_out_of_fold_rates_leave_out_the_flights_own_fold_and_the_test_period(spark, either_plan):
+    # These days fall into folds 3, 3, 4, 0 and 0, and into the test period.
+    days = ["2020-03-02", "2020-03-07", "2020-03-03", "2020-03-04", "2020-04-03", "2021-03-01", "2020-11-01"]
+    changes = [LATE, {}, LATE, {"dest": "C"}, LATE | {"dest": "C"}, LATE, {"origin": "Z"}]
+    raw = raw_flights(spark, *(change | {"flight_date": day} for day, change in zip(days, changes)))
+    encoded = encode_out_of_fold(time_split(completed_flights(raw)))
+    columns = ("flight_id", "fold", "route_flights", "te_route", "origin_month_flights", "te_origin_month")
+    assert rows(encoded, *columns) == about(
+        (1, 3, 1, 1.0, 2, 0.5),
+        (2, 3, 1, 1.0, 2, 0.5),
+        (3, 4, 2, 0.5, 3, 1 / 3),
+        (4, 0, 0, 2 / 3, 3, 2 / 3),
+        (5, 0, 0, 2 / 3, 0, 2 / 3),
+        (6, None, 3, 2 / 3, 4, 0.5),
+        (7, None, 0, 0.6, 0, 0.6),
+    )
+    alone = encode_out_of_fold(time_split(completed_flights(raw.where("flight_id <= 2"))))
+    assert rows(alone, "route_flights", "te_route") == [(0, None)] * 2
+
+
+def test_waves_equal_a_search_through_all_flights(spark, either_plan):
+    chance, flights = random.Random(3), []
+    for _ in range(150):
+        clock, day = chance.choice([0, 30, 100, 200, 230, 275, 2230, 2330, 2400, None]), chance.choice([1, 2])
+        due = None if clock is None else day * 1440 + clock // 100 * 60 + clock % 100
+        flights.append((chance.choice("AB"), day, clock, due, chance.choice([0, 15, 16, 30, -0.5, -120, -121, -1e15])))
+    records = (
+        {"origin": origin, "flight_date": f"2020-03-0{day}", "crs_dep_time": str(clock), "dep_delay_minutes": str(delay)}
+        for origin, day, clock, _, delay in flights
+    )
+    expected = []
+    for own, (origin, _, _, due, _) in enumerate(flights):
+        others = [flight for place, flight in enumerate(flights) if place != own and flight[0] == origin]
+        wave = [delay for *_, leaves, delay in others if due and leaves and due - 120 <= leaves + delay < due]
+        found = len(wave), sum(delay > 15 for delay in wave), sum(wave) / len(wave) if wave else None
+        expected.append((own + 1, 0, *(found if due else [None] * 3)))
+    assert rows(hub_waves(timed_flights(raw_flights(spark, *records)))) == about(*expected)

@@ -35,6 +35,14 @@ def test_both_forests_rely_on_the_hour_more_than_on_the_weekend(spark, data_dir)
     assert found["feature_set"].value_counts().to_dict() == {"weather": 29, "baseline": 8}
     for _, shares in found.groupby("feature_set")["importance"]:
         assert shares.sum() == pytest.approx(1) and shares["dep_hour"] > 3 * shares["is_weekend"]
+    assert shares["te_route"] > 3 * shares["is_weekend"]
+
+
+@pytest.mark.parametrize("query, least_area", [(modelling.forest_scores, 0.63), (modelling.boosted_scores, 0.65)])
+def test_ten_times_the_flights_give_a_better_ranking(spark, data_root, query, least_area):
+    scores = query(spark, str(data_root / "sf0.1")).toPandas()
+    ranks, late = scores["score"].rank(), scores["delayed"] == 1
+    assert (ranks[late].mean() - (late.sum() + 1) / 2) / (~late).sum() > least_area
 
 
 def test_early_stopping(spark, data_root):

@@ -10,7 +10,7 @@ from flightlens.queries.weather import join_flight_weather
 from flightlens.session import concurrently
 from flightlens.sources.tables import read_table
 from flightlens.storage.formats import scan_csv, scan_parquet, small_table, write_csv, write_partitioned
-from flightlens.storage.merge_table import MergeTable
+from flightlens.storage.merge_table import MergeTable, by_period
 from flightlens.storage.staging import stage
 from flightlens.storage.workspace import scratch_scope, shared_folder
 from tests.support import by_id, rows
@@ -29,11 +29,11 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
 
 
 def test_partitions_keep_their_codes_and_are_replaced(spark, tmp_path):
-    codes = ["AAA", "aaa", "AAA ", " ", "007", "7", "a/b=c%20", "é", "2020-01-01", ".."]
+    codes = ["AAA", "aaa", "AAA ", " ", "007", "7", "a/b=c%20", "é", "2020-01-01", "..", "", "é" * 300, "é" * 301, None]
     write_partitioned(small_table(spark, [(99, "stale")], "flight_id int, origin string"), str(tmp_path))
     stored = write_partitioned(small_table(spark, enumerate(codes), "flight_id int, origin string"), str(tmp_path))
     assert by_id(stored, "origin") == codes
-    assert len(list(tmp_path.glob("origin=*"))) == len(codes)
+    assert len(list(tmp_path.glob("origin_key=*"))) == len(codes)
 
 
 def test_an_absent_input_is_named(spark, tmp_path):
@@ -71,12 +71,12 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
 
 
 class TestMergeTable:
-    JANUARY, FEBRUARY = date(2020, 1, 9), date(2020, 2, 9)
+    MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
 
     @pytest.fixture
     def stored(self, spark, tmp_path):
-        first = self.frame(spark, (1, self.JANUARY, "old"), (2, self.FEBRUARY, "old"), (3, self.FEBRUARY, "old"))
-        table = MergeTable(spark, f"{tmp_path}/table", first.schema, ["id"], "day")
+        first = self.frame(spark, (1, self.MONDAY, "old"), (2, self.TUESDAY, "old"), (3, self.TUESDAY, "old"))
+        table = MergeTable(spark, f"{tmp_path}/table", first.schema, ["id"], by_period("day"))
         table.merge(first)
         return table
 
@@ -84,19 +84,30 @@ class TestMergeTable:
     def frame(spark, *records):
         return small_table(spark, records, "id int, day date, value string")
 
-    def test_a_merge_rewrites_only_the_periods_it_touches(self, spark, stored):
-        january = set(Path(stored.path).glob("period_start=2020-01-01/*.parquet"))
-        stored.merge(self.frame(spark, (2, self.FEBRUARY, None), (4, self.FEBRUARY, "new")))
-        assert by_id(stored.read(), "value", "id") == ["old", None, "old", "new"]
-        assert january and january == set(Path(stored.path).glob("period_start=2020-01-01/*.parquet"))
-
-    def test_a_merge_cut_off_while_replacing_a_period_is_completed(self, spark, stored, monkeypatch):
-        def crash(table):
-            for path in Path(table.path).glob("period_start=2020-02-01/*.parquet"):
-                path.write_bytes(b"")
+    def test_a_merge_writes_the_days_it_touches_once_and_no_others(self, spark, stored, tmp_path):
+        before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+        stored.merge(self.frame(spark, (2, self.TUESDAY, None), (4, self.TUESDAY, "new"), (5, None, "undated")))
+        assert by_id(stored.read(), "value", "id") == ["old", None, "old", "new", "undated"]
+        assert all(path.stat().st_mtime_ns == written for path, written in before.items())
+        added = map(str, set(tmp_path.rglob("*.parquet")) - before.keys())
+        assert rows(spark.read.parquet(*added), "id") == [(2,), (3,), (4,), (5,)]
+
+    def test_buckets_divide_a_day(self, spark, tmp_path):
+        day = self.frame(spark, *((number, self.MONDAY, "old") for number in range(100)))
+        table = MergeTable(spark, str(tmp_path), day.schema, ["id"], by_period("day", key="id", buckets=10))
+        table.overwrite(day)
+        assert table.read(table.merge(self.frame(spark, (7, self.MONDAY, "new")))).count() < 25
+        assert rows(table.read().groupBy("value").count()) == [("new", 1), ("old", 99)]
+
+    def test_a_merge_cut_off_while_committing_changes_nothing(self, spark, stored, monkeypatch):
+        def crash(spark, path, content):
+            Path(path).write_bytes(b"")
             raise ConnectionError
 
+        change = self.frame(spark, (2, self.TUESDAY, "new"))
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            patch.setattr(MergeTable, "_publish", crash)
-            stored.merge(self.frame(spark, (2, self.FEBRUARY, "new")))
+            patch.setattr("flightlens.storage.commits.write_json", crash)
+            stored.merge(change)
+        assert by_id(stored.read(), "value", "id") == ["old", "old", "old"]
+        stored.merge(change)
         assert by_id(stored.read(), "value", "id") == ["old", "new", "old"]

@@ -1,6 +1,7 @@
 """Streams with late, repeated and out-of-order input, and a crash between storing a batch and recording it."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -122,6 +123,16 @@ def test_scores_and_outcomes_meet_whichever_comes_first(spark, inbox, folder, cr
     assert rows(days, "flight_date", "n", "tn", "fp", "fn", "tp", "precision") == [(MONDAY, 3, 1, 1, 0, 1, 0.5)]
 
 
+def test_the_monitor_opens_only_the_ledger_blocks_that_a_batch_touches(spark, inbox, folder):
+    inboxes = f"{inbox}/scores", f"{inbox}/flights"
+    deliver(raw_flights(spark, {}, {"flight_id": 10**9}), inboxes[1])
+    monitor.monitor_models(spark, *inboxes, folder)
+    (first_block,) = Path(folder).glob("ledger/*/part=0/*.parquet")
+    first_block.write_bytes(b"made unreadable for the test")
+    deliver(table(spark, "score_log", {"flight_id": 10**9, "model": "m", "split": "test", "score": 0.9}), inboxes[0])
+    assert rows(monitor.monitor_models(spark, *inboxes, folder), "n", "fp") == [(1, 1)]
+
+
 def test_copies_shrink_before_they_are_shuffled(spark):
     crowded = spark.range(0, 100_000, 1, 2).selectExpr("if(id < 3, id, null) AS plan_id", "'AAA' AS origin")
     collapsed = rows(scoring.collapse_copies(crowded))

@@ -11,9 +11,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from flightlens.errors import TrainingDataError
-from flightlens.models.boosting import HOLDOUT_SHARE, BoostedTrees, learning_curve, stopping_point
+from flightlens.models.boosting import HOLDOUT_SHARE, BoostedTrees, stopping_point
 from flightlens.models.forest import Forest
-from flightlens.models.layout import TrainingRows, with_vector
+from flightlens.models.layout import with_vector
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.sampling import stratified_draw
 from flightlens.session import GROUP_ROWS, overridden
@@ -49,27 +49,43 @@ def test_trees_find_the_signal_and_score_alike_when_reloaded_or_refitted(spark,
     assert by_id(fit(train.repartition(7), FEATURES).score(test), "score") == pytest.approx(scores, abs=1e-12)
 
 
-def test_merged_rows_stand_for_every_flight(spark, planted):
+@pytest.fixture(scope="module")
+def repeated(spark):
+    """Many flights alike: the delay rate rises steadily over eight hours, beside a feature with 300 values."""
+    chance = np.random.default_rng(7)
+    flights = pd.DataFrame({"flight_id": range(24_000)})
+    flights["dep_hour"], flights["route_freq"] = flights["flight_id"] % 8, flights["flight_id"] % 600 // 2
+    flights["delayed"] = (chance.random(len(flights)) < 0.05 + 0.07 * flights["dep_hour"]).astype(int)
+    return stage(spark.createDataFrame(flights)), flights
+
+
+@pytest.mark.parametrize(
+    "fit", [LogisticModel.fit, partial(Forest.fit, trees=5, depth=5), partial(BoostedTrees.fit, max_trees=2)]
+)
+def test_no_fit_depends_on_the_size_limits(spark, repeated, fit):
+    train, features = repeated[0], ["dep_hour", "route_freq"]
     with overridden(spark, {GROUP_ROWS: "1000"}):
-        rows = TrainingRows.of(planted[0], FEATURES, 3000, F.lit(1.0))
-    assert rows.merged and rows.frame.count() <= 24 * 2 * 5 * 2
-    assert rows.frame.agg(F.sum("weight")).first()[0] == 3000
+        as_if_large = fit(train, features)
+    expected = by_id(fit(train, features).score(train.where("flight_id < 600")), "score")
+    assert by_id(as_if_large.score(train.where("flight_id < 600")), "score") == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("fit", [LogisticModel.fit, partial(BoostedTrees.fit, max_trees=3)])
-def test_merging_alike_flights_changes_no_score(spark, planted, fit):
-    train, test = planted
+def test_a_forests_scores_follow_the_balanced_delay_rates(spark, repeated):
+    train, flights = repeated
     with overridden(spark, {GROUP_ROWS: "1000"}):
-        merged = fit(train, FEATURES)
-    expected = by_id(fit(train, FEATURES).score(test), "score")
-    assert by_id(merged.score(test), "score") == pytest.approx(expected, abs=1e-6)
+        forest = Forest.fit(train, ["dep_hour"], trees=20)
+    rates, overall = flights.groupby("dep_hour")["delayed"].mean(), flights["delayed"].mean()
+    balanced = rates / overall / (rates / overall + (1 - rates) / (1 - overall))
+    assert by_id(forest.score(train.where("flight_id < 8")), "score") == pytest.approx(balanced.tolist(), abs=0.01)
 
 
-def test_a_forest_on_merged_flights_finds_the_signal(spark, planted):
-    train, test = planted
-    with overridden(spark, {GROUP_ROWS: "1000"}):
-        forest = Forest.fit(train, FEATURES, trees=30)
-    assert pairwise_auc(by_id(test, "delayed"), by_id(forest.score(test), "score")) > 0.8
+def test_importance_is_the_share_of_the_decrease_summed_over_all_trees(spark, planted, tmp_path):
+    forest = Forest.fit(planted[0], FEATURES, trees=10, depth=3)
+    forest.save(spark, str(tmp_path))
+    splits = spark.read.parquet(f"{tmp_path}/grove-0/data").select("nodeData.*").where("leftChild >= 0")
+    decrease = dict(splits.groupBy("split.featureIndex").agg(F.expr("sum(gain * impurityStats[0])")).collect())
+    expected = {name: decrease.get(index, 0) / sum(decrease.values()) for index, name in enumerate(FEATURES)}
+    assert dict(forest.feature_importance(spark).drop("place").collect()) == pytest.approx(expected)
 
 
 def test_importances_share_out_the_whole(spark, planted):
@@ -90,7 +106,7 @@ def test_a_regression_tree_on_the_label_is_the_classification_tree(planted):
     assert by_id(regressed, "prediction") == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("fit", [LogisticModel.fit, Forest.fit, BoostedTrees.fit, learning_curve])
+@pytest.mark.parametrize("fit", [LogisticModel.fit, Forest.fit, BoostedTrees.fit])
 @pytest.mark.parametrize("condition", ["delayed = 0", "delayed = 1", "false"])
 def test_training_needs_both_labels(planted, fit, condition):
     with pytest.raises(TrainingDataError, match="both delayed and on-time"):
@@ -104,17 +120,27 @@ def test_patience_runs_out_ten_trees_after_the_last_real_gain():
     assert stopping_point([0.5, *[0.6] * 9, 0.4, 0.6]) is None
 
 
-def test_the_learning_curve_ends_where_patience_runs_out(planted):
-    curve = learning_curve(planted[0].where("flight_id < 300"), ["noise"]).toPandas()
+def test_every_tree_enters_at_the_learning_rate_from_the_prior(planted):
+    train = planted[0]
+    fitted = train.where(~stratified_draw(train, HOLDOUT_SHARE, "holdout")).toPandas()
+    rates, prior = fitted.groupby("prcp")["delayed"].mean(), np.mean(by_id(train, "delayed"))
+    chance = np.full(2, prior)
+    for _ in range(2):
+        chance = 1 / (1 + (1 - chance) / chance * np.exp(-0.08 * (rates - chance) / (chance * (1 - chance))))
+    scored = BoostedTrees.fit(train, ["prcp"], max_trees=2).score(train)
+    assert dict(scored.select("prcp", "score").distinct().collect()) == pytest.approx(chance.to_dict())
+
+
+def test_the_saved_model_is_the_one_at_the_end_of_its_learning_curve(spark, planted, tmp_path):
+    train = planted[0].where("flight_id < 300")
+    BoostedTrees.fit(train, FEATURES, max_depth=2, learning_rate=0.8).save(spark, str(tmp_path))
+    model = BoostedTrees.load(spark, str(tmp_path))
+    curve = model.learning_curve(spark).toPandas()
     assert curve["round_no"].tolist() == list(range(1, stopping_point(curve["holdout_loss"].tolist()) + 1))
     assert curve.index[curve["is_best"]].tolist() == [curve["holdout_loss"].idxmin()]
-    assert curve["train_loss"].is_monotonic_decreasing
-
+    assert curve["train_loss"].is_monotonic_decreasing and model.trees.treeWeights == [0.8] * len(curve)
 
-def test_the_learning_curve_is_the_log_loss_of_the_boosted_scores(planted, either_plan):
-    train = planted[0]
-    last = learning_curve(train, FEATURES, max_trees=3).collect()[-1]
-    scored = BoostedTrees.fit(train, FEATURES, max_trees=3).score(train)
     loss = -F.log(F.when(F.col("delayed") == 1, F.col("score")).otherwise(1 - F.col("score")))
-    losses = dict(scored.groupBy(stratified_draw(train, HOLDOUT_SHARE, "holdout")).agg(F.avg(loss)).collect())
-    assert (last["train_loss"], last["holdout_loss"]) == pytest.approx((losses[False], losses[True]))
+    sides = model.score(train).groupBy(stratified_draw(train, HOLDOUT_SHARE, "holdout"))
+    losses = dict(sides.agg(F.avg(loss)).collect())
+    assert curve[["train_loss", "holdout_loss"]].iloc[-1].tolist() == pytest.approx([losses[False], losses[True]])
