@@ -28,7 +28,9 @@ _BLOCKS = frozenset(
 )
 _CONTAINERS = frozenset("article body center div form html main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -44,6 +46,7 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = frozenset("has no with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKED_SHARE = 0.15
 _REGION_SHARE = 0.8
 
 
@@ -73,6 +76,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = np.array([line.ratio for line in lines])
     if not ratios.any():
         return ""
+    # Where the author has marked a fair part of the text as content, nothing outside that competes with it.
+    sizes, marked = np.array([(line.plain_chars, line.element.in_content) for line in lines]).T * (ratios > 0)
+    if sizes @ marked >= _MARKED_SHARE * sizes.sum():
+        ratios *= marked
     dense = upper_cluster(gaussian_smooth(np.log1p(ratios), sigma)) & (ratios > 0)
     dense[ratios.argmax()] = True
     region = _enclosing([line for line, chosen in zip(lines, dense) if chosen])

@@ -88,7 +88,8 @@ def _in_tiles(
     stored = checkpoint(seats)
     calls = 1 + (stored.agg(F.sum(F.size(tiles))).first()[0] or 0) // (2 * tile_size)
     dealt = shuffle_join(stored, documents, ["doc_id"]).withColumn("tile", F.explode(tiles))
-    return dealt.groupBy(F.pmod("tile", F.lit(calls))).applyInArrow(compared, "doc_id bigint, partner bigint").distinct()
+    grouped = dealt.groupBy(F.pmod("tile", F.lit(calls)))
+    return grouped.applyInArrow(compared, "doc_id bigint, partner bigint").distinct()
 
 
 def _near_components(tiles: pa.Table, minhash: MinHash) -> np.ndarray:

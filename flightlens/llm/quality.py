@@ -85,7 +85,8 @@ def signal_sketches(documents: DataFrame, signals: Sequence[Signal]) -> DataFram
     counts = F.col("counts")
     measured = documents.select("lang", "source", _once(_counts(with_repeats=False)).alias("counts"))
     buckets = [
-        F.struct(F.lit(signal.name).alias("signal"), _bucket(signal.value(counts)).alias("bucket")) for signal in signals
+        F.struct(F.lit(signal.name).alias("signal"), _bucket(signal.value(counts)).alias("bucket"))
+        for signal in signals
     ]
     values = measured.where(counts["n_words"] >= MIN_WORDS).select("lang", "source", F.inline(F.array(*buckets)))
     return values.groupBy("lang", "source", "signal", "bucket").count()

@@ -81,7 +81,7 @@ def _fields(lines: list[bytes]) -> dict[str, str]:
     fields, name = {}, ""
     for line in (line.decode(errors="replace") for line in lines):
         if line.startswith((" ", "\t")) and name:
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             fields[name := name.strip().lower()] = value.strip()

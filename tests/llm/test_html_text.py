@@ -26,8 +26,9 @@ MENU = "<ul>" + '<li><a href="/a">Section</a>' * 6 + "</ul>"
         f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table><p>{OTHER}",
         f'<main>{STORY}<form>{OTHER}</form><section id="userComments"><p>{prose(500, 4)}</section></main>',
         f'<div class="has-sidebar"><div class="cookie-notice">{OTHER}</div><div>{STORY}</div></div>',
+        f"<article>{STORY}</article><div><p>{prose(200, 5)}<p>{prose(150, 6)}</div>",
         f"<form><nav>{MENU}</nav><main>{STORY}</main></form>",
-        f'<title>{OTHER}</title><script>var a = "</p>";</script><div>{STORY}<p hidden>{OTHER}<style>p{{}}</style></div>',
+        f'<title>{OTHER}</title><script>a = "</p>"</script><div>{STORY}<p hidden>{OTHER}<style>p{{}}</style></div>',
         "<div>" + STORY.replace("<h2>", f'<div class="ad">{OTHER}</div><!-- {OTHER} -->{MENU}<h2>') + "</div>",
         "<article><header>" + STORY.replace("</h1>", "</h1></header><div>") + "</div></article>",
     ],
@@ -45,7 +46,8 @@ def test_smoothing_and_clustering():
     assert upper_cluster(np.array([0, 9, 1, 8, 2.0])).tolist() == [False, True, False, True, False]
 
 
-MARKUP = ["<p>", "</p>", "<div>", "</div>", "<a href>", "</a>", "<![x", "<!--", "-->", "<", "&#", "text ", "<nav>", "<b/>"]
+MARKUP = ["<p>", "</p>", "<div>", "</div>", "<a href>", "</a>", "<nav>", "<b/>"]
+MARKUP += ["<![x", "<!--", "-->", "<", "&#", "text "]
 
 
 @settings(max_examples=500, deadline=None, database=None)

@@ -35,7 +35,7 @@ def brute_force(texts: dict):
                 links.append((doc_id, other))
         for shingle in own:
             holders[shingle].append(doc_id)
-    return {(doc_id, len(sets[doc_id]), least, least == doc_id) for doc_id, least in least_reachable(sets, links).items()}
+    return {(own, len(sets[own]), least, least == own) for own, least in least_reachable(sets, links).items()}
 
 
 def edited(text, edits, seed):

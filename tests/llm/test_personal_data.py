@@ -56,13 +56,15 @@ def test_patterns_stay_fast_on_long_runs():
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    network = Network(*(weights + random.normal(0, 0.3, weights.shape) for weights in Network.initial(5, 3, 2, 3, random)))
+    initial = Network.initial(5, 3, 2, 3, random)
+    network = Network(*(weights + random.normal(0, 0.3, weights.shape) for weights in initial))
     symbols, tags = random.integers(5, size=(6, 4)), random.integers(3, size=(6, 4))
     loss, gradients = network.loss_and_gradient(symbols, tags)
     for weights, gradient in zip(network, gradients):
         for index in np.ndindex(weights.shape):
             weights[index] += 1e-6
-            assert (network.loss_and_gradient(symbols, tags)[0] - loss) / 1e-6 == pytest.approx(gradient[index], abs=1e-4)
+            slope = (network.loss_and_gradient(symbols, tags)[0] - loss) / 1e-6
+            assert slope == pytest.approx(gradient[index], abs=1e-4)
             weights[index] -= 1e-6
     light = Network(*(weights.astype(np.float32) for weights in network))
     assert crf_loss(light.emissions(symbols), light.transitions, tags)[0] == pytest.approx(loss, rel=1e-4)

@@ -38,7 +38,8 @@ def test_limits_adapt_to_the_source_and_small_sources_use_their_language(spark):
 
     rows = [(seed, prose(200, seed), "en", "news", 0) for seed in range(150)]
     rows += [(seed, marked_up(seed), None, None, 0) for seed in range(200, 260)]
-    rows += [(300, marked_up(1), "en", "news", 0), (301, marked_up(2), "en", "new", 0), (302, marked_up(3), None, "x", 0)]
+    rows += [(300, marked_up(1), "en", "news", 0), (301, marked_up(2), "en", "new", 0)]
+    rows += [(302, marked_up(3), None, "new", 0)]
     rows += [(303, marked_up(4), "xx", "new", 0), (304, prose(200, 5).upper(), "en", "news", 0)]
     verdicts = assess_quality(small_table(spark, rows, DOCUMENTS)).collect()
     rejected = {row.doc_id: row.failed_signals for row in verdicts if not row.kept}
@@ -55,9 +56,10 @@ def test_merged_sketches_give_quartiles_within_one_percent(spark, sample_dir, sa
 
 def test_the_sample_corpus_keeps_good_documents_and_drops_junk(spark, sample_dir, sample_texts):
     rows = by_id(queries.quality_verdicts(spark, sample_dir))
-    assert {key: row[1:7] for key, row in rows.items()} == {key: base_counts(text) for key, text in sample_texts.items()}
+    assert [rows[doc_id][1:7] for doc_id in sample_texts] == list(map(base_counts, sample_texts.values()))
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
-    judged = [(label["quality"], rows[label["doc_id"]].kept) for label in labels if not rows[label["doc_id"]].base_failed]
+    labelled = [(label["quality"], rows[label["doc_id"]]) for label in labels]
+    judged = [(good, row.kept) for good, row in labelled if not row.base_failed]
     assert np.mean([kept for good, kept in judged if good]) > 0.97
     assert np.mean([kept for good, kept in judged if not good]) < 0.1
 
