@@ -46,7 +46,8 @@ class IsotonicMapping:
         knots = blocks.select(*by, ends, (F.col("late") / F.col("n")).alias("value"))
         upwards, score, value = Window.partitionBy(*by).orderBy("score"), F.col("score"), F.col("value")
         # The curve is flat from its end knots to bounds that lie beyond all scores.
-        onward = _segment(score, value, F.lead(score, 1, 2.0).over(upwards), F.coalesce(F.lead(value).over(upwards), value))
+        next_score, next_value = F.lead(score, 1, 2.0).over(upwards), F.lead(value).over(upwards)
+        onward = _segment(score, value, next_score, F.coalesce(next_value, value))
         below = F.when(F.lag(score).over(upwards).isNull(), _segment(F.lit(-1.0), value, score, value))
         pieces = knots.select(*by, F.array_compact(F.array(onward, below)).alias("pieces"))
         segments = pieces.select(*by, F.inline("pieces"))

@@ -51,7 +51,9 @@ def scoring_rows(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return with_vector(frame.repartition(tasks).sortWithinPartitions(*order), features)
 
 
-def sum_of_trees(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+def sum_of_trees(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
+) -> GBTRegressionModel:
     """One model that predicts ``weight`` times the sum of the trees. Only MLlib's Java API has this constructor."""
     jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
     regression = jvm.org.apache.spark.ml.regression

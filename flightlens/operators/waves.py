@@ -46,8 +46,9 @@ def hub_waves(flights: DataFrame, minutes: int = WAVE_MINUTES) -> DataFrame:
     moments = OrderedWindow(["origin", "block"], ["moment"], running, totals).apply(moments)
 
     before = {name: F.col(f"{name}_so_far") - F.col(name) for name in own}
+    onward = {name: F.col(f"{name}_in_block") - before[name] for name in own}
     halves = F.array(
-        F.struct(F.col("opens").alias("due"), *((F.col(f"{name}_in_block") - before[name]).alias(name) for name in own)),
+        F.struct(F.col("opens").alias("due"), *(onward[name].alias(name) for name in own)),
         F.struct(F.col("closes").alias("due"), *(before[name].alias(name) for name in own)),
     )
     waves = moments.select("origin", F.inline(halves)).where(due.isNotNull()).groupBy("origin", "due")

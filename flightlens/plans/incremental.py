@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlens.columns import END_PREFIXES, LABEL, MEASURES
+from flightlens.columns import END_PREFIXES, MEASURES
 from flightlens.errors import FlightlensError
 from flightlens.frames import available, keep_latest, shuffle_join, union_by_name
 from flightlens.functions.flights import OVER_15, LabelRule
 from flightlens.operators.cleaning import completed_flights
+from flightlens.operators.profiling import delay_totals
 from flightlens.operators.weather import AIRPORT_DAY, attach_weather, weather_versions
 from flightlens.primitives.lookup import Lookup
 from flightlens.session import concurrently
@@ -62,7 +63,7 @@ class RouteTotals:
         additions = stage(
             completed_flights(raw, rule=self._rule)
             .groupBy(F.trunc("loaded_at", "month").alias("load_month"), "origin", "dest")
-            .agg(F.count("*").alias("flights"), F.sum(LABEL).alias("delayed_flights"), F.min("loaded_at").alias("since"))
+            .agg(*delay_totals(), F.min("loaded_at").alias("since"))
             .sortWithinPartitions("load_month")
         )
         months = additions.groupBy("load_month").agg(F.sum("flights"), F.min("since").cast("string"))

@@ -86,9 +86,9 @@ def score_planned_with_weather(spark: SparkSession, data_dir: str, out_dir: str
     train_and_save(inputs.feature_table(spark, data_dir), trainers, folder)
 
     plans = stage(inputs.plans(spark, data_dir))
-    airports, stations, daily = (read_table(spark, data_dir, name) for name in ("airports", "stations", "station_daily"))
+    matches = nearest_station(read_table(spark, data_dir, "airports"), read_table(spark, data_dir, "stations"))
     period = plans.agg(F.min("flight_date"), F.max("flight_date")).first()
-    forecasts = airport_forecasts(daily, nearest_station(airports, stations), *period)
+    forecasts = airport_forecasts(read_table(spark, data_dir, "station_daily"), matches, *period)
     return score_plans_with_forecast(ModelBundle.load(spark, f"{folder}/models"), plans, forecasts)
 
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from flightlens.columns import BASELINE_FEATURES, ENGINEERED_FEATURES
 from flightlens.errors import FlightlensError, MissingColumnError
 from flightlens.operators.cleaning import completed_flights, usable_plans
-from flightlens.operators.encoding import BaselineEncoder, encode_out_of_fold, fit_origin_day_volume, fit_target_encoding
+from flightlens.operators.encoding import (
+    BaselineEncoder,
+    encode_out_of_fold,
+    fit_origin_day_volume,
+    fit_target_encoding,
+)
 from flightlens.operators.features import FeatureBuilder
 from flightlens.operators.imputation import TrainMedians
 from flightlens.operators.sampling import time_split
@@ -148,7 +153,7 @@ def test_waves_equal_a_search_through_all_flights(spark, either_plan):
         due = None if clock is None else day * 1440 + clock // 100 * 60 + clock % 100
         flights.append((chance.choice("AB"), day, clock, due, chance.choice([0, 15, 16, 30, -0.5, -120, -121, -1e15])))
     records = (
-        {"origin": origin, "flight_date": f"2020-03-0{day}", "crs_dep_time": str(clock), "dep_delay_minutes": str(delay)}
+        {"origin": origin, "flight_date": f"3/{day}/2020", "crs_dep_time": str(clock), "dep_delay_minutes": str(delay)}
         for origin, day, clock, _, delay in flights
     )
     expected = []

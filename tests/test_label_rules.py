@@ -41,14 +41,14 @@ def test_a_job_that_takes_no_rule_refuses_one(spark, data_dir, capsys):
 def test_the_study_does_not_reuse_a_stage_labelled_under_another_rule(spark, data_dir):
     assert main(["study", "--stage=clean", "--inclusive", f"--data={data_dir}", f"--out={data_dir}/out"]) == 0
     assert by_id(spark.read.parquet(f"{data_dir}/out/clean/flights"), "delayed") == [0, 0, 0, 1, 1, 1]
-    finished = [Study(spark, data_dir, f"{data_dir}/out", rule=rule).is_finished("clean") for rule in (FROM_15, OVER_15)]
-    assert finished == [True, False]
+    studies = [Study(spark, data_dir, f"{data_dir}/out", rule=rule) for rule in (FROM_15, OVER_15)]
+    assert [study.is_finished("clean") for study in studies] == [True, False]
 
 
-@pytest.mark.parametrize("job, column, late", [(clean_arrivals, "delayed", 3), (track_origin_days, "delayed_flights", 3)])
-def test_a_stream_keeps_to_the_rule_that_it_started_with(spark, data_dir, tmp_path_factory, job, column, late):
+@pytest.mark.parametrize("job, column", [(clean_arrivals, "delayed"), (track_origin_days, "delayed_flights")])
+def test_a_stream_keeps_to_the_rule_that_it_started_with(spark, data_dir, tmp_path_factory, job, column):
     folder = str(tmp_path_factory.mktemp("stream"))
-    assert sum(value for (value,) in rows(job(spark, data_dir, folder, FROM_15), column)) == late
+    assert sum(value for (value,) in rows(job(spark, data_dir, folder, FROM_15), column)) == 3
     with pytest.raises(FlightlensError, match="from_15"):
         job(spark, data_dir, folder)
 

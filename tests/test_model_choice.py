@@ -40,7 +40,7 @@ def test_calibration_equals_the_min_max_formula_and_interpolates(spark, tmp_path
     IsotonicMapping.fit(small_table(spark, [*fitting, (0, "one", "test", 1.0, 1)], SCORED)).save(str(tmp_path))
 
     asked = [("m", step / 256) for step in range(257)] + [("one", 0.0), ("one", 1.0), ("unfitted", 0.5)]
-    frame = small_table(spark, [(number, model, "test", score, 0) for number, (model, score) in enumerate(asked)], SCORED)
+    frame = small_table(spark, [(n, model, "test", score, 0) for n, (model, score) in enumerate(asked)], SCORED)
     found = by_id(IsotonicMapping.load(spark, str(tmp_path)).transform(frame), "probability")
     assert found == pytest.approx([*np.interp(np.arange(257) / 256, knots, fitted), 1.0, 1.0, None])
 
@@ -91,14 +91,14 @@ def test_the_search_retrains_the_best_candidate_and_reports_its_stored_scores(sp
     assert result["validation_auc"].tolist() == pytest.approx(areas) and chosen.Index == np.argmax(areas)
     assert chosen.test_auc == pytest.approx(pairwise_auc(test["label"], test["score"]))
     assert result["test_auc"].count() == result["test_flights"].count() == 1
-    periods = pd.cut(pd.to_datetime(enriched.toPandas()["flight_date"]), pd.to_datetime(["2000-01", "2020-09", "2020-11", "2030-01"]), right=False)
-    assert periods.value_counts(sort=False).tolist() == [chosen.train_flights, chosen.validation_flights, len(test)]
+    periods = np.searchsorted([date(2020, 9, 1), date(2020, 11, 1)], by_id(enriched, "flight_date"), "right")
+    assert np.bincount(periods).tolist() == [chosen.train_flights, chosen.validation_flights, len(test)]
     assert ModelBundle.load(spark, f"{tmp_path}/models").classifiers["boosted"].settings == candidates[chosen.Index]
 
 
 def test_plans_are_scored_with_their_forecast_or_else_the_training_medians(spark, tmp_path):
     past = completed_flights(raw_flights(spark, *({"arr_delay_minutes": str(n % 10 * 3)} for n in range(200))))
-    features = FeatureTable.build(time_split(past.withColumn("prcp", F.col("arr_delay_minutes") + F.col("flight_id") % 7)))
+    features = FeatureTable.build(time_split(past.withColumn("prcp", F.expr("arr_delay_minutes + flight_id % 7"))))
     trees = {"forest": partial(Forest.fit, trees=20, depth=3), "boosted": partial(BoostedTrees.fit, max_trees=2)}
     train_and_save(features, {"logreg": LogisticModel.fit, **trees}, str(tmp_path))
 

@@ -23,7 +23,7 @@ def run(spark, tmp_path):
             {"feed_id": number, "station": airport, "time": f"3/{day}/2020", **measures}
             for number, (airport, day, measures) in enumerate(readings)
         ]
-        log = [{"flight_id": number, "model": model, "split": "test", "score": score} for number, model, score in scores]
+        log = [{"flight_id": n, "model": model, "split": "test", "score": score} for n, model, score in scores]
         folder = data_folder(
             tmp_path,
             flights_raw=raw_flights(spark, *flights),
@@ -53,7 +53,8 @@ class TestProfiles:
 
     def test_the_cutoff_day_is_in_the_test_period(self, run):
         days = {"2020-01-01": 20, "2020-10-31": 0, "2020-11-01": 20}
-        assert run(sampling.time_split_summary, [flight(minutes=late, flight_date=day) for day, late in days.items()]) == [
+        flights = [flight(minutes=late, flight_date=day) for day, late in days.items()]
+        assert run(sampling.time_split_summary, flights) == [
             ("test", 1, 1, 1.0, date(2020, 11, 1), date(2020, 11, 1)),
             ("train", 2, 1, 0.5, date(2020, 1, 1), date(2020, 10, 31)),
         ]
@@ -176,7 +177,7 @@ class TestWeather:
 
     def test_correlations_use_filled_values_and_are_null_for_constants(self, run):
         train = [flight(minutes=late, crs_dep_time=clock) for late, clock in [(0, "100"), (0, None), (20, "300")]]
-        test = [flight(minutes=late, crs_dep_time=clock, flight_date="2020-11-01") for late, clock in [(20, "1"), (0, "900")]]
+        test = [flight(minutes=20, crs_dep_time="1", flight_date="2020-11-01"), flight(flight_date="2020-11-01")]
         found = {row[0]: row[1:] for row in run(features.feature_label_correlation, train + test)}
         assert found.pop("dep_hour") == pytest.approx((3**0.5 / 2, -1))
         assert len(found) == 10 and set(found.values()) == {(None, None)}
@@ -186,7 +187,8 @@ class TestEvaluation:
     def test_only_probabilities_of_clean_flights_are_labelled_and_each_once(self, run):
         flights = [flight(minutes=16, airline="ZZ"), flight(), flight(cancelled="1")]
         invalid = [(1, "nan", float("nan")), (1, "null", None), (1, "low", -1.0), (3, "m", 0.5), (99, "m", 0.5)]
-        assert run(evaluation.label_scores, flights, scores=[(1, "m", 1.0), (1, "m", 1.0), (2, "M", 0.0), *invalid]) == [
+        scores = [(1, "m", 1.0), (1, "m", 1.0), (2, "M", 0.0), *invalid]
+        assert run(evaluation.label_scores, flights, scores=scores) == [
             (1, "m", "test", 1.0, 1, MARCH_2, "AAA", 1),
             (2, "M", "test", 0.0, 0, MARCH_2, "AAA", 0),
         ]
