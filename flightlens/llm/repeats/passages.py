@@ -36,6 +36,7 @@ def repeated_passages(
     block_bytes: int = 4 << 20,
     shard_bytes: int = 4 << 20,
     crowded_above: int = 20_000,
+    whole_characters: bool = False,
     carry: str | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the maximal repeated ``spans`` in bytes, and the ``kept`` bytes.
@@ -44,6 +45,7 @@ def repeated_passages(
     Null reads as the empty text, and a text shorter than the window keeps all. Rows that share an id take nothing from
     each other, and a null id counts as the largest. Other columns are left out, except the one named in ``carry``.
     A text longer than ``block_bytes`` is a block of its own; there is a shard per ``shard_bytes`` of text.
+    With ``whole_characters``, a character that loses a byte goes whole.
     """
     if window < KEY_BYTES:
         raise ValueError(f"The window must have at least {KEY_BYTES} bytes")
@@ -60,10 +62,13 @@ def repeated_passages(
     def send(block: int, payload: bytes, answers: list[bytes]) -> pa.Table:
         return messages((block, *sent) for sent in _Block(payload, window).shared_segments(answers, shards))
 
+    def cut(_: int, payload: bytes, answers: list[bytes]) -> pa.Table:
+        return _Block(payload, window).cut(answers, whole_characters)
+
     blocks = cut_into_blocks(rows, _serialized, block_bytes)
     statuses = _answered(blocks.mapInArrow(ask, MESSAGES), lambda asked: _anchor_statuses(asked, crowded_above))
     verdicts = _answered(join_answers(blocks, statuses, send, MESSAGES), lambda asked: _earlier_windows(asked, window))
-    return join_answers(blocks, verdicts, lambda _, payload, answers: _Block(payload, window).cut(answers), schema)
+    return join_answers(blocks, verdicts, cut, schema)
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -74,14 +79,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_BYTES) -
     """
     # The other columns travel with the text, whose own place among them records whether it is null.
     row = F.struct(*all_columns(documents)).withField("text", F.col("text").isNull())
-    found = repeated_passages(documents.select("doc_id", "text", row.alias("row")), window, carry="row")
-
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([value.as_py().decode(errors="ignore") for value in kept], pa.string())
-
+    carrying = documents.select("doc_id", "text", row.alias("row"))
+    found = repeated_passages(carrying, window, whole_characters=True, carry="row")
     left, untouched = unused_name(documents, "left"), unused_name(documents, "untouched")
-    cut = found.select("row.*", whole_characters("kept").alias(left), (F.size("spans") == 0).alias(untouched))
+    cut = found.select("row.*", F.col("kept").cast("string").alias(left), (F.size("spans") == 0).alias(untouched))
     remaining = cut.where(F.col(untouched) | F.col(left).rlike(r"\S"))
     return with_text(remaining, F.when(~F.col("text"), F.col(left))).drop(left, untouched)
 
@@ -128,7 +129,7 @@ class _Block:
             text = data[offsets[part.start] : offsets[part.stop]]
             yield shard, pack(text, sent.windows[part].astype(np.int32), owners[part])
 
-    def cut(self, answers: list[bytes]) -> pa.Table:
+    def cut(self, answers: list[bytes], whole_characters: bool) -> pa.Table:
         """The block's result rows, from its note and the shards' verdicts on the windows that it sent."""
         starts, windows, copy_starts, copy_windows, originals = unpack(answers[0])
         repeated = np.zeros(len(self._data), bool)
@@ -138,6 +139,11 @@ class _Block:
 
         starts, ends = true_runs(repeated)
         ends, rows = ends + self._window - 1, np.searchsorted(self._offsets, starts, "right") - 1
+        if whole_characters:
+            continues = np.append(self._data & 0xC0 == 0x80, False)
+            continues[self._offsets] = False
+            while continues[starts].any() or continues[ends].any():
+                starts, ends = starts - continues[starts], ends + continues[ends]
         opens = run_starts(rows)
         opens[1:] |= starts[1:] > ends[:-1]
         starts, ends, rows = starts[opens], ends[np.roll(opens, -1)], rows[opens]

@@ -77,6 +77,12 @@ def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     assert texts == {0: (common + "é", 61, 7), 1: ("own  end", 8, 7), 3: (None, 0, 7), 4: ("", 0, 7)}
 
 
+def test_the_ends_of_two_cut_characters_do_not_make_a_new_one(spark):
+    # The first letters share their last byte, and the last letters their first.
+    documents = documents_of(spark, ["é" + "x" * 60 + "é", "a©" + "x" * 60 + "èb"])
+    assert by_id(remove_repeated_passages(documents))[1].text == "ab"
+
+
 def test_empty_tables_and_tables_of_empty_texts(spark):
     assert repeated_passages(documents_of(spark, [])).count() == 0
     assert found(repeated_passages(documents_of(spark, [None]))) == {(0, 0, (), b""): 1}
