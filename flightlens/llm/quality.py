@@ -47,9 +47,10 @@ class Signal:
 class QualityRules:
     """A signal is rejected more than ``tolerance`` spreads from its group's median.
 
-    The spread is the distance from the median to the quartile on the other side, which the outliers cannot stretch.
-    The ratios of short texts vary more, so it grows by ``sqrt(1 + short_words / n_words)``. A source with fewer than
-    ``min_documents`` uses its language's merged sketch, and such a language that of the corpus.
+    Junk mostly has high values. Upwards, the spread is the median's distance from the lower quartile, which junk
+    cannot stretch. Downwards it is the distance between both quartiles, so a flood of junk cannot push good documents
+    out. The ratios of short texts vary more, so it grows by ``sqrt(1 + short_words / n_words)``. A source with fewer
+    than ``min_documents`` uses its language's merged sketch, and such a language that of the corpus.
     """
 
     signals: Sequence[Signal] = (
@@ -151,7 +152,7 @@ def _judged(documents: DataFrame, rules: QualityRules) -> tuple[DataFrame, str]:
 def _outside(signal: Signal, value: Column, quartiles: Column, reach: Column) -> Column:
     median, least = quartiles["median"], F.lit(signal.least_spread)
     above = value > median + reach * F.greatest(median - quartiles["low"], least)
-    below = value < median - reach * F.greatest(quartiles["high"] - median, least)
+    below = value < median - reach * F.greatest(quartiles["high"] - quartiles["low"], least)
     return above | below if signal.two_sided else above
 
 
