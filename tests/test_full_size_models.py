@@ -5,7 +5,6 @@ import pytest
 from flightlens.models.boosting import MAX_TREES, stopping_point
 from flightlens.models.bundle import ModelBundle
 from flightlens.queries import modelling
-from tests.support import pairwise_auc
 
 pytestmark = pytest.mark.slow
 
@@ -15,19 +14,21 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
-def assert_ranks_future_flights(scores):
+def assert_ranks_future_flights(scores, least_area):
     assert scores["flight_id"].is_unique and scores["score"].between(0, 1).all()
     assert (scores["predicted"] == (scores["score"] > 0.5)).all()
-    assert pairwise_auc(scores["delayed"], scores["score"]) > 0.57
+    ranks, late = scores["score"].rank(), scores["delayed"] == 1
+    assert (ranks[late].mean() - (late.sum() + 1) / 2) / (~late).sum() > least_area
 
 
-def test_forest_scores(spark, data_dir, tmp_path):
-    assert_ranks_future_flights(modelling.forest_scores(spark, data_dir, str(tmp_path)).toPandas())
+def test_forest_scores(spark, data_root, tmp_path):
+    scores = modelling.forest_scores(spark, str(data_root / "sf0.1"), str(tmp_path))
+    assert_ranks_future_flights(scores.toPandas(), 0.63)
     assert ModelBundle.load(spark, f"{tmp_path}/models").classifiers["forest"].trees == 400
 
 
-def test_boosted_scores(spark, data_dir):
-    assert_ranks_future_flights(modelling.boosted_scores(spark, data_dir).toPandas())
+def test_boosted_scores(spark, data_root):
+    assert_ranks_future_flights(modelling.boosted_scores(spark, str(data_root / "sf0.1")).toPandas(), 0.65)
 
 
 def test_both_forests_rely_on_the_hour_more_than_on_the_weekend(spark, data_dir):
@@ -35,14 +36,8 @@ def test_both_forests_rely_on_the_hour_more_than_on_the_weekend(spark, data_dir)
     assert found["feature_set"].value_counts().to_dict() == {"weather": 29, "baseline": 8}
     for _, shares in found.groupby("feature_set")["importance"]:
         assert shares.sum() == pytest.approx(1) and shares["dep_hour"] > 3 * shares["is_weekend"]
-    assert shares["te_route"] > 3 * shares["is_weekend"]
-
-
-@pytest.mark.parametrize("query, least_area", [(modelling.forest_scores, 0.63), (modelling.boosted_scores, 0.65)])
-def test_ten_times_the_flights_give_a_better_ranking(spark, data_root, query, least_area):
-    scores = query(spark, str(data_root / "sf0.1")).toPandas()
-    ranks, late = scores["score"].rank(), scores["delayed"] == 1
-    assert (ranks[late].mean() - (late.sum() + 1) / 2) / (~late).sum() > least_area
+    with_weather = found.loc[found["feature_set"] == "weather", "importance"]
+    assert with_weather["te_route"] > 3 * with_weather["is_weekend"]
 
 
 def test_early_stopping(spark, data_root):
