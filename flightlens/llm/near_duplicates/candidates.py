@@ -2,6 +2,9 @@
 
 A bucket is open while its members lie in more than one component. Those outside its largest component are its
 strays, and only a pair with a stray in it can still change the result.
+
+Aggregates are stored before they are joined back. That leaves plain shuffle joins, which adaptive execution splits
+where one bucket or document has very many rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,15 +12,15 @@ from pyspark.sql import functions as F
 
 from flightlens.frames import shuffle_join
 from flightlens.llm.near_duplicates.signatures import MinHash
-from flightlens.primitives.lookup import Lookup
+from flightlens.storage.staging import checkpoint
 
 
 def shared_buckets(signed: DataFrame, spared: int) -> DataFrame:
     """Rows of ``bucket`` and ``doc_id`` for buckets of two or more, less each document's ``spared`` fullest."""
     members = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = Lookup.build(members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    sizes = checkpoint(members.groupBy("bucket").count().where(F.col("count") > 1))
     fullness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
-    ranked = sizes.attach(members, "inner").withColumn("fullness", fullness)
+    ranked = shuffle_join(members, sizes, ["bucket"]).withColumn("fullness", fullness)
     return ranked.where(F.col("fullness") > spared).select("bucket", "doc_id")
 
 
@@ -29,25 +32,23 @@ def open_buckets(members: DataFrame) -> DataFrame:
         F.sum("size").alias("size"),
         (F.sum("size") - F.max("size")).alias("strays"),
     )
-    joined = Lookup.build(buckets.where(F.col("strays") > 0), ["bucket"]).attach(members, "inner")
+    joined = shuffle_join(members, checkpoint(buckets.where(F.col("strays") > 0)), ["bucket"])
     is_stray = (F.col("component_id") != F.col("main.component_id")).alias("is_stray")
-    return joined.select("bucket", "doc_id", "component_id", is_stray, "main.pivot", "size", "strays")
+    return joined.select("bucket", "doc_id", "component_id", is_stray, "main", "size", "strays")
 
 
 def pivot_pairs(opened: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """At most one pair per stray: with the pivot of most of its buckets, if their sketches are close."""
-    votes = opened.where("is_stray").groupBy("doc_id", "pivot").count()
-    favourite = F.max_by("pivot", F.struct("count", F.bitwise_not("pivot"))).alias("partner")
-    pairs = with_both_sides(votes.groupBy("doc_id").agg(favourite), sketches, "sketch")
+    """At most one pair per stray, with both components: the pivot of most of its buckets, if its sketch is close."""
+    favourite = F.mode("main", deterministic=True).alias("main")
+    chosen = opened.where("is_stray").groupBy("doc_id", "component_id").agg(favourite)
+    named = chosen.select("doc_id", "component_id", "main.*").toDF("doc_id", "own", "other", "partner")
+    pairs = with_both_sides(named, sketches, "sketch")
     differing = F.zip_with("sketch", "partner_sketch", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
     distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
-    return pairs.where(distance <= minhash.most_differing_bits).select("doc_id", "partner")
+    return pairs.where(distance <= minhash.most_differing_bits).select(*named.columns)
 
 
 def with_both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Add a column of ``table`` for each pair's ``doc_id``, and as ``partner_<column>`` for its ``partner``.
-
-    These are plain shuffle joins, which adaptive execution splits where one document is in very many pairs.
-    """
+    """Add a column of ``table`` for each pair's ``doc_id``, and as ``partner_<column>`` for its ``partner``."""
     side = table.select("doc_id", column)
     return shuffle_join(shuffle_join(pairs, side, ["doc_id"]), side.toDF("partner", f"partner_{column}"), ["partner"])

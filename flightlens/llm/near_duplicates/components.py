@@ -24,6 +24,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("doc_id", "component_id")
 
 
+def relabel(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Move each row's ``component_id`` up to two links towards smaller ids.
+
+    This is a cheap step towards the components: rows with equal labels are connected, but others may be too.
+    """
+    one, other = links.columns
+    parents = checkpoint(links.groupBy(F.greatest(one, other)).agg(F.min(F.least(one, other))))
+    moves = shuffle_join(parents.toDF("component_id", "parent"), parents.toDF("parent", "further"), ["parent"], "left")
+    moved = shuffle_join(rows, moves, ["component_id"], "left")
+    return moved.withColumn("component_id", F.coalesce("further", "parent", "component_id")).select(*rows.columns)
+
+
 def _edges(pairs: DataFrame) -> DataFrame:
     return pairs.toDF("high", "low").where(F.col("high") != F.col("low")).distinct()
 

@@ -15,14 +15,15 @@ from flightlens.frames import all_columns, shuffle_join
 from flightlens.llm.arrays import bounded_slices
 from flightlens.llm.corpus import id_and_text, unused_name
 from flightlens.llm.near_duplicates import candidates
-from flightlens.llm.near_duplicates.components import connected_components
+from flightlens.llm.near_duplicates.components import connected_components, relabel
 from flightlens.llm.near_duplicates.remainder import remaining_links
 from flightlens.llm.near_duplicates.signatures import BATCH_BYTES, SIGNATURE, MinHash
 from flightlens.primitives.lookup import Lookup
 from flightlens.storage.staging import checkpoint, stage
 
-# Cheap rounds go on while they halve the open work, until this little of it is left.
-_COMPARISONS_PER_MEMBER = 8
+# A cheap round costs about as much per row as this many sketch comparisons. Such rounds go on while they halve the
+# open work and the last round would cost more.
+_COMPARISONS_PER_ROW = 200
 
 
 def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), tile_size: int = 256) -> DataFrame:
@@ -41,7 +42,9 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), ti
     texts = id_and_text(documents)
     signed = stage(texts.select("doc_id", signature("text").alias("signature")).select("doc_id", "signature.*"))
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    placed = _with_component(signed.select("doc_id", "n_shingles"), _components(linkable, texts, minhash, tile_size))
+    components = _components(linkable, texts, minhash, tile_size)
+    joined = shuffle_join(signed.select("doc_id", "n_shingles"), components, ["doc_id"], "left")
+    placed = joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return placed.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -61,43 +64,39 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 def _components(signed: DataFrame, texts: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
     equal_sets = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    firsts = Lookup.build(equal_sets.where(F.col("first") < F.col("last")).drop("last"), ["digest"])
-    with_first = firsts.attach(signed.select("doc_id", "digest", "buckets"))
-    is_copy = F.col("doc_id") > F.coalesce("first", "doc_id")
-    copies = with_first.where(is_copy).select("doc_id", "first")
+    firsts = checkpoint(equal_sets.where(F.col("first") < F.col("last")))
+    with_first = shuffle_join(signed.select("doc_id", "digest"), firsts, ["digest"])
+    copies = checkpoint(with_first.where(F.col("doc_id") > F.col("first")))
+    distinct = shuffle_join(signed, copies, ["doc_id", "digest"], "anti")
 
-    members = checkpoint(candidates.shared_buckets(with_first.where(~is_copy), minhash.spared_buckets))
+    members = checkpoint(candidates.shared_buckets(distinct, minhash.spared_buckets))
     involved = Lookup.build(members.select("doc_id").distinct(), ["doc_id"])
     sketches = stage(involved.attach(signed.select("doc_id", "n_shingles", "sketch"), "semi"))
     texts = stage(involved.attach(texts, "semi"))
 
-    components, work_before = copies.limit(0).toDF("doc_id", "component_id"), None
-    affordable = _COMPARISONS_PER_MEMBER * members.count()
+    links, members = copies.select("doc_id", "first"), members.withColumn("component_id", F.col("doc_id"))
+    work_before = None
     while True:
-        opened = checkpoint(candidates.open_buckets(checkpoint(_with_component(members, components))))
-        # An upper bound on the comparisons that the last round would make.
-        work = opened.agg(F.sum(F.col("strays").cast("double"))).first()[0]
-        if not work:
-            return connected_components(components.union(copies))
-        if work_before is not None and (work <= affordable or work > work_before / 2):
-            links = remaining_links(opened, sketches, texts, minhash, tile_size)
-            return connected_components(components.union(links).union(copies))
-        links = _confirmed(candidates.pivot_pairs(opened, sketches, minhash), texts, minhash)
-        components = connected_components(components.union(links))
-        members, work_before = opened.select("bucket", "doc_id"), work
+        opened = checkpoint(candidates.open_buckets(members))
+        # The work is an upper bound on the comparisons that the last round would make.
+        rows, work = opened.agg(F.count("*"), F.sum(F.col("strays").cast("double"))).first()
+        if not rows:
+            return connected_components(links)
+        if work_before and (work <= _COMPARISONS_PER_ROW * rows or work > work_before / 2):
+            return connected_components(links.union(remaining_links(opened, sketches, texts, minhash, tile_size)))
+        found = checkpoint(_confirmed(candidates.pivot_pairs(opened, sketches, minhash), texts, minhash))
+        links, work_before = links.union(found), work
+        members = checkpoint(relabel(opened.select("bucket", "doc_id", "component_id"), found))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The two components of each pair whose full sets reach the limit."""
+
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         longer = pc.if_else(pc.less(pc.binary_length(left), pc.binary_length(right)), right, left)
         parts = bounded_slices(longer, BATCH_BYTES)
         return pa.array(np.concatenate([minhash.linked(left[part], right[part]) for part in parts]))
 
-    both = candidates.with_both_sides(checkpoint(pairs), texts, "text")
-    return both.where(linked("text", "partner_text")).select("doc_id", "partner")
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = shuffle_join(rows, components, ["doc_id"], "left")
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    both = candidates.with_both_sides(pairs, texts, "text")
+    return both.where(linked("text", "partner_text")).select("own", "other")

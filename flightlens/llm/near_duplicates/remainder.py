@@ -18,7 +18,6 @@ from flightlens.frames import shuffle_join
 from flightlens.llm.arrays import bounded_slices, offsets_of, ranges, run_starts
 from flightlens.llm.near_duplicates.candidates import open_buckets
 from flightlens.llm.near_duplicates.signatures import BATCH_BYTES, MinHash
-from flightlens.primitives.lookup import Lookup
 from flightlens.storage.staging import checkpoint
 
 
@@ -39,7 +38,7 @@ def remaining_links(
     guests = checkpoint(askers.union(hopeful.select("doc_id", "component_id", F.lit(False))))
     is_row = F.col("is_row")
     sizes = guests.groupBy("table").agg(F.count_if(is_row).alias("rows"), F.count_if(~is_row).alias("columns"))
-    seats = Lookup.build(sizes.where(F.col("rows") > 0), ["table"]).attach(guests, "inner")
+    seats = shuffle_join(guests, checkpoint(sizes.where(F.col("rows") > 0)), ["table"])
     return _in_tiles(seats, hopeful, tile_size, lambda tile: _linked_components(tile, minhash))
 
 
@@ -55,7 +54,7 @@ def _with_enough_in_common(opened: DataFrame, sketches: DataFrame, texts: DataFr
     sets = checkpoint(unsettled.select("doc_id", "component_id", shingles("text").alias("shingles")))
     holders = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
     reach = holders.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
-    common = Lookup.build(reach.where("is_common").select("shingle"), ["shingle"]).attach(holders, "semi")
+    common = shuffle_join(holders, checkpoint(reach.where("is_common")), ["shingle"], "semi")
     counted = shuffle_join(sketches, common.groupBy("doc_id").count(), ["doc_id"])
     bounded = counted.withColumn("n_shareable", F.least("count", "n_shingles")).drop("count")
     enough = bounded.where(100 * F.col("n_shareable") >= minhash.percent * F.col("n_shingles"))
