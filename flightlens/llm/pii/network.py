@@ -65,14 +65,14 @@ class Network(NamedTuple):
         d_projected = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_states, d_inputs = _transposed(self.output) @ d_projected, np.zeros_like(inputs)
         enter, forget, show, candidate = np.split(gates, 4, axis=2)
-        squashed = np.tanh(cells[1:])
-        through_state = show * (1 - squashed**2)
+        squashed = _squash(cells[1:])
+        through_state = show * _slope(squashed)
         d_gates = np.stack(
             [
-                candidate * 2 * enter * (1 - enter),
-                cells[:-1] * 2 * forget * (1 - forget),
-                squashed * 2 * show * (1 - show),
-                enter * (1 - candidate**2),
+                candidate * _slope(2 * enter - 1) / 2,
+                cells[:-1] * _slope(2 * forget - 1) / 2,
+                squashed * _slope(2 * show - 1) / 2,
+                enter * _slope(candidate),
             ],
             axis=2,
         )
@@ -114,27 +114,42 @@ def crf_loss(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> t
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best tags for scores (time, tag) that lie between two positions with tag 0."""
-    best, came_from = transitions[0] + scores[0], np.zeros(scores.shape, np.int8)
-    for step in range(1, len(scores)):
-        paths = best[:, None] + transitions
-        came_from[step], best = paths.argmax(axis=0), paths.max(axis=0) + scores[step]
-    tags, tag = np.empty(len(scores), np.int8), (best + transitions[:, 0]).argmax()
-    for step in reversed(range(len(scores))):
-        tags[step], tag = tag, came_from[step, tag]
+    """The best tags (time, window) for scores (time, tag, window) that lie between two positions with tag 0."""
+    # Relative to staying in tag 0, that path scores exactly 0, and only windows that beat it are traced back.
+    best, moves = scores - scores[:, :1], transitions - transitions[0, 0]
+    tiled = np.repeat(moves[:, :, None], scores.shape[2], axis=2)
+    reached, paths = tiled[0], np.empty_like(tiled)
+    for step in range(len(scores)):
+        best[step] += reached
+        reached = np.add(tiled, best[step][:, None], out=paths).max(axis=0)
+    tags, found = np.zeros(scores.shape[::2], np.int8), np.flatnonzero(reached[0] > 0)
+    best, tag = best[:, :, found], np.zeros_like(found)
+    for step in reversed(range(len(scores) if len(found) else 0)):
+        tags[step, found] = tag = (best[step] + moves[:, tag]).argmax(axis=0)
     return tags
 
 
 def _advance(gates: np.ndarray, cell: np.ndarray, state: np.ndarray) -> None:
-    """One LSTM step, in place. A gate opens by ``(1 + tanh) / 2``, so one call activates all four."""
+    """One LSTM step, in place. A gate opens by half of one plus the squashed value, so one call serves all four."""
     hidden = cell.shape[1]
-    np.tanh(gates, out=gates)
+    _squash(gates, out=gates)
     gates[:, : 3 * hidden] += 1
     gates[:, : 3 * hidden] *= 0.5
     enter, forget, show, candidate = (gates[:, at * hidden : (at + 1) * hidden] for at in range(4))
     cell *= forget
     cell += enter * candidate
-    np.multiply(show, np.tanh(cell), out=state)
+    np.multiply(show, _squash(cell), out=state)
+
+
+def _squash(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Softsign, which has the shape of tanh at a fraction of its cost."""
+    scale = np.abs(values)
+    scale += 1
+    return np.divide(values, scale, out=scale if out is None else out)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    return (1 - np.abs(squashed)) ** 2
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:

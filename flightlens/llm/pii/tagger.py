@@ -18,7 +18,7 @@ _CATEGORIES = "LMNPSZC"
 _PADDING = 128 + len(_CATEGORIES)
 # Tag 0 is outside; each kind then has a tag for a span's first character and one for the others.
 _TAGS = 1 + 2 * len(KINDS)
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 
 
 class Example(NamedTuple):
@@ -76,39 +76,49 @@ class Tagger:
         return cls(network)
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of each text's best tag sequence.
+        """The spans of each text.
 
-        Every character takes its scores from the window in whose core it lies, and one Viterbi path is found through
-        the whole text, so spans cross window borders freely. Where the outside tag leads by more than any change of
-        transitions can make up, that path has to be outside, and only the stretches in between are searched.
+        Every window is decoded on its own. Overlapping windows may disagree, so each stretch in which any of them saw
+        a span is decoded once more as a whole, however many windows it crosses. For that, a character takes its scores
+        from the window in whose core it lies.
         """
-        places, scores, starts = self._doubtful_characters(texts)
+        symbols, starts = _laid_out(texts, self.core + self.margin)
+        counts = np.array([-(-len(text) // self.core) for text in texts], np.int64)
+        cores = np.repeat(starts, counts) + ranges(0, counts) * self.core
+        places = self._proposed_places(symbols, cores)
+        scores = self._scores_at(places, symbols, cores)
         spans: list[list[Span]] = [[] for _ in texts]
         bounds = [*np.flatnonzero(run_starts(places - np.arange(len(places)))), len(places)]
         for first, end in zip(bounds, bounds[1:]):
             row = np.searchsorted(starts, places[first], "right") - 1
-            tags = viterbi(scores[first:end], self.network.transitions)
+            tags = viterbi(scores[first:end, :, None], self.network.transitions)[:, 0]
             spans[row] += _spans_of(tags, int(places[first] - starts[row]))
         return spans
 
-    def _doubtful_characters(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places that may lie in a span, their scores, and the place at which each text starts."""
-        symbols, starts = _laid_out(texts, self.core + self.margin)
-        counts = np.array([-(-len(text) // self.core) for text in texts], np.int64)
-        cores = np.repeat(starts, counts) + ranges(0, counts) * self.core
+    def _proposed_places(self, symbols: np.ndarray, cores: np.ndarray) -> np.ndarray:
+        """The characters that the best path of some window puts in a span."""
+        proposed = np.zeros(len(symbols), bool)
+        for firsts, scores in self._windows(symbols, cores):
+            step, window = np.nonzero(viterbi(scores, self.network.transitions))
+            proposed[firsts[window] + step] = True
+        return np.flatnonzero(proposed & (symbols != _PADDING))
+
+    def _scores_at(self, places: np.ndarray, symbols: np.ndarray, cores: np.ndarray) -> np.ndarray:
+        """The scores of some characters. Computing them again spares keeping those of all the others."""
+        needed, window = np.unique(cores[np.searchsorted(cores, places, "right") - 1], return_inverse=True)
+        found, done = np.empty((len(places), _TAGS), np.float32), 0
+        for firsts, scores in self._windows(symbols, needed):
+            part = slice(*np.searchsorted(window, [done, done + len(firsts)]))
+            own, done = window[part] - done, done + len(firsts)
+            found[part] = scores[places[part] - firsts[own], :, own]
+        return found
+
+    def _windows(self, symbols: np.ndarray, cores: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, where the windows around these cores start, and their scores."""
         windows = np.lib.stride_tricks.sliding_window_view(symbols, self.core + 2 * self.margin)
-        moves = self.network.transitions
-        advantage = ((moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1))[1:, None]
-        places, doubtful = [np.empty(0, np.int64)], [np.empty((0, _TAGS), np.float32)]
         for at in range(0, len(cores), _WINDOWS_AT_ONCE):
-            batch = np.ascontiguousarray(windows[cores[at : at + _WINDOWS_AT_ONCE] - self.margin].T)
-            inside = slice(self.margin, self.margin + self.core)
-            scores = self.network.emissions(batch)[inside]
-            in_doubt = ((scores[:, 1:] + advantage).max(axis=1) >= scores[:, 0]) & (batch[inside] != _PADDING)
-            window, step = np.nonzero(in_doubt.T)
-            places.append(cores[at + window] + step)
-            doubtful.append(scores[step, :, window])
-        return np.concatenate(places), np.concatenate(doubtful), starts
+            firsts = cores[at : at + _WINDOWS_AT_ONCE] - self.margin
+            yield firsts, self.network.emissions(np.ascontiguousarray(windows[firsts].T))
 
 
 def _laid_out(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray]:

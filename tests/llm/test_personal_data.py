@@ -76,7 +76,7 @@ def test_viterbi_finds_the_best_path():
         scores, moves = random.normal(size=(5, 3)), random.normal(size=(3, 3))
         paths = itertools.product(range(3), repeat=5)
         best = max(paths, key=lambda path: scores[range(5), path].sum() + moves[(0, *path), (*path, 0)].sum())
-        assert tuple(viterbi(scores, moves)) == best
+        assert tuple(viterbi(scores[:, :, None], moves)[:, 0]) == best
 
 
 def test_held_out_spans_are_found(tagger):
