@@ -15,13 +15,18 @@ from flightlens.llm.near_duplicates.signatures import MinHash
 from flightlens.storage.staging import checkpoint
 
 
-def shared_buckets(signed: DataFrame, spared: int) -> DataFrame:
-    """Rows of ``bucket`` and ``doc_id`` for buckets of two or more, less each document's ``spared`` fullest."""
+def shared_buckets(signed: DataFrame, agreeing: int) -> DataFrame:
+    """Rows of ``bucket`` and ``doc_id`` in which any two documents that agree in ``agreeing`` bands meet.
+
+    This is a prefix filter. All documents rank their buckets in one order, fullest first, so the last bucket that
+    such a pair shares has rank ``agreeing`` or later for both. Earlier ranks, where boilerplate gathers unrelated
+    documents, are therefore not needed.
+    """
     members = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = checkpoint(members.groupBy("bucket").count().where(F.col("count") > 1))
     fullness = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
     ranked = shuffle_join(members, sizes, ["bucket"]).withColumn("fullness", fullness)
-    return ranked.where(F.col("fullness") > spared).select("bucket", "doc_id")
+    return ranked.where(F.col("fullness") >= agreeing).select("bucket", "doc_id")
 
 
 def open_buckets(members: DataFrame) -> DataFrame:

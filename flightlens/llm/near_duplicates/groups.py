@@ -69,7 +69,7 @@ def _components(signed: DataFrame, texts: DataFrame, minhash: MinHash, tile_size
     copies = checkpoint(with_first.where(F.col("doc_id") > F.col("first")))
     distinct = shuffle_join(signed, copies, ["doc_id", "digest"], "anti")
 
-    members = checkpoint(candidates.shared_buckets(distinct, minhash.spared_buckets))
+    members = checkpoint(candidates.shared_buckets(distinct, minhash.agreeing_bands))
     involved = Lookup.build(members.select("doc_id").distinct(), ["doc_id"])
     sketches = stage(involved.attach(signed.select("doc_id", "n_shingles", "sketch"), "semi"))
     texts = stage(involved.attach(texts, "semi"))

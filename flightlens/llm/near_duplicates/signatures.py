@@ -25,6 +25,7 @@ SIGNATURE = "n_shingles bigint, digest binary, buckets array<bigint>, sketch arr
 BATCH_BYTES = 1 << 19
 
 _ERROR_MARGIN = 5
+_MOST_MISSED = 0.01
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,8 @@ class MinHash:
     """What counts as a near duplicate, and the size of the signatures that find it.
 
     Two documents are linked if their sets of ``shingle_words`` consecutive words have a Jaccard similarity of at
-    least ``percent``. With the defaults a pair just at that limit agrees in about 20 of the 64 bands. So each document
-    can stay out of its ``spared_buckets`` fullest buckets, where boilerplate gathers unrelated documents, and such a
-    pair is still lost less than once in a million times.
+    least ``percent``. Every pair that agrees in ``agreeing_bands`` or more of the ``bands`` is a candidate. With the
+    defaults a pair just at the limit agrees in about 20 of the 64, and in under four less than once in a million times.
     """
 
     shingle_words: int = 5
@@ -42,7 +42,24 @@ class MinHash:
     bands: int = 64
     band_samples: int = 4
     sketch_bits: int = 1024
-    spared_buckets: int = 3
+    agreeing_bands: int = 4
+
+    def __post_init__(self) -> None:
+        if not (self.shingle_words > 0 and 0 < self.percent <= 100 and 0 < self.agreeing_bands <= self.bands):
+            raise ValueError("Shingles need a word, the limit is 1 to 100 percent, and one to all bands must agree")
+        if self.sketch_bits < 64 or self.sketch_bits % 64:
+            raise ValueError("A sketch is made of whole 64-bit words")
+        if self.miss_chance > _MOST_MISSED:
+            raise ValueError(
+                f"These bands would miss {self.miss_chance:.1%} of the pairs at the limit; use more or shorter ones"
+            )
+
+    @property
+    def miss_chance(self) -> float:
+        """The chance that a pair just at the limit agrees in too few bands to be sure of becoming a candidate."""
+        agree = (self.percent / 100) ** self.band_samples
+        counts = range(self.agreeing_bands)
+        return sum(math.comb(self.bands, n) * agree**n * (1 - agree) ** (self.bands - n) for n in counts)
 
     @property
     def samples(self) -> int:

@@ -1,11 +1,13 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from flightlens.llm import queries
+from flightlens.llm.near_duplicates.candidates import shared_buckets
 from flightlens.llm.near_duplicates.components import connected_components
 from flightlens.llm.near_duplicates.groups import drop_near_duplicates, near_duplicate_groups
 from flightlens.llm.near_duplicates.signatures import MinHash
@@ -74,6 +76,23 @@ def test_odd_sketches_estimate_high_similarities(edits):
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.04
 
 
+def test_documents_that_agree_in_enough_bands_meet_however_full_their_buckets_are(spark):
+    chance = random.Random(1)
+    buckets = {doc_id: [100 * band + chance.randrange(1 + band) for band in range(9)] for doc_id in range(200)}
+    signed, kept = small_table(spark, list(buckets.items()), "doc_id bigint, buckets array<bigint>"), defaultdict(set)
+    for bucket, doc_id in shared_buckets(signed, 4).collect():
+        kept[doc_id].add(bucket)
+    agreeing = [pair for pair in combinations(buckets, 2) if len({*buckets[pair[0]]} & {*buckets[pair[1]]}) >= 4]
+    assert len(agreeing) > 1000 and all(kept[one] & kept[other] for one, other in agreeing)
+
+
+def test_settings_that_would_lose_links_are_refused():
+    assert MinHash().miss_chance < 1e-6 and MinHash(percent=50, band_samples=2).miss_chance < 1e-4
+    for settings in ({"percent": 50}, {"percent": 0}, {"agreeing_bands": 65}, {"sketch_bits": 100}):
+        with pytest.raises(ValueError):
+            MinHash(**settings)
+
+
 def test_components_of_paths_hubs_and_random_links(spark):
     chance = random.Random(5)
     path = chance.sample(range(200), 200)
