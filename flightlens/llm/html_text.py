@@ -34,6 +34,7 @@ _UNSEEN = frozenset(
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LISTINGS = frozenset("code pre".split())
 # Words in a class, id or role that mark an element as furniture.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -41,13 +42,14 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split()
 )
-# Words that mark an element as the content, or as a layout that merely mentions furniture ("has-sidebar").
+# Words that mark an element as the content, or a name that merely mentions furniture ("has-sidebar", "tag-social").
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_LAYOUT_WORDS = frozenset("has no with without".split())
+_LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKED_SHARE = 0.15
 _REGION_SHARE = 0.8
+_LEAST_WRAPPED_CHARS = 400
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -73,6 +75,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     lines = reader.lines
+    _unwrap(lines)
     ratios = np.array([line.ratio for line in lines])
     if not ratios.any():
         return ""
@@ -112,9 +115,10 @@ class _Element:
     end_line: int | None = None
     depth: int = 0
     unseen: bool = False
-    furniture: bool = False
+    furniture: _Element | None = None
     link: bool = False
-    heading: bool = False
+    heading: str | None = None
+    listing: bool = False
     article: _Element | None = None
     in_content: bool = False
 
@@ -133,7 +137,7 @@ class _Line:
 
     @property
     def reads_as_content(self) -> bool:
-        return not self.element.furniture and (self.element.heading or 4 * self.plain_chars >= self.link_chars)
+        return not self.element.furniture and (bool(self.element.heading) or 4 * self.plain_chars >= self.link_chars)
 
 
 class _LineReader(HTMLParser):
@@ -200,7 +204,9 @@ class _LineReader(HTMLParser):
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None], line: int) -> _Element:
     """A newly opened element, with what its tag, its attributes and its ancestors say about it."""
-    words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
+    # A heading's id repeats its wording, and the names inside a listing are those of its syntax.
+    named = attributes and tag not in ("html", "body") and not parent.listing
+    words = _name_words(attributes | {"id": None} if tag in _HEADINGS else attributes) if named else set()
     hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
     if tag == "header" or "header" in words:
         furniture = not (parent.in_content or words & _CONTENT_WORDS) or bool(words & _FURNITURE_WORDS)
@@ -214,17 +220,34 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], line:
         line,
         depth=parent.depth + 1,
         unseen=parent.unseen or hidden or tag in _UNSEEN or (furniture and tag not in _BLOCKS),
-        furniture=(parent.furniture or furniture) and not is_main,
+        furniture=None if is_main else parent.furniture,
         link=parent.link or (tag == "a" and "href" in attributes),
-        heading=parent.heading or tag in _HEADINGS,
+        heading=tag if tag in _HEADINGS else parent.heading,
+        listing=parent.listing or tag in _LISTINGS,
         article=parent.article,
         in_content=parent.in_content or tag in ("article", "main") or bool(words & _CONTENT_WORDS),
     )
     if tag == "article":
         element.article = element
+    if furniture and not is_main:
+        element.furniture = element
     return element
 
 
+def _unwrap(lines: list[_Line]) -> None:
+    """A form or a container named like furniture only wraps the page if it has its title and most of its text."""
+    sizes: Counter[_Element | None] = Counter()
+    for line in lines:
+        sizes[line.element.furniture] += 0 if line.element.heading else line.plain_chars
+    titled = {line.element.furniture for line in lines if line.element.heading == "h1"} - {None}
+    # A banner may carry a title too, so a wrapper must leave next to no ordinary text outside itself.
+    least = max(sizes.total() / 2, sizes[None] / _MARKED_SHARE, _LEAST_WRAPPED_CHARS)
+    wrappers = {element for element in titled if element.tag in _CONTAINERS and sizes[element] > least}
+    for line in lines:
+        if line.element.furniture in wrappers:
+            line.element.furniture = None
+
+
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
     split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)

@@ -31,6 +31,11 @@ MENU = "<ul>" + '<li><a href="/a">Section</a>' * 6 + "</ul>"
         f'<title>{OTHER}</title><script>a = "</p>"</script><div>{STORY}<p hidden>{OTHER}<style>p{{}}</style></div>',
         "<div>" + STORY.replace("<h2>", f'<div class="ad">{OTHER}</div><!-- {OTHER} -->{MENU}<h2>') + "</div>",
         "<article><header>" + STORY.replace("</h1>", "</h1></header><div>") + "</div></article>",
+        f'<form><div id="menu">{MENU}</div><div>{STORY}</div><div class="footer">{OTHER}</div></form>',
+        f'<div class="page sidebar-left"><div class="sidebar">{OTHER}</div><div>{STORY}</div></div>',
+        f'<article class="post tag-social category-ads">{STORY}</article><div class="comments">{OTHER}</div>',
+        f'<div class="banner"><h1>Site</h1><p>{prose(200, 7)}</div><div>{STORY}</div>',
+        "<div>" + STORY.replace("<h2>", '<h2 id="related-work">') + "</div>",
     ],
 )
 def test_the_story_is_found_in_many_layouts(page):
@@ -41,6 +46,15 @@ def test_references_and_white_space_are_normalised():
     assert main_text("<p> a &amp;\n\t b<b>c</b> <a href=x>&#233;</a>&lt;p&gt; </p><p>d<br>e") == "a & bc é<p>\nd\ne"
 
 
+def test_highlighted_code_keeps_its_comments():
+    listing = '<pre><code>x = 1 <span class="comment"># one</span></code></pre>'
+    assert main_text(f"<article>{STORY}{listing}</article>") == f"{STORY_TEXT}\nx = 1 # one"
+
+
+def test_a_page_that_is_only_a_form_has_no_text():
+    assert main_text(f"<form><h1>Sign in</h1><p>{OTHER}<input></form>") == ""
+
+
 def test_smoothing_and_clustering():
     assert gaussian_smooth(np.full(3, 2.0), 1) == pytest.approx([2, 2, 2])
     assert upper_cluster(np.array([0, 9, 1, 8, 2.0])).tolist() == [False, True, False, True, False]
