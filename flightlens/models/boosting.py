@@ -28,7 +28,6 @@ LEAST_GAIN = 1e-7
 PATIENCE = 10
 
 _LEAST_ROWS_PER_TASK = 25_000
-_TREES_PER_CHECKPOINT = 10
 _LEAST_CURVATURE = 1e-6
 
 
@@ -57,24 +56,26 @@ class BoostedTrees:
     def fit(cls, train: DataFrame, features: Sequence[str], **settings: float) -> BoostedTrees:
         """Add one Newton step after another, until ten in a row have not lowered the held-out loss.
 
-        Each step is an MLlib regression tree. The flights' log odds are checkpointed every few trees, so neither
-        a round nor the recovery from a lost executor gets slower as trees are added.
+        Each step is an MLlib regression tree. Trees are grown in stretches that end where patience could first run
+        out, and one pass gives a whole stretch's losses. The flights' log odds are checkpointed between stretches, so
+        neither a step nor the recovery from a lost executor gets slower as trees are added.
         """
         spark, chosen, counts = train.sparkSession, BoostingSettings(**settings), LabelCounts.of(train).require_both()
         prior = math.log(counts.delayed / (counts.flights - counts.delayed))
         marked = train.withColumn("holdout", stratified_draw(train, HOLDOUT_SHARE, "holdout"))
         stored = training_rows(marked, features, ["holdout"], counts.flights, _LEAST_ROWS_PER_TASK)
         current = stored = stored.withColumn("log_odds", F.lit(prior))
-        trees, unstored, losses = [], [], []
-        while len(trees) < chosen.max_trees and not stopping_point([held_out for _, held_out in losses]):
-            if len(unstored) == _TREES_PER_CHECKPOINT:
+        trees, losses = [], []
+        while (wanted := min(earliest_stop([held_out for _, held_out in losses]), chosen.max_trees)) > len(trees):
+            if trees:
                 current = stored = checkpoint(current)
-                unstored = []
-            trees.append(_newton_step(current.where(~F.col("holdout")), chosen))
-            unstored.append(trees[-1])
-            stepped = sum_of_trees(spark, unstored, chosen.learning_rate).transform(stored)
-            current = stepped.withColumn("log_odds", F.col("log_odds") + F.col("prediction")).drop("prediction")
-            losses.append(_log_losses(current))
+            stretch = []
+            for _ in range(wanted - len(trees)):
+                stretch.append(_newton_step(current.where(~F.col("holdout")), chosen))
+                stepped = sum_of_trees(spark, stretch, chosen.learning_rate).transform(stored)
+                current = stepped.withColumn("log_odds", F.col("log_odds") + F.col("prediction")).drop("prediction")
+            trees += stretch
+            losses += _log_losses(stored, stretch, chosen.learning_rate)
         return cls(list(features), chosen, prior, losses, sum_of_trees(spark, trees, chosen.learning_rate))
 
     @classmethod
@@ -99,12 +100,12 @@ class BoostedTrees:
         return small_table(spark, rows, "round_no int, train_loss double, holdout_loss double, is_best boolean")
 
 
-def stopping_point(losses: Sequence[float], patience: int = PATIENCE) -> int | None:
-    """The first number of trees at which the latest ``patience`` losses all fail to beat the one before them."""
-    for count in range(patience + 1, len(losses) + 1):
-        if losses[count - patience - 1] - min(losses[count - patience : count]) <= LEAST_GAIN:
-            return count
-    return None
+def earliest_stop(losses: Sequence[float], patience: int = PATIENCE) -> int:
+    """The least number of trees at which ``patience`` losses in a row have failed, or may yet fail, to beat one."""
+    for count, loss in enumerate(losses, 1):
+        if all(loss - later <= LEAST_GAIN for later in losses[count : count + patience]):
+            return count + patience
+    return 1 + patience
 
 
 def _newton_step(rows: DataFrame, settings: BoostingSettings) -> DecisionTreeRegressionModel:
@@ -122,7 +123,13 @@ def _newton_step(rows: DataFrame, settings: BoostingSettings) -> DecisionTreeReg
     return tree.fit(rows.withColumns({"step": (F.col(LABEL) - chance) / curvature, WEIGHT: curvature}))
 
 
-def _log_losses(rows: DataFrame) -> list[float]:
-    """The mean log loss on the fitted flights and on the held-out ones."""
-    loss = F.log1p(F.exp((1 - 2 * F.col(LABEL)) * F.col("log_odds")))
-    return list(rows.agg(F.avg(F.when(~F.col("holdout"), loss)), F.avg(F.when(F.col("holdout"), loss))).first())
+def _log_losses(rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel], rate: float) -> list[list[float]]:
+    """After each further tree, the mean log loss on the fitted flights and on the held-out ones (or else on all)."""
+    log_odds, pairs = F.col("log_odds"), []
+    for number, tree in enumerate(trees):
+        rows = tree.transform(rows).withColumnRenamed("prediction", f"step_{number}")
+        log_odds += rate * F.col(f"step_{number}")
+        loss = F.log1p(F.exp((1 - 2 * F.col(LABEL)) * log_odds))
+        fitted, held_out = (F.avg(F.when(F.col("holdout") == side, loss)) for side in (False, True))
+        pairs.append(F.array(fitted, F.coalesce(held_out, fitted)))
+    return list(rows.agg(*pairs).first())

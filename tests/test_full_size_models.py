@@ -2,7 +2,7 @@
 
 import pytest
 
-from flightlens.models.boosting import MAX_TREES, stopping_point
+from flightlens.models.boosting import MAX_TREES, earliest_stop
 from flightlens.models.bundle import ModelBundle
 from flightlens.queries import modelling
 
@@ -42,7 +42,7 @@ def test_both_forests_rely_on_the_hour_more_than_on_the_weekend(spark, data_dir)
 
 def test_early_stopping(spark, data_root):
     losses = modelling.boosting_early_stopping(spark, str(data_root / "sf0.001")).toPandas()["holdout_loss"]
-    assert len(losses) == (stopping_point(losses.tolist()) or MAX_TREES)
+    assert len(losses) == min(earliest_stop(losses.tolist()), MAX_TREES)
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from flightlens.errors import TrainingDataError
-from flightlens.models.boosting import HOLDOUT_SHARE, BoostedTrees, stopping_point
+from flightlens.models.boosting import HOLDOUT_SHARE, BoostedTrees, earliest_stop
 from flightlens.models.forest import Forest
 from flightlens.models.layout import with_vector
 from flightlens.models.logistic import LogisticModel
@@ -114,10 +114,10 @@ def test_training_needs_both_labels(planted, fit, condition):
 
 
 def test_patience_runs_out_ten_trees_after_the_last_real_gain():
-    assert stopping_point([0.5] * 10) is None
-    assert stopping_point([0.5] * 30) == 11
-    assert stopping_point([0.5, 0.4, *[0.4 - 5e-8] * 20]) == 12
-    assert stopping_point([0.5, *[0.6] * 9, 0.4, 0.6]) is None
+    assert earliest_stop([]) == earliest_stop([0.5] * 10) == earliest_stop([0.5] * 30) == 11
+    assert earliest_stop([0.5, 0.4, *[0.4 - 5e-8] * 20]) == 12
+    assert earliest_stop([0.5, *[0.6] * 9, 0.4, 0.6]) == 21
+    assert earliest_stop([0.5, *[0.6] * 10, 0.4]) == 11
 
 
 def test_every_tree_enters_at_the_learning_rate_from_the_prior(planted):
@@ -136,7 +136,7 @@ def test_the_saved_model_is_the_one_at_the_end_of_its_learning_curve(spark, plan
     BoostedTrees.fit(train, FEATURES, max_depth=2, learning_rate=0.8).save(spark, str(tmp_path))
     model = BoostedTrees.load(spark, str(tmp_path))
     curve = model.learning_curve(spark).toPandas()
-    assert curve["round_no"].tolist() == list(range(1, stopping_point(curve["holdout_loss"].tolist()) + 1))
+    assert curve["round_no"].tolist() == list(range(1, earliest_stop(curve["holdout_loss"].tolist()) + 1))
     assert curve.index[curve["is_best"]].tolist() == [curve["holdout_loss"].idxmin()]
     assert curve["train_loss"].is_monotonic_decreasing and model.trees.treeWeights == [0.8] * len(curve)
 
