@@ -20,7 +20,7 @@ from flightlens.operators.encoding import (
     fit_origin_day_volume,
     fit_target_encoding,
 )
-from flightlens.operators.imputation import TrainMedians
+from flightlens.operators.imputation import FilledWeather, TrainMedians
 from flightlens.operators.sampling import in_split
 from flightlens.primitives.medians import value_counts
 from flightlens.session import concurrently
@@ -44,14 +44,21 @@ class FeatureBuilder:
 
     @classmethod
     def fit(
-        cls, flights: DataFrame, baseline_only: bool = False, encoder: BaselineEncoder | None = None
+        cls,
+        flights: DataFrame,
+        baseline_only: bool = False,
+        encoder: BaselineEncoder | None = None,
+        weather: FilledWeather | None = None,
     ) -> FeatureBuilder:
-        """Fit on stored flights that have a ``split``. Several splits of one table can share an ``encoder``."""
+        """Fit on stored flights that have a ``split``. Several splits of one table can share an ``encoder``.
+
+        Flights that do not carry their weather yet are fitted as if ``weather`` had been attached.
+        """
         train = in_split(require_columns(flights, [LABEL, "split"], "the flights"), "train")
         gappy = available(flights, ["dep_hour", *([] if baseline_only else WEATHER_COLUMNS)])
         steps = [
             lambda: encoder or BaselineEncoder.fit(flights),
-            partial(_fit_medians, train, gappy),
+            partial(_fit_medians, train, gappy, weather),
             train.isEmpty,
         ]
         if not baseline_only:
@@ -59,7 +66,7 @@ class FeatureBuilder:
             steps.extend(partial(fit_target_encoding, train, name) for name in TARGET_ENCODINGS)
         encoder, medians, untrained, *keyed = concurrently(flights.sparkSession, steps)
 
-        offered = {"month", "day_of_week", "is_weekend", "route_freq", *gappy, *(step.name for step in keyed)}
+        offered = {"month", "day_of_week", "is_weekend", "route_freq", *medians.medians, *(step.name for step in keyed)}
         offered.update(f"{column}_code" for column in available(flights, CATEGORY_COLUMNS))
         names = [name for name in (BASELINE_FEATURES if baseline_only else ALL_FEATURES) if name in offered]
         dropped = names if untrained else medians.empty_columns
@@ -79,9 +86,10 @@ class FeatureBuilder:
         names = {"kept": self.kept, "dropped": self.dropped, "keyed": [step.name for step in self.keyed]}
         write_json(spark, f"{path}/features.json", names)
 
-    def transform(self, flights: DataFrame) -> DataFrame:
-        """Add every feature as a double. The kept ones are never null."""
-        built = self.medians.transform(self.encoder.transform(flights))
+    def transform(self, flights: DataFrame, weather: FilledWeather | None = None) -> DataFrame:
+        """Add every feature as a double, attaching ``weather`` if it is given. The kept ones are never null."""
+        coded = self.encoder.transform(flights)
+        built = self.medians.transform(weather.attach(coded, like=flights) if weather else coded)
         for step in self.keyed:
             built = step.transform(built, like=flights).drop("train_flights")
         values = {name: F.col(name) for name in self.kept} | {name: F.lit(None) for name in self.dropped}
@@ -103,9 +111,11 @@ def label_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _fit_medians(train: DataFrame, columns: Sequence[str]) -> TrainMedians:
+def _fit_medians(train: DataFrame, columns: Sequence[str], weather: FilledWeather | None) -> TrainMedians:
     """One end's weather is the same for a whole airport day, so flights are counted per reading before unpivoting."""
     ends = ([prefix + measure for measure in MEASURES] for prefix in END_PREFIXES.values())
     groups = filter(None, ([name for name in group if name in columns] for group in (["dep_hour"], *ends)))
     counts = [value_counts(train.groupBy(*group).count(), [], group, F.col("count")) for group in groups]
+    if weather and weather.columns:
+        counts, columns = [*counts, weather.value_counts(train)], [*columns, *weather.columns]
     return TrainMedians.from_counts(union_by_name(counts), columns) if counts else TrainMedians({})

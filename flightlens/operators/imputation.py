@@ -45,8 +45,35 @@ def enrich_with_weather(flights: DataFrame, weather: Lookup, within: Sequence[st
     This equals ``impute_month_median`` after ``attach_weather``, but finds the medians from flight counts
     per airport and day instead of from the wide joined table.
     """
-    fills = monthly_fills(measure(weather_value_counts(flights, weather, [*within, "month"])), within)
-    return _apply_fills(attach_weather(flights, weather), fills, attached_columns(weather), within)
+    return FilledWeather.fit(flights, weather, within).attach(flights)
+
+
+@dataclass(frozen=True)
+class FilledWeather:
+    """Airport weather with the ``monthly_fills`` that a set of flights gives its gaps."""
+
+    weather: Lookup
+    fills: DataFrame
+    within: Sequence[str] = ()
+
+    @classmethod
+    def fit(cls, flights: DataFrame, weather: Lookup, within: Sequence[str] = ()) -> FilledWeather:
+        counts = measure(weather_value_counts(flights, weather, [*within, "month"]))
+        return cls(weather, monthly_fills(counts, within), within)
+
+    @property
+    def columns(self) -> list[str]:
+        return attached_columns(self.weather)
+
+    def attach(self, flights: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add the filled weather at both ends; ``like`` is as in ``Lookup.attach``."""
+        return _apply_fills(attach_weather(flights, self.weather, like), self.fills, self.columns, self.within)
+
+    def value_counts(self, flights: DataFrame) -> DataFrame:
+        """``value_counts`` of what ``attach`` would give some of the fitted flights, without joining them."""
+        keys = [*self.within, "month"]
+        counts = shuffle_join(weather_value_counts(flights, self.weather, keys), self.fills, [*keys, "column_name"])
+        return counts.select("column_name", F.coalesce("value", "fill").alias("value"), "weight")
 
 
 @dataclass(frozen=True)

@@ -60,11 +60,11 @@ def weather_at(weather: Lookup, end: str) -> Lookup:
     )
 
 
-def attach_weather(flights: DataFrame, weather: Lookup) -> DataFrame:
+def attach_weather(flights: DataFrame, weather: Lookup, like: DataFrame | None = None) -> DataFrame:
     """Add the weather of the day of departure at both ends. No flight is lost or doubled; gaps stay null."""
     joined = flights
     for end in END_PREFIXES:
-        joined = weather_at(weather, end).attach(joined, like=flights)
+        joined = weather_at(weather, end).attach(joined, like=flights if like is None else like)
     return joined
 
 

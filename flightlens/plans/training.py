@@ -16,6 +16,7 @@ from flightlens.models.bundle import Classifier, ModelBundle, score_with_each
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.encoding import BaselineEncoder
 from flightlens.operators.features import FeatureBuilder
+from flightlens.operators.imputation import FilledWeather
 from flightlens.operators.sampling import in_split, time_split
 from flightlens.operators.weather import attach_weather
 from flightlens.primitives.lookup import Lookup
@@ -40,11 +41,15 @@ class FeatureTable:
         baseline_only: bool = False,
         encoder: BaselineEncoder | None = None,
         path: str | None = None,
+        weather: FilledWeather | None = None,
     ) -> FeatureTable:
-        """Build from stored flights that have a ``split``, and write to ``path`` or else to scratch."""
-        builder = FeatureBuilder.fit(flights, baseline_only, encoder)
+        """Build from stored flights that have a ``split``, and write to ``path`` or else to scratch.
+
+        With ``weather``, it is attached in the pass that writes the features, so no enriched copy has to be stored.
+        """
+        builder = FeatureBuilder.fit(flights, baseline_only, encoder, weather)
         features = [name for name in ALL_FEATURES if name in (*builder.kept, *builder.dropped)]
-        rows = builder.transform(flights).select("flight_id", "split", "origin", *features, LABEL)
+        rows = builder.transform(flights, weather).select("flight_id", "split", "origin", *features, LABEL)
         return cls(write_parquet(rows, path) if path else stage(rows), builder)
 
     @property

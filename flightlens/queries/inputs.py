@@ -11,7 +11,7 @@ from flightlens.functions.flights import OVER_15, LabelRule
 from flightlens.models.bundle import ModelBundle
 from flightlens.operators.cleaning import completed_flights, usable_plans
 from flightlens.operators.encoding import encode_airline
-from flightlens.operators.imputation import enrich_with_weather
+from flightlens.operators.imputation import FilledWeather, enrich_with_weather
 from flightlens.operators.sampling import time_split
 from flightlens.operators.sequences import timed_flights
 from flightlens.operators.weather import weather_lookup
@@ -58,13 +58,13 @@ def feed_weather(spark: SparkSession, data_dir: str) -> Lookup:
 
 def enriched_flights(spark: SparkSession, data_dir: str, rule: LabelRule = OVER_15) -> DataFrame:
     """What the models need of the clean flights, with the supplier's weather filled by monthly medians."""
-    steps = [lambda: staged_flights(spark, data_dir, rule=rule), lambda: feed_weather(spark, data_dir)]
-    return stage(enrich_with_weather(*concurrently(spark, steps)))
+    return stage(enrich_with_weather(*_flights_and_weather(spark, data_dir, rule)))
 
 
 def feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> FeatureTable:
     """All features of the enriched flights, learned from the flights before the cutoff."""
-    return FeatureTable.build(time_split(enriched_flights(spark, data_dir)), path=path)
+    stored, weather = _flights_and_weather(spark, data_dir, OVER_15)
+    return FeatureTable.build(time_split(stored), path=path, weather=FilledWeather.fit(stored, weather))
 
 
 def timetable_model(spark: SparkSession, data_dir: str, folder: str) -> ModelBundle:
@@ -78,3 +78,8 @@ def scored(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     if "airline_code" in details:
         outcomes = encode_airline(outcomes)
     return label_scores(read_table(spark, data_dir, "score_log"), outcomes, details)
+
+
+def _flights_and_weather(spark: SparkSession, data_dir: str, rule: LabelRule) -> tuple[DataFrame, Lookup]:
+    steps = [lambda: staged_flights(spark, data_dir, rule=rule), lambda: feed_weather(spark, data_dir)]
+    return tuple(concurrently(spark, steps))
