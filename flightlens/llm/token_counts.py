@@ -5,6 +5,7 @@ each distinct word of a batch is solved once. An Aho-Corasick automaton lists th
 Viterbi pass then carries the best score and its number of pieces to every position; it needs no back pointers.
 """
 
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -66,8 +67,13 @@ class UnigramCounter:
         self._scores = np.array(processor.get_score(ordinary))
         self._lengths = np.array([len(piece) for piece in pieces])
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        # Nearly every character is a piece. A table of those keeps the automaton's root, which it scans, narrow.
+        self._character_scores = np.full(sys.maxunicode + 1, -np.inf)
         for number, piece in enumerate(pieces):
-            self._automaton.add_word(piece, number)
+            if len(piece) == 1:
+                self._character_scores[ord(piece)] = self._scores[number]
+            else:
+                self._automaton.add_word(piece, number)
         self._automaton.make_automaton()
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -111,9 +117,11 @@ class UnigramCounter:
 
     def _lattice(self, line: str) -> tuple[np.ndarray, np.ndarray]:
         """Per character, the scores of the pieces that end there, longest first, and whether it is no piece itself."""
-        ends, found = np.fromiter(chain.from_iterable(self._automaton.iter(line)), np.int64).reshape(-1, 2).T
+        matches = self._automaton.iter(line) if len(self._automaton) else ()
+        ends, found = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
         scores = np.full((len(line), self._lengths[found].max(initial=1)), -np.inf)
         scores[ends, -self._lengths[found]] = self._scores[found]
+        scores[:, -1] = self._character_scores[code_points(line)]
         unknown = np.isinf(scores[:, -1])
         scores[unknown, -1] = self._scores.min() - _UNKNOWN_PENALTY
         return scores, unknown
