@@ -6,12 +6,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.models.layout import WEIGHT, with_vector
+from flightlens.models.newton import minimize_log_loss
 from flightlens.operators.scaling import LabelCounts, Scaler
 from flightlens.session import concurrently
 from flightlens.storage.files import read_json, write_json
@@ -19,8 +19,6 @@ from flightlens.storage.formats import small_table
 
 MAX_ITERATIONS = 1000
 
-_TOLERANCE = 1e-7
-
 
 def probability(log_odds: Column) -> Column:
     """The logistic function."""
@@ -42,17 +40,11 @@ class LogisticModel:
             train.sparkSession, [lambda: LabelCounts.of(train).require_both(), lambda: Scaler.fit(train, features)]
         )
         weight = counts.weight() if balanced else F.lit(1.0)
-        rows = with_vector(scaler.transform(train).withColumn(WEIGHT, weight), features)
-        # MLlib averages the loss over the weights, which add up to the number of flights.
-        fitted = LogisticRegression(
-            labelCol=LABEL,
-            weightCol=WEIGHT,
-            regParam=1 / counts.flights,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(rows)
-        return cls(scaler, dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+        values = [F.col(name).cast("double") for name in features]
+        rows = train.select(F.lit(0).alias("slot"), LABEL, weight.alias("weight"), *values)
+        means, deviations = (np.array([[of[name] for name in features]]) for of in (scaler.means, scaler.deviations))
+        *coefficients, intercept = minimize_log_loss(rows, means, deviations, MAX_ITERATIONS)[0].tolist()
+        return cls(scaler, dict(zip(features, coefficients)), intercept)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
