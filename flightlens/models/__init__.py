@@ -3,3 +3,10 @@
 Each has ``fit(train, features)``, ``score(frame)``, which adds the probability of delay as ``score``,
 ``save(spark, path)`` and ``load(spark, path)``.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
