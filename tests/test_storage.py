@@ -28,6 +28,12 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
         scan_csv(spark, str(tmp_path), ["absent"])
 
 
+def test_one_tasks_long_export_is_read_back_by_several(spark, tmp_path):
+    write_csv(spark.range(600_000, numPartitions=1), str(tmp_path))
+    parts = scan_csv(spark, str(tmp_path), multiline=True).selectExpr("input_file_name() AS part").groupBy("part")
+    assert sorted(row["count"] for row in parts.count().collect()) == [100_000, 250_000, 250_000]
+
+
 def test_partitions_keep_their_codes_and_are_replaced(spark, tmp_path):
     codes = ["AAA", "aaa", "AAA ", " ", "007", "7", "a/b=c%20", "é", "2020-01-01", "..", "", "é" * 300, "é" * 301, None]
     write_partitioned(small_table(spark, [(99, "stale")], "flight_id int, origin string"), str(tmp_path))
