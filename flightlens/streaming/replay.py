@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.frames import available
-from flightlens.session import concurrently
+from flightlens.session import concurrently, overridden
 from flightlens.storage.files import exists, make_folder, move, read_progress, write_json
 
 _ARRIVAL_TIMES = ("loaded_at", "scored_at")
@@ -27,7 +27,9 @@ def replay(job: Callable[..., DataFrame], tables: Sequence[DataFrame], folder: s
     inboxes = [make_folder(spark, f"{folder}/inbox-{index}") for index in range(len(tables))]
     packed = read_progress(spark, f"{folder}/replay/packed.json")
     if not packed:
-        concurrently(spark, [partial(_pack, table, path, deliveries) for table, path in zip(tables, parcels)])
+        # With a writer to spare, a task keeps one file open per delivery instead of sorting all its rows by delivery.
+        with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+            concurrently(spark, [partial(_pack, table, path, deliveries) for table, path in zip(tables, parcels)])
         write_json(spark, f"{folder}/replay/packed.json", {"deliveries": deliveries})
 
     for number in range(packed.get("deliveries", deliveries)):

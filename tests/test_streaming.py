@@ -144,3 +144,13 @@ def test_a_replay_takes_several_batches_and_adds_nothing_when_run_again(spark, f
     for _ in range(2):
         assert by_id(replay(flights.clean_arrivals, [raw], folder), "delayed") == [0] * 6
     assert rows(spark.read.parquet(f"{folder}/audit"), "batch_id", "kept") == [(0, 2), (1, 2), (2, 2)]
+
+
+def test_a_replay_deals_rows_into_deliveries_without_sorting_them(spark, folder):
+    history = spark._jsparkSession.sharedState().statusStore()
+    delivered = replay(lambda _, inbox, __: inbox, [spark.range(30, numPartitions=1)], folder)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = history.executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    for number in range(3):
+        assert by_id(spark.read.parquet(f"{delivered}/delivery-{number}"), "id", "id") == list(range(number, 30, 3))
