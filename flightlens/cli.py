@@ -38,8 +38,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
+        width = max(map(len, jobs())) + 2
         for name, job in jobs().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:{width}}{inspect.getdoc(job).splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")
