@@ -1,24 +1,22 @@
 """One logistic model per group, all fitted in the same few passes over the flights.
 
 MLlib fits one model at a time, which would scan the data once per group and iteration, and handing each group
-to one task would choke on the largest. Instead every task sums the loss, gradient and curvature of the rows
-it happens to hold, Spark adds those sums up per group, and each group takes one Newton step per pass.
+to one task would choke on the largest. Instead all groups take their Newton steps together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
-from flightlens.errors import TrainingDataError
 from flightlens.frames import all_columns, shuffle_join, union_by_name, unpivoted
 from flightlens.models.logistic import probability
+from flightlens.models.newton import minimize_log_loss
 from flightlens.operators.scaling import balanced_weight, centre_and_scale
 from flightlens.primitives.lookup import Lookup
 from flightlens.primitives.ordered import number_rows
@@ -30,7 +28,6 @@ from flightlens.storage.staging import checkpoint
 GROUPS_PER_BATCH = 1000
 
 _MAX_PASSES = 100
-_CONVERGED_STEP = 1e-3
 _SOLUTION = "slot bigint, coefficients array<double>, intercept double, slopes array<double>, offset double"
 
 
@@ -98,85 +95,10 @@ def _solve_batch(train: DataFrame, features: Sequence[str], groups: Lookup, firs
     _, means, deviations = map(np.array, zip(*sorted(batch.frame.select("slot", "means", "deviations").collect())))
     weight = balanced_weight(F.col("group_flights"), F.col("group_delayed"))
     flights = batch.attach(train, "inner").withColumns({"slot": F.col("slot") - first, "weight": weight})
-    blocks = checkpoint(_pack(flights.select("slot", LABEL, "weight", *features), means, deviations))
 
-    optimum = _minimize(blocks, groups=len(means), width=len(features) + 1)
+    optimum = minimize_log_loss(flights.select("slot", LABEL, "weight", *features), means, deviations, _MAX_PASSES)
     coefficients, intercepts = optimum[:, :-1], optimum[:, -1]
     slopes = coefficients / deviations
     offsets = intercepts - (slopes * means).sum(axis=1)
     columns = (first + np.arange(len(means)), coefficients, intercepts, slopes, offsets)
     return small_table(train.sparkSession, zip(*(column.tolist() for column in columns)), _SOLUTION)
-
-
-def _pack(flights: DataFrame, means: np.ndarray, deviations: np.ndarray) -> DataFrame:
-    """Each Arrow batch as one matrix per group: label, weight, scaled features and a 1 for the intercept.
-
-    Converting rows for Python costs far more than the arithmetic, so it is done once and not in every pass.
-    """
-
-    def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots, labels, weights, *values = (column.to_numpy() for column in batch.columns)
-            scaled = (np.column_stack(values) - means[slots]) / deviations[slots]
-            matrix = np.column_stack([labels, weights, scaled, np.ones(len(slots))])
-            present = np.unique(slots)
-            yield pa.record_batch({"slot": present, "block": [matrix[slots == slot].tobytes() for slot in present]})
-
-    return flights.mapInArrow(matrices, "slot bigint, block binary")
-
-
-def _minimize(blocks: DataFrame, groups: int, width: int) -> np.ndarray:
-    """Every group's optimal coefficients, intercept last.
-
-    A step that raises a group's loss is halved. A group that has converged takes no part in later passes.
-    """
-    penalized = np.append(np.ones(width - 1), 0.0)
-    accepted, step = np.zeros((groups, width)), np.zeros((groups, width))
-    lowest_loss, moving = np.full(groups, np.inf), np.ones(groups, bool)
-    for _ in range(_MAX_PASSES):
-        trial = accepted + step
-        sums = _derivative_sums(blocks.where(F.col("slot").isin(np.flatnonzero(moving).tolist())), trial)
-        loss = sums[:, 0] + (trial**2 @ penalized) / 2
-        gradient = sums[:, 1 : width + 1] + trial * penalized
-        curvature = sums[:, width + 1 :].reshape(groups, width, width) + np.diag(penalized)
-
-        improved = moving & (loss <= lowest_loss)
-        accepted[improved], lowest_loss[improved] = trial[improved], loss[improved]
-        step[improved] = -np.linalg.solve(curvature[improved], gradient[improved, :, None])[..., 0]
-        step[moving & ~improved] /= 2
-        moving = np.abs(step).max(axis=1) >= _CONVERGED_STEP
-        if not moving.any():
-            return accepted + step
-    raise TrainingDataError(f"The per-group logistic models did not converge in {_MAX_PASSES} passes")
-
-
-def _derivative_sums(blocks: DataFrame, coefficients: np.ndarray) -> np.ndarray:
-    """One pass: per group, the weighted log loss, its gradient and its flattened matrix of second derivatives."""
-    groups, width = coefficients.shape
-    shape = (groups, 1 + width + width * width)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            for slot, block in zip(batch["slot"].to_pylist(), batch["block"].to_pylist()):
-                matrix = np.frombuffer(block).reshape(-1, 2 + width)
-                y, w, x = matrix[:, 0], matrix[:, 1], matrix[:, 2:]
-                margin = x @ coefficients[slot]
-                softplus = np.logaddexp(0, margin)
-                p = np.exp(margin - softplus)
-                loss, gradient = w @ (softplus - y * margin), (w * (p - y)) @ x
-                curvature = (x.T * (w * p * (1 - p))) @ x
-                sums[slot] += np.concatenate([[loss], gradient, curvature.ravel()])
-        slots = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch({"slot": slots, "sums": pa.array([row.tobytes() for row in sums[slots]], pa.binary())})
-
-    def add_up(partials: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(packed.as_py()) for packed in partials["sums"])
-        return pa.table({"slot": partials["slot"][:1], "sums": [total.tobytes()]})
-
-    packed_rows = "slot bigint, sums binary"
-    totals = blocks.mapInArrow(partial_sums, packed_rows).groupBy("slot").applyInArrow(add_up, packed_rows)
-    sums = np.zeros(shape)
-    for slot, packed in totals.collect():
-        sums[slot] = np.frombuffer(packed)
-    return sums

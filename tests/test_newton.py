@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from flightlens.errors import TrainingDataError
+from flightlens.models import grouped
 from flightlens.models.logistic import LogisticModel
-from flightlens.storage.staging import stage
+from flightlens.storage.staging import checkpoint, stage
 from tests.support import ExactLogistic, by_id
 
 FEATURES = ["tavg", "tmin", "tmax", "prcp"]
@@ -36,3 +37,14 @@ def test_a_feature_that_is_not_a_number_is_refused(correlated):
     train = correlated[0].selectExpr("delayed", "if(flight_id = 7, double('nan'), tavg) AS tavg")
     with pytest.raises(TrainingDataError, match="finite features"):
         LogisticModel.fit(train, ["tavg"])
+
+
+def test_group_fits_checkpoint_no_copy_of_the_flights(correlated, monkeypatch):
+    train, flights = correlated
+    stored = []
+    monkeypatch.setattr(grouped, "checkpoint", lambda frame: stored.append(checkpoint(frame)) or stored[-1])
+    model = grouped.GroupedLogistic.fit(train, FEATURES, "airline")
+    assert sum(frame.toArrow().nbytes for frame in stored) < len(flights)
+    for airline, own in flights.groupby("airline"):
+        scores = by_id(model.score(train.where(f"airline = {airline}")), "score")
+        assert scores == pytest.approx(list(ExactLogistic(own, FEATURES).score(own)), abs=1e-5)
