@@ -58,3 +58,20 @@ def test_trees_saved_by_mllib_load_and_predict_alike(spark, train, tmp_path):
     saved.save(f"{tmp_path}/trees")
     loaded = train.withColumn("prediction", TreeSum.load(spark, f"{tmp_path}/trees").prediction(spark, FEATURES))
     assert by_id(loaded, "prediction") == pytest.approx(by_id(saved.transform(rows), "prediction"))
+
+
+def test_bin_sums_stay_exact_when_a_bin_outgrows_a_run():
+    flights = 3 * boosting._RUN_FLIGHTS + 5
+    matrix = np.zeros((3, flights), np.uint8)
+    matrix[0, :2], matrix[1], matrix[2, -1] = 1, 1, 1
+    sums = boosting._bin_sums([2], boosting.seedling(), [0], (matrix, np.zeros(flights)))
+    assert sums.tolist() == np.outer([1, 0.25, 0.5], [flights - 3, 2]).tolist()
+
+
+def test_a_model_does_not_depend_on_how_tasks_and_blocks_share_the_flights(train, monkeypatch):
+    expected = boosting.BoostedTrees.fit(train, FEATURES, max_trees=2, max_depth=2).trees.members
+    monkeypatch.setattr(boosting, "training_tasks", lambda *_: 5)
+    monkeypatch.setattr(boosting, "_SUMS_PER_REDUCER", 2)
+    monkeypatch.setattr(boosting, "_ROWS_PER_BLOCK", 250)
+    found = boosting.BoostedTrees.fit(train, FEATURES, max_trees=2, max_depth=2).trees.members
+    assert [tree.tolist() for tree in found] == [tree.tolist() for tree in expected]
