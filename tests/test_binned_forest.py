@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from flightlens.models import forest
 from flightlens.models.forest import Forest
+from flightlens.models.trees import seedling
 
 FEATURES = [f"feature_{number}" for number in range(4)]
 
@@ -20,3 +22,13 @@ def test_every_level_of_a_tree_counts_the_same_resample_of_all_flights(spark):
         assert np.allclose(parents["weight"], left["weight"] + right["weight"])
         before, *after = (nodes["weight"] * nodes["value"] * (1 - nodes["value"]) for nodes in (parents, left, right))
         assert np.allclose(parents["gain"] * parents["weight"], before - sum(after))
+
+
+def test_a_tally_counts_the_seeded_resample_however_the_blocks_are_cut():
+    matrix = np.random.default_rng(2).integers([[32], [32], [2]], size=(3, 1001)).astype(np.uint8)
+    copies = forest._COPIES[np.random.default_rng([42, 7, 1, 0]).integers(1 << 16, size=1001, dtype=np.uint16)]
+    expected = np.bincount(matrix[1] + 32 * matrix[2], copies, 64)
+    for blocks in ([matrix], np.split(matrix, [400, 1000], axis=1)):
+        ((_, (filled, counts)),) = forest._tally({7: seedling()}, {7: np.array([[1]])}, 42, 0, blocks)
+        assert np.unpackbits(filled).tolist() == (expected > 0).tolist()
+        assert counts.tolist() == expected[expected > 0].tolist()
