@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flightlens.columns import LABEL
 from flightlens.frames import all_columns, shuffle_join, union_by_name, unpivoted
 from flightlens.models.logistic import probability
+from flightlens.models.matrices import as_arrays
 from flightlens.models.newton import minimize_log_loss
 from flightlens.operators.scaling import balanced_weight, centre_and_scale
 from flightlens.primitives.lookup import Lookup
@@ -96,7 +97,11 @@ def _solve_batch(train: DataFrame, features: Sequence[str], groups: Lookup, firs
     weight = balanced_weight(F.col("group_flights"), F.col("group_delayed"))
     flights = batch.attach(train, "inner").withColumns({"slot": F.col("slot") - first, "weight": weight})
 
-    optimum = minimize_log_loss(flights.select("slot", LABEL, "weight", *features), means, deviations, _MAX_PASSES)
+    def rows_of(slots: list[int]) -> DataFrame:
+        values = [F.col(name).alias(f"feature_{place}") for place, name in enumerate(features)]
+        return as_arrays(flights.where(F.col("slot").isin(slots)).select("slot", LABEL, "weight", *values))
+
+    optimum = minimize_log_loss(rows_of, means, deviations, _MAX_PASSES)
     coefficients, intercepts = optimum[:, :-1], optimum[:, -1]
     slopes = coefficients / deviations
     offsets = intercepts - (slopes * means).sum(axis=1)

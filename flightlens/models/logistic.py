@@ -6,16 +6,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.columns import LABEL
+from flightlens.models.matrices import centres_and_scales, stage_blocks
 from flightlens.models.newton import minimize_log_loss
 from flightlens.operators.scaling import LabelCounts, Scaler
-from flightlens.session import concurrently
 from flightlens.storage.files import read_json, write_json
 from flightlens.storage.formats import small_table
+from flightlens.storage.workspace import scratch_scope
 
 MAX_ITERATIONS = 1000
 
@@ -36,14 +36,15 @@ class LogisticModel:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], balanced: bool = True) -> LogisticModel:
         """Minimize the weighted sum of log losses plus half the sum of squared coefficients."""
-        counts, scaler = concurrently(
-            train.sparkSession, [lambda: LabelCounts.of(train).require_both(), lambda: Scaler.fit(train, features)]
-        )
+        counts = LabelCounts.of(train).require_both()
         weight = counts.weight() if balanced else F.lit(1.0)
-        values = [F.col(name).cast("double") for name in features]
-        rows = train.select(F.lit(0).alias("slot"), LABEL, weight.alias("weight"), *values)
-        means, deviations = (np.array([[of[name] for name in features]]) for of in (scaler.means, scaler.deviations))
-        *coefficients, intercept = minimize_log_loss(rows, means, deviations, MAX_ITERATIONS)[0].tolist()
+        values = [F.col(name).alias(f"feature_{place}") for place, name in enumerate(features)]
+        with scratch_scope(train.sparkSession):
+            blocks = stage_blocks(train.select(F.lit(0).alias("slot"), LABEL, weight.alias("weight"), *values))
+            means, deviations = (of[None, 3:] for of in centres_and_scales(blocks))
+            (optimum,) = minimize_log_loss(lambda _: blocks, means, deviations, MAX_ITERATIONS)
+        scaler = Scaler(*(dict(zip(features, of[0].tolist())) for of in (means, deviations)))
+        *coefficients, intercept = optimum.tolist()
         return cls(scaler, dict(zip(features, coefficients)), intercept)
 
     @classmethod

@@ -1,12 +1,22 @@
 """Handing numeric columns to NumPy inside tasks. A matrix has one row per column and one entry in it per flight."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyarrow import parquet
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.storage.workspace import scratch_folder
+
+# A block is a large value, so pages and row groups must be able to end after any one of them.
+_BLOCK_FILES = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def number_array(names: Sequence[str]) -> Column:
     """The columns as one array of doubles, which Spark hands to Python twice as fast as the columns themselves."""
@@ -16,3 +26,58 @@ def number_array(names: Sequence[str]) -> Column:
 def as_matrix(arrays: pa.Array) -> np.ndarray:
     """A batch of ``number_array`` values as a matrix. A null becomes NaN."""
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1).T
+
+
+def stage_blocks(rows: DataFrame) -> DataFrame:
+    """Write numeric columns to scratch as compressed blocks of flights, for work that makes several passes over them.
+
+    Handing values to Python one by one costs several times as much as a pass's arithmetic. It is then paid only once.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in matrices(batches):
+            sink, columns = pa.BufferOutputStream(), {str(place): own for place, own in enumerate(matrix.copy())}
+            parquet.write_table(pa.table(columns), sink, compression="none", write_statistics=False)
+            yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+    folder = scratch_folder(rows.sparkSession)
+    blocks = as_arrays(rows).mapInArrow(pack, "block binary")
+    blocks.write.options(**_BLOCK_FILES).parquet(folder)
+    return rows.sparkSession.read.schema(blocks.schema).parquet(folder)
+
+
+def as_arrays(rows: DataFrame) -> DataFrame:
+    """Each flight's columns as one array."""
+    return rows.select(number_array(rows.columns).alias("values"))
+
+
+def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """One matrix after another, from a task's batches of ``as_arrays`` or of ``stage_blocks``."""
+    for batch in batches:
+        if "values" in batch.schema.names:
+            yield as_matrix(batch["values"])
+            continue
+        for block in batch["block"]:
+            table = parquet.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False)
+            yield np.array([column.to_numpy() for column in table.columns])
+
+
+def centres_and_scales(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ``centre_and_scale`` of every column of staged blocks, pooled from those of the blocks."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in matrices(batches):
+            sizes = {"position": np.arange(len(matrix)), "n": np.full(len(matrix), matrix.shape[1])}
+            ranges = {"low": matrix.min(axis=1), "high": matrix.max(axis=1)}
+            yield pa.record_batch(sizes | ranges | {"mean": matrix.mean(axis=1), "variance": matrix.var(axis=1)})
+
+    def pool(ours: tuple, theirs: tuple) -> tuple:
+        (n, low, high, mean, variance), (more, other_low, other_high, other_mean, other_variance) = ours, theirs
+        share, gap = more / (n + more), other_mean - mean
+        variance += share * (other_variance - variance + (1 - share) * gap * gap)
+        return n + more, min(low, other_low), max(high, other_high), mean + share * gap, variance
+
+    fields = "position bigint, n bigint, low double, high double, mean double, variance double"
+    summaries = blocks.mapInArrow(summarize, fields).rdd.map(lambda row: (row[0], row[1:]))
+    _, low, high, mean, variance = np.array([own for _, own in sorted(summaries.reduceByKey(pool).collect())]).T
+    return np.where(low == high, low, mean), np.where(low == high, 1.0, np.sqrt(variance))

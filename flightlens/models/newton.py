@@ -1,28 +1,30 @@
 """Penalized logistic fits by Newton's method, for one group of flights or for many at once.
 
 Every task sums the loss, gradient and curvature of the rows that stream through it, Spark adds those sums up per
-group, and each group takes one step per pass. A handful of passes reach the optimum, so they read the stored table:
+group, and each group takes one step per pass. A handful of passes reach the optimum, so they read stored rows:
 nothing is cached, and a task holds one Arrow batch at a time however many flights there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightlens.errors import TrainingDataError
+from flightlens.models.matrices import matrices
 
 _CONVERGED_STEP = 1e-3
 
 
-def minimize_log_loss(rows: DataFrame, means: np.ndarray, deviations: np.ndarray, max_passes: int) -> np.ndarray:
+def minimize_log_loss(
+    rows_of: Callable[[list[int]], DataFrame], means: np.ndarray, deviations: np.ndarray, max_passes: int
+) -> np.ndarray:
     """Every group's optimal coefficients on its scaled features, intercept last.
 
-    The columns of ``rows`` are ``slot``, the label, the weight and then the features. A slot is a group's row in
-    ``means`` and ``deviations``. A step that raises a group's loss is halved. A group that has converged takes no
-    part in later passes.
+    A slot is a group's row in ``means`` and ``deviations``. ``rows_of`` gives the flights of some slots, in a form that
+    ``matrices`` reads: the slot, the label, the weight and then the features. A step that raises a group's loss is
+    halved. A group that has converged takes no part in later passes.
     """
     groups, width = len(means), means.shape[1] + 1
     penalized = np.append(np.ones(width - 1), 0.0)
@@ -30,8 +32,7 @@ def minimize_log_loss(rows: DataFrame, means: np.ndarray, deviations: np.ndarray
     lowest_loss, moving = np.full(groups, np.inf), np.ones(groups, bool)
     for _ in range(max_passes):
         trial = accepted + step
-        unsettled = rows.where(F.col("slot").isin(np.flatnonzero(moving).tolist()))
-        sums = _derivative_sums(unsettled, means, deviations, trial)
+        sums = _derivative_sums(rows_of(np.flatnonzero(moving).tolist()), means, deviations, trial)
         loss = sums[:, 0] + (trial**2 @ penalized) / 2
         gradient = sums[:, 1 : width + 1] + trial * penalized
         curvature = sums[:, width + 1 :].reshape(groups, width, width) + np.diag(penalized)
@@ -55,8 +56,9 @@ def _derivative_sums(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in batches:
-            columns = np.array([column.to_numpy() for column in batch.sort_by("slot").columns], float)
+        for columns in matrices(batches):
+            if groups > 1:
+                columns = columns[:, columns[0].argsort(kind="stable")]
             slots, starts = np.unique(columns[0].astype(int), return_index=True)
             for slot, own in zip(slots, np.split(columns, starts[1:], axis=1)):
                 y, w, x = own[1], own[2], np.ones((width, own.shape[1]))

@@ -1,12 +1,14 @@
-"""Logistic fits on made-up flights: at the optimum after a few passes, without a copy of the rows."""
+"""Logistic fits on made-up flights: at the optimum after a few passes, without caching the rows."""
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.errors import TrainingDataError
 from flightlens.models import grouped
 from flightlens.models.logistic import LogisticModel
+from flightlens.operators.scaling import Scaler
 from flightlens.storage.staging import checkpoint, stage
 from tests.support import ExactLogistic, by_id
 
@@ -48,3 +50,15 @@ def test_group_fits_checkpoint_no_copy_of_the_flights(correlated, monkeypatch):
     for airline, own in flights.groupby("airline"):
         scores = by_id(model.score(train.where(f"airline = {airline}")), "score")
         assert scores == pytest.approx(list(ExactLogistic(own, FEATURES).score(own)), abs=1e-5)
+
+
+def test_a_fit_computes_each_flights_features_once_and_scales_them_as_the_scaler_does(spark, correlated):
+    train, flights = correlated
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value + 1e6, "double")
+    train, features = train.withColumns({"tavg": counted("tavg"), "snow": F.lit(0.1)}), [*FEATURES, "snow"]
+    scaler = LogisticModel.fit(train, features).scaler
+    assert computed.value == len(flights)
+    expected = Scaler.fit(train, features)
+    assert scaler.means == pytest.approx(expected.means, rel=1e-9)
+    assert scaler.deviations == pytest.approx(expected.deviations, rel=1e-9)
