@@ -16,7 +16,7 @@ from flightlens.models.bundle import ModelBundle, score_with_each
 from flightlens.models.grouped import GroupedLogistic
 from flightlens.models.logistic import LogisticModel
 from flightlens.operators.encoding import BaselineEncoder
-from flightlens.operators.imputation import enrich_with_weather
+from flightlens.operators.imputation import FilledWeather, enrich_with_weather
 from flightlens.operators.sampling import time_split
 from flightlens.operators.scaling import LabelCounts
 from flightlens.plans.cleaning import store_clean_flights
@@ -52,18 +52,21 @@ def feature_set_ablation(table: FeatureTable) -> DataFrame:
     )
 
 
-def rolling_backtest(enriched: DataFrame, cutoffs: Sequence[date] = BACKTEST_CUTOFFS) -> DataFrame:
+def rolling_backtest(
+    flights: DataFrame, cutoffs: Sequence[date] = BACKTEST_CUTOFFS, weather: FilledWeather | None = None
+) -> DataFrame:
     """Per cutoff, a logistic model trained on all earlier flights and tested on the month that follows.
 
     Medians, congestion and target encodings are learned anew at each cutoff. The areas are null where
-    there is nothing to learn from or to test on.
+    there is nothing to learn from or to test on. Flights that do not carry their weather yet get it from ``weather``.
+    The features go straight into the fit's own blocks, so no feature table is stored per cutoff.
     """
-    spark = enriched.sparkSession
-    encoder = BaselineEncoder.fit(enriched)
+    spark = flights.sparkSession
+    encoder = BaselineEncoder.fit(flights)
 
     def study(cutoff: date) -> tuple:
-        known = enriched.where(F.col("flight_date") < F.add_months(F.lit(cutoff), 1))
-        return cutoff, *_logistic_outcome(FeatureTable.build(time_split(known, cutoff), encoder=encoder))
+        known = time_split(flights.where(F.col("flight_date") < F.add_months(F.lit(cutoff), 1)), cutoff)
+        return cutoff, *_logistic_outcome(FeatureTable.build(known, encoder=encoder, weather=weather, staged=False))
 
     rows = concurrently(spark, [partial(study, cutoff) for cutoff in cutoffs])
     return small_table(spark, rows, f"cutoff date, {_OUTCOME}").drop("train_positives")

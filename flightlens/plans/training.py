@@ -42,15 +42,19 @@ class FeatureTable:
         encoder: BaselineEncoder | None = None,
         path: str | None = None,
         weather: FilledWeather | None = None,
+        staged: bool = True,
     ) -> FeatureTable:
         """Build from stored flights that have a ``split``, and write to ``path`` or else to scratch.
 
         With ``weather``, it is attached in the pass that writes the features, so no enriched copy has to be stored.
+        A table that is read only once or twice need not be ``staged``; each read then computes its rows.
         """
         builder = FeatureBuilder.fit(flights, baseline_only, encoder, weather)
         features = [name for name in ALL_FEATURES if name in (*builder.kept, *builder.dropped)]
         rows = builder.transform(flights, weather).select("flight_id", "split", "origin", *features, LABEL)
-        return cls(write_parquet(rows, path) if path else stage(rows), builder)
+        if path:
+            return cls(write_parquet(rows, path), builder)
+        return cls(stage(rows) if staged else rows, builder)
 
     @property
     def train(self) -> DataFrame:

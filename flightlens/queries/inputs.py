@@ -61,10 +61,16 @@ def enriched_flights(spark: SparkSession, data_dir: str, rule: LabelRule = OVER_
     return stage(enrich_with_weather(*_flights_and_weather(spark, data_dir, rule)))
 
 
+def flights_and_filled_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FilledWeather]:
+    """The two parts of ``enriched_flights``, for jobs that attach the weather as they build features."""
+    stored, weather = _flights_and_weather(spark, data_dir, OVER_15)
+    return stored, FilledWeather.fit(stored, weather)
+
+
 def feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> FeatureTable:
     """All features of the enriched flights, learned from the flights before the cutoff."""
-    stored, weather = _flights_and_weather(spark, data_dir, OVER_15)
-    return FeatureTable.build(time_split(stored), path=path, weather=FilledWeather.fit(stored, weather))
+    stored, weather = flights_and_filled_weather(spark, data_dir)
+    return FeatureTable.build(time_split(stored), path=path, weather=weather)
 
 
 def timetable_model(spark: SparkSession, data_dir: str, folder: str) -> ModelBundle:

@@ -105,7 +105,8 @@ def feature_set_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the past and test on the next month at four cutoffs, to see if the logistic model holds up."""
-    return comparisons.rolling_backtest(inputs.enriched_flights(spark, data_dir))
+    flights, weather = inputs.flights_and_filled_weather(spark, data_dir)
+    return comparisons.rolling_backtest(flights, weather=weather)
 
 
 def label_rule_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
