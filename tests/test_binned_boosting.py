@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightlens.models import boosting
 from flightlens.models.binning import fit_cuts
 from flightlens.models.layout import with_vector
-from flightlens.models.trees import TreeSum
+from flightlens.models.trees import TreeSum, best_splits
 from flightlens.operators.sampling import stratified_draw
 from flightlens.storage.staging import stage
 from tests.support import by_id
@@ -75,3 +75,29 @@ def test_a_model_does_not_depend_on_how_tasks_and_blocks_share_the_flights(train
     monkeypatch.setattr(boosting, "_ROWS_PER_BLOCK", 250)
     found = boosting.BoostedTrees.fit(train, FEATURES, max_trees=2, max_depth=2).trees.members
     assert [tree.tolist() for tree in found] == [tree.tolist() for tree in expected]
+
+
+def test_a_stream_of_blocks_has_the_sums_of_all_its_flights():
+    chance, flights = np.random.default_rng(4), 3 * boosting._RUN_FLIGHTS + 5
+    matrix = chance.integers([[1], [9], [2], [2]], size=(4, flights)).astype(np.uint8)
+    parts = (np.split(values, [7, 40_000, 40_001], axis=-1) for values in (matrix, np.zeros(flights)))
+    blocks = zip(*parts)
+    sums = boosting._root_sums([1, 9], next(blocks), blocks)
+
+    *features, labels, _ = matrix[:, matrix[-1] == 0]
+    amounts = (np.ones(len(labels)), np.full(len(labels), 0.25), labels - 0.5)
+    expected = [np.concatenate([np.bincount(own, amount) for own in features]).tolist() for amount in amounts]
+    assert sums[:, :-2].tolist() == expected
+    assert sums[:2, -2:] == pytest.approx(np.outer([1, np.log(2)], np.bincount(matrix[-1])))
+
+
+def test_features_searched_end_to_end_split_as_when_searched_one_by_one():
+    chance, bins, leaves, flights = np.random.default_rng(5), [1, 40, 3, 17], 11, 900
+    leaf = np.append(chance.integers(leaves - 1, size=flights - 1), leaves - 1)
+    amounts = [np.ones(flights), chance.integers(1, 16, flights) / 64, chance.integers(-63, 64, flights) / 64]
+    apart = np.zeros((3, leaves, len(bins), max(bins)))
+    for feature, count in enumerate(bins):
+        np.add.at(apart, (slice(None), leaf, feature, chance.integers(count, size=flights)), amounts)
+    joined = np.concatenate([apart[:, :, feature, :count] for feature, count in enumerate(bins)], axis=-1)
+    expected = best_splits(apart, np.indices((leaves, len(bins)))[1], 20)
+    assert boosting._search(bins, joined, 20).tolist() == expected.tolist()
