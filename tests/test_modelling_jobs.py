@@ -4,9 +4,21 @@ from threading import Barrier
 
 import pytest
 
+from flightlens.functions.flights import LabelRule
 from flightlens.models.forest import BASELINE_TREES, WEATHER_TREES, Forest
-from flightlens.queries import modelling
+from flightlens.operators.sampling import stratified_split
+from flightlens.plans import experiments
+from flightlens.plans.training import FeatureTable
+from flightlens.queries import inputs, modelling
+from flightlens.storage.staging import stage
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import rows
+
+RULE = LabelRule(15, inclusive=True)
+
+
+class ReadyToTrain(Exception):
+    """Ends an experiment where training would start, and carries its feature table."""
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +38,38 @@ def test_both_forests_grow_side_by_side_and_keep_their_names(spark, data_dir, mo
     found = modelling.forest_feature_importance(spark, data_dir).toPandas()
     expected = {"baseline": asked[BASELINE_TREES], "weather": asked[WEATHER_TREES]}
     assert found.groupby("feature_set")["feature"].apply(sorted).to_dict() == expected
+
+
+@pytest.fixture(scope="module")
+def enriched(spark, data_dir):
+    return inputs.enriched_flights(spark, data_dir, RULE)
+
+
+@pytest.fixture(scope="module")
+def stratified(enriched):
+    return FeatureTable.build(stratified_split(enriched))
+
+
+@pytest.fixture
+def assert_builds_directly(spark, data_dir, monkeypatch):
+    """Checks that an experiment trains on the expected features without storing flights that carry weather."""
+
+    def stop(table, *_):
+        raise ReadyToTrain(table)
+
+    def check(experiment, expected):
+        stored = []
+        monkeypatch.setattr(experiments, "train_and_save", stop)
+        monkeypatch.setattr(inputs, "stage", lambda frame: stored.extend(frame.columns) or stage(frame))
+        with pytest.raises(ReadyToTrain) as ready:
+            experiment(spark, data_dir, rule=RULE)
+        (table,) = ready.value.args
+        assert "flight_id" in stored and "tavg" not in stored
+        assert "tavg" in table.builder.kept and table.builder.kept == expected.builder.kept
+        assert rows(table.rows) == rows(expected.rows)
+
+    return check
+
+
+def test_the_group_experiment_stores_no_enriched_copy(assert_builds_directly, stratified):
+    assert_builds_directly(modelling.per_group_experiment, stratified)
