@@ -6,7 +6,7 @@ import pytest
 
 from flightlens.functions.flights import LabelRule
 from flightlens.models.forest import BASELINE_TREES, WEATHER_TREES, Forest
-from flightlens.operators.sampling import stratified_split
+from flightlens.operators.sampling import stratified_split, time_split
 from flightlens.plans import experiments
 from flightlens.plans.training import FeatureTable
 from flightlens.queries import inputs, modelling
@@ -73,3 +73,7 @@ def assert_builds_directly(spark, data_dir, monkeypatch):
 
 def test_the_group_experiment_stores_no_enriched_copy(assert_builds_directly, stratified):
     assert_builds_directly(modelling.per_group_experiment, stratified)
+
+
+def test_the_time_split_experiment_stores_no_enriched_copy(assert_builds_directly, enriched):
+    assert_builds_directly(modelling.time_split_experiment, FeatureTable.build(time_split(enriched)))
