@@ -77,3 +77,7 @@ def test_the_group_experiment_stores_no_enriched_copy(assert_builds_directly, st
 
 def test_the_time_split_experiment_stores_no_enriched_copy(assert_builds_directly, enriched):
     assert_builds_directly(modelling.time_split_experiment, FeatureTable.build(time_split(enriched)))
+
+
+def test_the_weather_experiment_stores_no_enriched_copy(assert_builds_directly, stratified):
+    assert_builds_directly(modelling.weather_experiment, stratified)
