@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightlens.columns import LABEL
 from flightlens.frames import all_columns, shuffle_join, union_by_name, unpivoted
 from flightlens.models.logistic import probability
-from flightlens.models.matrices import as_arrays
+from flightlens.models.matrices import stage_blocks
 from flightlens.models.newton import minimize_log_loss
 from flightlens.operators.scaling import balanced_weight, centre_and_scale
 from flightlens.primitives.lookup import Lookup
@@ -24,6 +24,7 @@ from flightlens.primitives.ordered import number_rows
 from flightlens.storage.files import read_json, write_json
 from flightlens.storage.formats import small_table
 from flightlens.storage.staging import checkpoint
+from flightlens.storage.workspace import scratch_scope
 
 # Groups are solved in batches of this many, which bounds what is collected in a pass to a few megabytes.
 GROUPS_PER_BATCH = 1000
@@ -96,12 +97,10 @@ def _solve_batch(train: DataFrame, features: Sequence[str], groups: Lookup, firs
     _, means, deviations = map(np.array, zip(*sorted(batch.frame.select("slot", "means", "deviations").collect())))
     weight = balanced_weight(F.col("group_flights"), F.col("group_delayed"))
     flights = batch.attach(train, "inner").withColumns({"slot": F.col("slot") - first, "weight": weight})
-
-    def rows_of(slots: list[int]) -> DataFrame:
-        values = [F.col(name).alias(f"feature_{place}") for place, name in enumerate(features)]
-        return as_arrays(flights.where(F.col("slot").isin(slots)).select("slot", LABEL, "weight", *values))
-
-    optimum = minimize_log_loss(rows_of, means, deviations, _MAX_PASSES)
+    values = [F.col(name).alias(f"feature_{place}") for place, name in enumerate(features)]
+    with scratch_scope(train.sparkSession):
+        blocks = stage_blocks(flights.select("slot", LABEL, "weight", *values))
+        optimum = minimize_log_loss(blocks, means, deviations, _MAX_PASSES)
     coefficients, intercepts = optimum[:, :-1], optimum[:, -1]
     slopes = coefficients / deviations
     offsets = intercepts - (slopes * means).sum(axis=1)

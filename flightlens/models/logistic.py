@@ -42,7 +42,7 @@ class LogisticModel:
         with scratch_scope(train.sparkSession):
             blocks = stage_blocks(train.select(F.lit(0).alias("slot"), LABEL, weight.alias("weight"), *values))
             means, deviations = (of[None, 3:] for of in centres_and_scales(blocks))
-            (optimum,) = minimize_log_loss(lambda _: blocks, means, deviations, MAX_ITERATIONS)
+            (optimum,) = minimize_log_loss(blocks, means, deviations, MAX_ITERATIONS)
         scaler = Scaler(*(dict(zip(features, of[0].tolist())) for of in (means, deviations)))
         *coefficients, intercept = optimum.tolist()
         return cls(scaler, dict(zip(features, coefficients)), intercept)

@@ -5,7 +5,7 @@ group, and each group takes one step per pass. A handful of passes reach the opt
 nothing is cached, and a task holds one Arrow batch at a time however many flights there are.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,12 @@ from flightlens.models.matrices import matrices
 _CONVERGED_STEP = 1e-3
 
 
-def minimize_log_loss(
-    rows_of: Callable[[list[int]], DataFrame], means: np.ndarray, deviations: np.ndarray, max_passes: int
-) -> np.ndarray:
+def minimize_log_loss(rows: DataFrame, means: np.ndarray, deviations: np.ndarray, max_passes: int) -> np.ndarray:
     """Every group's optimal coefficients on its scaled features, intercept last.
 
-    A slot is a group's row in ``means`` and ``deviations``. ``rows_of`` gives the flights of some slots, in a form that
-    ``matrices`` reads: the slot, the label, the weight and then the features. A step that raises a group's loss is
-    halved. A group that has converged takes no part in later passes.
+    A slot is a group's row in ``means`` and ``deviations``. ``rows`` are the flights in a form that ``matrices``
+    reads: the slot, the label, the weight and then the features. A step that raises a group's loss is halved. A group
+    that has converged takes no part in later passes.
     """
     groups, width = len(means), means.shape[1] + 1
     penalized = np.append(np.ones(width - 1), 0.0)
@@ -32,7 +30,7 @@ def minimize_log_loss(
     lowest_loss, moving = np.full(groups, np.inf), np.ones(groups, bool)
     for _ in range(max_passes):
         trial = accepted + step
-        sums = _derivative_sums(rows_of(np.flatnonzero(moving).tolist()), means, deviations, trial)
+        sums = _derivative_sums(rows, moving, means, deviations, trial)
         loss = sums[:, 0] + (trial**2 @ penalized) / 2
         gradient = sums[:, 1 : width + 1] + trial * penalized
         curvature = sums[:, width + 1 :].reshape(groups, width, width) + np.diag(penalized)
@@ -48,9 +46,9 @@ def minimize_log_loss(
 
 
 def _derivative_sums(
-    rows: DataFrame, means: np.ndarray, deviations: np.ndarray, coefficients: np.ndarray
+    rows: DataFrame, moving: np.ndarray, means: np.ndarray, deviations: np.ndarray, coefficients: np.ndarray
 ) -> np.ndarray:
-    """One pass: per group, the weighted log loss, its gradient and its flattened matrix of second derivatives."""
+    """One pass: per ``moving`` group, the weighted log loss, its gradient and its flattened second derivatives."""
     groups, width = coefficients.shape
     shape = (groups, 1 + width + width * width)
 
@@ -58,7 +56,8 @@ def _derivative_sums(
         sums = np.zeros(shape)
         for columns in matrices(batches):
             if groups > 1:
-                columns = columns[:, columns[0].argsort(kind="stable")]
+                wanted = np.flatnonzero(moving[columns[0].astype(int)])
+                columns = columns.take(wanted[columns[0, wanted].argsort(kind="stable")], axis=1)
             slots, starts = np.unique(columns[0].astype(int), return_index=True)
             for slot, own in zip(slots, np.split(columns, starts[1:], axis=1)):
                 y, w, x = own[1], own[2], np.ones((width, own.shape[1]))

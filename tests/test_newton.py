@@ -62,3 +62,11 @@ def test_a_fit_computes_each_flights_features_once_and_scales_them_as_the_scaler
     expected = Scaler.fit(train, features)
     assert scaler.means == pytest.approx(expected.means, rel=1e-9)
     assert scaler.deviations == pytest.approx(expected.deviations, rel=1e-9)
+
+
+def test_group_fits_read_the_flights_for_their_statistics_and_once_for_all_passes(spark, correlated):
+    train, flights = correlated
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value, "double")
+    grouped.GroupedLogistic.fit(train.withColumn("tavg", counted("tavg")), FEATURES, "airline")
+    assert computed.value == 2 * len(flights)
