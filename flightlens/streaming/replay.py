@@ -1,5 +1,6 @@
 """Feeding stored tables to a streaming job, to backfill its output or to rehearse it on history."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.frames import available
-from flightlens.session import concurrently, overridden
+from flightlens.session import concurrently, private_session
 from flightlens.storage.files import exists, make_folder, move, read_progress, write_json
 
 _ARRIVAL_TIMES = ("loaded_at", "scored_at")
@@ -27,9 +28,7 @@ def replay(job: Callable[..., DataFrame], tables: Sequence[DataFrame], folder: s
     inboxes = [make_folder(spark, f"{folder}/inbox-{index}") for index in range(len(tables))]
     packed = read_progress(spark, f"{folder}/replay/packed.json")
     if not packed:
-        # With a writer to spare, a task keeps one file open per delivery instead of sorting all its rows by delivery.
-        with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
-            concurrently(spark, [partial(_pack, table, path, deliveries) for table, path in zip(tables, parcels)])
+        concurrently(spark, [partial(_pack, table, path, deliveries) for table, path in zip(tables, parcels)])
         write_json(spark, f"{folder}/replay/packed.json", {"deliveries": deliveries})
 
     for number in range(packed.get("deliveries", deliveries)):
@@ -41,8 +40,16 @@ def replay(job: Callable[..., DataFrame], tables: Sequence[DataFrame], folder: s
 
 
 def _pack(table: DataFrame, path: str, deliveries: int) -> None:
-    parts = table.withColumn("delivery", _delivery(table, deliveries))
-    parts.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode="overwrite", partitionBy="delivery")
+    # With a writer to spare, a task keeps one file open per delivery instead of sorting all its rows by delivery.
+    spark = private_session(table.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)})
+    view = f"deliveries_{uuid.uuid4().hex}"
+    table.withColumn("delivery", _delivery(table, deliveries)).createGlobalTempView(view)
+    try:
+        parts = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        writer = parts.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(path, mode="overwrite", partitionBy="delivery")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _delivery(table: DataFrame, deliveries: int) -> Column:

@@ -154,3 +154,16 @@ def test_a_replay_deals_rows_into_deliveries_without_sorting_them(spark, folder)
     assert "WriteFiles" in plan and "Sort" not in plan
     for number in range(3):
         assert by_id(spark.read.parquet(f"{delivered}/delivery-{number}"), "id", "id") == list(range(number, 30, 3))
+
+
+def test_a_replay_leaves_the_writer_settings_of_other_jobs_alone(spark, folder, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(key)
+
+    def delivery(table, deliveries):
+        seen.append(spark.conf.get(key))
+        return table["id"] % deliveries
+
+    monkeypatch.setitem(replay.__globals__, "_delivery", delivery)
+    read = replay(lambda _, inbox, __: spark.read.parquet(inbox, recursiveFileLookup=True), [spark.range(9)], folder)
+    assert (seen, read.count()) == ([before], 9)
